@@ -61,8 +61,8 @@ def approx_visit_gap_quantiles(spark: SparkSession, data_dir: Folder) -> DataFra
     db = Database(spark, data_dir)
     order, previous = ["entered_at", "visit_id"], {"previous_at": F.col("entered_at")}
     chained = running(db.table("visits"), "member_id", order, previous=previous)
-    hours = seconds_between("previous_at", "entered_at").cast("double") / 3600
-    gaps = chained.select("pass_id", hours.alias("hours")).dropna()
+    microseconds = (seconds_between("previous_at", "entered_at") * 1_000_000).cast("bigint")
+    gaps = chained.select("pass_id", (microseconds / 3.6e9).alias("hours")).dropna()
     typed = lookup(gaps, db.table("passes").select("pass_id", "type_id"), "pass_id", "inner")
     summary = typed.groupBy("type_id").agg(
         F.count("*").alias("gap_count"),

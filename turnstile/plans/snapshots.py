@@ -45,7 +45,7 @@ def write_clustered(
     )
 
     sizes = (F.count("*").alias("row_count"), F.count_distinct("member_id").alias("member_count"))
-    months = db.table("visits").withColumn("file", F.xxhash64("_metadata.file_path"))
+    months = db.table("visits").withColumn("file", F.input_file_name())
     visits = months.groupBy(month_label("entered_at").alias("folder")).agg(
         F.lit("visits").alias("table_name"),
         *sizes,

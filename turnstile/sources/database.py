@@ -59,6 +59,11 @@ class Database:
         """The folder that holds the feeds, and the tables that no job has changed."""
         return self._manifest["source"]
 
+    @property
+    def published(self) -> list[str]:
+        """The names of the tables that jobs have written."""
+        return sorted(self._manifest["tables"])
+
     def has(self, name: str) -> bool:
         return self._entry(name) is not None
 
