@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnstile.analytics.calendar import calendar_days, member_days, observed_span
+from turnstile.analytics.calendar import calendar_days, date_span
 from turnstile.clock import SNAPSHOT_TIME
+from turnstile.functions.bits import bit, longest_run
 from turnstile.functions.dates import day_of, instant, month_start
 from turnstile.functions.passes import covers, first_charged, used_up
-from turnstile.reports.members import member_names
+from turnstile.relations import member_names
 from turnstile.sources.database import Database, Folder
+from turnstile.sources.scratch import materialize
 
 _TRAILING_DAYS = (1, 7, 30)
 
@@ -47,49 +49,53 @@ def rolling_active_members(spark: SparkSession, data_dir: Folder) -> DataFrame:
     spread over the days.
     """
     visits = Database(spark, data_dir).table("visits")
+    days = visits.select("member_id", day_of("entered_at").alias("visit_date")).distinct()
     by_date = Window.partitionBy("member_id").orderBy("visit_date")
     wait = F.datediff(F.lead("visit_date").over(by_date), "visit_date")
-    waits = member_days(visits).select(
+    waits = days.select(
         "visit_date",
         F.least(wait, F.lit(max(_TRAILING_DAYS))).alias("wait"),
         F.isnull(F.lag("visit_date").over(by_date)).alias("is_first"),
     )
+    waits = materialize(waits.groupBy(*waits.columns).count())
+
     age, members = F.col("age"), F.col("count")
     counts = (
-        waits.groupBy(*waits.columns)
-        .count()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("wait") - 1)))
+        waits.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("wait") - 1)))
         .groupBy(F.date_add("visit_date", age).alias("calendar_day"))
         .agg(
-            *(F.sum(F.when(age < days, members)).alias(f"active_{days}d") for days in _TRAILING_DAYS),
+            *(F.sum(F.when(age < n, members)).alias(f"active_{n}d") for n in _TRAILING_DAYS),
             F.sum(F.when(F.col("is_first") & (age == 0), members)).alias("first_timers"),
         )
     )
-    calendar = calendar_days(spark, *observed_span(visits))
+    calendar = calendar_days(spark, *date_span(waits, "visit_date"))
     return calendar.join(counts, "calendar_day", "left").fillna(0)
 
 
 def top_members_monthly(spark: SparkSession, data_dir: Folder, *, top: int = 10) -> DataFrame:
-    """Each month's most regular members: most days attended, then longest streak of days."""
-    db = Database(spark, data_dir)
+    """Each month's most regular members: most days attended, then longest streak of days.
 
-    # A member's month is one integer with a bit per day, so it needs no sort and only one shuffle.
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day_of("entered_at")) - 1)
+    A member's month is one integer with a bit per day, so streaks need no sort.
+    """
+    db = Database(spark, data_dir)
+    day = bit(F.dayofmonth(day_of("entered_at")))
     months = (
         db.table("visits")
         .groupBy("member_id", month_start("entered_at").alias("month_start"))
-        .agg(F.bit_or(day_bit).alias("days"), F.count("*").alias("visit_count"))
+        .agg(F.bit_or(day).alias("days"), F.count("*").alias("visit_count"))
     )
-    longest_ones = F.length(F.array_max(F.split(F.bin("days"), "0")))
-    measures = {"visit_days": F.bit_count("days"), "longest_streak": longest_ones}
-    ranking = Window.partitionBy("month_start").orderBy(*map(F.desc, measures), "member_id")
-    return (
-        months.withColumns({name: value.cast("bigint") for name, value in measures.items()})
-        .join(member_names(db), "member_id")
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= top)
-        .select("month_start", "place", "member_id", "member_name", "visit_days", "visit_count", "longest_streak")
+    measured = months.join(member_names(db), "member_id").select(
+        "month_start",
+        "member_id",
+        "member_name",
+        F.bit_count("days").cast("bigint").alias("visit_days"),
+        "visit_count",
+        longest_run(F.col("days")).cast("bigint").alias("longest_streak"),
     )
+    order = [F.desc("visit_days"), F.desc("longest_streak"), "member_id"]
+    place = F.row_number().over(Window.partitionBy("month_start").orderBy(*order))
+    ranked = measured.select("month_start", place.alias("place"), *measured.columns[1:])
+    return ranked.where(F.col("place") <= top)
 
 
 def idle_pass_holders(

@@ -3,22 +3,42 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of, days_between
+from turnstile.functions.bits import bit, shift_down, shift_up
+from turnstile.functions.dates import day_of
+from turnstile.operators.joins import lookup
 
 
-def member_days(visits: DataFrame) -> DataFrame:
-    """``member_id``, ``visit_date`` and ``visit_count`` for each day on which a member came."""
-    days = visits.groupBy("member_id", day_of("entered_at").alias("visit_date"))
-    return days.agg(F.count("*").alias("visit_count"))
-
-
-def observed_span(visits: DataFrame) -> tuple[Column, Column]:
-    """The dates of the first and the last visit as literals, null if there are no visits."""
-    day = F.unix_date(day_of("entered_at"))
-    first, last = visits.agg(F.min(day), F.max(day)).first()
-    return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
+def date_span(rows: DataFrame, day: str) -> tuple[Column, Column]:
+    """The first and the last of a column's dates as literals, null if there are no rows."""
+    ends = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    return tuple(F.date_from_unix_date(F.lit(end)) for end in ends)
 
 
 def calendar_days(spark: SparkSession, first: Column, last: Column) -> DataFrame:
     """One ``calendar_day`` for each date from ``first`` to ``last``."""
-    return spark.range(1).select(F.explode(days_between(first, last)).alias("calendar_day"))
+    days = F.when(first <= last, F.sequence(first, last))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("calendar_day"))
+
+
+def with_recent_days(rows: DataFrame, visits: DataFrame, day: str) -> DataFrame:
+    """Add ``recent_days``: on which of the 64 days up to ``day`` the member came, as bits.
+
+    The highest bit is ``day`` itself. The log is reduced to one integer per member and 64 days
+    before it is shuffled, and each row needs just two of these.
+    """
+    entered = F.unix_date(day_of("entered_at"))
+    blocks = visits.groupBy("member_id", F.floor(entered / 64).alias("block")).agg(
+        F.bit_or(bit(F.pmod(entered, F.lit(64)))).alias("days")
+    )
+    block, place = F.floor(F.unix_date(day) / 64), F.pmod(F.unix_date(day), F.lit(64))
+    joined = rows
+    for name, wanted in {"this_block": block, "block_before": block - 1}.items():
+        days = blocks.withColumnRenamed("days", name)
+        joined = lookup(joined.withColumn("block", wanted), days, ["member_id", "block"])
+    newer = shift_up(F.zeroifnull("this_block"), 63 - place)
+    older = shift_down(shift_down(F.zeroifnull("block_before"), place), 1)
+    return joined.select(*rows.columns, newer.bitwiseOR(older).alias("recent_days"))
+
+
+def came_that_day() -> Column:
+    return F.bit_get("recent_days", F.lit(63)) == 1

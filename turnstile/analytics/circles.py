@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.bits import bit
 from turnstile.functions.text import booking_stands
 from turnstile.operators.components import connected_components
 from turnstile.operators.joins import lookup
@@ -54,8 +55,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 def _links_with_crowds(bookings: DataFrame, crowded: list[int], min_shared: int) -> DataFrame:
     place = F.array_position(F.lit(crowded), F.col("item")).cast("int")
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
-    crowds = materialize(bookings.groupBy("owner").agg(F.zeroifnull(F.bit_or(bit)).alias("crowd")))
+    crowd = F.bit_or(F.when(place > 0, bit(place - 1)).otherwise(0))
+    crowds = materialize(bookings.groupBy("owner").agg(crowd.alias("crowd")))
 
     ordinary = lookup(bookings.where(place == 0), crowds, "owner")
     needed = F.greatest(min_shared - F.bit_count("crowd"), F.lit(1))

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.analytics.calendar import member_days
+from turnstile.analytics.calendar import came_that_day, with_recent_days
 from turnstile.clock import SNAPSHOT_TIME
 from turnstile.functions.text import booking_stands
-from turnstile.operators.joins import flag_matches, lookup
+from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import running
 from turnstile.operators.rows import earliest_per_key
-from turnstile.reports.classes import active_session_seats
+from turnstile.relations import active_session_seats
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
 
@@ -42,11 +42,10 @@ def class_no_shows(
     sessions = db.table("class_sessions").where(is_past)
     bookings = db.table("enrollments").where(booking_stands()).select("session_id", "member_id")
     dated = bookings.distinct().join(sessions, "session_id")
-    came = member_days(db.table("visits")).withColumnRenamed("visit_date", "session_date")
     turnout = (
-        flag_matches(dated, came, ["member_id", "session_date"], "came")
+        with_recent_days(dated, db.table("visits"), "session_date")
         .groupBy("session_id")
-        .agg(F.count("*").alias("booked"), F.count_if("came").alias("attended"))
+        .agg(F.count("*").alias("booked"), F.count_if(came_that_day()).alias("attended"))
     )
     no_shows = F.col("booked") - F.col("attended")
     return (

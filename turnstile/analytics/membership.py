@@ -5,16 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnstile.analytics.calendar import calendar_days, observed_span
+from turnstile.analytics.calendar import calendar_days, date_span
 from turnstile.clock import SNAPSHOT_TIME
-from turnstile.functions.dates import month_start, months_apart
+from turnstile.functions.dates import day_of, month_start, months_apart
 from turnstile.functions.passes import covers, first_charged, remaining_uses
 from turnstile.functions.text import booking_stands, full_name
+from turnstile.functions.visits import visit_totals
 from turnstile.operators.intervals import merge_intervals
-from turnstile.operators.rows import union_all
-from turnstile.reports.attendance import visit_totals
-from turnstile.reports.members import members_with_people
+from turnstile.relations import members_with_people
 from turnstile.sources.database import Database, Folder
+from turnstile.sources.scratch import materialize
 
 
 def membership_spells(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -43,25 +43,19 @@ def covered_members_daily(spark: SparkSession, data_dir: Folder) -> DataFrame:
     last, and running sums, first per member and then over the calendar, give the levels.
     """
     db = Database(spark, data_dir)
-    first, last = observed_span(db.table("visits"))
-    start, end = F.greatest("start_date", first), F.least("end_date", last)
-    opens = F.struct(start.alias("calendar_day"), F.lit(1).alias("step"))
-    closes = F.struct(F.date_add(end, 1).alias("calendar_day"), F.lit(-1).alias("step"))
-    steps = db.table("passes").where(start <= end).select("member_id", F.inline(F.array(opens, closes)))
-    visits = db.table("visits").select(
-        "member_id", F.col("entered_at").cast("date").alias("calendar_day"), F.lit(0).alias("step")
-    )
+    opens = F.struct(F.col("start_date").alias("calendar_day"), F.lit(1).alias("step"))
+    closes = F.struct(F.date_add("end_date", 1).alias("calendar_day"), F.lit(-1).alias("step"))
+    passes = db.table("passes").where("start_date <= end_date")
+    steps = passes.select("member_id", F.inline(F.array(opens, closes)))
+    visits = db.table("visits").select("member_id", day_of("entered_at"), F.lit(0))
 
     step, held, came = F.col("step"), F.col("held"), F.col("came")
-    member_level = F.sum("step").over(Window.partitionBy("member_id").orderBy("calendar_day"))
-    changes = (
-        union_all([steps, visits])
+    members_days = Window.partitionBy("member_id").orderBy("calendar_day")
+    daily = materialize(
+        steps.union(visits)
         .groupBy("member_id", "calendar_day")
         .agg(F.sum(step).alias("step"), F.bool_or(step == 0).alias("came"))
-        .withColumn("held", member_level)
-    )
-    daily = (
-        union_all([changes, calendar_days(spark, first, last)])
+        .withColumn("held", F.sum(step).over(members_days))
         .groupBy("calendar_day")
         .agg(
             F.sum(step).alias("passes"),
@@ -70,45 +64,51 @@ def covered_members_daily(spark: SparkSession, data_dir: Folder) -> DataFrame:
             F.count_if(came & (held == 0)).alias("uncovered_visitors"),
         )
     )
+    visited = daily.where("covered_visitors + uncovered_visitors > 0")
+    first, last = date_span(visited, "calendar_day")
+    every_day = daily.join(calendar_days(spark, first, last), "calendar_day", "full").fillna(0)
 
     # One row per day is left, so this window is as small as the calendar.
     so_far = Window.orderBy("calendar_day")
-    return daily.select(
+    levels = every_day.select(
         "calendar_day",
-        F.sum(F.zeroifnull("passes")).over(so_far).alias("pass_count"),
+        F.sum("passes").over(so_far).alias("pass_count"),
         F.sum("holders").over(so_far).alias("covered_members"),
         "covered_visitors",
         "uncovered_visitors",
-    ).where(F.col("calendar_day") <= last)
+    )
+    return levels.where(F.col("calendar_day").between(first, last))
 
 
 def cohort_retention(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The share of each sign-up month's members who attend in each observed month from then on."""
     db = Database(spark, data_dir)
-    visits = db.table("visits")
-    first, last = observed_span(visits)
-    cohorts = db.table("members").select("member_id", month_start("created_at").alias("cohort_month"))
-    since = F.greatest("cohort_month", month_start(first))
-    months = F.when(since <= last, F.sequence(since, last, F.expr("INTERVAL 1 MONTH")))
-    grid = (
-        cohorts.groupBy("cohort_month")
-        .agg(F.count("*").alias("cohort_size"))
-        .withColumn("month_start", F.explode(months))
-    )
     cell = ["cohort_month", "month_start"]
-    attending = (
-        visits.select("member_id", month_start("entered_at").alias("month_start"))
+    members = db.table("members").withColumn("cohort_month", month_start("created_at"))
+    attending = materialize(
+        db.table("visits")
+        .select("member_id", month_start("entered_at").alias("month_start"))
         .distinct()
-        .join(cohorts, "member_id")
+        .join(members, "member_id", "left")
         .groupBy(*cell)
         .agg(F.count("*").alias("attending"))
     )
-    return grid.join(attending, cell, "left").fillna({"attending": 0}).select(
-        *cell,
-        months_apart(*cell).alias("months_since"),
-        "cohort_size",
-        "attending",
-        (F.col("attending") / F.col("cohort_size")).alias("retention"),
+    first, last = date_span(attending, "month_start")
+    since = F.greatest("cohort_month", first)
+    months = F.when(since <= last, F.sequence(since, last, F.expr("INTERVAL 1 MONTH")))
+    return (
+        members.groupBy("cohort_month")
+        .agg(F.count("*").alias("cohort_size"))
+        .withColumn("month_start", F.explode(months))
+        .join(attending, cell, "left")
+        .fillna({"attending": 0})
+        .select(
+            *cell,
+            months_apart(*cell).alias("months_since"),
+            "cohort_size",
+            "attending",
+            (F.col("attending") / F.col("cohort_size")).alias("retention"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of, seconds_between
+from turnstile.functions.dates import day_of, in_hours
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import running
 from turnstile.sources.database import Database, Folder
@@ -61,12 +61,12 @@ def approx_visit_gap_quantiles(spark: SparkSession, data_dir: Folder) -> DataFra
     db = Database(spark, data_dir)
     order, previous = ["entered_at", "visit_id"], {"previous_at": F.col("entered_at")}
     chained = running(db.table("visits"), "member_id", order, previous=previous)
-    microseconds = (seconds_between("previous_at", "entered_at") * 1_000_000).cast("bigint")
-    gaps = chained.select("pass_id", (microseconds / 3.6e9).alias("hours")).dropna()
+    gap = F.col("entered_at") - F.col("previous_at")
+    gaps = chained.select("pass_id", gap.alias("gap")).dropna()
     typed = lookup(gaps, db.table("passes").select("pass_id", "type_id"), "pass_id", "inner")
     summary = typed.groupBy("type_id").agg(
         F.count("*").alias("gap_count"),
-        F.percentile_approx("hours", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
+        F.percentile_approx("gap", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("gaps"),
     )
-    quantiles = (F.col("at")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return summary.select("type_id", "gap_count", *quantiles)
+    hours = (in_hours(F.col("gaps")[index]).alias(name) for index, name in enumerate(_QUANTILES))
+    return summary.select("type_id", "gap_count", *hours)

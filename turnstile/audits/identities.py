@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.desk.registration import identity_keys
+from turnstile.functions.text import identity_keys
 from turnstile.operators.components import connected_components
 from turnstile.operators.joins import lookup
-from turnstile.reports.members import members_with_people
+from turnstile.relations import members_with_people
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import sign_up_requests
 from turnstile.sources.scratch import materialize

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.desk.admission import entry_days
 from turnstile.functions.dates import month_start
 from turnstile.functions.logic import first_match
+from turnstile.functions.visits import PASS_DAY, combined_visit_totals, pass_day_key, visit_totals
 from turnstile.operators.claims import flag_outranked, grant_claims
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.rows import months_of
-from turnstile.reports.attendance import combined_visit_totals, visit_totals
+from turnstile.relations import flag_taken_days
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import visit_inserts
@@ -22,7 +22,6 @@ REJECTED = "rejected_visit_changes"
 SUMMARY = "monthly_attendance"
 SUMMARISED = "summarised_visits"
 
-_PASS_DAY = ["pass_id", "visit_date"]
 _MEMBER_MONTH = ["member_id", "month_start"]
 
 
@@ -83,13 +82,9 @@ def is_invalid_visit() -> Column:
     return F.isnull("entered_at") | ~F.col("known_member") | unknown_pass
 
 
-def pass_day_key() -> Column:
-    return F.concat_ws("/", *_PASS_DAY)
-
-
 def pass_day_claims(rows: DataFrame, statement: str) -> DataFrame:
     """Each statement's claims on pass-days; ``hopeless`` if one is taken or is wanted twice."""
-    claims = rows.dropna(subset=_PASS_DAY).groupBy(F.col(statement).alias("claimant"), *_PASS_DAY)
+    claims = rows.dropna(subset=PASS_DAY).groupBy(F.col(statement).alias("claimant"), *PASS_DAY)
     return claims.agg(
         pass_day_key().alias("key"),
         F.min("change_id").alias("change_id"),
@@ -105,10 +100,9 @@ def _summary(visits: DataFrame, new: bool) -> DataFrame:
 
 def _checked(db: Database, rows: DataFrame) -> DataFrame:
     """Add ``known_member``, ``known_pass``, and whether a stored visit has ``taken`` the pass-day."""
-    taken = entry_days(db.table("visits"), "pass_id", rows)
     rows = flag_matches(rows, db.table("members"), "member_id", "known_member")
     rows = flag_matches(rows, db.table("passes"), "pass_id", "known_pass")
-    return flag_matches(rows, taken, _PASS_DAY, "taken")
+    return flag_taken_days(materialize(rows), db.table("visits"))
 
 
 def _statement_outcomes(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.clock import BACKLOG_TIME
-from turnstile.desk.admission import accepted
-from turnstile.functions.logic import any_null, first_match
+from turnstile.functions.logic import accepted, any_null, first_match
 from turnstile.functions.passes import USES_BY_TYPE_NAME
 from turnstile.functions.text import match_key
 from turnstile.lifecycle.history import pass_writes, tracked_passes

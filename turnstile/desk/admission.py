@@ -12,21 +12,24 @@ count. Only where a capped pass can hand over to another does ``handover`` share
 
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.desk.handover import share_out
-from turnstile.functions.dates import day_of
 from turnstile.functions.logic import first_match, is_true
 from turnstile.functions.passes import CHARGE_ORDER, DAILY_TYPE_ID, used_up
 from turnstile.operators.intervals import days_in_ranges
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import running
-from turnstile.operators.rows import union_all, within_range_of
+from turnstile.operators.parallel import in_parallel
+from turnstile.operators.rows import union_all
+from turnstile.relations import entry_days
 from turnstile.sources.scratch import materialize
 
 _PASS = ("pass_id", "type_id", "max_uses", "uses")
+_DAY = ("member_id", "visit_date")
 
 
 class Policy(StrEnum):
@@ -50,17 +53,16 @@ def decide_check_ins(
 
     Requests need ``request_id``, ``member_id`` and ``visit_date``, and are read several times.
     """
-    slots = requests.select("member_id", "visit_date").distinct()
+    slots = slots_of(requests, order)
     options = days_in_ranges(slots, passes.where("is_active"), "member_id", "visit_date")
     entries = entry_days(visits, policy.entry_key, requests)
     options = flag_matches(options, entries, [policy.entry_key, "visit_date"], "entered")
     return admit(requests, options, policy, order)
 
 
-def entry_days(visits: DataFrame, key: str, near: DataFrame) -> DataFrame:
-    """The distinct ``key`` and ``visit_date`` of the visits, over the dates that ``near`` spans."""
-    recent = visits.where(within_range_of(near, "visit_date", day_of("entered_at")))
-    return recent.select(key, day_of("entered_at").alias("visit_date")).distinct()
+def slots_of(requests: DataFrame, order: Sequence[str], slot: Sequence[str] = _DAY) -> DataFrame:
+    """One row per slot, with the id of its ``opening`` request."""
+    return requests.groupBy(*slot).agg(F.min_by("request_id", F.struct(*order)).alias("opening"))
 
 
 def admit(
@@ -69,29 +71,31 @@ def admit(
     policy: Policy,
     order: Sequence[str],
     account: Sequence[str] = ("member_id",),
-    slot: Sequence[str] = ("member_id", "visit_date"),
+    slot: Sequence[str] = _DAY,
 ) -> DataFrame:
-    """Decide requests against ``options``: one row for each slot and each pass valid in it.
+    """Decide requests against ``options``: each row of ``slots_of`` with each pass valid in it.
 
     An option says in ``entered`` whether an entry from outside the slot already counts against
     that pass on that day. Its uses are counted per ``pass_id``, or per ``quota_id`` if given.
     """
     options = materialize(_described(options, policy, slot))
-    offered = materialize(_with_first_choice(requests, options, order, account, slot))
+    offered = materialize(_with_first_choice(requests, options, account, slot))
     closable = is_true("closable")
-    contested = closable & F.col("contested")
-    verdicts = [
-        offered.where(~closable).withColumn("admitted", _admissible()),
-        _count_against_cap(offered.where(closable & ~contested), order),
-        share_out(
-            offered.where(contested).select(*requests.columns),
-            options,
-            order,
-            account,
-            slot,
-            per_pass=policy is Policy.BY_PASS,
-        ),
-    ]
+    contested = offered.where(closable & F.col("contested"))
+    hand_over = partial(
+        share_out,
+        contested.select(*requests.columns),
+        _reachable(options, contested, slot),
+        order,
+        account,
+        slot,
+        per_pass=policy is Policy.BY_PASS,
+    )
+    count = partial(_count_against_cap, offered.where(closable & ~F.col("contested")), order)
+    parts = in_parallel(requests.sparkSession, hand_over, count)
+    parts.append(offered.where(~closable).withColumn("admitted", _admissible()))
+    verdicts = union_all(part.select(*requests.columns, *_PASS, "admitted") for part in parts)
+
     status = first_match(
         NO_VALID_PASS=F.isnull("pass_id"),
         NO_USES_LEFT=used_up(),
@@ -100,16 +104,8 @@ def admit(
         otherwise="DUPLICATE_DAY",
     )
     spent = (F.col("admitted") & F.isnotnull("max_uses")).cast("int")
-    return union_all(part.select(*requests.columns, *_PASS, "admitted") for part in verdicts).select(
-        *requests.columns,
-        "pass_id",
-        status.alias("status"),
-        (F.col("uses") + spent).cast("int").alias("uses_after"),
-    )
-
-
-def accepted() -> Column:
-    return F.col("status") == "ACCEPTED"
+    uses_after = (F.col("uses") + spent).cast("int").alias("uses_after")
+    return verdicts.select(*requests.columns, "pass_id", status.alias("status"), uses_after)
 
 
 def _described(options: DataFrame, policy: Policy, slot: Sequence[str]) -> DataFrame:
@@ -119,6 +115,7 @@ def _described(options: DataFrame, policy: Policy, slot: Sequence[str]) -> DataF
         *_PASS,
         "end_date",
         "entered",
+        "opening",
         F.col("quota_id" if "quota_id" in options.columns else "pass_id").alias("quota_id"),
         once_a_day.alias("once_a_day"),
         is_true(F.col("uses") < F.col("max_uses")).alias("closable"),
@@ -126,28 +123,39 @@ def _described(options: DataFrame, policy: Policy, slot: Sequence[str]) -> DataF
 
 
 def _with_first_choice(
-    requests: DataFrame,
-    options: DataFrame,
-    order: Sequence[str],
-    account: Sequence[str],
-    slot: Sequence[str],
+    requests: DataFrame, options: DataFrame, account: Sequence[str], slot: Sequence[str]
 ) -> DataFrame:
-    """Add the slot's first option, ``opens_slot``, and whether the account is ``contested``."""
+    """Add the slot's first option and ``last_resort``, and whether the account is ``contested``.
+
+    The last resort is the first option that never closes. An account is contested if one of its
+    slots has a pass that can close and another beside it.
+    """
     option = F.struct(*(column for column in options.columns if column not in slot))
+    priority = F.struct(*CHARGE_ORDER)
     choices = options.groupBy(*slot).agg(
-        F.min_by(option, F.struct(*CHARGE_ORDER)).alias("first"), F.count("*").alias("options")
+        F.min_by(option, priority).alias("first"),
+        F.min(F.when(~F.col("closable"), priority)).alias("last_resort"),
     )
-    can_hand_over = choices.where(F.col("first.closable") & (F.col("options") > 1))
-    openings = requests.groupBy(*slot).agg(F.min_by("request_id", F.struct(*order)).alias("opening"))
-    slots = openings.join(choices.select(*slot, "first.*"), list(slot))
-    slots = flag_matches(slots, can_hand_over.select(*account).distinct(), account, "contested")
-    opens_slot = F.col("request_id") == F.col("opening")
-    return lookup(requests, slots, slot).withColumn("opens_slot", opens_slot)
+    contested = (
+        options.groupBy(*slot)
+        .agg((F.bool_or("closable") & (F.count("*") > 1)).alias("can_hand_over"))
+        .where("can_hand_over")
+        .select(*account)
+        .distinct()
+    )
+    offered = lookup(requests, choices.select(*slot, "first.*", "last_resort"), slot)
+    return flag_matches(offered, contested, account, "contested")
+
+
+def _reachable(options: DataFrame, offered: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """The options of the requests' slots, down to the last resort."""
+    asked = lookup(options, offered.select(*slot, "last_resort").distinct(), slot, "inner")
+    return asked.where(~is_true(F.struct(*CHARGE_ORDER) > F.col("last_resort"))).drop("last_resort")
 
 
 def _admissible() -> Column:
     """Whether the first choice admits the request, provided that it is still open."""
-    first_entry = F.col("opens_slot") & ~F.col("entered")
+    first_entry = (F.col("request_id") == F.col("opening")) & ~F.col("entered")
     return is_true(~used_up() & (~F.col("once_a_day") | first_entry))
 
 

@@ -7,7 +7,7 @@ from turnstile.functions.logic import first_match
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import assign_ids, running
 from turnstile.operators.rows import apply_defaults
-from turnstile.reports.classes import active_session_seats
+from turnstile.relations import active_session_seats
 from turnstile.schema import ENROLLMENTS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import enrollment_changes

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.desk.admission import Policy, accepted, decide_check_ins
-from turnstile.functions.passes import first_charged, remaining_uses
+from turnstile.desk.admission import Policy, decide_check_ins
+from turnstile.functions.logic import accepted
 from turnstile.lifecycle.rules import spend_uses
-from turnstile.operators.intervals import days_in_ranges
-from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.parallel import in_parallel
+from turnstile.relations import with_covering_pass
 from turnstile.schema import PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import check_in_requests
@@ -96,22 +95,3 @@ def resolve_pass(spark: SparkSession, data_dir: Folder) -> DataFrame:
         "candidate_count",
         *(f"chosen.{name}" for name in ("pass_id", "type_id", "end_date", "remaining_uses")),
     )
-
-
-def with_covering_pass(rows: DataFrame, passes: DataFrame) -> DataFrame:
-    """Add how many of the member's passes cover ``visit_date``, and the one ``chosen`` first.
-
-    The choice is made once per member and day, among passes already reduced to one per date
-    range, so a member with many rows and many passes does not multiply the two.
-    """
-    ranges = passes.groupBy("member_id", "start_date", "end_date").agg(
-        F.count("*").alias("candidate_count"),
-        first_charged("type_id", remaining_uses().alias("remaining_uses")).alias("chosen"),
-    )
-    day = ["member_id", "visit_date"]
-    choices = (
-        days_in_ranges(rows.select(*day).distinct(), ranges, "member_id", "visit_date")
-        .groupBy(*day)
-        .agg(F.sum("candidate_count").alias("candidate_count"), F.min("chosen").alias("chosen"))
-    )
-    return lookup(rows, choices, day).fillna({"candidate_count": 0})

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnstile.functions.passes import CHARGE_ORDER
-from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import SLICE, slice_hot_keys
 from turnstile.operators.rows import union_all
 
@@ -50,7 +49,7 @@ def share_out(
     queued = _in_runs(requests, order, account, slot)
     runs = queued.groupBy(*slot, SLICE, "run_start", "run_id").agg(F.count("*").alias("size"))
     shares = (
-        union_all([_reachable(options, requests, slot), runs])
+        union_all([options, runs])
         .repartition(*account)
         .sortWithinPartitions(*account, F.asc_nulls_first(SLICE), "run_start", *CHARGE_ORDER)
         .mapInArrow(
@@ -83,14 +82,6 @@ def _in_runs(
     )
 
 
-def _reachable(options: DataFrame, requests: DataFrame, slot: Sequence[str]) -> DataFrame:
-    """The options of the requests' slots, up to the first that never closes."""
-    priority = F.struct(*CHARGE_ORDER)
-    asked = lookup(options, requests.select(*slot).distinct(), slot, "left_semi")
-    last = asked.groupBy(*slot).agg(F.min(F.when(~F.col("closable"), priority)).alias("last"))
-    return lookup(asked, last, slot).where(F.isnull("last") | (priority <= F.col("last"))).drop("last")
-
-
 def _apply_shares(queued: DataFrame, shares: DataFrame, columns: list[str]) -> DataFrame:
     """Give every request the verdict of the share it falls in."""
     marks = shares.select("run_id", "offset", F.struct(*shares.columns).alias("share"))

@@ -1,16 +1,15 @@
 """Signing up new members."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.desk.admission import accepted
-from turnstile.functions.logic import any_null, first_match
-from turnstile.functions.text import match_key
+from turnstile.functions.logic import accepted, any_null, first_match
+from turnstile.functions.text import identity_keys
 from turnstile.operators.claims import grant_claims
-from turnstile.operators.joins import flag_matches, lookup
+from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.rows import apply_defaults
-from turnstile.reports.members import members_with_people
+from turnstile.relations import flag_taken_identities
 from turnstile.schema import MEMBERS, PEOPLE
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import sign_up_requests
@@ -43,22 +42,6 @@ def register_members(
     return db.table(OUTCOMES)
 
 
-def identity_keys() -> dict[str, Column]:
-    """``id_key`` and ``email_key``: the match keys, prefixed so that the two kinds never meet."""
-    return {
-        "id_key": F.concat(F.lit("id:"), match_key("national_id")),
-        "email_key": F.concat(F.lit("email:"), match_key("email")),
-    }
-
-
-def flag_taken_identities(rows: DataFrame, db: Database) -> DataFrame:
-    """Add ``id_taken`` and ``email_taken``: whether a stored member has the row's key."""
-    ids = members_with_people(db).select(identity_keys()["id_key"].alias("id_key"))
-    emails = db.table("members").select(identity_keys()["email_key"].alias("email_key"))
-    rows = flag_matches(rows, ids.distinct(), "id_key", "id_taken")
-    return flag_matches(rows, emails.distinct(), "email_key", "email_taken")
-
-
 def fitted_forms(requests: DataFrame) -> DataFrame:
     """Sign-ups cut to the widths of their columns, with identity keys and ``incomplete``."""
     fitted = {field.name: F.substring(field.name, 1, field.width) for field in _FORM}

@@ -10,6 +10,7 @@ from turnstile.functions.logic import ColumnOrName, as_column
 SECONDS_PER_DAY = 86_400
 
 _EPOCH = date(1970, 1, 1)
+_EXACT_SECONDS = "decimal(18,6)"
 
 # The full month names, January first, of the languages that period labels come in.
 MONTH_NAMES = {
@@ -49,14 +50,14 @@ def on_days(moment: ColumnOrName, first: date, last: date) -> Column:
     return (moment >= instant(first)) & (moment < instant(last + timedelta(days=1)))
 
 
-def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """The exact wall-clock seconds, with fractions, from one timestamp to another."""
-    return (as_column(later) - as_column(earlier)).cast("decimal(18,6)")
+def in_hours(interval: Column) -> Column:
+    """The difference of two timestamps as hours with fractions."""
+    return (interval.cast(_EXACT_SECONDS) * 1_000_000).cast("bigint") / 3.6e9
 
 
 def epoch_seconds(moment: ColumnOrName) -> Column:
-    """A timestamp as wall-clock seconds since 1970."""
-    return seconds_between(instant(_EPOCH), moment)
+    """A timestamp as exact wall-clock seconds since 1970."""
+    return (as_column(moment) - instant(_EPOCH)).cast(_EXACT_SECONDS)
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
@@ -67,11 +68,6 @@ def duration(seconds: ColumnOrName) -> Column:
     return as_column(seconds) * F.expr("INTERVAL 1 SECOND")
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """The array of dates from ``first`` to ``last``; null if there are none."""
-    return F.when(first <= last, F.sequence(first, last))
-
-
 def period_label(day: date, language: str = "en") -> str:
     """A month as it is shown, such as "February 2025"."""
     if language not in MONTH_NAMES:

@@ -23,6 +23,11 @@ def first_match(otherwise: Column | str | None = None, **conditions: Column) ->
     return label.otherwise(otherwise)
 
 
+def accepted() -> Column:
+    """Whether a request's ``status`` says that it was carried out."""
+    return F.col("status") == "ACCEPTED"
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition, with null taken as false."""
     return F.coalesce(condition, F.lit(False))

@@ -22,3 +22,11 @@ def full_name(separator: str = " ") -> Column:
 def booking_stands() -> Column:
     """Whether an enrollment's ``status`` says that it holds a seat."""
     return match_key("status") == STANDING_STATUS
+
+
+def identity_keys() -> dict[str, Column]:
+    """The match keys of ``national_id`` and ``email``, prefixed so that the two never meet."""
+    return {
+        "id_key": F.concat(F.lit("id:"), match_key("national_id")),
+        "email_key": F.concat(F.lit("email:"), match_key("email")),
+    }

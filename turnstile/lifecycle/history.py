@@ -15,7 +15,7 @@ from turnstile.functions.passes import expired
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import assign_ids, running
 from turnstile.operators.rows import apply_defaults
-from turnstile.schema import PASS_HISTORY, PASSES
+from turnstile.schema import PASSES, PASS_HISTORY
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import pass_changes
 from turnstile.sources.writes import Append, Replace, Write

@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.clock import BACKLOG_TIME
-from turnstile.desk.admission import entry_days
-from turnstile.desk.registration import flag_taken_identities, identity_keys
 from turnstile.functions.dates import day_of
 from turnstile.functions.logic import first_match
 from turnstile.functions.passes import date_fault
+from turnstile.functions.text import identity_keys
+from turnstile.functions.visits import PASS_DAY
 from turnstile.lifecycle.history import pass_writes, tracked_passes
 from turnstile.lifecycle.rules import expire, supersede
 from turnstile.operators.joins import Keys, flag_matches, key_list, lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.rows import apply_defaults, union_all
+from turnstile.relations import flag_taken_days, flag_taken_identities
 from turnstile.schema import CLASS_SESSIONS, MEMBERS, PASSES, VISITS, Table
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
@@ -99,10 +100,9 @@ def load_visits(
 ) -> DataFrame:
     """Load entry logs. A second visit of one pass on one day is a DUPLICATE_DAY."""
     db = Database(spark, data_dir, out_dir)
-    lines = materialize(_pending_lines(db, VISITS, as_of).withColumn("visit_date", day_of("entered_at")))
-    pass_day = ["pass_id", "visit_date"]
-    flagged = flag_matches(lines, entry_days(db.table("visits"), "pass_id", lines), pass_day, "taken")
-    flagged = _flag_repeats(flagged, lines, pass_day, "repeats")
+    lines = _pending_lines(db, VISITS, as_of)
+    lines = materialize(lines.withColumn("visit_date", day_of("entered_at")))
+    flagged = _flag_repeats(flag_taken_days(lines, db.table("visits")), lines, PASS_DAY, "repeats")
     return _append(db, VISITS, _refuse(flagged, DUPLICATE_DAY=F.col("taken") | F.col("repeats")))
 
 

@@ -8,15 +8,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.sources.database import Database
 from turnstile.sources.writes import Replace
 
+_WEIGHTS = pa.schema({"feature": pa.string(), "level": pa.string(), "weight": pa.float64()})
 _INTERCEPT = "(intercept)"
 
 # The category's commonest values get a weight each; the rest share the intercept.
@@ -34,9 +35,8 @@ class Classifier:
 
     def train(self, db: Database, examples: DataFrame) -> None:
         """Fit the model and publish it as rows of ``feature``, ``level`` and ``weight``."""
-        weights = pd.DataFrame(self._fit(examples))
-        rows = db.spark.createDataFrame(weights, "feature string, level string, weight double")
-        db.publish(Replace(self.table, rows.coalesce(1)))
+        weights = pa.table(list(zip(*self._fit(examples))), schema=_WEIGHTS)
+        db.publish(Replace(self.table, db.spark.createDataFrame(weights).coalesce(1)))
 
     def probability(self, db: Database) -> Column:
         """The chance that the label is true, by the published model."""
@@ -57,7 +57,7 @@ class Classifier:
             array_to_vector(F.array(*(_term(*term) for term in terms))).alias("features"),
             F.col(self.label).cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(vectors)
         weights = [(*term, float(weight)) for term, weight in zip(terms, model.coefficients)]
         return [(_INTERCEPT, None, model.intercept), *weights]
 

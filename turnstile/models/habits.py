@@ -1,33 +1,17 @@
-"""Features of a member's attendance as it stood on a given day.
+"""Features of a member's recent attendance."""
 
-They are window functions over a *timeline*: one row per member and ``day``, with ``came``. It is
-as short as the calendar for every member, and no feature can see past its own row.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of
+from turnstile.functions.bits import leading_zeros, shift_down
 
-_SPANS = (7, 14, 30, 90)
+_SPANS = (7, 14, 30, 60)
 
 HABITS = (*(f"visit_days_{span}" for span in _SPANS), "days_away")
 
 
-def visit_marks(visits: DataFrame) -> DataFrame:
-    """The visits as timeline rows, still to be grouped by member and day."""
-    return visits.select("member_id", day_of("entered_at").alias("day"), F.lit(True).alias("came"))
-
-
-def days_back(first: int, last: int) -> WindowSpec:
-    """The member's rows from ``first`` to ``last`` days after the current one."""
-    return Window.partitionBy("member_id").orderBy(F.unix_date("day")).rangeBetween(first, last)
-
-
-def habits(last: int) -> dict[str, Column]:
-    """The ``HABITS`` on a log scale, using days up to ``last`` days after the row's own."""
-    attended = [F.count_if("came").over(days_back(last - span + 1, last)) for span in _SPANS]
-    last_visit = F.max(F.when(F.col("came"), F.col("day")))
-    away = F.datediff("day", last_visit.over(days_back(Window.unboundedPreceding, last)))
-    values = [*attended, F.least(away, F.lit(max(_SPANS)))]
-    return {name: F.log1p(value) for name, value in zip(HABITS, values)}
+def habits(recent_days: Column) -> list[Column]:
+    """The ``HABITS`` on a log scale, from attended days as bits with the newest highest."""
+    attended = [F.bit_count(shift_down(recent_days, 64 - span)) for span in _SPANS]
+    values = [*attended, leading_zeros(recent_days)]
+    return [F.log1p(value).alias(name) for name, value in zip(HABITS, values)]

@@ -5,16 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnstile.analytics.calendar import came_that_day, with_recent_days
+from turnstile.functions.bits import shift_up
 from turnstile.functions.dates import day_of
 from turnstile.functions.logic import is_true
 from turnstile.functions.text import booking_stands
 from turnstile.models.classifier import Classifier
-from turnstile.models.habits import HABITS, days_back, habits, visit_marks
+from turnstile.models.habits import HABITS, habits
 from turnstile.operators.joins import lookup
 from turnstile.operators.rows import union_all
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
 
+_BOOKING = ("enrollment_id", "member_id", "session_id")
 _RECORD = ("has_pass", "kept_bookings", "missed_bookings")
 
 MODEL = Classifier(
@@ -45,39 +48,40 @@ def predict_class_no_show(
     if retrain or not db.has(MODEL.table):
         MODEL.train(db, bookings.where(F.col("day") < first_day))
     scored = bookings.where(F.col("day").between(first_day, last_day))
-    return scored.select("enrollment_id", "member_id", "session_id", "no_show", MODEL.probability(db))
+    return scored.select(*_BOOKING, "no_show", MODEL.probability(db))
 
 
 def _examples(db: Database) -> DataFrame:
     sessions = db.table("class_sessions").where("is_active")
-    bookings = db.table("enrollments").where(booking_stands())
-    bookings = bookings.join(sessions.withColumnRenamed("session_date", "day"), "session_id")
-    marks = [
-        visit_marks(db.table("visits")),
-        bookings.select("member_id", "day", F.lit(True).alias("booked")),
-        db.table("passes").select("member_id", F.col("start_date").alias("day"), "end_date"),
-    ]
-    timeline = union_all(marks).groupBy("member_id", "day").agg(
-        is_true(F.bool_or("came")).alias("came"),
-        F.bool_or("booked").alias("booked"),
-        F.max("end_date").alias("end_date"),
-    )
-    earlier = days_back(Window.unboundedPreceding, -1)
-    booked, came = F.col("booked"), F.col("came")
-    record = {
-        "has_pass": is_true(F.max("end_date").over(earlier) >= F.col("day")),
-        "kept_bookings": F.log1p(F.count_if(booked & came).over(earlier)),
-        "missed_bookings": F.log1p(F.count_if(booked & ~came).over(earlier)),
-    }
-    on_class_days = timeline.withColumns(habits(last=-1) | record).where(booked)
-    return lookup(bookings, on_class_days, ["member_id", "day"]).select(
-        "enrollment_id",
-        "member_id",
-        "session_id",
+    days = sessions.select("session_id", F.col("session_date").alias("day"))
+    bookings = db.table("enrollments").where(booking_stands()).join(days, "session_id")
+    bookings = materialize(with_recent_days(bookings, db.table("visits"), "day"))
+    days_ahead = F.greatest(F.datediff("day", day_of("created_at")), F.lit(0))
+    return lookup(bookings, _records(bookings, db.table("passes")), ["member_id", "day"]).select(
+        *_BOOKING,
         "day",
         F.weekday("day").alias("weekday"),
-        *HABITS,
+        *habits(shift_up(F.col("recent_days"), 1)),
         *_RECORD,
-        F.log1p(F.greatest(F.datediff("day", day_of("created_at")), F.lit(0))).alias("days_ahead"),
-        (~came).alias("no_show"),
+        F.log1p(days_ahead).alias("days_ahead"),
+        (~came_that_day()).alias("no_show"),
+    )
+
+
+def _records(bookings: DataFrame, passes: DataFrame) -> DataFrame:
+    """For each member and class day, the ``_RECORD`` of the days before it."""
+    class_days = bookings.select("member_id", "day", came_that_day().alias("came"))
+    starts = passes.select("member_id", F.col("start_date").alias("day"), "end_date")
+    timeline = (
+        union_all([class_days, starts])
+        .groupBy("member_id", "day")
+        .agg(F.bool_or("came").alias("came"), F.max("end_date").alias("end_date"))
     )
+    by_day = Window.partitionBy("member_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    record = {
+        "has_pass": is_true(F.max("end_date").over(earlier) >= F.col("day")),
+        "kept_bookings": F.log1p(F.count_if("came").over(earlier)),
+        "missed_bookings": F.log1p(F.count_if(~F.col("came")).over(earlier)),
+    }
+    return timeline.withColumns(record).where(F.isnotnull("came"))

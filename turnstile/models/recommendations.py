@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.dates import instant
 from turnstile.operators.joins import lookup
 from turnstile.sources.database import Database, Folder
-from turnstile.sources.scratch import materialize_counted
+from turnstile.sources.scratch import materialize
 
 # What is known about a type's members is blended with this many average members.
 _SMOOTHING = 5
@@ -31,7 +31,7 @@ def recommend_classes(
     db = Database(spark, data_dir)
     catalogue = db.table("class_types")
     sessions = db.table("class_sessions").join(catalogue, "class_type_id", "left_semi")
-    members, member_count = materialize_counted(
+    members = materialize(
         db.table("enrollments")
         .where(F.col("created_at") < instant(train_before))
         .join(sessions, "session_id")
@@ -44,7 +44,7 @@ def recommend_classes(
     candidates = tastes.select("taste", "tried", F.explode(untried).alias("class_type_id"))
 
     scores = (
-        _with_affinity(candidates, tastes, member_count)
+        _with_affinity(candidates, tastes, members.count())
         .groupBy("taste", "class_type_id")
         .agg(F.round(F.avg("affinity"), 9).alias("score"))
     )

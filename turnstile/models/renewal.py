@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.analytics.calendar import with_recent_days
 from turnstile.analytics.sales import is_renewed, with_successor
 from turnstile.models.classifier import Classifier
-from turnstile.models.habits import HABITS, habits, visit_marks
-from turnstile.operators.joins import lookup
-from turnstile.operators.rows import union_all
+from turnstile.models.habits import HABITS, habits
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
 
@@ -40,25 +39,19 @@ def predict_pass_renewal(
     db = Database(spark, data_dir, out_dir)
     passes = materialize(_examples(db))
     if retrain or not db.has(MODEL.table):
-        MODEL.train(db, passes.where(F.col("day") < train_before))
-    ending = passes.where(F.col("day").between(first_day, last_day))
+        MODEL.train(db, passes.where(F.col("end_date") < train_before))
+    ending = passes.where(F.col("end_date").between(first_day, last_day))
     return ending.select("pass_id", "member_id", "renewed", MODEL.probability(db))
 
 
 def _examples(db: Database) -> DataFrame:
-    passes = db.table("passes").withColumn("day", F.col("end_date"))
-    timeline = (
-        union_all([visit_marks(db.table("visits")), passes.select("member_id", "day", "pass_id")])
-        .groupBy("member_id", "day")
-        .agg(F.bool_or("came").alias("came"), F.count("pass_id").alias("ending"))
-    )
-    on_last_days = timeline.withColumns(habits(last=0)).where(F.col("ending") > 0)
-    return lookup(with_successor(passes), on_last_days, ["member_id", "day"]).select(
+    passes = with_recent_days(with_successor(db.table("passes")), db.table("visits"), "end_date")
+    return passes.select(
         "pass_id",
         "member_id",
-        "day",
+        "end_date",
         "type_id",
-        *HABITS,
+        *habits(F.col("recent_days")),
         F.log1p(F.greatest(F.datediff("end_date", "start_date"), F.lit(0))).alias("length"),
         F.isnotnull("max_uses").alias("is_capped"),
         F.log1p("earlier_passes").alias("earlier_passes"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.logic import is_true
 from turnstile.operators.joins import lookup
-from turnstile.operators.ordering import SLICE, slice_rows
+from turnstile.operators.ordering import SLICE, is_one_slice, slice_rows
 from turnstile.operators.rows import union_all
 from turnstile.sources.scratch import materialize
 
@@ -41,6 +41,8 @@ def grant_claims(claims: DataFrame, barred: DataFrame | None = None) -> DataFram
         if waiting.isEmpty():
             return union_all(granted)
         granted.append(materialize(_grant_within_slices(waiting)))
+        if is_one_slice(waiting):
+            return union_all(granted)
 
 
 def flag_outranked(claims: DataFrame, granted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.joins import lookup
 from turnstile.session import task_rows
-from turnstile.sources.scratch import materialize, materialize_counted
+from turnstile.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         merges.append(materialize(_merge_into_neighbours(edges, seed=step)))
-        edges, remaining = materialize_counted(_contract(edges, merges[-1]))
+        edges = materialize(_contract(edges, merges[-1]))
+        remaining = edges.count()
         if remaining <= task_rows(edges.sparkSession):
             break
     if remaining:

@@ -29,6 +29,11 @@ def slice_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def is_one_slice(sliced: DataFrame) -> bool:
+    """Whether the rows were so few that Spark kept them together. Each slice is its own file."""
+    return len(sliced.inputFiles()) == 1
+
+
 def slice_hot_keys(
     rows: DataFrame, keys: Keys, order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -142,14 +147,17 @@ def assign_ids(
             {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
         )
     )
+    new_id = F.col(name) + _shift_of_slice(staged, name) + (after + 1)
+    return staged.withColumn(name, F.when(~F.col("_skipped"), new_id)).drop("_skipped", SLICE)
+
 
-    # Spark's ids are consecutive within a slice; shift each slice to follow the one before.
+def _shift_of_slice(staged: DataFrame, name: str) -> Column:
+    """What to add to ids that are consecutive within each slice, so that they all count from 0."""
+    if is_one_slice(staged):
+        return F.lit(0)
     extents = sorted(staged.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (extents[-1][SLICE] + 1 if extents else 1)
-    next_id = after + 1
+    shifts, rows_before = [0] * (extents[-1][SLICE] + 1), 0
     for index, first_id, size in extents:
-        shifts[index] = next_id - first_id
-        next_id += size
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{SLICE}]")
-    numbered = staged.withColumn(name, F.when(~F.col("_skipped"), F.col(name) + shift))
-    return numbered.drop("_skipped", SLICE)
+        shifts[index] = rows_before - first_id
+        rows_before += size
+    return F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{SLICE}]")

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.changes.visits import is_invalid_visit, pass_day_claims, pass_day_key
-from turnstile.desk.admission import Policy, accepted, admit, entry_days
+from turnstile.changes.visits import is_invalid_visit, pass_day_claims
+from turnstile.desk.admission import Policy, admit, slots_of
 from turnstile.functions.dates import day_of
-from turnstile.functions.logic import first_match, is_true
+from turnstile.functions.logic import accepted, first_match, is_true
+from turnstile.functions.visits import PASS_DAY, pass_day_key
 from turnstile.operators.claims import flag_outranked, grant_claims
 from turnstile.operators.intervals import points_in_intervals
 from turnstile.operators.joins import flag_matches, lookup
@@ -25,14 +26,13 @@ from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.members import MemberStage
 from turnstile.plans.backlog.passes import PassTimeline
 from turnstile.plans.backlog.timeline import Backlog, Stage, unrefused
+from turnstile.relations import entry_days
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database
 from turnstile.sources.feeds import with_entry_time
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append
 
-_PASS_DAY = ["pass_id", "visit_date"]
-
 # An epoch is the stretch after one change to a member's passes and up to the next.
 _SLOT = ["member_id", "epoch", "visit_date"]
 
@@ -57,7 +57,7 @@ def replay_entries(
     all_passes = union_all([timeline.stored(db, "passes"), passes.written])
     rows = timeline.flag_existing(rows, members.states, "member_id", "known_member")
     rows = timeline.flag_existing(rows, all_passes, "pass_id", "known_pass")
-    rows = materialize(flag_matches(rows, taken, _PASS_DAY, "taken"))
+    rows = materialize(flag_matches(rows, taken, PASS_DAY, "taken"))
     faults = timeline.first_faults(rows, first_match(INVALID_ROW=is_invalid_visit()))
     wanted = pass_day_claims(rows, "tick")
     barred = wanted.where("hopeless").select("claimant").union(faults.select("tick")).distinct()
@@ -65,9 +65,9 @@ def replay_entries(
 
     versions = materialize(passes.usable_versions(db))
     requests = materialize(_with_epochs(requests, versions, claims))
-    options = _in_force(requests.select(*_SLOT).distinct(), versions, "member_id", F.col("epoch"))
+    options = _in_force(slots_of(requests, ["tick"], _SLOT), versions, "member_id", F.col("epoch"))
     options = options.where("visit_date BETWEEN start_date AND end_date")
-    decided, granted = _settle(requests, flag_matches(options, taken, _PASS_DAY, "taken"), claims)
+    decided, granted = _settle(requests, flag_matches(options, taken, PASS_DAY, "taken"), claims)
 
     clashes = flag_outranked(wanted, granted).where("hopeless OR outranked")
     clashes = clashes.select(F.col("claimant").alias("tick"), F.lit("DUPLICATE_DAY").alias("status"))

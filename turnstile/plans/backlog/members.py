@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from turnstile.changes.members import CARRIED_COLUMNS, apply_member_rows, leavers
 from turnstile.desk import registration
 from turnstile.functions.logic import any_null, first_match
+from turnstile.functions.text import identity_keys
 from turnstile.operators.joins import lookup
 from turnstile.operators.rows import union_all
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.timeline import Backlog, Stage, claims_on, tagged, unrefused
-from turnstile.reports.members import members_with_people
+from turnstile.relations import members_with_people
 from turnstile.schema import MEMBERS
 from turnstile.sources.database import Database
 from turnstile.sources.feeds import MEMBER_KINDS
@@ -39,7 +40,7 @@ def replay_members(db: Database, backlog: Backlog) -> MemberStage:
     arrivals = union_all([stored, rows.where(F.col("kind") == "member_insert")])
     rows = materialize(timeline.flag_existing(rows, arrivals, "member_id", "known").where("known"))
 
-    last_id = db.highest_id(MEMBERS, also=rows)
+    last_id = timeline.highest_id(db, MEMBERS, rows)
     sign_ups = unrefused(forms, refusals).withColumn("status", F.lit("ACCEPTED"))
     sign_ups = registration.with_new_ids(db, sign_ups, "tick", last_id)
 
@@ -66,7 +67,7 @@ def _refusals(db: Database, forms: DataFrame, rows: DataFrame) -> DataFrame:
     )
     incomplete = forms.where("incomplete").select("tick", F.lit("MISSING_FIELD").alias("status"))
 
-    member, keys = tagged("member", "member_id"), registration.identity_keys()
+    member, keys = tagged("member", "member_id"), identity_keys()
     identity = {"DUPLICATE_NATIONAL_ID": keys["id_key"], "DUPLICATE_EMAIL": keys["email_key"]}
     inserts = rows.where(F.col("kind") == "member_insert")
     claims = [

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from turnstile.changes.passes import pass_statement_fault
 from turnstile.desk.activation import with_purchase_status
-from turnstile.desk.admission import accepted
-from turnstile.functions.logic import is_true
+from turnstile.functions.logic import accepted, is_true
 from turnstile.functions.passes import used_up
 from turnstile.lifecycle.history import pass_writes, tracked_passes
 from turnstile.lifecycle.rules import SWITCH_OFF, expire, overwrite, spend_uses
@@ -79,7 +78,8 @@ def replay_passes(db: Database, backlog: Backlog, members: MemberStage) -> PassT
     calls = as_of_join(calls, members.states, "member_id", ["tick"], "is_active")
     calls = calls.withColumn("member_is_active", is_true("is_active"))
     judged = with_purchase_status(calls, db.table("pass_types"))
-    purchases = assign_ids(judged, "pass_id", ["tick"], db.highest_id(PASSES, also=rows), accepted())
+    last_id = timeline.highest_id(db, PASSES, rows)
+    purchases = assign_ids(judged, "pass_id", ["tick"], after=last_id, where=accepted())
     bought = purchases.where(accepted()).withColumn("uses", F.lit(0))
 
     written = union_all([bought, latest_per_key(rows, ["pass_id", "tick"], ["change_id"])])

@@ -16,6 +16,7 @@ from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import union_all
+from turnstile.schema import Table
 from turnstile.sources.database import Database
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Write
@@ -81,6 +82,12 @@ def stored(db: Database, table: str) -> DataFrame:
     return db.table(table).withColumn("tick", F.lit(STORED_TICK).cast("bigint"))
 
 
+def highest_id(db: Database, table: Table, written: DataFrame) -> int:
+    """The id after which calls number their new rows, clear of those that statements bring."""
+    highest = F.greatest(F.max(table.key), F.lit(db.highest_id(table)))
+    return written.agg(highest).first()[0]
+
+
 def flag_existing(rows: DataFrame, versions: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether a version of the row that ``key`` names was written by that tick."""
     firsts = versions.groupBy(key).agg(F.min("tick").alias(flag))

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.desk.activation import judge_purchases, new_passes
-from turnstile.desk.admission import Policy, accepted, admit, entry_days
+from turnstile.desk.admission import Policy, admit, slots_of
 from turnstile.desk.check_in import CALL_ORDER
-from turnstile.functions.logic import first_match, is_true
+from turnstile.functions.logic import accepted, first_match, is_true
 from turnstile.functions.passes import DAILY_TYPE_ID, covers
 from turnstile.lifecycle.rules import spend_uses, supersede
 from turnstile.operators.intervals import days_in_ranges
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import as_of_join, assign_ids
 from turnstile.operators.rows import earliest_per_key, union_all
+from turnstile.relations import entry_days
 from turnstile.schema import PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import activation_requests, check_in_requests
@@ -76,7 +77,7 @@ def _decide(db: Database, requests: DataFrame, bought: DataFrame) -> DataFrame:
     daily_passes = bought.where(F.col("type_id") == DAILY_TYPE_ID)
     ordinary = lookup(requests, daily_passes, "epoch", "left_anti")
     passes = union_all([stored, bought.drop(*CALL_ORDER)])
-    options = days_in_ranges(ordinary.select(*_SLOT).distinct(), passes, _ACCOUNT, "visit_date")
+    options = days_in_ranges(slots_of(ordinary, CALL_ORDER, _SLOT), passes, _ACCOUNT, "visit_date")
     options = flag_matches(options, entries, _MEMBER_DAY, "entered")
     decided = materialize(admit(ordinary, options, Policy.BY_MEMBER, CALL_ORDER, _ACCOUNT, _SLOT))
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.desk.check_in import with_covering_pass
 from turnstile.functions.dates import day_of, month_label
 from turnstile.operators.rows import union_all
+from turnstile.relations import with_covering_pass
 from turnstile.schema import STORED_TABLES, VISITS, Table
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize

@@ -3,33 +3,16 @@
 from calendar import monthrange
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.clock import SNAPSHOT_TIME
 from turnstile.functions.dates import on_days, period_label
-from turnstile.reports.members import member_names
+from turnstile.functions.visits import combined_visit_totals, visit_totals
+from turnstile.relations import member_names
 from turnstile.sources.database import Database, Folder
 
 
-def visit_totals() -> list[Column]:
-    """Aggregates over visits: their number, the first and the last."""
-    return [
-        F.count("*").alias("visit_count"),
-        F.min("entered_at").alias("first_visit"),
-        F.max("entered_at").alias("last_visit"),
-    ]
-
-
-def combined_visit_totals() -> list[Column]:
-    """Aggregates that merge rows of ``visit_totals``."""
-    return [
-        F.sum("visit_count").alias("visit_count"),
-        F.min("first_visit").alias("first_visit"),
-        F.max("last_visit").alias("last_visit"),
-    ]
-
-
 def attendance_today(
     spark: SparkSession, data_dir: Folder, *, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

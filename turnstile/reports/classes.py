@@ -8,27 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.formats import at_time
-from turnstile.functions.text import booking_stands, full_name
+from turnstile.functions.text import full_name
+from turnstile.relations import active_session_seats, with_seat_counts
 from turnstile.sources.database import Database, Folder
 
 _TIMETABLE = ("session_date", "start_time", "end_time")
 
 
-def with_seat_counts(sessions: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Add ``enrolled`` and ``seats_left`` to the sessions, counting all the given enrollments."""
-    counts = enrollments.groupBy("session_id").agg(F.count("*").alias("enrolled"))
-    enrolled = F.zeroifnull("enrolled")
-    return sessions.join(counts, "session_id", "left").withColumns(
-        {"enrolled": enrolled, "seats_left": F.col("capacity") - enrolled}
-    )
-
-
-def active_session_seats(db: Database) -> DataFrame:
-    """The active sessions, with the seats that standing bookings take and leave."""
-    sessions = db.table("class_sessions").where("is_active")
-    return with_seat_counts(sessions, db.table("enrollments").where(booking_stands()))
-
-
 def classes_full(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Active sessions whose standing bookings reach or exceed their capacity."""
     db = Database(spark, data_dir)

@@ -9,22 +9,13 @@ from turnstile.clock import SNAPSHOT_TIME
 from turnstile.functions.dates import age_years
 from turnstile.functions.text import full_name, match_key
 from turnstile.operators.joins import lookup
+from turnstile.relations import members_with_people
 from turnstile.schema import PEOPLE
 from turnstile.sources.database import Database, Folder
 
 _ROSTER = ("member_id", "national_id", "last_name", "first_name", "email")
 
 
-def members_with_people(db: Database, how: str = "inner") -> DataFrame:
-    """Members with their person's national id and names."""
-    return lookup(db.table("members"), db.table("people"), "person_id", how)
-
-
-def member_names(db: Database, separator: str = " ") -> DataFrame:
-    """``member_id`` and ``member_name`` of every member whose person exists."""
-    return members_with_people(db).select("member_id", full_name(separator).alias("member_name"))
-
-
 def members_active(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The active members, with national id, name and email exactly as stored."""
     return members_with_people(Database(spark, data_dir)).where("is_active").select(*_ROSTER)

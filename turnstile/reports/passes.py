@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.clock import SNAPSHOT_TIME
 from turnstile.functions.passes import covers, remaining_uses
-from turnstile.reports.members import member_names
+from turnstile.relations import member_names
 from turnstile.sources.database import Database, Folder
 
 _HOLDER = ("pass_id", "member_id", "member_name", "pass_type")

@@ -96,12 +96,21 @@ class Database:
         """
         in_parallel(self.spark, *(partial(self._verify, table) for table in tables))
 
-    def highest_id(self, table: Table, also: DataFrame | None = None) -> int:
-        """The id after which new rows are numbered: the highest in the table and in ``also``, or 0."""
-        ids = self.table(table.name, or_empty=table.ddl).select(table.key)
-        if also is not None:
-            ids = ids.union(also.select(table.key))
-        return ids.agg(F.max(table.key)).first()[0] or 0
+    def highest_id(self, table: Table) -> int:
+        """The id after which new rows are numbered; 0 for an empty table.
+
+        The answer is kept with the table, so that later calls read only what was appended since.
+        """
+        entry = self._entry(table.name)
+        if entry is None:
+            return 0
+        known, paths_read = entry.get("highest_id", (None, 0))
+        unread = entry["paths"][paths_read:] + entry.get("patch", {}).get("paths", [])
+        if unread:
+            highest = F.greatest(F.max(table.key), F.lit(known))
+            known = self._read(entry["schema"], unread).agg(highest).first()[0]
+            entry["highest_id"] = (known, len(entry["paths"]))
+        return known or 0
 
     def unrecorded(self, rows: DataFrame, ledger: str, key: str) -> DataFrame:
         """The rows whose ``key`` is not in the table ``ledger``.

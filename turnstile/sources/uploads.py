@@ -26,7 +26,7 @@ def with_payload_entries(lines: DataFrame, fields: Iterable[Field]) -> DataFrame
     An explicit null is given but has no text. Of repeated keys the last counts.
     """
     names = [field.name for field in fields]
-    entries = lines.withColumn("object", _json_object(F.col("payload"))).select(
+    entries = _with_json_object(lines).select(
         *lines.columns,
         F.isnull("object").alias("malformed"),
         F.reverse(F.map_keys("object")).alias("keys"),
@@ -81,13 +81,14 @@ def _text(field: Field) -> Column:
     return F.col(f"text_{field.name}")
 
 
-def _json_object(payload: Column) -> Column:
-    """The payload as a map of texts, or null unless it is exactly one JSON object.
+def _with_json_object(lines: DataFrame) -> DataFrame:
+    """Add ``object``: the payload as a map of texts, or null unless it is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
     array, before an end mark that a sound payload, and no other, leaves in second place.
     """
-    mark = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end":"'), mark, F.lit('"}]'))
+    mark = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"end":"'), mark, F.lit('"}]'))
     objects = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.get(objects, 1)["end"] == mark, F.get(objects, 0))
+    only_object = F.when(F.get("objects", 1)["end"] == mark, F.get("objects", 0))
+    return lines.withColumn("objects", objects).withColumn("object", only_object)

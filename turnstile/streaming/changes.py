@@ -17,7 +17,7 @@ from turnstile.lifecycle.history import history_write, is_changed, tracked_passe
 from turnstile.lifecycle.rules import SWITCH_OFF, expire, overwrite
 from turnstile.operators.joins import lookup
 from turnstile.operators.rows import latest_per_key, update_where, upsert_rows
-from turnstile.reports.classes import active_session_seats
+from turnstile.relations import active_session_seats
 from turnstile.schema import PASSES, ROW_CHANGES
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import enrollment_changes, pass_changes

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.desk.admission import Policy, accepted, decide_check_ins
+from turnstile.desk.admission import Policy, decide_check_ins
 from turnstile.desk.check_in import CALL_ORDER, OUTCOMES, numbered_outcomes
 from turnstile.functions.dates import day_of, duration, epoch_seconds
+from turnstile.functions.logic import accepted
 from turnstile.lifecycle.rules import spend_uses
 from turnstile.operators.intervals import merge_intervals
 from turnstile.schema import DESK_REQUESTS, PASSES, VISITS

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import day_of, month_start
+from turnstile.functions.visits import combined_visit_totals, visit_totals
 from turnstile.operators.rows import months_of
-from turnstile.reports.attendance import combined_visit_totals, visit_totals
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.writes import Append, Upsert, Write
