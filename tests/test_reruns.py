@@ -17,6 +17,7 @@ _WRITING_JOBS = [
 # Jobs whose result has rows even when the tables have none.
 _ROWS_FROM_NOTHING = {
     "attendance_by_weekday_hour": 168,
+    "constraint_summary": 76,
     "forecast_hourly_visits": 336,
     "publish_snapshot": 48,
     "write_clustered": 1,
@@ -35,6 +36,12 @@ def test_a_second_run_changes_no_table(spark, messy_gym, out_dir, name):
         assert_same_rows(second.table(table), records(first.table(table)))
 
 
+def test_jobs_leave_alone_the_calls_that_another_has_handled(spark, messy_gym, out_dir):
+    JOBS["activate_passes"](spark, messy_gym.folder, out_dir=out_dir)
+    replayed = JOBS["replay_front_desk"](spark, messy_gym.folder, out_dir=out_dir)
+    assert_same_rows(replayed.select("request_id"), messy_gym.rows("desk_requests", "check_in"))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_gym, name):
     assert len(JOBS[name](spark, empty_gym.folder).collect()) == _ROWS_FROM_NOTHING.get(name, 0)

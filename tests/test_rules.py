@@ -183,3 +183,17 @@ def test_one_statement_deleting_three_enrollments(spark, make_gym, out_dir, per_
 def test_a_repeated_primary_key_is_reported_once(spark, make_gym):
     findings = jobs.unique_violations(spark, make_gym(visits=[dict(visit_id=7)] * 3))
     assert findings.collect() == [("visits", "PRIMARY_KEY", "visit_id", 7)]
+
+
+def test_the_summary_counts_every_kind_of_violation(spark, make_gym):
+    folder = make_gym(
+        people=[dict(national_id="123456789"), dict(national_id="123456789 ", last_name=None)],
+        visits=[dict(visit_id=7)] * 2,
+    )
+    assert sorted(jobs.constraint_summary(spark, folder).where("violations > 0").collect()) == [
+        ("people", "NOT_NULL", "last_name", 1),
+        ("people", "UNIQUE", "national_id", 2),
+        ("people", "WIDTH", "national_id", 2),
+        ("visits", "FOREIGN_KEY", "member_id", 2),
+        ("visits", "PRIMARY_KEY", "visit_id", 1),
+    ]

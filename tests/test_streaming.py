@@ -1,7 +1,8 @@
 """Streams give the same tables however they are cut, redelivered, stopped and resumed."""
 
 import os
-from datetime import datetime, timedelta
+import random
+from datetime import date, datetime, timedelta
 from operator import itemgetter
 
 import pytest
@@ -118,6 +119,28 @@ def test_visits_count_however_late(messy_gym, run_interrupted, job):
     assert_same_rows(result, _by_sql(messy_gym, job))
 
 
+def test_hourly_entries_resume_from_the_state_store(messy_gym, run_interrupted):
+    by_month = sorted(messy_gym.rows("visits"), key=lambda row: f"{row['entered_at']:%Y-%m}")
+    board = run_interrupted(jobs.stream_hourly_entries, "visits", _thirds(by_month))
+    assert_same_rows(board, _by_sql(messy_gym, jobs.stream_hourly_entries))
+
+
+def test_a_hot_account_that_keeps_switching_days(spark, make_gym, as_if_large):
+    first, dice = datetime(2025, 3, 1), random.Random(2)
+    passes = [
+        dict(type_id=2, max_uses=cap, start_date=first.date(), end_date=date(2025, 3, last))
+        for cap, last in [(3, 4), (170, 5), (40, 6), (None, 7)]
+    ]
+    calls = [
+        dict(kind="check_in", member_id=1, entered_at=first + timedelta(dice.randrange(8)))
+        for _ in range(600)
+    ]
+    gym = Gym(make_gym(passes=passes, desk_requests=calls))
+    desk = Desk(gym)
+    outcomes = [desk.check_in(call, by_pass=False) for call in gym.rows("desk_requests")]
+    assert_same_rows(jobs.stream_check_in_by_member(spark, gym.folder), outcomes)
+
+
 def test_a_late_call_unites_two_bursts(spark, empty_gym, tmp_path, out_dir):
     feed, start = Feed(empty_gym, "desk_requests", tmp_path / "gym"), datetime(2025, 3, 1)
 

@@ -1,7 +1,8 @@
 """Audits of the stored tables against the constraints declared in ``turnstile.schema``."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,18 +46,40 @@ def foreign_key_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def check_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every stored value that fails its CHECK, is no valid time (TYPE) or is too long (WIDTH)."""
-    db = Database(spark, data_dir)
-    return union_all(
-        run_row_checks(db.table(table.name), F.lit(table.name), table.key, checks)
-        for table in STORED_TABLES
-        if (checks := list(_value_checks(table)))
+    return _check_rows(Database(spark, data_dir), _value_checks)
+
+
+def constraint_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Every declared constraint, NOT_NULL included, with its number of ``violations``.
+
+    Constraints that hold are listed with 0, so the result can be tracked from run to run.
+    """
+    declared = [(table.name, *rule) for table in STORED_TABLES for rule in _declared_rules(table)]
+    found = union_all(
+        [
+            unique_violations(spark, data_dir),
+            foreign_key_violations(spark, data_dir),
+            _check_rows(Database(spark, data_dir), _value_and_null_checks),
+        ]
     )
+    constraint = ["table_name", "rule", "column_names"]
+    counts = found.groupBy(*constraint).agg(F.count("*").alias("violations"))
+    listed = spark.createDataFrame(pa.table(list(zip(*declared)), names=constraint))
+    return listed.join(counts, constraint, "left").fillna({"violations": 0})
 
 
 def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).count().where(F.col("count") > 1)
 
 
+def _check_rows(db: Database, checks_of: Callable[[Table], Iterator[RowCheck]]) -> DataFrame:
+    return union_all(
+        run_row_checks(db.table(table.name), F.lit(table.name), table.key, checks)
+        for table in STORED_TABLES
+        if (checks := list(checks_of(table)))
+    )
+
+
 def _value_checks(table: Table) -> Iterator[RowCheck]:
     for field in table.fields:
         if field.check:
@@ -65,3 +88,19 @@ def _value_checks(table: Table) -> Iterator[RowCheck]:
             yield RowCheck("TYPE", field.name, ~has_format(field.name, TIME))
         if field.width:
             yield RowCheck("WIDTH", field.name, F.length(F.rtrim(field.name)) > field.width)
+
+
+def _value_and_null_checks(table: Table) -> Iterator[RowCheck]:
+    yield from _value_checks(table)
+    for field in table.fields:
+        if not field.optional:
+            yield RowCheck("NOT_NULL", field.name, F.isnull(field.name))
+
+
+def _declared_rules(table: Table) -> list[tuple[str, str]]:
+    return [
+        ("PRIMARY_KEY", table.key),
+        *(("UNIQUE", ",".join(columns)) for columns in table.unique),
+        *(("FOREIGN_KEY", field.name) for field in table.fields if field.parent),
+        *((check.rule, check.column) for check in _value_and_null_checks(table)),
+    ]

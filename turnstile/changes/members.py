@@ -13,12 +13,13 @@ from turnstile.operators.rows import apply_defaults, update_from, update_where
 from turnstile.schema import MEMBERS, PASSES
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import member_changes
+from turnstile.sources.ledger import HANDLED_CHANGES, Ledger
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Replace
 
 OUTCOMES = "member_change_outcomes"
 REJECTED = "rejected_member_changes"
-CASCADED = "cascaded_member_statements"
+CASCADED = Ledger("cascaded_member_updates", "change_id")
 
 CARRIED_COLUMNS = ("person_id", "email", "is_active")
 
@@ -33,7 +34,7 @@ def merge_member_changes(
     resulting table, with the ``last_change_id`` that wrote each member.
     """
     db = Database(spark, data_dir, out_dir)
-    pending = db.unrecorded(member_changes(db.table("row_changes")), OUTCOMES, "change_id")
+    pending = HANDLED_CHANGES.pending(db, member_changes(db.table("row_changes")))
     judged = materialize(_judge(db, pending))
     is_applied = F.col("outcome") == "APPLIED"
     is_invalid = F.col("outcome").isin("MISSING_FIELD", "UNKNOWN_PERSON")
@@ -42,6 +43,7 @@ def merge_member_changes(
         Replace("members", members),
         Append(REJECTED, judged.where(is_invalid).withColumnRenamed("outcome", "reason")),
         Append(OUTCOMES, judged.select("change_id", "member_id", "outcome")),
+        HANDLED_CHANGES.record(judged),
     )
     applied = db.table(OUTCOMES).where(is_applied)
     last_changes = applied.groupBy("member_id").agg(F.max("change_id").alias("last_change_id"))
@@ -64,28 +66,28 @@ def cascade_member_deactivation(
     """Apply the states that pending member updates set, and deactivate leavers' passes.
 
     Returns every pass with its state and the statement that closed it, if one did. Reactivating
-    a member restores no pass.
+    a member restores no pass. Run this before ``merge_member_changes``, which overwrites the
+    states that the updates are compared with.
     """
     db = Database(spark, data_dir, out_dir)
     updates = member_changes(db.table("row_changes"), ["member_update"]).dropna(subset="is_active")
-    settings = (
-        db.unrecorded(updates, CASCADED, "statement_id")
-        .groupBy("member_id", "statement_id")
-        .agg(F.max_by("is_active", "change_id").alias("is_active"))
-    )
+    pending = CASCADED.pending(db, updates)
+    last_state = F.max_by("is_active", "change_id").alias("is_active")
+    settings = pending.groupBy("member_id", "statement_id").agg(last_state)
     members = db.table("members")
     stored = members.select("member_id", F.col("is_active").alias("at_first"))
     settings = materialize(lookup(settings, stored, "member_id", "inner"))
 
-    closings = leavers(settings, "statement_id").groupBy("member_id")
-    passes = lookup(db.table("passes"), closings.agg(F.min("statement_id").alias("first")), "member_id")
+    departures = leavers(settings, "statement_id")
+    firsts = departures.groupBy("member_id").agg(F.min("statement_id").alias("first"))
+    passes = lookup(db.table("passes"), firsts, "member_id")
     passes = passes.withColumn("closed_by", F.when(F.col("is_active"), F.col("first")))
     passes = materialize(update_where(passes, F.isnotnull("closed_by"), SWITCH_OFF))
     last = settings.groupBy("member_id").agg(F.max_by("is_active", "statement_id").alias("state"))
     db.publish(
         Replace("members", update_from(members, last, "member_id", {"is_active": F.col("state")})),
         Replace("passes", passes.select(*PASSES.columns)),
-        Append(CASCADED, settings.select("statement_id").distinct()),
+        CASCADED.record(pending),
     )
     return passes.select("pass_id", "member_id", "is_active", "closed_by")
 

@@ -22,12 +22,12 @@ from turnstile.operators.rows import latest_per_key, update_from, update_where,
 from turnstile.schema import PASSES
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import pass_changes, visit_inserts
+from turnstile.sources.ledger import HANDLED_CHANGES, Ledger
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Replace
 
-STATEMENT_OUTCOMES = "pass_statement_outcomes"
 REJECTED = "rejected_pass_changes"
-CHARGED = "charged_visits"
+CHARGED = Ledger("charged_visits", "change_id")
 
 
 def pass_row_fault() -> Column:
@@ -58,16 +58,16 @@ def merge_pass_changes(
     at the end, and the net change of every pass is logged in the history.
     """
     db = Database(spark, data_dir, out_dir)
-    rows = db.unrecorded(pass_changes(db.table("row_changes")), STATEMENT_OUTCOMES, "statement_id")
+    rows = HANDLED_CHANGES.pending(db, pass_changes(db.table("row_changes")))
     rows = materialize(_with_faults(db, rows))
-    first_fault = F.min(F.when(F.isnotnull("fault"), F.struct("change_id", "fault")))["fault"]
-    statements = materialize(rows.groupBy("statement_id").agg(first_fault.alias("reason")))
-    judged = lookup(rows.drop("fault"), statements, "statement_id")
+    faulty = rows.where(F.isnotnull("fault"))
+    rejections = faulty.groupBy("statement_id").agg(F.min_by("fault", "change_id").alias("reason"))
+    judged = lookup(rows.drop("fault"), rejections, "statement_id")
     merged = _apply_statements(tracked_passes(db), judged.where(F.isnull("reason")))
     db.publish(
         *pass_writes(db, materialize(expire(merged, as_of.date())), as_of),
         Append(REJECTED, judged.where(F.isnotnull("reason"))),
-        Append(STATEMENT_OUTCOMES, statements),
+        HANDLED_CHANGES.record(rows),
     )
     return db.table("passes")
 
@@ -87,8 +87,8 @@ def supersede_passes(
     added = new.withColumns({"is_new": F.lit(True), "was_active": F.lit(False)})
     passes = materialize(upsert_rows(supersede(stored, new), added, "pass_id"))
     db.publish(Replace("passes", passes.select(*PASSES.columns)))
-    superseded = F.col("was_active") & ~F.col("is_active")
-    return passes.select("pass_id", "member_id", "is_new", "is_active", superseded.alias("superseded"))
+    superseded = (F.col("was_active") & ~F.col("is_active")).alias("superseded")
+    return passes.select("pass_id", "member_id", "is_new", "is_active", superseded)
 
 
 def recompute_pass_status(
@@ -105,8 +105,9 @@ def recompute_pass_status(
     """
     db = Database(spark, data_dir, out_dir)
     terms = ("end_date", "max_uses", "uses")
-    updates = pass_changes(db.table("row_changes"), ["pass_update"]).dropna(subset=["end_date", "uses"])
-    last = updates.groupBy("pass_id").agg(F.max_by(F.struct(*terms), "change_id").alias("new"))
+    updates = pass_changes(db.table("row_changes"), ["pass_update"])
+    usable = updates.dropna(subset=["end_date", "uses"])
+    last = usable.groupBy("pass_id").agg(F.max_by(F.struct(*terms), "change_id").alias("new"))
     values = {"updated": True} | {name: F.col("new")[name] for name in terms}
     stored = db.table("passes").withColumn("updated", F.lit(False))
     passes = recompute_state(update_from(stored, last, "pass_id", values), "updated", as_of.date())
@@ -120,9 +121,9 @@ def consume_pass_uses(
     """Charge the feed's visits to their capped passes, each once. Returns every pass."""
     db = Database(spark, data_dir, out_dir)
     visits = visit_inserts(db.table("row_changes")).select("change_id", "pass_id").dropna()
-    uncharged = db.unrecorded(visits, CHARGED, "change_id")
+    uncharged = CHARGED.pending(db, visits)
     passes = spend_uses(db.table("passes"), uncharged)
-    db.publish(Replace("passes", passes.select(*PASSES.columns)), Append(CHARGED, uncharged))
+    db.publish(Replace("passes", passes.select(*PASSES.columns)), CHARGED.record(uncharged))
     return passes.select("pass_id", "new_visits", "max_uses", "uses", "is_active")
 
 

@@ -14,13 +14,14 @@ from turnstile.relations import flag_taken_days
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import visit_inserts
+from turnstile.sources.ledger import HANDLED_CHANGES, Ledger
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Replace, ReplaceMonths
 
 STATEMENT_OUTCOMES = "visit_statement_outcomes"
 REJECTED = "rejected_visit_changes"
 SUMMARY = "monthly_attendance"
-SUMMARISED = "summarised_visits"
+SUMMARISED = Ledger("summarised_visits", "change_id")
 
 _MEMBER_MONTH = ["member_id", "month_start"]
 
@@ -34,10 +35,9 @@ def insert_visit_statements(
     A refused statement blocks no later one. Returns the outcome of every statement.
     """
     db = Database(spark, data_dir, out_dir)
-    pending = db.unrecorded(visit_inserts(db.table("row_changes")), STATEMENT_OUTCOMES, "statement_id")
-    rows = materialize(_checked(db, pending))
-    outcomes = materialize(_statement_outcomes(rows))
-    judged = lookup(rows.select(*pending.columns), outcomes.select("statement_id", "status"), "statement_id")
+    pending = materialize(HANDLED_CHANGES.pending(db, visit_inserts(db.table("row_changes"))))
+    outcomes = materialize(_statement_outcomes(materialize(_checked(db, pending))))
+    judged = lookup(pending, outcomes.select("statement_id", "status"), "statement_id")
     committed = F.col("status") == "COMMITTED"
     order = ["statement_id", "change_id"]
     visits = assign_ids(judged.where(committed), "visit_id", order, after=db.highest_id(VISITS))
@@ -45,6 +45,7 @@ def insert_visit_statements(
         Append("visits", visits.select(*VISITS.columns)),
         Append(REJECTED, judged.where(~committed).withColumnRenamed("status", "reason")),
         Append(STATEMENT_OUTCOMES, outcomes),
+        HANDLED_CHANGES.record(pending),
     )
     return db.table(STATEMENT_OUTCOMES)
 
@@ -54,15 +55,17 @@ def refresh_monthly_attendance(
 ) -> DataFrame:
     """Merge the feed's new visits into the summary per member and month, and return the summary.
 
-    The first run builds the summary from the stored visits. After that the entry log is not read
-    again: only the months that new visits fall in are read and rewritten.
+    The first run builds the summary from the stored visits, so it must come before any of the
+    feed's visits are stored. After that the entry log is not read again: only the months that new
+    visits fall in are read and rewritten.
     """
     db = Database(spark, data_dir, out_dir)
     if not db.has(SUMMARY):
-        db.publish(Replace(SUMMARY, _summary(db.table("visits"), new=False), month_of="month_start"))
+        summary = _summary(db.table("visits"), new=False)
+        db.publish(Replace(SUMMARY, summary, month_of="month_start"))
 
     visits = visit_inserts(db.table("row_changes")).select("change_id", "member_id", "entered_at")
-    fresh = materialize(db.unrecorded(visits.dropna(), SUMMARISED, "change_id"))
+    fresh = materialize(SUMMARISED.pending(db, visits.dropna()))
     touched = db.table(SUMMARY, months=months_of(fresh, "entered_at"))
     merged = (
         touched.unionByName(_summary(fresh, new=True))
@@ -71,7 +74,7 @@ def refresh_monthly_attendance(
     )
     db.publish(
         ReplaceMonths(SUMMARY, merged.select(*touched.columns), month_of="month_start"),
-        Append(SUMMARISED, fresh.select("change_id")),
+        SUMMARISED.record(fresh),
     )
     return db.table(SUMMARY)
 
@@ -99,10 +102,10 @@ def _summary(visits: DataFrame, new: bool) -> DataFrame:
 
 
 def _checked(db: Database, rows: DataFrame) -> DataFrame:
-    """Add ``known_member``, ``known_pass``, and whether a stored visit has ``taken`` the pass-day."""
+    """Add ``taken``, ``known_member`` and ``known_pass``."""
+    rows = flag_taken_days(rows, db.table("visits"))
     rows = flag_matches(rows, db.table("members"), "member_id", "known_member")
-    rows = flag_matches(rows, db.table("passes"), "pass_id", "known_pass")
-    return flag_taken_days(materialize(rows), db.table("visits"))
+    return flag_matches(rows, db.table("passes"), "pass_id", "known_pass")
 
 
 def _statement_outcomes(rows: DataFrame) -> DataFrame:
@@ -113,9 +116,9 @@ def _statement_outcomes(rows: DataFrame) -> DataFrame:
     )
     wanted = pass_day_claims(rows, "statement_id")
     invalid = rows.where(is_invalid_visit()).select("statement_id")
-    granted = grant_claims(wanted, barred=wanted.where("hopeless").select("claimant").union(invalid))
+    barred = wanted.where("hopeless").select("claimant").union(invalid)
     clashes = (
-        flag_outranked(wanted, granted)
+        flag_outranked(wanted, grant_claims(wanted, barred))
         .where("hopeless OR outranked")
         .groupBy(F.col("claimant").alias("statement_id"))
         .agg(F.min("change_id").alias("first_clash"))

@@ -19,6 +19,7 @@ from turnstile.operators.rows import apply_defaults, union_all
 from turnstile.schema import PASSES
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import activation_requests
+from turnstile.sources.ledger import HANDLED_CALLS
 from turnstile.sources.writes import Append
 
 OUTCOMES = "activation_outcomes"
@@ -38,7 +39,7 @@ def activate_passes(
     stays active. Expired passes are swept afterwards, and every change is logged in the history.
     """
     db = Database(spark, data_dir, out_dir)
-    requests = db.unrecorded(activation_requests(db.table("desk_requests")), OUTCOMES, "request_id")
+    requests = HANDLED_CALLS.pending(db, activation_requests(db.table("desk_requests")))
     purchases = judge_purchases(db, requests, ["request_id"], allow_same_day)
     bought = expire(new_passes(purchases), as_of.date())
     stored = expire(supersede(tracked_passes(db), purchases.where(accepted())), as_of.date())
@@ -47,7 +48,11 @@ def activate_passes(
         bought.select("pass_id", "max_uses", "is_active"),
         "pass_id",
     ).select("request_id", "member_id", "status", "pass_id", "max_uses", "is_active")
-    db.publish(*pass_writes(db, union_all([stored, bought]), as_of), Append(OUTCOMES, outcomes))
+    db.publish(
+        *pass_writes(db, union_all([stored, bought]), as_of),
+        Append(OUTCOMES, outcomes),
+        HANDLED_CALLS.record(purchases),
+    )
     return db.table(OUTCOMES)
 
 

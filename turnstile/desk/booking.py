@@ -11,6 +11,7 @@ from turnstile.relations import active_session_seats
 from turnstile.schema import ENROLLMENTS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import enrollment_changes
+from turnstile.sources.ledger import HANDLED_CHANGES
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append
 
@@ -29,7 +30,7 @@ def book_classes(
     """
     db = Database(spark, data_dir, out_dir)
     bookings = enrollment_changes(db.table("row_changes"), ["enrollment_insert"])
-    pending = db.unrecorded(bookings.select("change_id", "changed_at", *_SEAT), OUTCOMES, "change_id")
+    pending = HANDLED_CHANGES.pending(db, bookings.select("change_id", "changed_at", *_SEAT))
     is_accepted = F.col("outcome") == "ACCEPTED"
     outcomes = assign_ids(
         _seat(materialize(_checked(db, pending))),
@@ -43,6 +44,7 @@ def book_classes(
     db.publish(
         Append("enrollments", apply_defaults(enrollments, ENROLLMENTS)),
         Append(OUTCOMES, outcomes.select("change_id", *_SEAT, "outcome", seats_left)),
+        HANDLED_CHANGES.record(outcomes),
     )
     return db.table(OUTCOMES)
 

@@ -15,6 +15,7 @@ from turnstile.relations import with_covering_pass
 from turnstile.schema import PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import check_in_requests
+from turnstile.sources.ledger import HANDLED_CALLS
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Replace
 
@@ -44,8 +45,7 @@ def check_in(db: Database, policy: Policy) -> DataFrame:
     An admitted check-in becomes a visit and spends a use of a capped pass. The others are refused
     with NO_VALID_PASS, NO_USES_LEFT, DAILY_PASS_USED or DUPLICATE_DAY, and change nothing.
     """
-    requests = check_in_requests(db.table("desk_requests"))
-    pending = materialize(db.unrecorded(requests, OUTCOMES, "request_id"))
+    pending = materialize(HANDLED_CALLS.pending(db, check_in_requests(db.table("desk_requests"))))
     passes = db.table("passes")
     decided = decide_check_ins(pending, passes, db.table("visits"), policy, ENTRY_ORDER)
     outcomes = numbered_outcomes(db, decided, ENTRY_ORDER)
@@ -54,6 +54,7 @@ def check_in(db: Database, policy: Policy) -> DataFrame:
         Append("visits", visits),
         Replace("passes", spend_uses(passes, visits).select(*PASSES.columns)),
         Append(OUTCOMES, outcomes),
+        HANDLED_CALLS.record(outcomes),
     )
     return db.table(OUTCOMES)
 
@@ -74,11 +75,11 @@ def check_in_policy_comparison(spark: SparkSession, data_dir: Folder) -> DataFra
     def statuses(policy: Policy) -> DataFrame:
         passes, visits = db.table("passes"), db.table("visits")
         decided = decide_check_ins(requests, passes, visits, policy, ENTRY_ORDER)
-        return decided.select("request_id", "member_id", F.col("status").alias(f"status_by_{policy}"))
+        return decided.withColumnRenamed("status", f"status_by_{policy}")
 
     by_member, by_pass = in_parallel(spark, *(partial(statuses, policy) for policy in Policy))
     return (
-        by_member.join(by_pass.drop("member_id"), "request_id")
+        by_member.join(by_pass.select("request_id", "status_by_pass"), "request_id")
         .groupBy("status_by_member", "status_by_pass")
         .agg(F.count("*").alias("request_count"), F.count_distinct("member_id").alias("member_count"))
     )

@@ -3,11 +3,12 @@
 When one pass closes depends on when the one before it did, so this part is sequential. It is kept
 small: Spark first folds the check-ins into *runs*, unbroken stretches within one slot, and the
 sequential step only cuts runs into *shares* that have one verdict each. Taken by entry time, an
-account has about one run per day however many check-ins it makes.
+account has about one run per day however many check-ins it makes. Taken in call order it can have
+more, and a hot account's runs are then thinned to those that can matter.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnstile.functions.passes import CHARGE_ORDER
+from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import SLICE, slice_hot_keys
-from turnstile.operators.rows import union_all
+from turnstile.operators.rows import union_all, update_from
+from turnstile.sources.scratch import materialize
 
 # From its ``offset`` in the run up to the next share, check-ins get this pass and verdict.
 _SHARE = pa.schema(
@@ -46,25 +49,27 @@ def share_out(
     per_pass: bool,
 ) -> DataFrame:
     """Add to each request the pass it is offered, with its ``uses`` by then, and ``admitted``."""
-    queued = _in_runs(requests, order, account, slot)
+    sliced, hot = slice_hot_keys(requests, account, order)
+    queued = _in_runs(sliced, order, account, slot)
     runs = queued.groupBy(*slot, SLICE, "run_start", "run_id").agg(F.count("*").alias("size"))
-    shares = (
-        union_all([options, runs])
-        .repartition(*account)
-        .sortWithinPartitions(*account, F.asc_nulls_first(SLICE), "run_start", *CHARGE_ORDER)
-        .mapInArrow(
-            partial(_share_partition, account=account, slot=slot, per_pass=per_pass),
-            from_arrow_schema(_SHARE),
+    share_partition = partial(_share_partition, account=account, slot=slot, per_pass=per_pass)
+
+    def share(some_runs: DataFrame) -> DataFrame:
+        return (
+            union_all([options, some_runs])
+            .repartition(*account)
+            .sortWithinPartitions(*account, F.asc_nulls_first(SLICE), "run_start", *CHARGE_ORDER)
+            .mapInArrow(share_partition, from_arrow_schema(_SHARE))
         )
-    )
+
+    shares = share(runs) if hot is None else _share_sparingly(runs, share, account, slot)
     return _apply_shares(queued, shares, requests.columns)
 
 
 def _in_runs(
-    requests: DataFrame, order: Sequence[str], account: Sequence[str], slot: Sequence[str]
+    sliced: DataFrame, order: Sequence[str], account: Sequence[str], slot: Sequence[str]
 ) -> DataFrame:
     """Add each request's run, named by its first request, and its ``offset`` in that run."""
-    sliced, _ = slice_hot_keys(requests, account, order)
     in_order = Window.partitionBy(*account, SLICE).orderBy(*order)
     this_slot = F.struct(*slot)
     placed = sliced.withColumns(
@@ -82,6 +87,32 @@ def _in_runs(
     )
 
 
+def _share_sparingly(
+    runs: DataFrame,
+    share: Callable[[DataFrame], DataFrame],
+    account: Sequence[str],
+    slot: Sequence[str],
+) -> DataFrame:
+    """The same as ``share(runs)``, for a hot account whose calls keep switching between days.
+
+    In a slice that spends no use, every run of a slot after the second is just ``like`` the
+    second. So such runs are left out at first, and put back only in slices that do spend a use.
+    """
+    second = F.nth_value("run_id", 2).over(Window.partitionBy(*slot, SLICE).orderBy("run_start"))
+    runs = runs.withColumn("like", second).withColumn("like", F.nullif("like", "run_id"))
+    account_slice = [*account, SLICE]
+    while True:
+        runs = materialize(runs)
+        left_out = runs.where(F.isnotnull("like"))
+        shares = materialize(share(runs.where(F.isnull("like"))))
+        charges = shares.where(F.col("admitted") & F.isnotnull("max_uses"))
+        spending = runs.join(charges, "run_id", "left_semi").select(*account_slice).distinct()
+        if lookup(left_out, spending, account_slice, "left_semi").isEmpty():
+            copies = lookup(left_out, shares.withColumnRenamed("run_id", "like"), "like", "inner")
+            return shares.union(copies.select(*shares.columns))
+        runs = update_from(runs, spending, account_slice, {"like": None})
+
+
 def _apply_shares(queued: DataFrame, shares: DataFrame, columns: list[str]) -> DataFrame:
     """Give every request the verdict of the share it falls in."""
     marks = shares.select("run_id", "offset", F.struct(*shares.columns).alias("share"))

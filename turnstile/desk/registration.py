@@ -13,6 +13,7 @@ from turnstile.relations import flag_taken_identities
 from turnstile.schema import MEMBERS, PEOPLE
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import sign_up_requests
+from turnstile.sources.ledger import HANDLED_CALLS
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append
 
@@ -31,13 +32,14 @@ def register_members(
     a person too unless one with that national id is on file already.
     """
     db = Database(spark, data_dir, out_dir)
-    requests = db.unrecorded(sign_up_requests(db.table("desk_requests")), OUTCOMES, "request_id")
+    requests = HANDLED_CALLS.pending(db, sign_up_requests(db.table("desk_requests")))
     judged = _judge(materialize(flag_taken_identities(fitted_forms(requests), db)))
     sign_ups = with_new_ids(db, judged, "request_id", last_member_id=db.highest_id(MEMBERS))
     db.publish(
         Append("people", new_people(sign_ups)),
         Append("members", new_members(sign_ups)),
         Append(OUTCOMES, sign_ups.select("request_id", "status", "member_id", "person_id")),
+        HANDLED_CALLS.record(sign_ups),
     )
     return db.table(OUTCOMES)
 

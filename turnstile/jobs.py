@@ -16,7 +16,12 @@ from turnstile.analytics.membership import (
 )
 from turnstile.analytics.sales import pass_renewals, pass_revenue_rollup
 from turnstile.analytics.sketches import approx_distinct_visitors, approx_visit_gap_quantiles
-from turnstile.audits.constraints import check_violations, foreign_key_violations, unique_violations
+from turnstile.audits.constraints import (
+    check_violations,
+    constraint_summary,
+    foreign_key_violations,
+    unique_violations,
+)
 from turnstile.audits.feeds import (
     duplicate_daily_visits,
     duplicate_national_ids,
@@ -90,7 +95,11 @@ from turnstile.streaming.check_ins import (
     stream_check_in_by_member,
     stream_check_in_by_pass,
 )
-from turnstile.streaming.visits import stream_attendance_counts, stream_dedupe_visits
+from turnstile.streaming.visits import (
+    stream_attendance_counts,
+    stream_dedupe_visits,
+    stream_hourly_entries,
+)
 
 JOBS = {
     job.__name__: job
@@ -139,6 +148,7 @@ JOBS = {
         unique_violations,
         foreign_key_violations,
         check_violations,
+        constraint_summary,
         duplicate_national_ids,
         duplicate_daily_visits,
         invalid_pass_dates,
@@ -183,5 +193,6 @@ JOBS = {
         stream_check_in_bursts,
         stream_dedupe_visits,
         stream_attendance_counts,
+        stream_hourly_entries,
     )
 }

@@ -18,6 +18,7 @@ from turnstile.operators.rows import apply_defaults
 from turnstile.schema import PASSES, PASS_HISTORY
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import pass_changes
+from turnstile.sources.ledger import Ledger
 from turnstile.sources.writes import Append, Replace, Write
 
 
@@ -60,7 +61,8 @@ def pass_history_rows(
     compared = lookup(chained, tracked_passes(db).select("pass_id", "old"), "pass_id").withColumns(
         {"old": F.coalesce("written", "old"), "event_at": F.col("changed_at")}
     )
-    db.publish(_entries(db, db.unrecorded(compared, "pass_history", "change_id"), "change_id"))
+    unlogged = Ledger("pass_history", "change_id").pending(db, compared)
+    db.publish(_entries(db, unlogged, order="change_id"))
     return db.table("pass_history").where(F.isnotnull("change_id"))
 
 

@@ -22,8 +22,9 @@ from turnstile.operators.joins import Keys, flag_matches, key_list, lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.rows import apply_defaults, union_all
 from turnstile.relations import flag_taken_days, flag_taken_identities
-from turnstile.schema import CLASS_SESSIONS, MEMBERS, PASSES, VISITS, Table
+from turnstile.schema import CLASS_SESSIONS, IMPORT_ROWS, MEMBERS, PASSES, VISITS, Table
 from turnstile.sources.database import Database, Folder
+from turnstile.sources.ledger import Ledger
 from turnstile.sources.scratch import materialize
 from turnstile.sources.uploads import UPLOAD_FIELDS, parse_lines
 from turnstile.sources.writes import Append, Write
@@ -38,8 +39,10 @@ def load_members(
     out_dir: Folder | None = None,
     as_of: datetime = BACKLOG_TIME,
 ) -> DataFrame:
-    """Load members. A line is a DUPLICATE if a stored member or an earlier sound line has its
-    email or its person's national id.
+    """Load members, refusing a DUPLICATE.
+
+    That is a line whose email, or whose person's national id, a stored member or an earlier sound
+    line already has.
     """
     db = Database(spark, data_dir, out_dir)
     national_ids = db.table("people").select("person_id", "national_id")
@@ -122,7 +125,8 @@ def _refuse(lines: DataFrame, **faults: Column) -> DataFrame:
 def _pending_lines(db: Database, table: Table, as_of: datetime) -> DataFrame:
     """The table's lines without an outcome, parsed and with their parents checked."""
     uploaded = db.table("import_rows").where(F.col("target_table") == table.name)
-    lines = parse_lines(db.unrecorded(uploaded, _outcome_table(table), "line_id"), table, as_of)
+    pending = Ledger(_outcome_table(table), "line_id").pending(db, uploaded)
+    lines = parse_lines(pending, table, as_of)
     for field in UPLOAD_FIELDS[table.name]:
         if field.parent:
             flagged = flag_matches(lines, db.table(field.parent), field.name, "has_parent")
@@ -158,6 +162,6 @@ def _publish(db: Database, table: Table, lines: DataFrame, *writes: Write) -> Da
         table.key,
         *(F.when(_sound(), F.col(name)).alias(name) for name in names),
     )
-    refused = lines.where(~_sound()).select("line_id", "source_file", "target_table", "payload", "status")
+    refused = lines.where(~_sound()).select(*IMPORT_ROWS.columns, "status")
     db.publish(*writes, Append(REJECTED, refused), Append(_outcome_table(table), outcomes))
     return db.table(_outcome_table(table))

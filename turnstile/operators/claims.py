@@ -6,7 +6,6 @@ ones, and "first row per key" would be wrong.
 """
 
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,7 +66,8 @@ def _still_waiting(claims: DataFrame, granted: DataFrame) -> DataFrame:
     """The claims on free keys by claimants that none of the granted keys refuses."""
     checked = lookup(claims, granted.select("key", F.col("holder").alias("owner")), "key")
     refused = checked.where(F.col("owner") != F.col("holder")).select("claimant").distinct()
-    return lookup(checked.where(F.isnull("owner")), refused, "claimant", "left_anti").select(*_CLAIM)
+    on_free_keys = checked.where(F.isnull("owner")).select(*_CLAIM)
+    return lookup(on_free_keys, refused, "claimant", "left_anti")
 
 
 def _grant_within_slices(claims: DataFrame) -> DataFrame:
@@ -78,15 +78,17 @@ def _grant_within_slices(claims: DataFrame) -> DataFrame:
 
 def _serve_slice(claims: pa.Table) -> pa.Table:
     """Grant what is certain within one slice, whatever earlier slices do with keys in doubt."""
-    owners, in_doubt, granted = {}, set(), []
-    for _, group in groupby(claims.sort_by("claimant").to_pylist(), itemgetter("claimant")):
-        wanted = list(group)
-        if any(owners.get(claim["key"], claim["holder"]) != claim["holder"] for claim in wanted):
+    claims = claims.sort_by("claimant")
+    claimants, holders, keys = (claims[name].to_pylist() for name in _CLAIM)
+    in_doubt = set(claims["key"].filter(claims["in_doubt"]).to_pylist())
+    owners, granted = {}, []
+    for _, rows in groupby(range(claims.num_rows), claimants.__getitem__):
+        wanted = [row for row in rows if owners.get(keys[row]) != holders[row]]
+        if any(keys[row] in owners for row in wanted):
             continue
-        wanted = [claim for claim in wanted if claim["key"] not in owners]
-        if any(claim["in_doubt"] or claim["key"] in in_doubt for claim in wanted):
-            in_doubt.update(claim["key"] for claim in wanted)
+        if any(keys[row] in in_doubt for row in wanted):
+            in_doubt.update(keys[row] for row in wanted)
         else:
-            owners.update((claim["key"], claim["holder"]) for claim in wanted)
+            owners.update((keys[row], holders[row]) for row in wanted)
             granted += wanted
-    return pa.Table.from_pylist(granted, claims.select(_CLAIM).schema)
+    return claims.select(_CLAIM).take(pa.array(granted, pa.int64()))

@@ -22,12 +22,11 @@ from turnstile.plans.backlog.passes import replay_passes
 from turnstile.plans.backlog.timeline import Backlog, Stage
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import ENROLLMENT_KINDS, MEMBER_KINDS, PASS_KINDS
+from turnstile.sources.ledger import HANDLED_CALLS, HANDLED_CHANGES
 from turnstile.sources.writes import Append
 
 OUTCOMES = "backlog_outcomes"
 REJECTED = "rejected_backlog_rows"
-REPLAYED_CALLS = "replayed_calls"
-REPLAYED_STATEMENTS = "replayed_statements"
 
 _WRITING_CALLS = ("register", "activate_pass", "check_in")
 _STATEMENT_KINDS = (*MEMBER_KINDS, *PASS_KINDS, "visit_insert", *ENROLLMENT_KINDS)
@@ -43,7 +42,7 @@ def replay_full_backlog(
     """Apply both feeds, publish all changed tables as one snapshot, and return every outcome.
 
     There is one outcome per call and statement; lookups change nothing and have none. A rerun
-    takes only the events that have no outcome yet. Each event meets the rules of its own job:
+    takes only what no job has handled yet. Each event meets the rules of its own job:
 
     * A statement applies whole or not at all. Its rows need their mandatory values, and parents
       that exist by then. Updating or deleting a row that is not there does nothing.
@@ -58,10 +57,7 @@ def replay_full_backlog(
     db = Database(spark, data_dir, out_dir)
     calls = db.table("desk_requests").where(F.col("kind").isin(*_WRITING_CALLS))
     rows = db.table("row_changes").where(F.col("kind").isin(*_STATEMENT_KINDS))
-    backlog = Backlog.of(
-        db.unrecorded(calls, REPLAYED_CALLS, "request_id"),
-        db.unrecorded(rows, REPLAYED_STATEMENTS, "statement_id"),
-    )
+    backlog = Backlog.of(HANDLED_CALLS.pending(db, calls), HANDLED_CHANGES.pending(db, rows))
     members = replay_members(db, backlog)
     stages = [members] + in_parallel(
         spark,
@@ -76,8 +72,8 @@ def replay_full_backlog(
         *(write for stage in stages for write in stage.writes),
         Append(OUTCOMES, outcomes.drop("tick")),
         Append(REJECTED, rejected.drop("tick")),
-        Append(REPLAYED_CALLS, backlog.calls.select("request_id")),
-        Append(REPLAYED_STATEMENTS, backlog.rows.select("statement_id").distinct()),
+        HANDLED_CALLS.record(backlog.calls),
+        HANDLED_CHANGES.record(backlog.rows),
     )
     return db.table(OUTCOMES)
 

@@ -23,6 +23,7 @@ from turnstile.relations import entry_days
 from turnstile.schema import PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import activation_requests, check_in_requests
+from turnstile.sources.ledger import HANDLED_CALLS
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Replace
 
@@ -42,7 +43,7 @@ def replay_front_desk(
     ``Policy.BY_MEMBER``. Nothing expires here; run a sweep afterwards.
     """
     db = Database(spark, data_dir, out_dir)
-    calls = db.unrecorded(db.table("desk_requests"), OUTCOMES, "request_id")
+    calls = HANDLED_CALLS.pending(db, db.table("desk_requests"))
     purchases = judge_purchases(db, activation_requests(calls), CALL_ORDER)
     bought = purchases.where(accepted())
     decided = _decide(db, check_in_requests(calls), bought)
@@ -58,6 +59,7 @@ def replay_front_desk(
         Append("visits", visits),
         Replace("passes", spend_uses(passes, visits).select(*PASSES.columns)),
         Append(OUTCOMES, outcomes),
+        HANDLED_CALLS.record(outcomes),
     )
     return db.table(OUTCOMES)
 
@@ -94,10 +96,10 @@ def _decide_daily(requests: DataFrame, daily_passes: DataFrame, entered: DataFra
     hopeful = lookup(requests.where(covers(F.col("visit_date"))), since, _MEMBER_DAY).where(
         ~is_true(F.col("entered_in") < F.col("epoch"))
     )
-    admitted = _match_days(earliest_per_key(hopeful.select(*_SLOT, *CALL_ORDER, "max_uses"), _SLOT, CALL_ORDER))
+    admitted = _match_days(earliest_per_key(hopeful, _SLOT, CALL_ORDER))
 
     call = F.struct(*CALL_ORDER)
-    closings = admitted.where(F.col("use") == F.col("max_uses")).select("epoch", call.alias("closed_by"))
+    closings = admitted.where("use = max_uses").select("epoch", call.alias("closed_by"))
     judged = lookup(flag_matches(requests, admitted, "request_id", "admitted"), closings, "epoch")
     has_pass = covers(F.col("visit_date")) & ~is_true(call > F.col("closed_by"))
     status = first_match(NO_VALID_PASS=~has_pass, ACCEPTED=F.col("admitted"), otherwise="DAILY_PASS_USED")

@@ -18,8 +18,8 @@ def attendance_today(
 ) -> DataFrame:
     """Today's visits with the visitors' names; a member appears once per visit."""
     db = Database(spark, data_dir)
-    today = db.table("visits").where(on_days("entered_at", as_of.date(), as_of.date()))
-    named = today.join(member_names(db), "member_id")
+    today = on_days("entered_at", as_of.date(), as_of.date())
+    named = _visits_in(db, as_of.year, as_of.month).where(today).join(member_names(db), "member_id")
     return named.select("visit_id", "member_id", "entered_at", "member_name")
 
 
@@ -87,7 +87,8 @@ def _check_month(year: int | None, month: int | None, as_of: datetime, any_year:
 
 def _visits_in(db: Database, year: int, month: int) -> DataFrame:
     first, last = date(year, month, 1), date(year, month, monthrange(year, month)[1])
-    return db.table("visits").where(on_days("entered_at", first, last))
+    visits = db.table("visits", months=[f"{year:04d}-{month:02d}"])
+    return visits.where(on_days("entered_at", first, last))
 
 
 def _busiest_first(db: Database, totals: DataFrame) -> DataFrame:

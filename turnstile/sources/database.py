@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from turnstile.functions.dates import month_label
 from turnstile.operators.parallel import in_parallel
-from turnstile.operators.rows import upsert_rows, within_range_of
+from turnstile.operators.rows import upsert_rows
 from turnstile.schema import INPUT_TABLES, Table
 from turnstile.sources.files import FileSystem
 from turnstile.sources.scratch import new_folder
@@ -49,6 +49,10 @@ class Database:
             "tables": {**inherited.get("tables", {}), **own.get("tables", {})},
             "batches": own.get("batches", {}),
         }
+        self._unchanged = {
+            name: {"schema": table.ddl, "paths": [f"{self.source_dir}/{name}.parquet"]}
+            for name, table in INPUT_TABLES.items()
+        }
 
     @cached_property
     def out_dir(self) -> str:
@@ -112,17 +116,6 @@ class Database:
             entry["highest_id"] = (known, len(entry["paths"]))
         return known or 0
 
-    def unrecorded(self, rows: DataFrame, ledger: str, key: str) -> DataFrame:
-        """The rows whose ``key`` is not in the table ``ledger``.
-
-        A job that appends to its ledger in the same ``publish`` as its other writes handles
-        every row once, however often it is stopped and rerun.
-        """
-        if not self.has(ledger):
-            return rows
-        recorded = self.table(ledger).where(within_range_of(rows, key))
-        return rows.join(recorded, key, "left_anti")
-
     def last_batch(self, stream: str) -> int:
         """The last micro-batch of ``stream`` that was published; -1 before the first."""
         return self._manifest["batches"].get(stream, -1)
@@ -211,11 +204,7 @@ class Database:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _entry(self, name: str) -> dict | None:
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]
-        if name in INPUT_TABLES:
-            return {"schema": INPUT_TABLES[name].ddl, "paths": [f"{self.source_dir}/{name}.parquet"]}
-        return None
+        return self._manifest["tables"].get(name) or self._unchanged.get(name)
 
     def _latest_manifest(self, folder: str) -> dict:
         files = FileSystem(self.spark, folder)

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from turnstile.changes.passes import REJECTED, pass_row_fault
 from turnstile.clock import BACKLOG_TIME
 from turnstile.functions.logic import is_true
+from turnstile.functions.passes import expired
 from turnstile.functions.text import booking_stands
 from turnstile.lifecycle.history import history_write, is_changed, tracked_passes
 from turnstile.lifecycle.rules import SWITCH_OFF, expire, overwrite
-from turnstile.operators.joins import lookup
-from turnstile.operators.rows import latest_per_key, update_where, upsert_rows
+from turnstile.operators.joins import flag_matches, lookup
+from turnstile.operators.rows import latest_per_key, union_all, update_where, upsert_rows
 from turnstile.relations import active_session_seats
 from turnstile.schema import PASSES, ROW_CHANGES
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import enrollment_changes, pass_changes
+from turnstile.sources.ledger import HANDLED_CHANGES
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Replace, Upsert, Write
 from turnstile.streaming.runner import Pace, read_stream, run_stream
@@ -55,13 +57,14 @@ def stream_pass_changes(
         return pass_changes(changes).withColumn("reason", pass_row_fault())
 
     def apply(rows: DataFrame) -> list[Write]:
-        valid = rows.where(F.isnull("reason"))
+        pending = HANDLED_CHANGES.pending(db, rows)
+        valid = pending.where(F.isnull("reason"))
         writers = db.table(PASS_WRITERS, or_empty=_WRITER_SCHEMA)
         inserts = db.table(RECENT_INSERTS, or_empty=_INSERT_SCHEMA)
         written = _newer_than(latest_per_key(valid, "pass_id", ["change_id"]), writers, "pass_id")
         inserted = _last_two_inserts(inserts, valid.where(F.col("kind") == "pass_insert"))
 
-        passes = overwrite(tracked_passes(db), written.select(*PASSES.columns))
+        passes = overwrite(_affected_passes(db, valid, as_of), written.select(*PASSES.columns))
         passes = passes.join(upsert_rows(writers, written, "pass_id"), "pass_id", "left")
         passes = _supersede(passes, upsert_rows(inserts, inserted, "member_id"))
         revised = expire(passes, as_of.date()).select(*PASSES.columns, "old")
@@ -71,7 +74,8 @@ def stream_pass_changes(
             history_write(db, changed, as_of),
             Upsert(PASS_WRITERS, written.select(*writers.columns), ["pass_id"]),
             Upsert(RECENT_INSERTS, inserted, ["member_id"]),
-            Append(REJECTED, db.unrecorded(rows.where(F.isnotnull("reason")), REJECTED, "change_id")),
+            Append(REJECTED, pending.where(F.isnotnull("reason"))),
+            HANDLED_CHANGES.record(pending),
         ]
 
     run_stream(db, "pass_changes", read_stream(db, ROW_CHANGES, pace), apply, pace, prepare=prepare)
@@ -91,25 +95,42 @@ def stream_class_seats(
         db.publish(Replace(SEAT_BOARD, _board_rows(active_session_seats(db))))
 
     def prepare(changes: DataFrame) -> DataFrame:
-        seat = F.when(F.col("kind") != "enrollment_delete", _seat_in())
-        rows = enrollment_changes(changes).select("enrollment_id", "change_id", seat.alias("seat_in"))
+        seat = F.when(F.col("kind") != "enrollment_delete", _seat_in()).alias("seat_in")
+        rows = enrollment_changes(changes).select("enrollment_id", "change_id", seat)
         return latest_per_key(rows.dropna(subset="enrollment_id"), "enrollment_id", ["change_id"])
 
     def apply(last_changes: DataFrame) -> list[Write]:
         holders = db.table(SEAT_HOLDERS, or_empty=_HOLDER_SCHEMA)
         newer = _newer_than(last_changes, holders, "enrollment_id")
         stored = db.table("enrollments").select("enrollment_id", _seat_in().alias("seat_in"))
-        before = upsert_rows(stored, holders, "enrollment_id").join(newer, "enrollment_id", "left_semi")
-        moves = before.select("seat_in", F.lit(-1)).union(newer.select("seat_in", F.lit(1)))
-        net = moves.toDF("session_id", "move").groupBy("session_id").agg(F.sum("move").alias("move"))
-        moved = db.table(SEAT_BOARD).join(net.where(F.col("move") != 0), "session_id")
+        current = upsert_rows(stored, holders, "enrollment_id")
+        given_up = current.join(newer, "enrollment_id", "left_semi").withColumn("move", F.lit(-1))
+        net = (
+            union_all([given_up, newer.withColumn("move", F.lit(1))])
+            .groupBy(F.col("seat_in").alias("session_id"))
+            .agg(F.sum("move").alias("move"))
+            .where(F.col("move") != 0)
+        )
+        moved = db.table(SEAT_BOARD).join(net, "session_id")
         board = _board_rows(moved.withColumn("enrolled", F.col("enrolled") + F.col("move")))
-        return [Upsert(SEAT_BOARD, board, ["session_id"]), Upsert(SEAT_HOLDERS, newer, ["enrollment_id"])]
+        return [
+            Upsert(SEAT_BOARD, board, ["session_id"]),
+            Upsert(SEAT_HOLDERS, newer, ["enrollment_id"]),
+        ]
 
     run_stream(db, "class_seats", read_stream(db, ROW_CHANGES, pace), apply, pace, prepare=prepare)
     return db.table(SEAT_BOARD)
 
 
+def _affected_passes(db: Database, rows: DataFrame, as_of: datetime) -> DataFrame:
+    """The passes that a batch can change, picked in the scan so that the rest is not shuffled."""
+    stored = passes = tracked_passes(db)
+    for key in ("pass_id", "member_id"):
+        passes = flag_matches(passes, rows.select(key).distinct(), key, f"named_by_{key}")
+    may_close = F.col("is_active") & (F.col("named_by_member_id") | expired(as_of.date()))
+    return passes.where(F.col("named_by_pass_id") | may_close).select(*stored.columns)
+
+
 def _newer_than(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """The rows, one per key, whose change comes after the one already applied to that key."""
     both = rows.join(applied.select(key, F.col("change_id").alias("applied")), key, "left")

@@ -12,13 +12,14 @@ from turnstile.operators.intervals import merge_intervals
 from turnstile.schema import DESK_REQUESTS, PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import check_in_requests
+from turnstile.sources.ledger import HANDLED_CALLS, Ledger
 from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Upsert, Write
 from turnstile.streaming.runner import Pace, read_stream, run_stream
 
 ALERTS = "burst_alerts"
 ATTEMPT_RUNS = "attempt_runs"
-COUNTED_ATTEMPTS = "counted_attempts"
+COUNTED_ATTEMPTS = Ledger("counted_attempts", "request_id")
 
 _OUTCOME_SCHEMA = (
     "request_id bigint, member_id bigint, entered_at timestamp_ntz, pass_id bigint, "
@@ -51,7 +52,7 @@ def stream_check_in(db: Database, policy: Policy, pace: Pace = Pace()) -> DataFr
     """
 
     def apply(requests: DataFrame) -> list[Write]:
-        pending = db.unrecorded(requests, OUTCOMES, "request_id")
+        pending = HANDLED_CALLS.pending(db, requests)
         passes = db.table("passes")
         decided = decide_check_ins(pending, passes, db.table("visits"), policy, CALL_ORDER)
         outcomes = numbered_outcomes(db, decided, CALL_ORDER)
@@ -61,6 +62,7 @@ def stream_check_in(db: Database, policy: Policy, pace: Pace = Pace()) -> DataFr
             Append("visits", visits),
             Upsert("passes", charged.select(*PASSES.columns), ["pass_id"]),
             Append(OUTCOMES, outcomes),
+            HANDLED_CALLS.record(outcomes),
         ]
 
     calls = read_stream(db, DESK_REQUESTS, pace)
@@ -93,7 +95,7 @@ def stream_check_in_bursts(
     db = Database(spark, data_dir, out_dir)
 
     def apply(attempts: DataFrame) -> list[Write]:
-        fresh = db.unrecorded(attempts, COUNTED_ATTEMPTS, "request_id")
+        fresh = COUNTED_ATTEMPTS.pending(db, attempts)
 
         # Calls within one step of the gap's length belong together, so a hot account shrinks to
         # one row per step before anything is sorted.
@@ -117,7 +119,7 @@ def stream_check_in_bursts(
         return [
             Upsert(ATTEMPT_RUNS, runs, ["member_id"]),
             Upsert(ALERTS, runs.where(F.col("attempts") >= min_attempts), ["member_id"]),
-            Append(COUNTED_ATTEMPTS, fresh.select("request_id")),
+            COUNTED_ATTEMPTS.record(fresh),
         ]
 
     def prepare(calls: DataFrame) -> DataFrame:

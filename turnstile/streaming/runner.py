@@ -1,7 +1,7 @@
 """Running a file stream against the database, exactly once.
 
-These streams must count rows however late they come, so no watermark could ever clear a state
-store. Their state is kept in tables instead, of which a micro-batch reads only what it touches.
+Most streams here must count rows however late they come, so no watermark could ever clear a state
+store. Their state is kept in tables instead, of which a micro-batch writes only what it touches.
 A batch's writes and its number are published in one manifest: after a stop, Spark redelivers the
 last batch, and it is either skipped or applied for the first time.
 """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of, month_start
-from turnstile.functions.visits import combined_visit_totals, visit_totals
+from turnstile.functions.dates import day_of, epoch_seconds, from_epoch_seconds, month_start
+from turnstile.functions.visits import PASS_DAY, combined_visit_totals, visit_totals
 from turnstile.operators.rows import months_of
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database, Folder
@@ -13,8 +13,10 @@ from turnstile.streaming.runner import Pace, read_stream, run_stream
 
 KEPT_VISITS = "deduplicated_visits"
 COUNTS = "attendance_counts"
+HOURLY_ENTRIES = "hourly_entries"
 
 _PERIOD = ["member_id", "period", "period_start"]
+_HOURLY_SCHEMA = "hour_start timestamp_ntz, visit_count bigint, without_pass bigint"
 _COUNT_SCHEMA = (
     "member_id bigint, period string, period_start date, "
     "visit_count bigint, first_visit timestamp_ntz, last_visit timestamp_ntz"
@@ -30,12 +32,12 @@ def stream_dedupe_visits(
     duplicate is caught however old its day; a batch reads only the months that it has visits in.
     """
     db = Database(spark, data_dir, out_dir)
-    pass_day = ["pass_id", "visit_date"]
+    day = day_of("entered_at")
 
     def prepare(visits: DataFrame) -> DataFrame:
         firsts = (
             visits.where(F.isnotnull("pass_id"))
-            .groupBy("pass_id", day_of("entered_at").alias("visit_date"))
+            .groupBy("pass_id", day.alias("visit_date"))
             .agg(*(F.min_by(name, "visit_id").alias(name) for name in VISITS.columns[:-1]))
         )
         return firsts.select(*VISITS.columns).union(visits.where(F.isnull("pass_id")))
@@ -43,8 +45,8 @@ def stream_dedupe_visits(
     def apply(visits: DataFrame) -> list[Write]:
         if db.has(KEPT_VISITS):
             kept = db.table(KEPT_VISITS, months=months_of(visits, "entered_at"))
-            seen = kept.select("pass_id", day_of("entered_at").alias("visit_date"))
-            visits = visits.withColumn("visit_date", day_of("entered_at")).join(seen, pass_day, "left_anti")
+            visits, seen = (rows.withColumn("visit_date", day) for rows in (visits, kept))
+            visits = visits.join(seen, PASS_DAY, "left_anti")
         return [Append(KEPT_VISITS, visits.select(*VISITS.columns), month_of="entered_at")]
 
     run_stream(db, "dedupe_visits", read_stream(db, VISITS, pace), apply, pace, prepare=prepare)
@@ -78,3 +80,41 @@ def stream_attendance_counts(
 
     run_stream(db, "attendance_counts", read_stream(db, VISITS, pace), apply, pace, prepare=prepare)
     return db.table(COUNTS, or_empty=_COUNT_SCHEMA)
+
+
+def stream_hourly_entries(
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    pace: Pace = Pace(),
+    lateness: str = "45 days",
+) -> DataFrame:
+    """Keep a board of entries per clock hour, and of those without a pass, current; return it.
+
+    The open hours live in Spark's state store, so a batch reads no table. An hour is final once
+    the stream has seen a visit ``lateness`` after it; ``stream_attendance_counts`` is the job for
+    counts that never close.
+    """
+    db = Database(spark, data_dir, out_dir)
+
+    # Watermarks need an instant. Taking the wall clock as UTC gives one without any zone's gaps.
+    event_time = F.timestamp_seconds(epoch_seconds("entered_at"))
+    hour_start = from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_start")
+    counts = (
+        read_stream(db, VISITS, pace)
+        .withColumn("event_time", event_time)
+        .withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 hour"))
+        .agg(
+            F.count("*").alias("visit_count"),
+            F.count_if(F.isnull("pass_id")).alias("without_pass"),
+        )
+        .select(hour_start, "visit_count", "without_pass")
+    )
+
+    def apply(changed_hours: DataFrame) -> list[Write]:
+        return [Upsert(HOURLY_ENTRIES, changed_hours, ["hour_start"])]
+
+    run_stream(db, "hourly_entries", counts, apply, pace, output_mode="update")
+    return db.table(HOURLY_ENTRIES, or_empty=_HOURLY_SCHEMA)
