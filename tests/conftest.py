@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

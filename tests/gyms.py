@@ -1,6 +1,8 @@
 """Building small sets of tables, and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -82,13 +84,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
 
     def bag(rows) -> Counter:
         cells = ([row[name] for name in columns] for row in rows)
-        return Counter(tuple(f"{v:.9f}" if isinstance(v, float) else v for v in row) for row in cells)
+        return Counter(
+            tuple(f"{v:.9f}" if isinstance(v, float) else v for v in row) for row in cells
+        )
 
     found, wanted = bag(records(actual)), bag(expected)
     extra, missing = (sorted(rows, key=str)[:4] for rows in (found - wanted, wanted - found))
     assert not (extra or missing), f"{columns}\nunexpected: {extra}\nmissing: {missing}"
 
 
+def run_each(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Do the work for all names, several at a time: on small tables one job leaves cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in changed}

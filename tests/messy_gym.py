@@ -17,9 +17,13 @@ _MEMBER_IDS = [1, *range(3, 22), -4, 2**40]
 _STATUSES = ["Activa"] * 5 + ["activa", "ACTIVA  ", " Activa", "Cancelada", "", None]
 _TIMES = ["00:00:00", "01:00:00", "02:30:00", "09:00:00", "10:00:00", "23:30:00", "23:59:59"]
 _BAD_TIMES = ["24:00:00", "9:00", "09:00:00 ", "09:00:00\n", ""]
-_BAD_TEXTS = ["", " ", "1.0", "+1", "1e3", "١٢", "9" * 19, "2147483648", "y", "7\n", "null", "x" * 151]
+_BAD_TEXTS = [
+    "", " ", "1.0", "+1", "1e3", "١٢", "9" * 19, "2147483648", "y", "7\n", "null", "x" * 151
+]
 _BAD_TEXTS += ["2025-02-30", "2025-2-3", "0000-01-01", "2025-03-01T09:00:00", 1.5, [1], {"a": 1}]
-_BAD_PAYLOADS = [None, "", "null", "[]", "[{}]", '"x"', '{"a": 1', "{} x", "{},{}", "{}]", "{'a': 1}"]
+_BAD_PAYLOADS = [
+    None, "", "null", "[]", "[{}]", '"x"', '{"a": 1', "{} x", "{},{}", "{}]", "{'a': 1}"
+]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -92,12 +96,13 @@ class _Dice(random.Random):
 
     def pass_(self) -> dict:
         start = self.day() - timedelta(self.choice([0, 0, 5, 40, 70]))
+        length = self.mostly(self.choice([1, 4, 9, 30]), -2, 0, 30_000, rate=0.12)
         cap = self.choice([None, 1, 1, 1, 2, 3, 8, 8])
         return {
             "member_id": self.member_id(),
             "type_id": self.mostly(self.randint(1, 3), _UNKNOWN),
             "start_date": start,
-            "end_date": start + timedelta(self.mostly(self.choice([1, 4, 9, 30]), -2, 0, 30_000, rate=0.12)),
+            "end_date": start + timedelta(length),
             "max_uses": self.mostly(cap, 0, rate=0.02),
             "uses": self.mostly(0, 1, 7, -1, rate=0.15),
             "is_active": self.random() < 0.8,
@@ -106,7 +111,9 @@ class _Dice(random.Random):
     def session(self) -> dict:
         return {
             "class_type_id": self.mostly(self.randint(1, 9), _UNKNOWN),
-            "session_date": self.mostly(_FIRST_DAY + timedelta(self.randrange(5)), date(2025, 3, 9), rate=0.3),
+            "session_date": self.mostly(
+                _FIRST_DAY + timedelta(self.randrange(5)), date(2025, 3, 9), rate=0.3
+            ),
             "start_time": self.mostly(self.choice(_TIMES), *_BAD_TIMES, rate=0.1),
             "end_time": self.mostly(self.choice(_TIMES), *_BAD_TIMES, rate=0.1),
             "capacity": self.choice([-1, 0, 3, 6, 8, 10, 200]),
@@ -116,7 +123,11 @@ class _Dice(random.Random):
 
     def enrollment(self) -> dict:
         session_id = self.mostly(self.mostly(self.randint(1, 40), 1, rate=0.3), _UNKNOWN)
-        return {"member_id": self.member_id(), "session_id": session_id, "status": self.choice(_STATUSES)}
+        return {
+            "member_id": self.member_id(),
+            "session_id": session_id,
+            "status": self.choice(_STATUSES),
+        }
 
     def visit(self, days_back: int = 0) -> dict:
         return {
@@ -127,14 +138,18 @@ class _Dice(random.Random):
 
     def desk_requests(self) -> list[dict]:
         arguments = {
-            "check_in": lambda: {"member_id": self.member_id(), "entered_at": self.mostly(None, self.moment(), rate=0.5)},
+            "check_in": lambda: {
+                "member_id": self.member_id(),
+                "entered_at": self.mostly(None, self.moment(), rate=0.5),
+            },
             "activate_pass": self.pass_,
             "register": lambda: self.person() | {"email": self.email()},
             "lookup": lambda: {"national_id": self.national_id()},
         }
         kinds = self.choices(list(arguments), weights=[12, 1.5, 4, 1], k=900)
         return [
-            self.spoiled(arguments[kind]()) | {"request_id": 3 * number, "kind": kind, "requested_at": self.moment()}
+            self.spoiled(arguments[kind]())
+            | {"request_id": 3 * number, "kind": kind, "requested_at": self.moment()}
             for number, kind in enumerate(kinds)
         ]
 
@@ -147,7 +162,9 @@ class _Dice(random.Random):
 
         values = {
             "member_insert": lambda: member(1, *range(22, 40)),
-            "member_update": lambda: member(self.member_id(), self.member_id(), self.randrange(22, 40)),
+            "member_update": lambda: member(
+                self.member_id(), self.member_id(), self.randrange(22, 40)
+            ),
             "pass_insert": lambda: self.pass_() | {"pass_id": self.randrange(170, 220)},
             "pass_update": lambda: self.pass_() | {"pass_id": self.pass_id()},
             "visit_insert": self.visit,
@@ -165,15 +182,27 @@ class _Dice(random.Random):
         rows.sort(key=lambda row: row["statement_id"] + self.uniform(0, 12))
         return [row | {"change_id": 2**33 + number} for number, row in enumerate(rows)]
 
+    def uploaded(self, value):
+        """A value as a file might hold it: mostly as text, at times padded, raw or spoiled."""
+        if isinstance(value, datetime):
+            value = value.replace(microsecond=0)
+        text = None if value is None else str(value)
+        text = self.mostly(text, f" {text} ", value if isinstance(value, int) else text, rate=0.2)
+        return self.mostly(text, None, None, *_BAD_TEXTS, rate=0.05)
+
     def line(self) -> dict:
-        makers = {"members": self.member, "passes": self.pass_, "class_sessions": self.session, "visits": self.visit}
+        makers = {
+            "members": self.member,
+            "passes": self.pass_,
+            "class_sessions": self.session,
+            "visits": self.visit,
+        }
         target = self.choice(list(makers))
         pairs = [('"note"', '"say \\"hi\\""')]
         for name, value in makers[target]().items():
-            text = None if value is None else str(value).partition(".")[0] if name != "email" else value
-            text = self.mostly(text, f" {text} ", value if isinstance(value, int) else text, rate=0.2)
-            pair = (json.dumps(name), json.dumps(self.mostly(text, None, None, *_BAD_TEXTS, rate=0.05)))
-            pairs += self.mostly([pair], [], [(pair[0], "null"), pair], [(pair[0].upper(), pair[1])])
+            key, text = json.dumps(name), json.dumps(self.uploaded(value))
+            sound = [(key, text)]
+            pairs += self.mostly(sound, [], [(key, "null"), *sound], [(key.upper(), text)])
         payload = "{" + ", ".join(f"{key}: {value}" for key, value in pairs) + "}"
         return {
             "source_file": f"upload-{self.randrange(90)}.jsonl",

@@ -43,7 +43,10 @@ class Replay(Desk):
         return outcomes
 
     def sign_up_clash(self, form: dict) -> str | None:
-        values = ("DUPLICATE_NATIONAL_ID", fold(form["national_id"])), ("DUPLICATE_EMAIL", fold(form["email"]))
+        values = [
+            ("DUPLICATE_NATIONAL_ID", fold(form["national_id"])),
+            ("DUPLICATE_EMAIL", fold(form["email"])),
+        ]
         return self._claim([(value, ("call", form["request_id"])) for value in values])
 
     def _handle(self, kind: str, rows: list[dict]) -> str | None:
@@ -79,7 +82,8 @@ class Replay(Desk):
         return None
 
     def _write_members(self, kind: str, rows: list[dict]) -> str | None:
-        if fault := statements.first(statements.member_fault(row, self.stored_people) for row in rows):
+        faults = (statements.member_fault(row, self.stored_people) for row in rows)
+        if fault := statements.first(faults):
             return fault
         claims = [(value, row["member_id"]) for row in rows for value in self._identity(row)]
         if clash := self._claim(claims + self._id_claims(kind, rows, "member")):
@@ -129,7 +133,10 @@ class Replay(Desk):
     @staticmethod
     def _id_claims(kind: str, rows: list[dict], table: str) -> list[tuple]:
         inserts = rows if kind.endswith("insert") else []
-        return [(("DUPLICATE_ID", table, row[f"{table}_id"]), ("row", row["change_id"])) for row in inserts]
+        return [
+            (("DUPLICATE_ID", table, row[f"{table}_id"]), ("row", row["change_id"]))
+            for row in inserts
+        ]
 
     @staticmethod
     def _seat(row: dict) -> tuple:

@@ -33,7 +33,8 @@ class Desk:
         self.pass_ids_of = defaultdict(set)
         self.visits, self.entries = {}, set()
         self.last_id = {
-            name: max(gym.by_id(name), default=0) for name in ("people", "members", "passes", "visits")
+            name: max(gym.by_id(name), default=0)
+            for name in ("people", "members", "passes", "visits")
         }
         for row in gym.rows("passes"):
             self.put_pass(row)
@@ -62,7 +63,9 @@ class Desk:
 
     def put_visit(self, visit: dict) -> None:
         self.visits[visit["visit_id"]] = visit
-        self.entries |= {(key, visit[key], visit["entered_at"].date()) for key in ("member_id", "pass_id")}
+        self.entries |= {
+            (key, visit[key], visit["entered_at"].date()) for key in ("member_id", "pass_id")
+        }
 
     def check_in(self, call: dict, by_pass: bool) -> dict:
         day = entry_time(call).date()
@@ -86,7 +89,9 @@ class Desk:
         if capped:
             chosen["uses"] += 1
             chosen["is_active"] = chosen["uses"] < chosen["max_uses"]
-        outcome |= {"status": "ACCEPTED", "uses_after": chosen["uses"], "visit_id": self.next_id("visits")}
+        outcome |= {
+            "status": "ACCEPTED", "uses_after": chosen["uses"], "visit_id": self.next_id("visits")
+        }
         self.put_visit(outcome)
         return outcome
 

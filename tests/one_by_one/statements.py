@@ -48,7 +48,9 @@ def write_streamed_pass(desk: Desk, row: dict) -> None:
         return
     desk.put_pass(row)
     if row["kind"] == "pass_insert":
-        desk.close_passes(row["member_id"], lambda other: other.get("statement_id") == row["statement_id"])
+        desk.close_passes(
+            row["member_id"], lambda other: other.get("statement_id") == row["statement_id"]
+        )
 
 
 def member_fault(row: dict, person_ids) -> str | None:

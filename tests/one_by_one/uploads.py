@@ -11,7 +11,9 @@ _REQUIRED, _OPTIONAL = object(), None
 
 # Per table, each payload key and what leaving it out means.
 KEYS = {
-    "members": dict(person_id=_REQUIRED, email=_REQUIRED, is_active=True, birth_date=_OPTIONAL, created_at=_NOW),
+    "members": dict(
+        person_id=_REQUIRED, email=_REQUIRED, is_active=True, birth_date=_OPTIONAL, created_at=_NOW
+    ),
     "passes": dict.fromkeys(["member_id", "type_id", "start_date", "end_date"], _REQUIRED)
     | dict(max_uses=_OPTIONAL, uses=0, is_active=True),
     "class_sessions": dict.fromkeys(["class_type_id", "session_date", "capacity"], _REQUIRED)
@@ -62,7 +64,9 @@ def missing_keys(table: str, given: dict) -> list[str]:
 
 
 def unfit_keys(keys, given: dict) -> list[str]:
-    return [key for key in keys if given.get(key) is not None and converted(key, given[key]) is None]
+    return [
+        key for key in keys if given.get(key) is not None and converted(key, given[key]) is None
+    ]
 
 
 def parsed_lines(gym: Gym, table: str) -> list[dict]:

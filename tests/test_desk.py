@@ -25,7 +25,11 @@ def test_check_in(spark, gym, out_dir, job):
 def test_policy_comparison(spark, messy_gym):
     lenient, strict = Desk(messy_gym), Desk(messy_gym)
     decided = [
-        (lenient.check_in(call, False)["status"], strict.check_in(call, True)["status"], call["member_id"])
+        (
+            lenient.check_in(call, False)["status"],
+            strict.check_in(call, True)["status"],
+            call["member_id"],
+        )
         for call in sorted(messy_gym.rows("desk_requests", "check_in"), key=by_entry)
     ]
     requests = Counter(row[:2] for row in decided)
@@ -37,7 +41,9 @@ def test_policy_comparison(spark, messy_gym):
 
 def test_activate_passes(spark, messy_gym, out_dir):
     desk, before = Desk(messy_gym), messy_gym.by_id("passes")
-    outcomes = [desk.activate_pass(call) for call in messy_gym.rows("desk_requests", "activate_pass")]
+    outcomes = [
+        desk.activate_pass(call) for call in messy_gym.rows("desk_requests", "activate_pass")
+    ]
     desk.sweep()
 
     assert_same_rows(jobs.activate_passes(spark, messy_gym.folder, out_dir=out_dir), outcomes)
@@ -60,7 +66,9 @@ def test_register_members(spark, gym, out_dir):
 def test_replay_front_desk(spark, gym, out_dir):
     desk = Desk(gym)
     outcomes = [
-        desk.check_in(call, by_pass=False) if call["kind"] == "check_in" else desk.activate_pass(call)
+        desk.check_in(call, by_pass=False)
+        if call["kind"] == "check_in"
+        else desk.activate_pass(call)
         for call in sorted(gym.rows("desk_requests", "check_in", "activate_pass"), key=by_call)
     ]
 

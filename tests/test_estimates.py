@@ -45,19 +45,24 @@ def test_many_visitors_are_estimated_closely_and_repeats_change_nothing(spark, m
 
     once = [dict(member_id=n, entered_at=datetime(2025, 1, 1 + n % 2)) for n in range(60_000)]
     repeats = [dict(member_id=n, entered_at=datetime(2025, 1, 1 + n % 9)) for n in range(40_000)]
-    assert monthly_visitors(once) == monthly_visitors(repeats + once) == pytest.approx(60_000, rel=0.04)
+    estimate = monthly_visitors(once)
+    assert estimate == pytest.approx(60_000, rel=0.04)
+    assert monthly_visitors(repeats + once) == estimate
 
 
 def test_gap_quantiles_are_within_half_a_percent_of_their_rank(spark, gym):
     exact = gym.sql("""
         SELECT type_id, list(hours ORDER BY hours) AS gaps
         FROM (
-            SELECT pass_id, date_diff('microsecond', lag(entered_at) OVER w, entered_at) / 3.6e9 AS hours
+            SELECT pass_id,
+                   date_diff('microsecond', lag(entered_at) OVER w, entered_at) / 3.6e9 AS hours
             FROM visits WINDOW w AS (PARTITION BY member_id ORDER BY entered_at, visit_id)
         ) JOIN passes USING (pass_id)
         WHERE hours IS NOT NULL GROUP BY ALL
     """)
-    estimates = {row.type_id: row for row in jobs.approx_visit_gap_quantiles(spark, gym.folder).collect()}
+    estimates = {
+        row.type_id: row for row in jobs.approx_visit_gap_quantiles(spark, gym.folder).collect()
+    }
     assert len(estimates) == exact.num_rows
     for row in records(exact):
         estimate, gaps = estimates[row["type_id"]], row["gaps"]
@@ -72,9 +77,11 @@ def test_renewal_model_ranks_as_well_as_recent_attendance(spark, sample_gym):
     truth = sample_gym.sql("""
         SELECT pass_id, member_id,
                EXISTS (FROM passes q WHERE q.member_id = p.member_id
-                       AND q.start_date > p.start_date AND q.start_date <= p.end_date + 14) AS renewed,
-               (SELECT count(DISTINCT entered_at::DATE) FROM visits v WHERE v.member_id = p.member_id
-                AND entered_at::DATE BETWEEN p.end_date - 29 AND p.end_date) AS days
+                       AND q.start_date > p.start_date
+                       AND q.start_date <= p.end_date + 14) AS renewed,
+               (SELECT count(DISTINCT entered_at::DATE) FROM visits v
+                WHERE v.member_id = p.member_id
+                  AND entered_at::DATE BETWEEN p.end_date - 29 AND p.end_date) AS days
         FROM passes p WHERE end_date BETWEEN '2024-12-01' AND '2025-01-31'
     """)
     rows = _with_truth(jobs.predict_pass_renewal(spark, sample_gym.folder), truth, "pass_id")
@@ -110,11 +117,18 @@ def test_a_saved_model_scores_without_training(spark, sample_gym, out_dir, monke
     ("job", "arguments", "first_unseen_day", "result"),
     [
         (jobs.predict_pass_renewal, {}, date(2025, 2, 1), "probability"),
-        (jobs.predict_class_no_show, {"last_day": date(2025, 1, 8)}, date(2025, 1, 8), "probability"),
+        (
+            jobs.predict_class_no_show,
+            {"last_day": date(2025, 1, 8)},
+            date(2025, 1, 8),
+            "probability",
+        ),
         (jobs.forecast_hourly_visits, {}, date(2025, 2, 14), "forecast"),
     ],
 )
-def test_later_visits_do_not_leak(spark, sample_gym, make_gym, job, arguments, first_unseen_day, result):
+def test_later_visits_do_not_leak(
+    spark, sample_gym, make_gym, job, arguments, first_unseen_day, result
+):
     tables = {table.name: sample_gym.rows(table.name) for table in STORED_TABLES}
     earlier = [row for row in tables["visits"] if row["entered_at"].date() < first_unseen_day]
     whole, cut = (
@@ -125,10 +139,16 @@ def test_later_visits_do_not_leak(spark, sample_gym, make_gym, job, arguments, f
 
 
 def test_forecast_is_no_worse_than_six_week_means(spark, sample_gym):
-    visits = Counter(row["entered_at"].replace(minute=0, second=0, microsecond=0) for row in sample_gym.rows("visits"))
+    visits = Counter(
+        row["entered_at"].replace(minute=0, second=0, microsecond=0)
+        for row in sample_gym.rows("visits")
+    )
     start, week = datetime(2025, 2, 14), timedelta(weeks=1)
     hours = [start + timedelta(hours=n) for n in range(336)]
-    means = [sum(visits[start + (hour - start) % week - back * week] for back in range(1, 7)) / 6 for hour in hours]
+    means = [
+        sum(visits[start + (hour - start) % week - back * week] for back in range(1, 7)) / 6
+        for hour in hours
+    ]
 
     rows = jobs.forecast_hourly_visits(spark, sample_gym.folder).orderBy("hour_start").toPandas()
     assert list(zip(rows.hour_start, rows.actual)) == [(hour, visits[hour]) for hour in hours]
@@ -140,7 +160,8 @@ def test_segments_are_tighter_than_grouping_by_largest_share(spark, gym, out_dir
     exact = gym.sql("""
         SELECT member_id, count(*) AS visit_count,
                avg((isodow(entered_at) < 6 AND hour(entered_at) < 11)::INT) AS morning_share,
-               avg((isodow(entered_at) < 6 AND hour(entered_at) BETWEEN 11 AND 15)::INT) AS midday_share,
+               avg((isodow(entered_at) < 6 AND hour(entered_at) BETWEEN 11 AND 15)::INT)
+                   AS midday_share,
                avg((isodow(entered_at) < 6 AND hour(entered_at) > 15)::INT) AS evening_share,
                avg((isodow(entered_at) > 5)::INT) AS weekend_share
         FROM visits GROUP BY ALL HAVING visit_count >= 10
@@ -162,7 +183,8 @@ def test_segments_are_tighter_than_grouping_by_largest_share(spark, gym, out_dir
 def test_suggestions_hit_more_often_than_the_most_popular_classes(spark, sample_gym):
     bookings = sample_gym.sql("""
         SELECT DISTINCT member_id, class_type_id, created_at < '2024-12-01' AS early
-        FROM enrollments JOIN class_sessions USING (session_id) JOIN class_types USING (class_type_id)
+        FROM enrollments
+        JOIN class_sessions USING (session_id) JOIN class_types USING (class_type_id)
     """)
     tried, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     for row in records(bookings):
@@ -176,7 +198,8 @@ def test_suggestions_hit_more_often_than_the_most_popular_classes(spark, sample_
     assert suggested.keys() == tried.keys()
     hits = popular_hits = 0
     for member, rows in suggested.items():
-        untried, kinds = [kind for kind in offered if kind not in tried[member]], {r.class_type_id for r in rows}
+        untried = [kind for kind in offered if kind not in tried[member]]
+        kinds = {row.class_type_id for row in rows}
         assert [row.place for row in rows] == [1, 2, 3, 4, 5]
         assert len(kinds.intersection(untried)) == 5
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)

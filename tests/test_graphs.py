@@ -16,11 +16,18 @@ def _circles(gym: Gym, min_shared: int) -> list[dict]:
     for row in gym.rows("enrollments"):
         if fold(row["status"] or "") == "activa":
             sessions[row["member_id"]].add(row["session_id"])
-    links = [(a, b) for a, b in combinations(sessions, 2) if len(sessions[a] & sessions[b]) >= min_shared]
+    links = [
+        (a, b) for a, b in combinations(sessions, 2) if len(sessions[a] & sessions[b]) >= min_shared
+    ]
     degrees = Counter(member for link in links for member in link)
     assert links
     return [
-        dict(member_id=member, classmates=degrees[member], circle_id=min(circle), circle_size=len(circle))
+        dict(
+            member_id=member,
+            classmates=degrees[member],
+            circle_id=min(circle),
+            circle_size=len(circle),
+        )
         for circle in components(links)
         for member in circle
     ]
@@ -50,7 +57,10 @@ def test_events_that_everybody_books_are_not_expanded_into_pairs(spark, make_gym
 
 def test_signup_identity_clusters(spark, gym):
     people = gym.by_id("people")
-    found = {("member", row["member_id"]): people.get(row["person_id"], {}) | row for row in gym.rows("members")}
+    found = {
+        ("member", row["member_id"]): people.get(row["person_id"], {}) | row
+        for row in gym.rows("members")
+    }
     found |= {("request", row["request_id"]): row for row in gym.rows("desk_requests", "register")}
     edges = [
         (record, (name, fold(row[name])))

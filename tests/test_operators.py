@@ -39,14 +39,19 @@ def test_running_values_equal_those_of_one_window(skewed, as_if_large):
     whole = Window.partitionBy("key").orderBy("id")
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.row_number().over(whole), F.last("value", True).over(before))
-    actual = running(skewed, "key", ["id"], totals={"n": F.lit(1)}, previous={"last": F.col("value")})
+    actual = running(
+        skewed, "key", ["id"], totals={"n": F.lit(1)}, previous={"last": F.col("value")}
+    )
     assert sorted(actual.collect()) == sorted(expected.collect())
 
 
 def test_as_of_join_includes_ties_and_keeps_rows_without_a_version(spark):
     rows = spark.createDataFrame([(4, 1), (5, 1), (9, 1), (10, 2), (11, None)], "at int, key int")
-    versions = spark.createDataFrame([(5, 1, "a"), (7, 1, "b"), (1, None, "c")], "at int, key int, v string")
-    assert values(as_of_join(rows, versions, "key", ["at"], "v"), "v") == [None, "a", "b", None, None]
+    versions = spark.createDataFrame(
+        [(5, 1, "a"), (7, 1, "b"), (1, None, "c")], "at int, key int, v string"
+    )
+    joined = as_of_join(rows, versions, "key", ["at"], "v")
+    assert values(joined, "v") == [None, "a", "b", None, None]
 
 
 def test_ids_are_consecutive_across_slices(skewed, as_if_large):
@@ -64,12 +69,16 @@ def test_claims_along_one_long_chain(spark, as_if_large):
 def test_claims_equal_serving_one_at_a_time(spark, as_if_large):
     dice, claims, expected = random.Random(3), [], {}
     for claimant in range(400):
-        wanted = [(claimant, dice.randrange(4), key) for key in dice.sample(range(300), dice.randint(1, 4))]
+        wanted = [
+            (claimant, dice.randrange(4), key)
+            for key in dice.sample(range(300), dice.randint(1, 4))
+        ]
         claims += wanted
-        if all(expected.get(key, claim)[1] == claim[1] for claim in wanted for key in claim[2:]):
+        if all(key not in expected or expected[key][1] == holder for _, holder, key in wanted):
             expected = {claim[2]: claim for claim in wanted} | expected
     granted = grant_claims(spark.createDataFrame(claims, "claimant long, holder long, key long"))
-    assert sorted(granted.select("claimant", "holder", "key").collect()) == sorted(expected.values())
+    winners = granted.select("claimant", "holder", "key").collect()
+    assert sorted(winners) == sorted(expected.values())
 
 
 def test_components_of_a_chain_a_hub_and_loose_edges(spark, as_if_large):
@@ -84,8 +93,15 @@ def test_components_of_a_chain_a_hub_and_loose_edges(spark, as_if_large):
 def test_overlapping_pairs_of_short_long_and_reversed_intervals(spark):
     dice = random.Random(7)
     starts = [dice.randrange(-200, 200) for _ in range(120)]
-    spans = [(n % 2, n, start, start + dice.choice([-1, 0, 3, 40, 9000])) for n, start in enumerate(starts)]
-    shared = [(a[0], a[1], b[1], max(a[2], b[2]), min(a[3], b[3])) for a, b in combinations(spans, 2) if a[0] == b[0]]
+    spans = [
+        (n % 2, n, start, start + dice.choice([-1, 0, 3, 40, 9000]))
+        for n, start in enumerate(starts)
+    ]
+    shared = [
+        (a[0], a[1], b[1], max(a[2], b[2]), min(a[3], b[3]))
+        for a, b in combinations(spans, 2)
+        if a[0] == b[0]
+    ]
     rows = spark.createDataFrame(spans, "key int, id int, s int, e int")
     pairs = overlapping_pairs(rows, "key", "id", start=F.col("s"), end=F.col("e"), cell=4)
     assert sorted(pairs.collect()) == sorted(pair for pair in shared if pair[3] <= pair[4])
@@ -95,16 +111,20 @@ def test_overlap_counts_are_exact_and_skip_the_commonest_item(spark):
     dice = random.Random(9)
     sets = {owner: {-1, *dice.sample(range(150), dice.randint(0, 9))} for owner in range(600)}
     rows = [(owner, item, 3) for owner, items in sets.items() for item in items]
-    counts = overlap_counts(spark.createDataFrame(rows, "owner long, item long, needed int"), 3).collect()
+    frame = spark.createDataFrame(rows, "owner long, item long, needed int")
+    counts = overlap_counts(frame, most_needed=3).collect()
     overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
     assert all(overlaps[a, b] == shared > 1 for a, b, shared in counts)
-    assert {pair for pair, shared in overlaps.items() if shared >= 3} <= {(a, b) for a, b, _ in counts}
+    needed = {pair for pair, shared in overlaps.items() if shared >= 3}
+    assert needed <= {(a, b) for a, b, _ in counts}
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):
     now = datetime(2025, 3, 9, 2, 30)
     rows = spark.sql("SELECT 1L member_id, 2L person_id, 'x' email, boolean(NULL) is_active")
-    assert table_ops.apply_defaults(rows, MEMBERS, now).collect() == [(1, 2, "x", None, None, now, None)]
+    assert table_ops.apply_defaults(rows, MEMBERS, now).collect() == [
+        (1, 2, "x", None, None, now, None)
+    ]
     with pytest.raises(ValueError, match="members.email needs a value"):
         table_ops.apply_defaults(rows.drop("email"), MEMBERS, now)
 
@@ -112,9 +132,10 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 def test_updates_see_the_old_row(spark):
     table = spark.sql("SELECT * FROM VALUES (1, 10, 20), (2, 30, 40) t(id, a, b)")
     swap = {"a": F.col("b"), "b": F.col("a")}
-    assert values(table_ops.update_where(table, F.col("id") == 1, swap), "a", "b") == [(20, 10), (30, 40)]
-    source = spark.sql("SELECT 2 AS id")
-    assert values(table_ops.update_from(table, source, "id", swap), "a", "b") == [(10, 20), (40, 30)]
+    by_condition = table_ops.update_where(table, F.col("id") == 1, swap)
+    assert values(by_condition, "a", "b") == [(20, 10), (30, 40)]
+    by_join = table_ops.update_from(table, spark.sql("SELECT 2 AS id"), "id", swap)
+    assert values(by_join, "a", "b") == [(10, 20), (40, 30)]
 
 
 def test_change_set_tells_a_null_row_from_a_missing_one(spark):

@@ -1,8 +1,6 @@
 """Every job that has a plain SQL statement returns what DuckDB makes of that statement."""
 
-import pytest
-
-from tests.gyms import assert_same_rows, records
+from tests.gyms import assert_same_rows, records, run_each
 from turnstile.jobs import JOBS
 from turnstile.plain_sql import plain_sql
 
@@ -14,13 +12,14 @@ _ORDERED = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-def test_job_agrees_with_its_statement(spark, gym, name):
-    expected = gym.sql(plain_sql(JOBS[name]))
-    actual = JOBS[name](spark, gym.folder).toArrow()
-    assert expected.num_rows > 0
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, records(expected))
-    if name in _ORDERED:
-        assert records(actual) == records(expected)
+def test_jobs_agree_with_their_statements(spark, gym, subtests):
+    names = [name for name, job in JOBS.items() if plain_sql(job)]
+    for name, run in run_each(lambda name: JOBS[name](spark, gym.folder).toArrow(), names).items():
+        with subtests.test(name):
+            actual, expected = run.result(), gym.sql(plain_sql(JOBS[name]))
+            assert expected.num_rows > 0
+            assert actual.schema.names == expected.schema.names
+            assert actual.schema.types == expected.schema.types
+            assert_same_rows(actual, records(expected))
+            if name in _ORDERED:
+                assert records(actual) == records(expected)

@@ -9,7 +9,9 @@ from tests.gyms import settings
 from turnstile import jobs
 from turnstile.operators.joins import lookup
 
-_REPORTS = [name for name, job in jobs.JOBS.items() if job.__module__.startswith("turnstile.reports")]
+_REPORTS = [
+    name for name, job in jobs.JOBS.items() if job.__module__.startswith("turnstile.reports")
+]
 
 
 @pytest.fixture
@@ -49,7 +51,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, eager_to_split):
-        rows = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS id")
+        rows = spark.range(0, 90_000, 1, 6).selectExpr(
+            "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS id"
+        )
         firsts = rows.groupBy("key").min("id")
         plans = []
         for joined in (rows.join(firsts, "key", "left"), lookup(rows, firsts, "key")):

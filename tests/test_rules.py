@@ -37,12 +37,16 @@ def test_a_leap_day_birthday_falls_on_the_28th_in_common_years(spark, today, age
 
 
 def test_remaining_uses_can_be_unlimited_or_negative(spark):
-    passes = spark.sql("SELECT * FROM VALUES (1, 8, 3), (2, NULL, 3), (3, 8, 9) t(id, max_uses, uses)")
+    passes = spark.sql(
+        "SELECT * FROM VALUES (1, 8, 3), (2, NULL, 3), (3, 8, 9) t(id, max_uses, uses)"
+    )
     assert values(passes.withColumn("left", remaining_uses()), "left") == [5, None, -1]
 
 
 def test_expiring_soon_includes_today_and_the_seventh_day(spark, make_gym):
-    folder = make_gym(**_ONE_MEMBER, passes=[_pass(end_date=_march(day)) for day in (9, 10, 17, 18)])
+    folder = make_gym(
+        **_ONE_MEMBER, passes=[_pass(end_date=_march(day)) for day in (9, 10, 17, 18)]
+    )
     report = jobs.passes_expiring_soon(spark, folder, as_of=datetime(2025, 3, 10, 12))
     assert values(report, "days_left") == [0, 7]
 
@@ -55,7 +59,8 @@ def test_a_cancelled_booking_fills_a_seat_only_in_the_all_reports(spark, make_gy
     )
     assert jobs.classes_full(spark, folder).count() == 0
     assert values(jobs.classes_full_all(spark, folder), "enrolled") == [2]
-    assert values(jobs.classes_available(spark, folder), "instructor_name", "seats_left") == [(None, 1)]
+    available = jobs.classes_available(spark, folder)
+    assert values(available, "instructor_name", "seats_left") == [(None, 1)]
 
 
 def test_a_month_runs_from_midnight_to_just_before_midnight(spark, make_gym):
@@ -64,13 +69,20 @@ def test_a_month_runs_from_midnight_to_just_before_midnight(spark, make_gym):
     folder = make_gym(**_ONE_MEMBER, visits=[dict(entered_at=at) for at in inside + outside])
     report = jobs.attendance_monthly(spark, folder)
     assert values(report, "visit_count", "first_visit", "last_visit") == [(2, *inside)]
-    assert values(jobs.attendance_monthly(spark, folder, year=2024, any_year=True), "visit_count") == [1]
+    last_year = jobs.attendance_monthly(spark, folder, year=2024, any_year=True)
+    assert values(last_year, "visit_count") == [1]
 
 
 @pytest.mark.parametrize("report", [jobs.attendance_monthly, jobs.attendance_monthly_via_pass])
 @pytest.mark.parametrize(
     ("year", "month", "complaint"),
-    [(None, 1, "required"), (2025, None, "required"), (2024, 13, "year"), (2025, 0, "month"), (2025, 13, "month")],
+    [
+        (None, 1, "required"),
+        (2025, None, "required"),
+        (2024, 13, "year"),
+        (2025, 0, "month"),
+        (2025, 13, "month"),
+    ],
 )
 def test_monthly_reports_refuse_bad_arguments(spark, empty_gym, report, year, month, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -93,7 +105,9 @@ def test_lookup_cuts_the_wanted_id_and_keeps_leading_zeros(spark, make_gym):
 
 def test_a_pass_closes_at_its_cap_and_hands_over_to_the_next(spark, make_gym):
     passes = [_pass(max_uses=1, end_date=_march(25)), _pass(max_uses=8, uses=7)]
-    outcomes = jobs.check_in_by_member(spark, make_gym(passes=passes, desk_requests=[_check_in(5)] * 3))
+    outcomes = jobs.check_in_by_member(
+        spark, make_gym(passes=passes, desk_requests=[_check_in(5)] * 3)
+    )
     assert values(outcomes, "status", "pass_id", "uses_after") == [
         ("ACCEPTED", 2, 8),
         ("ACCEPTED", 1, 1),
@@ -121,12 +135,15 @@ def test_the_policies_differ_on_second_entries(spark, make_gym):
 
 
 def test_one_account_with_thousands_of_single_use_passes(spark, make_gym):
-    folder = make_gym(passes=[_pass(type_id=1, max_uses=1)] * 5000, desk_requests=[_check_in(5)] * 5001)
+    folder = make_gym(
+        passes=[_pass(type_id=1, max_uses=1)] * 5000, desk_requests=[_check_in(5)] * 5001
+    )
     assert values(jobs.check_in_by_pass(spark, folder), "pass_id") == [*range(1, 5001), None]
 
 
 @pytest.mark.parametrize(
-    ("allowed", "status", "states"), [(False, "SAME_DAY_RANGE", [True]), (True, "ACCEPTED", [False, True])]
+    ("allowed", "status", "states"),
+    [(False, "SAME_DAY_RANGE", [True]), (True, "ACCEPTED", [False, True])],
 )
 def test_a_one_day_purchase_needs_permission(spark, make_gym, out_dir, allowed, status, states):
     purchase = _pass(kind="activate_pass", member_id=1, start_date=_march(20))
@@ -138,7 +155,12 @@ def test_a_one_day_purchase_needs_permission(spark, make_gym, out_dir, allowed,
 
 def test_a_refused_sign_up_blocks_nobody(spark, make_gym):
     form = dict(kind="register", last_name="", first_name="Ana")
-    attempts = [("1", "ñ@example.test"), ("1", "b@example.test"), ("2", "b@example.test"), ("3", "Ñ@example.test ")]
+    attempts = [
+        ("1", "ñ@example.test"),
+        ("1", "b@example.test"),
+        ("2", "b@example.test"),
+        ("3", "Ñ@example.test "),
+    ]
     folder = make_gym(desk_requests=[form | dict(national_id=n, email=e) for n, e in attempts])
     assert values(jobs.register_members(spark, folder), "status", "member_id") == [
         ("ACCEPTED", 1),
@@ -153,9 +175,12 @@ def test_an_inactive_member_loses_passes_only_beside_a_new_leaver(spark, make_gy
     folder = make_gym(
         members=[dict(is_active=False), {}],
         passes=[_pass(member_id=1), _pass(member_id=2)],
-        row_changes=[update | dict(statement_id=s, member_id=m) for s, m in [(1, 1), (2, 1), (2, 2)]],
+        row_changes=[
+            update | dict(statement_id=s, member_id=m) for s, m in [(1, 1), (2, 1), (2, 2)]
+        ],
     )
-    assert values(jobs.cascade_member_deactivation(spark, folder, out_dir=out_dir), "closed_by") == [2, 2]
+    passes = jobs.cascade_member_deactivation(spark, folder, out_dir=out_dir)
+    assert values(passes, "closed_by") == [2, 2]
     for table in ("members", "passes"):
         assert values(Database(spark, out_dir).table(table), "is_active") == [False, False]
 

@@ -15,16 +15,22 @@ from turnstile.sources.database import Database
 def test_sql_names_give_the_same_rows_as_the_jobs(spark, messy_gym):
     folder, as_of = messy_gym.folder, datetime(2025, 3, 1, 8)
     register_sql(spark, folder, as_of=as_of)
-    wanted = spark.sql("SELECT max(national_id) AS national_id FROM members_active WHERE len(national_id) = 8")
+    wanted = spark.sql(
+        "SELECT max(national_id) AS national_id FROM members_active WHERE len(national_id) = 8"
+    )
     national_id = wanted.first()[0]
     expected = {
         "passes_current": jobs.passes_current(spark, folder, as_of=as_of),
         "attendance_today": jobs.attendance_today(spark, folder, as_of=as_of),
         "classes_full": jobs.classes_full(spark, folder),
         "attendance_monthly(2025, 2)": jobs.attendance_monthly(spark, folder, month=2),
-        "attendance_monthly_via_pass(2025, 2)": jobs.attendance_monthly_via_pass(spark, folder, month=2),
+        "attendance_monthly_via_pass(2025, 2)": jobs.attendance_monthly_via_pass(
+            spark, folder, month=2
+        ),
         f"member_lookup('{national_id}')": jobs.member_lookup(spark, folder, national_ids=wanted),
-        f"member_lookup_detail('{national_id}')": jobs.member_lookup_detail(spark, folder, national_ids=wanted),
+        f"member_lookup_detail('{national_id}')": jobs.member_lookup_detail(
+            spark, folder, national_ids=wanted
+        ),
     }
     for name, report in expected.items():
         by_name = spark.sql(f"SELECT * FROM {name}")
@@ -45,7 +51,8 @@ def run(spark, monkeypatch):
 
 def test_cli_passes_options_and_saves_the_result(spark, run, messy_gym, out_dir, tmp_path):
     result = tmp_path / "result"
-    run("expire_passes", messy_gym.folder, "--out-dir", out_dir, "--as-of", "2200-01-01", "--save-to", result)
+    options = ["--out-dir", out_dir, "--as-of", "2200-01-01", "--save-to", result]
+    run("expire_passes", messy_gym.folder, *options)
     assert pq.read_table(result).num_rows == len(messy_gym.rows("passes"))
     assert Database(spark, out_dir).table("passes").where("is_active").isEmpty()
 

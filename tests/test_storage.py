@@ -53,7 +53,9 @@ def test_upserts_are_patches_until_rewriting_is_cheaper(spark, messy_gym, out_di
     db.publish(Replace("t", spark.range(600, numPartitions=1).withColumn("value", F.lit(0))))
     base, still_in_use = _files(db.table("t")), []
     for step in range(1, 7):
-        db.publish(Upsert("t", spark.range(step, step + 2, 1, 1).withColumn("value", F.lit(step)), ["id"]))
+        db.publish(
+            Upsert("t", spark.range(step, step + 2, 1, 1).withColumn("value", F.lit(step)), ["id"])
+        )
         still_in_use.append(base <= _files(db.table("t")))
     assert still_in_use[0] and not still_in_use[-1]
     assert values(db.table("t"), "value") == [0, 1, 2, 3, 4, 5, 6, 6] + [0] * 592
@@ -93,7 +95,9 @@ def test_publish_snapshot_copies_every_value(spark, messy_gym, out_dir):
         rows = messy_gym.rows(table.name)
         assert_same_rows(db.table(table.name), rows)
         assert all(path.is_relative_to(out_dir) for path in _files(db.table(table.name)))
-        expected += [(table.name, c, len(rows), sum(row[c] is None for row in rows)) for c in table.columns]
+        expected += [
+            (table.name, c, len(rows), sum(row[c] is None for row in rows)) for c in table.columns
+        ]
     assert sorted(manifest.collect()) == sorted(expected)
 
 
@@ -101,7 +105,9 @@ def test_publish_snapshot_copies_every_value(spark, messy_gym, out_dir):
 def test_publish_snapshot_refuses_a_wrong_schema(spark, make_gym, out_dir, uses, found):
     folder = make_gym(passes=[{}])
     passes = pq.read_table(folder / "passes.parquet").drop_columns("uses")
-    pq.write_table(passes.append_column("uses", uses) if uses else passes, folder / "passes.parquet")
+    pq.write_table(
+        passes.append_column("uses", uses) if uses else passes, folder / "passes.parquet"
+    )
     with pytest.raises(ValueError, match=f"passes.uses is {found}"):
         jobs.publish_snapshot(spark, folder, out_dir=out_dir)
     assert not out_dir.exists()
@@ -110,7 +116,9 @@ def test_publish_snapshot_refuses_a_wrong_schema(spark, make_gym, out_dir, uses,
 def test_write_clustered_sorts_every_file(spark, gym, out_dir):
     described = jobs.write_clustered(spark, gym.folder, out_dir=out_dir)
     db = Database(spark, out_dir)
-    orders = {"visits": ["member_id", "entered_at"], "passes": ["member_id", "start_date", "end_date"]}
+    orders = {
+        "visits": ["member_id", "entered_at"], "passes": ["member_id", "start_date", "end_date"]
+    }
     for table, order in orders.items():
         assert_same_rows(db.table(table), gym.rows(table))
         for path in _files(db.table(table)):
@@ -133,13 +141,19 @@ def test_write_clustered_sorts_every_file(spark, gym, out_dir):
 def test_refreshing_the_summary_rewrites_only_touched_months(spark, make_gym, out_dir):
     visits = [dict(entered_at=datetime(2025, month, 1)) for month in (1, 2)]
     late = dict(kind="visit_insert", member_id=1, entered_at=datetime(2025, 2, 9))
-    before = _files(jobs.refresh_monthly_attendance(spark, make_gym(visits=visits), out_dir=out_dir))
+    before = _files(
+        jobs.refresh_monthly_attendance(spark, make_gym(visits=visits), out_dir=out_dir)
+    )
     summary = jobs.refresh_monthly_attendance(spark, make_gym(row_changes=[late]), out_dir=out_dir)
     assert {path.parent.name for path in before & _files(summary)} == {"month=2025-01"}
     assert sorted(values(summary, "visit_count", "new_visits")) == [(1, 0), (2, 1)]
 
 
 def test_backfill_changes_only_missing_passes(spark, messy_gym, out_dir):
-    filled = dict(values(jobs.backfill_visit_passes(spark, messy_gym.folder, out_dir=out_dir), "visit_id", "pass_id"))
-    expected = [row | {"pass_id": filled.get(row["visit_id"], row["pass_id"])} for row in messy_gym.rows("visits")]
+    result = jobs.backfill_visit_passes(spark, messy_gym.folder, out_dir=out_dir)
+    filled = dict(values(result, "visit_id", "pass_id"))
+    expected = [
+        row | {"pass_id": filled.get(row["visit_id"], row["pass_id"])}
+        for row in messy_gym.rows("visits")
+    ]
     assert_same_rows(Database(spark, out_dir).table("visits"), expected)

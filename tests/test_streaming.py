@@ -70,12 +70,16 @@ def _by_sql(gym: Gym, job) -> list[dict]:
 
 
 @pytest.mark.parametrize("job", [jobs.stream_check_in_by_member, jobs.stream_check_in_by_pass])
-def test_check_ins_carry_uses_and_days_across_batches(spark, messy_gym, out_dir, run_interrupted, job):
+def test_check_ins_carry_uses_and_days_across_batches(
+    spark, messy_gym, out_dir, run_interrupted, job
+):
     desk, calls = Desk(messy_gym), sorted(messy_gym.rows("desk_requests"), key=by_call)
     by_pass = job is jobs.stream_check_in_by_pass
     outcomes = [desk.check_in(call, by_pass) for call in calls if call["kind"] == "check_in"]
 
-    assert_same_rows(run_interrupted(job, "desk_requests", _thirds(calls, redeliver=True)), outcomes)
+    assert_same_rows(
+        run_interrupted(job, "desk_requests", _thirds(calls, redeliver=True)), outcomes
+    )
     db = Database(spark, out_dir)
     assert_same_rows(db.table("passes"), desk.passes.values())
     assert_same_rows(db.table("visits"), desk.visits.values())
@@ -103,7 +107,9 @@ def test_pass_changes_in_any_arrival_order(spark, messy_gym, out_dir, run_interr
 
 def test_seat_board_ignores_late_and_redelivered_changes(messy_gym, run_interrupted):
     shuffled = sorted(messy_gym.rows("row_changes"), key=itemgetter("changed_at"))
-    board = run_interrupted(jobs.stream_class_seats, "row_changes", _thirds(shuffled, redeliver=True))
+    board = run_interrupted(
+        jobs.stream_class_seats, "row_changes", _thirds(shuffled, redeliver=True)
+    )
     assert_same_rows(board, _by_sql(messy_gym, jobs.stream_class_seats))
 
 
@@ -146,7 +152,9 @@ def test_a_late_call_unites_two_bursts(spark, empty_gym, tmp_path, out_dir):
 
     def bursts_after(*seconds: int) -> list[int]:
         call = dict(kind="check_in", member_id=1)
-        feed.deliver([call | dict(request_id=s, requested_at=start + timedelta(seconds=s)) for s in seconds])
+        feed.deliver(
+            [call | dict(request_id=s, requested_at=start + timedelta(seconds=s)) for s in seconds]
+        )
         alerts = jobs.stream_check_in_bursts(spark, feed.folder, out_dir=out_dir)
         return [row.attempts for row in alerts.collect()]
 

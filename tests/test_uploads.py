@@ -14,12 +14,16 @@ def _sound(lines: list[dict]) -> list[dict]:
 
 def _check_load(spark, gym: Gym, out_dir, table: str, lines: list[dict], stored) -> None:
     key, loaded = INPUT_TABLES[table].key, _sound(lines)
-    refused = [line | dict.fromkeys([key, *uploads.KEYS[table]]) for line in lines if line["status"]]
+    refused = [
+        line | dict.fromkeys([key, *uploads.KEYS[table]]) for line in lines if line["status"]
+    ]
     for new_id, line in enumerate(loaded, max(gym.by_id(table)) + 1):
         line |= {key: new_id, "status": "LOADED", "notes": None}
     assert loaded and refused
 
-    assert_same_rows(jobs.JOBS[f"load_{table}"](spark, gym.folder, out_dir=out_dir), loaded + refused)
+    assert_same_rows(
+        jobs.JOBS[f"load_{table}"](spark, gym.folder, out_dir=out_dir), loaded + refused
+    )
     db = Database(spark, out_dir)
     assert_same_rows(db.table(table), [*stored, *loaded])
     assert_same_rows(db.table("rejected_lines"), refused)
@@ -64,20 +68,24 @@ def test_load_visits(spark, gym, out_dir):
     entries, lines = Desk(gym).entries, uploads.parsed_lines(gym, "visits")
     for line in _sound(lines):
         entry = ("pass_id", line["pass_id"], line["entered_at"].date())
-        line["status"] = "DUPLICATE_DAY" if line["pass_id"] is not None and entry in entries else None
+        if line["pass_id"] is not None and entry in entries:
+            line["status"] = "DUPLICATE_DAY"
         entries.add(entry)
     _check_load(spark, gym, out_dir, "visits", lines, gym.rows("visits"))
 
 
 def _finding(line: dict, rule: str, key: str) -> dict:
-    return dict(table_name=line["target_table"], rule=rule, column_names=key, row_key=line["line_id"])
+    return dict(
+        table_name=line["target_table"], rule=rule, column_names=key, row_key=line["line_id"]
+    )
 
 
 def test_not_null_violations(spark, gym):
     expected = [
         _finding(line, "NOT_NULL", key)
         for line in gym.rows("import_rows")
-        if line["target_table"] in uploads.KEYS and (given := uploads.texts(line["payload"])) is not None
+        if line["target_table"] in uploads.KEYS
+        if (given := uploads.texts(line["payload"])) is not None
         for key in uploads.missing_keys(line["target_table"], given)
     ]
     assert_same_rows(jobs.not_null_violations(spark, gym.folder), expected)

@@ -27,7 +27,8 @@ def classmate_circles(
     *crowd*, and links that rest on these sessions alone are counted crowd by crowd.
     """
     standing = Database(spark, data_dir).table("enrollments").where(booking_stands())
-    bookings = materialize(standing.select("member_id", "session_id").distinct().toDF("owner", "item"))
+    seats = standing.select("member_id", "session_id").distinct()
+    bookings = materialize(seats.toDF("owner", "item"))
     sizes = bookings.groupBy("item").count().where(F.col("count") > crowd_size)
     crowded = [row.item for row in sizes.orderBy(F.desc("count"), "item").take(_MAX_CROWDED)]
     if crowded:
@@ -71,7 +72,9 @@ def _links_with_crowds(bookings: DataFrame, crowded: list[int], min_shared: int)
 def _crowd_links(crowds: DataFrame, min_shared: int) -> DataFrame:
     """Links that connect every two members who share enough crowded sessions, through leaders."""
     regulars = crowds.where(F.bit_count("crowd") >= min_shared)
-    groups = regulars.groupBy("crowd").agg(F.min("owner").alias("leader"), F.count("*").alias("size"))
+    groups = regulars.groupBy("crowd").agg(
+        F.min("owner").alias("leader"), F.count("*").alias("size")
+    )
     groups = materialize(groups)
     sessions = groups.withColumn("item", F.explode(F.sequence(F.lit(0), F.lit(_MAX_CROWDED - 1))))
     sets = sessions.where(F.bit_get("crowd", "item") == 1).select(

@@ -63,7 +63,8 @@ def class_waitlists(spark: SparkSession, data_dir: Folder) -> DataFrame:
     seats = overbooked.select("session_id", F.greatest("capacity", F.lit(0)).alias("seats"))
     standing = db.table("enrollments").where(booking_stands()).drop("status")
     order = ["created_at", "enrollment_id"]
-    firsts = earliest_per_key(lookup(standing, seats, "session_id", "inner"), ["session_id", "member_id"], order)
+    contenders = lookup(standing, seats, "session_id", "inner")
+    firsts = earliest_per_key(contenders, ["session_id", "member_id"], order)
     queue = running(materialize(firsts), "session_id", order, totals={"place": F.lit(1)})
     return queue.where(F.col("place") > F.col("seats")).select(
         "enrollment_id",

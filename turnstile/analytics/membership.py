@@ -24,7 +24,12 @@ def membership_spells(spark: SparkSession, data_dir: Folder) -> DataFrame:
         F.max("end_date").alias("spell_end"), F.count("*").alias("pass_count")
     )
     spells = merge_intervals(
-        by_start, "member_id", start="spell_start", end="spell_end", weight="pass_count", reach=F.lit(1)
+        by_start,
+        "member_id",
+        start="spell_start",
+        end="spell_end",
+        weight="pass_count",
+        reach=F.lit(1),
     )
     return spells.select(
         "member_id",

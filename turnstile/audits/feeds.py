@@ -21,8 +21,8 @@ def duplicate_national_ids(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """
     db = Database(spark, data_dir)
     inserts = member_changes(db.table("row_changes"), ["member_insert"]).dropna(subset="member_id")
-    people = db.table("people").select("person_id", "national_id", match_key("national_id").alias("key"))
-    everyone = union_all(rows.select("member_id", "person_id") for rows in (db.table("members"), inserts))
+    people = db.table("people").withColumn("key", match_key("national_id"))
+    everyone = union_all([db.table("members"), inserts])
     holders = lookup(everyone, people, "person_id", "inner").select("key", "member_id").distinct()
     lowest = holders.groupBy("key").agg(F.min("member_id").alias("lowest"))
     shared = (

@@ -8,7 +8,7 @@ from turnstile.sources.database import Database, Folder
 from turnstile.sources.uploads import UPLOAD_FIELDS, is_missing, is_unfit, with_payload_entries
 
 # A column name has the same type and width in every table that has it.
-_FIELDS = list({field.name: field for fields in UPLOAD_FIELDS.values() for field in fields}.values())
+_FIELDS = {field.name: field for fields in UPLOAD_FIELDS.values() for field in fields}.values()
 
 
 def not_null_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:

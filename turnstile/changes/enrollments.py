@@ -66,5 +66,7 @@ def enrollment_change_set(spark: SparkSession, data_dir: Folder) -> DataFrame:
     before = db.table("enrollments").join(last, "enrollment_id", "left_semi")
     after = last.where(F.col("kind") != "enrollment_delete")
     differences = change_set(before.select("enrollment_id", *_VALUES), after, "enrollment_id")
-    images = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in _VALUES)
+    images = (
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in _VALUES
+    )
     return differences.select("enrollment_id", "op", *images)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.logic import any_null, first_match, is_true
+from turnstile.functions.logic import any_null, fields_of, first_match, is_true
 from turnstile.lifecycle.rules import SWITCH_OFF
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import running
@@ -56,7 +56,7 @@ def apply_member_rows(members: DataFrame, rows: DataFrame, order: Sequence[str])
     added = apply_defaults(inserts.withColumnRenamed("changed_at", "created_at"), MEMBERS)
     newest = F.max_by(F.struct(*CARRIED_COLUMNS), F.struct(*order))
     last = rows.groupBy("member_id").agg(newest.alias("new"))
-    values = {name: F.col("new")[name] for name in CARRIED_COLUMNS}
+    values = fields_of("new", CARRIED_COLUMNS)
     return update_from(members.unionByName(added), last, "member_id", values)
 
 

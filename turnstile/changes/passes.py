@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.clock import BACKLOG_TIME
-from turnstile.functions.logic import any_null, first_match, is_true
+from turnstile.functions.logic import any_null, fields_of, first_match, is_true
 from turnstile.functions.passes import date_fault
 from turnstile.lifecycle.history import pass_writes, tracked_passes
 from turnstile.lifecycle.rules import (
@@ -83,7 +83,9 @@ def supersede_passes(
     inserts = pass_changes(db.table("row_changes"), ["pass_insert"])
     usable = inserts.dropna(subset=["pass_id", "member_id", "is_active"])
     new = latest_per_key(usable.select("change_id", *PASSES.columns), "pass_id", ["change_id"])
-    stored = db.table("passes").withColumns({"is_new": F.lit(False), "was_active": F.col("is_active")})
+    stored = db.table("passes").withColumns(
+        {"is_new": F.lit(False), "was_active": F.col("is_active")}
+    )
     added = new.withColumns({"is_new": F.lit(True), "was_active": F.lit(False)})
     passes = materialize(upsert_rows(supersede(stored, new), added, "pass_id"))
     db.publish(Replace("passes", passes.select(*PASSES.columns)))
@@ -108,7 +110,7 @@ def recompute_pass_status(
     updates = pass_changes(db.table("row_changes"), ["pass_update"])
     usable = updates.dropna(subset=["end_date", "uses"])
     last = usable.groupBy("pass_id").agg(F.max_by(F.struct(*terms), "change_id").alias("new"))
-    values = {"updated": True} | {name: F.col("new")[name] for name in terms}
+    values = {"updated": True} | fields_of("new", terms)
     stored = db.table("passes").withColumn("updated", F.lit(False))
     passes = recompute_state(update_from(stored, last, "pass_id", values), "updated", as_of.date())
     db.publish(Replace("passes", passes.drop("updated")))

@@ -54,7 +54,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "out_dir":
             command.add_argument(flag, required=True, help="where the changed tables are published")
         elif name == "pace":
-            command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+            command.add_argument("--files-per-batch", type=int, help="default: all that are there")
             command.add_argument("--interval", help='keep running, with a batch every "1 minute"')
         elif default is False:
             command.add_argument(flag, action="store_true")

@@ -81,7 +81,9 @@ def check_in_policy_comparison(spark: SparkSession, data_dir: Folder) -> DataFra
     return (
         by_member.join(by_pass.select("request_id", "status_by_pass"), "request_id")
         .groupBy("status_by_member", "status_by_pass")
-        .agg(F.count("*").alias("request_count"), F.count_distinct("member_id").alias("member_count"))
+        .agg(
+            F.count("*").alias("request_count"), F.count_distinct("member_id").alias("member_count")
+        )
     )
 
 

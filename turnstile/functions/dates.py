@@ -14,8 +14,10 @@ _EXACT_SECONDS = "decimal(18,6)"
 
 # The full month names, January first, of the languages that period labels come in.
 MONTH_NAMES = {
-    "en": "January February March April May June July August September October November December",
-    "es": "Enero Febrero Marzo Abril Mayo Junio Julio Agosto Septiembre Octubre Noviembre Diciembre",
+    "en": "January February March April May June "
+    "July August September October November December",
+    "es": "Enero Febrero Marzo Abril Mayo Junio "
+    "Julio Agosto Septiembre Octubre Noviembre Diciembre",
 }
 
 

@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def fields_of(struct: str, names: Iterable[str]) -> dict[str, Column]:
+    """The named fields of a struct column, as the new values for an update."""
+    return {name: F.col(struct)[name] for name in names}
+
+
 def first_match(otherwise: Column | str | None = None, **conditions: Column) -> Column:
     """The name of the first condition that is true, else ``otherwise``."""
     (name, condition), *rest = conditions.items()

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.logic import is_true
+from turnstile.functions.logic import fields_of, is_true
 from turnstile.functions.passes import expired, used_up
 from turnstile.operators.rows import update_from, update_where
 from turnstile.schema import PASSES
@@ -57,5 +57,5 @@ def overwrite(passes: DataFrame, rows: DataFrame) -> DataFrame:
     values = PASSES.columns[1:]
     incoming = rows.withColumn("incoming", F.struct(*values)).drop(*values)
     both = passes.join(incoming.withColumn("written", F.lit(True)), "pass_id", "full")
-    merged = update_where(both, F.col("written"), {name: F.col("incoming")[name] for name in values})
+    merged = update_where(both, F.col("written"), fields_of("incoming", values))
     return merged.withColumn("written", is_true("written")).drop("incoming")

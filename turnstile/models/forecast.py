@@ -20,14 +20,14 @@ _SLOT = ["weekday", "hour"]
 def forecast_hourly_visits(
     spark: SparkSession, data_dir: Folder, *, first_day: date = date(2025, 2, 14), days: int = 14
 ) -> DataFrame:
-    """The ``forecast`` and the ``actual`` visits for every hour of ``days`` days from ``first_day``.
+    """The ``forecast`` and ``actual`` visits for every hour of ``days`` days from ``first_day``.
 
     The forecast is a weekly pattern times a level, both exponentially weighted means over the days
     before ``first_day``. Later visits have no influence on it.
     """
     visits = Database(spark, data_dir).table("visits")
-    by_hour = visits.groupBy(day_of("entered_at").alias("calendar_day"), F.hour("entered_at").alias("hour"))
-    counts = materialize(by_hour.agg(F.count("*").alias("actual")))
+    by_hour = visits.groupBy(day_of("entered_at"), F.hour("entered_at")).count()
+    counts = materialize(by_hour.toDF("calendar_day", "hour", "actual"))
     opened = counts.agg(F.min("calendar_day")).first()[0] or first_day
     history = _every_hour(counts, opened, first_day - timedelta(days=1))
 

@@ -51,7 +51,8 @@ def recommend_classes(
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("score"), "class_type_id", "score")))
     best = scores.groupBy("taste").agg(F.slice(ranked, 1, top).alias("best"))
     suggestions = lookup(members, best, "taste", "inner").select("member_id", F.posexplode("best"))
-    return suggestions.select("member_id", (F.col("pos") + 1).alias("place"), "col.class_type_id", "col.score")
+    place = (F.col("pos") + 1).alias("place")
+    return suggestions.select("member_id", place, "col.class_type_id", "col.score")
 
 
 def _with_affinity(candidates: DataFrame, tastes: DataFrame, member_count: int) -> DataFrame:
@@ -66,4 +67,5 @@ def _with_affinity(candidates: DataFrame, tastes: DataFrame, member_count: int)
     rows = lookup(rows, audiences, "tried")
     rows = lookup(rows, audiences.toDF("class_type_id", "popularity"), "class_type_id")
     prior = _SMOOTHING * F.zeroifnull("popularity") / max(member_count, 1)
-    return rows.withColumn("affinity", (F.zeroifnull("both") + prior) / (F.col("audience") + _SMOOTHING))
+    share = (F.zeroifnull("both") + prior) / (F.col("audience") + _SMOOTHING)
+    return rows.withColumn("affinity", share)

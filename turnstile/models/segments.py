@@ -57,7 +57,8 @@ def _learn_centres(members: DataFrame) -> Centres:
     segments = range(len(SHARES))
     centres = {segment: [float(share == segment) for share in segments] for segment in segments}
     for _ in range(_MAX_STEPS):
-        means = {row.segment: [row[s] for s in SHARES] for row in _summarise(members, centres).collect()}
+        summary = _summarise(members, centres).collect()
+        means = {row.segment: [row[share] for share in SHARES] for row in summary}
         shifts = [abs(new - old) for key in means for new, old in zip(means[key], centres[key])]
         centres |= means
         if max(shifts, default=0) < _SETTLED_SHIFT:

@@ -1,4 +1,4 @@
-"""Interval joins as equi-joins on a grid, so that work follows the matches and not the group sizes."""
+"""Interval joins as equi-joins on a grid, so that work follows the matches, not the group sizes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,9 +52,8 @@ def overlapping_pairs(
     Two intervals overlap exactly if one holds the other's start. So intervals are joined to the
     distinct starts they hold, and only these are expanded: no disjoint pair is ever formed.
     """
-    spans = rows.where(start <= end).select(
-        key, F.struct(start.alias("start"), F.col(id_column).alias("id"), end.alias("end")).alias("a")
-    )
+    span = F.struct(start.alias("start"), F.col(id_column).alias("id"), end.alias("end"))
+    spans = rows.where(start <= end).select(key, span.alias("a"))
     lane = F.pmod(F.hash("a.id"), F.lit(_LANES))
     later = spans.select(key, "a.start", lane.alias("lane"), F.col("a").alias("b"))
     held = points_in_intervals(

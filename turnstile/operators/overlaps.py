@@ -30,7 +30,7 @@ def overlap_counts(sets: DataFrame, most_needed: int) -> DataFrame:
 
     # Up to the earlier of the two cuts everything is counted. The rest is that owner's tail.
     for end in ("a", "b"):
-        own = cuts.select(F.col("owner").alias(end), F.struct("cut", "owner", "tail").alias(f"of_{end}"))
+        own = cuts.select("owner", F.struct("cut", "owner", "tail")).toDF(end, f"of_{end}")
         pairs = lookup(pairs, own, end, "inner")
     probes = pairs.select(
         "a",
@@ -44,10 +44,10 @@ def overlap_counts(sets: DataFrame, most_needed: int) -> DataFrame:
 
 
 def _cuts(items: DataFrame, most_needed: int) -> DataFrame:
-    """Per owner with enough items, the ``tail`` left out and the last item before it, the ``cut``."""
+    """Per owner with enough items, the ``tail`` left out and the last item kept, the ``cut``."""
     commonest = Window.partitionBy("owner").orderBy(F.desc("size"), F.desc("item"))
-    top = items.withColumn("place", F.row_number().over(commonest)).where(F.col("place") <= most_needed)
     place, needed = F.col("place"), F.col("needed")
+    top = items.withColumn("place", F.row_number().over(commonest)).where(place <= most_needed)
     cuts = top.groupBy("owner").agg(
         F.max(F.when(place == needed, F.struct("size", "item"))).alias("cut"),
         F.collect_list(F.when(place < needed, F.col("item"))).alias("tail"),
@@ -57,8 +57,9 @@ def _cuts(items: DataFrame, most_needed: int) -> DataFrame:
 
 def _shared_in_prefixes(prefixes: DataFrame) -> DataFrame:
     lanes = F.ceil(F.col("size") / _LANE_SIZE)
-    left = prefixes.select("item", F.col("owner").alias("a"), F.pmod(F.hash("owner"), lanes).alias("lane"))
+    one_lane = F.pmod(F.hash("owner"), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    left = prefixes.select("item", F.col("owner").alias("a"), one_lane.alias("lane"))
     right = prefixes.select("item", F.col("owner").alias("b"), every_lane.alias("lane"))
     met = left.join(right, ["item", "lane"]).where(F.col("a") < F.col("b"))
     return met.groupBy("a", "b").agg(F.count("*").alias("shared"))

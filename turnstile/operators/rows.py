@@ -1,4 +1,4 @@
-"""Insert, update, delete and compare for immutable tables: each returns the table as it would be."""
+"""Insert, update, delete and compare for immutable tables: each returns a new DataFrame."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime

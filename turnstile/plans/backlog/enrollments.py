@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.logic import first_match, is_true
+from turnstile.functions.logic import fields_of, first_match, is_true
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.rows import union_all, update_from
 from turnstile.plans.backlog import timeline
@@ -41,7 +41,8 @@ def _refusals(db: Database, rows: DataFrame, deletes: DataFrame, members: Member
         UNKNOWN_SESSION=~F.col("known_session"),
     )
 
-    enrollment, seat = tagged("enrollment", "enrollment_id"), tagged("seat", "member_id", "session_id")
+    enrollment = tagged("enrollment", "enrollment_id")
+    seat = tagged("seat", "member_id", "session_id")
     inserts = rows.where(F.col("kind") == "enrollment_insert")
     claims = claims_on(rows, enrollment, ALREADY_ENROLLED=seat).union(
         claims_on(inserts, tagged("row", "change_id"), DUPLICATE_ID=enrollment)
@@ -58,7 +59,7 @@ def _refusals(db: Database, rows: DataFrame, deletes: DataFrame, members: Member
 
 
 def _apply(db: Database, rows: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Every stored or inserted enrollment with its last values, and the tick it was ``deleted_at``."""
+    """Every stored or inserted enrollment with its last values, and its ``deleted_at`` tick."""
     is_insert = F.col("kind") == "enrollment_insert"
     inserted = rows.where(is_insert).withColumnRenamed("changed_at", "created_at")
     enrollments = union_all([timeline.stored(db, "enrollments"), inserted]).select(
@@ -76,5 +77,4 @@ def _apply(db: Database, rows: DataFrame, deletes: DataFrame) -> DataFrame:
         .groupBy("enrollment_id")
         .agg(F.max_by(F.struct(*_VALUES), F.struct("tick", "change_id")).alias("new"))
     )
-    values = {name: F.col("new")[name] for name in _VALUES}
-    return update_from(enrollments, last_updates, "enrollment_id", values)
+    return update_from(enrollments, last_updates, "enrollment_id", fields_of("new", _VALUES))

@@ -49,7 +49,8 @@ class EntryStage(Stage):
 def replay_entries(
     db: Database, backlog: Backlog, members: MemberStage, passes: PassTimeline
 ) -> EntryStage:
-    requests = with_entry_time(backlog.calls_of("check_in", "member_id", "requested_at", "entered_at"))
+    calls = backlog.calls_of("check_in", "member_id", "requested_at", "entered_at")
+    requests = with_entry_time(calls)
     rows = backlog.rows_of(("visit_insert",), "member_id", "entered_at", "pass_id")
     rows = rows.withColumn("visit_date", day_of("entered_at"))
     taken = entry_days(db.table("visits"), "pass_id", union_all([requests, rows]))
@@ -70,7 +71,9 @@ def replay_entries(
     decided, granted = _settle(requests, flag_matches(options, taken, PASS_DAY, "taken"), claims)
 
     clashes = flag_outranked(wanted, granted).where("hopeless OR outranked")
-    clashes = clashes.select(F.col("claimant").alias("tick"), F.lit("DUPLICATE_DAY").alias("status"))
+    clashes = clashes.select(
+        F.col("claimant").alias("tick"), F.lit("DUPLICATE_DAY").alias("status")
+    )
     refusals = materialize(union_all([faults, unrefused(clashes.distinct(), faults)]))
     admitted = decided.where(accepted())
     entries = union_all([admitted, unrefused(rows, refusals)])
@@ -85,7 +88,9 @@ def replay_entries(
 def _in_force(rows: DataFrame, versions: DataFrame, key: str, tick: Column) -> DataFrame:
     """Pair each row with its key's versions that can be used at ``tick``."""
     since, last = F.col("since"), F.col("until") - 1
-    return points_in_intervals(rows, versions, key, at=tick, start=since, end=last, cell=_TICKS_PER_CELL)
+    return points_in_intervals(
+        rows, versions, key, at=tick, start=since, end=last, cell=_TICKS_PER_CELL
+    )
 
 
 def _with_epochs(requests: DataFrame, versions: DataFrame, claims: DataFrame) -> DataFrame:
@@ -93,7 +98,8 @@ def _with_epochs(requests: DataFrame, versions: DataFrame, claims: DataFrame) ->
     visited = _in_force(claims, versions, "pass_id", F.col("claimant"))
     edges = versions.select("member_id", F.explode(F.array("since", "until")).alias("tick"))
     edges = edges.union(visited.select("member_id", "claimant")).distinct()
-    return as_of_join(requests, edges.withColumn("epoch", F.col("tick")), "member_id", ["tick"], "epoch")
+    epochs = edges.withColumn("epoch", F.col("tick"))
+    return as_of_join(requests, epochs, "member_id", ["tick"], "epoch")
 
 
 def _settle(

@@ -23,7 +23,7 @@ from turnstile.sources.writes import Append, Replace
 
 @dataclass(frozen=True)
 class MemberStage(Stage):
-    """``states`` has each member's ``is_active`` by tick; ``departures`` when they lose their passes."""
+    """By member and tick: their ``states``, and the ``departures`` that cost them their passes."""
 
     states: DataFrame
     departures: DataFrame
@@ -44,7 +44,8 @@ def replay_members(db: Database, backlog: Backlog) -> MemberStage:
     sign_ups = unrefused(forms, refusals).withColumn("status", F.lit("ACCEPTED"))
     sign_ups = registration.with_new_ids(db, sign_ups, "tick", last_id)
 
-    written = rows.groupBy("member_id", "tick").agg(F.max_by("is_active", "change_id").alias("is_active"))
+    last_state = F.max_by("is_active", "change_id").alias("is_active")
+    written = rows.groupBy("member_id", "tick").agg(last_state)
     at_first = stored.select("member_id", F.col("is_active").alias("at_first"))
     signed_up = sign_ups.select("member_id", "tick", F.lit(True).alias("is_active"))
     members = apply_member_rows(db.table("members"), rows, ["tick", "change_id"])
@@ -63,7 +64,8 @@ def _refusals(db: Database, forms: DataFrame, rows: DataFrame) -> DataFrame:
     national_ids = db.table("people").select("person_id", "national_id")
     rows = lookup(rows, national_ids, "person_id")
     fault = first_match(
-        MISSING_FIELD=any_null(["member_id", *CARRIED_COLUMNS]), UNKNOWN_PERSON=F.isnull("national_id")
+        MISSING_FIELD=any_null(["member_id", *CARRIED_COLUMNS]),
+        UNKNOWN_PERSON=F.isnull("national_id"),
     )
     incomplete = forms.where("incomplete").select("tick", F.lit("MISSING_FIELD").alias("status"))
 

@@ -38,14 +38,16 @@ class PassTimeline:
     closings: DataFrame
 
     def usable_versions(self, db: Database) -> DataFrame:
-        """The active versions, stored or written, with the ticks ``since`` and ``until`` (excluded)."""
+        """The active versions, stored or written, usable ``since`` one tick ``until`` another."""
         versions = union_all([timeline.stored(db, "passes").where("is_active"), self.written])
 
         # Read backwards in time, the previous event is the next one.
         versions = versions.withColumn("back", -F.col("tick") - 1)
         versions = running(versions, "pass_id", ["back"], previous={"rewritten": F.col("tick")})
         closings = self.closings.withColumns({"back": -F.col("tick"), "closed": F.col("tick")})
-        versions = as_of_join(versions.where("is_active"), closings, "member_id", ["back"], "closed")
+        versions = as_of_join(
+            versions.where("is_active"), closings, "member_id", ["back"], "closed"
+        )
         return versions.select(
             *PASSES.columns,
             F.concat_ws("@", "pass_id", "tick").alias("quota_id"),

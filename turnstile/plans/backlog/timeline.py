@@ -43,31 +43,32 @@ class Backlog:
             F.col("requested_at").alias("happened_at"),
             F.lit(1).cast("bigint").alias("row_count"),
         ).distinct()
-        statement = [F.lit("row_changes").alias("feed"), F.col("statement_id").alias("event_id"), "kind"]
-        statement_events = rows.groupBy(*statement).agg(
-            F.min("changed_at").alias("happened_at"), F.count_distinct("change_id").alias("row_count")
+        statement_events = (
+            rows.withColumn("feed", F.lit("row_changes"))
+            .groupBy("feed", "statement_id", "kind")
+            .agg(F.min("changed_at"), F.count_distinct("change_id"))
         )
         order = ["happened_at", "feed", "event_id", "kind"]
         events = assign_ids(call_events.union(statement_events), "tick", order, after=STORED_TICK)
 
         def ticked(feed_rows: DataFrame, feed: str, key: str) -> DataFrame:
-            ticks = events.where(F.col("feed") == feed).select(F.col("event_id").alias(key), "kind", "tick")
+            own = events.where(F.col("feed") == feed)
+            ticks = own.select(F.col("event_id").alias(key), "kind", "tick")
             return materialize(lookup(feed_rows.distinct(), ticks, [key, "kind"], "inner"))
 
-        return cls(
-            events,
-            *in_parallel(
-                events.sparkSession,
-                partial(ticked, calls, "desk_requests", "request_id"),
-                partial(ticked, rows, "row_changes", "statement_id"),
-            ),
+        calls, rows = in_parallel(
+            events.sparkSession,
+            partial(ticked, calls, "desk_requests", "request_id"),
+            partial(ticked, rows, "row_changes", "statement_id"),
         )
+        return cls(events, calls, rows)
 
     def calls_of(self, kind: str, *columns: str) -> DataFrame:
         return self.calls.where(F.col("kind") == kind).select("tick", "request_id", *columns)
 
     def rows_of(self, kinds: tuple[str, ...], *columns: str) -> DataFrame:
-        return self.rows.where(F.col("kind").isin(*kinds)).select("tick", "change_id", "kind", *columns)
+        wanted = self.rows.where(F.col("kind").isin(*kinds))
+        return wanted.select("tick", "change_id", "kind", *columns)
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,12 @@ def tagged(tag: str, *columns: str) -> Column:
 
 def claims_on(rows: DataFrame, holder: Column, **keys: Column) -> DataFrame:
     """The rows' claims on unique keys, each named after the status that a clash gives."""
-    claims = (F.struct(key.alias("key"), F.lit(status).alias("status")) for status, key in keys.items())
-    listed = rows.select(F.col("tick").alias("claimant"), holder.alias("holder"), F.inline(F.array(*claims)))
+    claims = (
+        F.struct(key.alias("key"), F.lit(status).alias("status")) for status, key in keys.items()
+    )
+    listed = rows.select(
+        F.col("tick").alias("claimant"), holder.alias("holder"), F.inline(F.array(*claims))
+    )
     return listed.where(F.isnotnull("key"))
 
 
@@ -123,7 +128,9 @@ def with_clashes(faults: DataFrame, claims: DataFrame, held: DataFrame) -> DataF
     it. Of an event's several clashes the last status in the alphabet is reported.
     """
     releases = held.groupBy("key").agg(F.max("until").alias("until"))
-    checked = flag_matches(claims, held.select("key", "holder").distinct(), ["key", "holder"], "own")
+    checked = flag_matches(
+        claims, held.select("key", "holder").distinct(), ["key", "holder"], "own"
+    )
     two_holders = F.min("holder") != F.max("holder")
     wanted = materialize(
         lookup(checked.where(~F.col("own")), releases, "key")

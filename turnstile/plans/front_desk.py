@@ -102,7 +102,9 @@ def _decide_daily(requests: DataFrame, daily_passes: DataFrame, entered: DataFra
     closings = admitted.where("use = max_uses").select("epoch", call.alias("closed_by"))
     judged = lookup(flag_matches(requests, admitted, "request_id", "admitted"), closings, "epoch")
     has_pass = covers(F.col("visit_date")) & ~is_true(call > F.col("closed_by"))
-    status = first_match(NO_VALID_PASS=~has_pass, ACCEPTED=F.col("admitted"), otherwise="DAILY_PASS_USED")
+    status = first_match(
+        NO_VALID_PASS=~has_pass, ACCEPTED=F.col("admitted"), otherwise="DAILY_PASS_USED"
+    )
     return judged.select(
         *CALL_ORDER,
         "member_id",

@@ -36,7 +36,7 @@ _REMAINING_USES = "remaining_uses(max_uses INT, uses INT) RETURNS INT RETURN max
 _REPORT_MONTH = """
     report_month(in_year INT, in_month INT) RETURNS DATE
     RETURN CASE
-        WHEN in_year IS NULL OR in_month IS NULL THEN raise_error('year and month are both required')
+        WHEN in_year IS NULL OR in_month IS NULL THEN raise_error('year and month are required')
         WHEN in_year != {today.year} THEN raise_error('year must be the current one, {today.year}')
         WHEN in_month NOT BETWEEN 1 AND 12 THEN raise_error('month must be from 1 to 12')
         ELSE make_date(in_year, in_month, 1)

@@ -16,7 +16,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
     builder = SparkSession.builder.appName("turnstile")
     if master:

@@ -57,7 +57,7 @@ def is_unfit(field: Field) -> Column:
 
 
 def parse_lines(lines: DataFrame, table: Table, as_of: datetime) -> DataFrame:
-    """Add the table's columns, converted or defaulted, and as ``status`` the line's fault if any."""
+    """Add the table's columns, converted or defaulted, and the line's fault as ``status``."""
     fields = UPLOAD_FIELDS[table.name]
     status = first_match(
         MALFORMED=F.col("malformed"),
@@ -70,7 +70,8 @@ def parse_lines(lines: DataFrame, table: Table, as_of: datetime) -> DataFrame:
         .alias(field.name)
         for field in fields
     )
-    return with_payload_entries(lines, fields).select(*lines.columns, status.alias("status"), *values)
+    entries = with_payload_entries(lines, fields)
+    return entries.select(*lines.columns, status.alias("status"), *values)
 
 
 def _given(field: Field) -> Column:
