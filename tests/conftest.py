@@ -1,4 +1,4 @@
-"""The session and the sets of tables that the tests share."""
+"""The session, the sets of tables and the job runs that the tests share."""
 
 import os
 from pathlib import Path
@@ -7,6 +7,7 @@ import pytest
 
 from tests.gyms import Gym, settings
 from tests.messy_gym import messy_tables
+from tests.runs import Run, run_each, run_job
 from turnstile.session import TASK_ROWS_SETTING, build_session
 
 # With these, small tables take the paths of large ones: keys are hot, slices are many and no
@@ -19,16 +20,15 @@ LARGE_TABLE_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session in a zone with daylight saving time, which no result may depend on."""
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.driver.memory": "6g",
+            "spark.sql.codegen.wholeStage": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -56,12 +56,20 @@ def empty_gym(tmp_path_factory):
     return Gym.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "messy"])
-def gym(request):
-    """The sample tables, and then the messy ones handled as if they were large."""
-    if request.param == "messy":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_gym")
+@pytest.fixture(scope="session", params=["sample", "messy"])
+def finished_runs(request, spark, tmp_path_factory):
+    """The jobs that the selected tests ask for, run once. Messy tables are handled as if large."""
+    gym = request.getfixturevalue(f"{request.param}_gym")
+    out_dir = tmp_path_factory.mktemp("runs")
+    asking = [item for item in request.session.items if "finished_runs" in item.fixturenames]
+    wanted = dict.fromkeys(item.callspec.params["run"] for item in asking)
+    with settings(spark, LARGE_TABLE_SETTINGS if request.param == "messy" else {}):
+        return run_each(lambda job: run_job(spark, job, gym, out_dir / job.__name__), wanted)
+
+
+@pytest.fixture
+def run(request, finished_runs) -> Run:
+    return finished_runs[request.param].result()
 
 
 @pytest.fixture

@@ -1,8 +1,6 @@
 """Building small sets of tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -71,6 +69,10 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
+def tuples(rows: pa.Table) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in records(rows))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in order of the frame's first column; tuples if there are several."""
     ordered = sorted(records(rows), key=lambda row: row[rows.columns[0]])
@@ -93,12 +95,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert not (extra or missing), f"{columns}\nunexpected: {extra}\nmissing: {missing}"
 
 
-def run_each(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
-    """Do the work for all names, several at a time: on small tables one job leaves cores idle."""
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(work, name) for name in names}
-
-
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in changed}

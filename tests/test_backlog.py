@@ -2,8 +2,8 @@
 
 from tests.gyms import assert_same_rows, records
 from tests.one_by_one.backlog import Replay
+from tests.runs import runs_of
 from turnstile import jobs
-from turnstile.sources.database import Database
 
 
 def _last_written_id(gym, outcomes: list[dict], table: str, key: str, *kinds: str) -> int:
@@ -14,17 +14,16 @@ def _last_written_id(gym, outcomes: list[dict], table: str, key: str, *kinds: st
     return max([*gym.by_id(table), *written])
 
 
-def test_replay_full_backlog(spark, gym, out_dir):
-    outcomes = jobs.replay_full_backlog(spark, gym.folder, out_dir=out_dir).toArrow()
-    decided = records(outcomes)
+@runs_of(jobs.replay_full_backlog)
+def test_replay_full_backlog(run):
+    gym, decided = run.gym, records(run.result)
     last_ids = {
         "members": _last_written_id(gym, decided, "members", "member_id", "member_insert"),
         "passes": _last_written_id(gym, decided, "passes", "pass_id", "pass_insert", "pass_update"),
     }
     replay = Replay(gym)
-    assert_same_rows(outcomes, replay.run(last_ids))
+    assert_same_rows(run.result, replay.run(last_ids))
 
-    db = Database(spark, out_dir)
     for table in ("people", "members", "passes", "visits", "enrollments"):
-        assert_same_rows(db.table(table), getattr(replay, table).values())
-    assert_same_rows(db.table("class_sessions"), replay.sessions.values())
+        assert_same_rows(run.db.table(table), getattr(replay, table).values())
+    assert_same_rows(run.db.table("class_sessions"), replay.sessions.values())

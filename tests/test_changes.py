@@ -3,47 +3,47 @@
 from tests.gyms import assert_same_rows
 from tests.one_by_one import statements
 from tests.one_by_one.desk import Desk
+from tests.runs import runs_of
 from turnstile import jobs
-from turnstile.sources.database import Database
+from turnstile.schema import PASSES
 
 
-def test_merge_pass_changes(spark, gym, out_dir):
-    desk, before, rejected = Desk(gym), gym.by_id("passes"), []
-    for rows in statements.statements(gym.rows("row_changes", "pass_insert", "pass_update")):
+@runs_of(jobs.merge_pass_changes)
+def test_merge_pass_changes(run):
+    desk, before, rejected = Desk(run.gym), run.gym.by_id("passes"), []
+    for rows in statements.statements(run.gym.rows("row_changes", "pass_insert", "pass_update")):
         if reason := statements.write_passes(desk, rows):
             rejected += [row | {"reason": reason} for row in rows]
     desk.sweep()
 
-    merged = jobs.merge_pass_changes(spark, gym.folder, out_dir=out_dir)
-    assert_same_rows(merged, desk.passes.values())
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("rejected_pass_changes"), rejected)
-    images = [{name: row[name] for name in merged.columns} for row in desk.passes.values()]
+    assert_same_rows(run.result, desk.passes.values())
+    assert_same_rows(run.db.table("rejected_pass_changes"), rejected)
+    images = [{name: row[name] for name in PASSES.columns} for row in desk.passes.values()]
     changed = [image for image in images if image != before.get(image["pass_id"])]
-    assert_same_rows(db.table("pass_history").select(*merged.columns), changed)
+    assert_same_rows(run.db.table("pass_history").select(*PASSES.columns), changed)
 
 
-def test_merge_member_changes(spark, gym, out_dir):
-    desk, rejected = Desk(gym), []
-    for row in gym.rows("row_changes", "member_insert", "member_update"):
+@runs_of(jobs.merge_member_changes)
+def test_merge_member_changes(run):
+    desk, rejected = Desk(run.gym), []
+    for row in run.gym.rows("row_changes", "member_insert", "member_update"):
         if reason := statements.member_fault(row, desk.people):
             rejected.append(row | {"reason": reason})
         else:
             statements.write_member(desk, row)
 
-    merged = jobs.merge_member_changes(spark, gym.folder, out_dir=out_dir)
-    assert_same_rows(merged, [{"last_change_id": None} | row for row in desk.members.values()])
-    assert_same_rows(Database(spark, out_dir).table("rejected_member_changes"), rejected)
+    assert_same_rows(run.result, [{"last_change_id": None} | row for row in desk.members.values()])
+    assert_same_rows(run.db.table("rejected_member_changes"), rejected)
 
 
-def test_insert_visit_statements(spark, gym, out_dir):
-    desk, outcomes, rejected = Desk(gym), [], []
-    for rows in statements.statements(gym.rows("row_changes", "visit_insert")):
+@runs_of(jobs.insert_visit_statements)
+def test_insert_visit_statements(run):
+    desk, outcomes, rejected = Desk(run.gym), [], []
+    for rows in statements.statements(run.gym.rows("row_changes", "visit_insert")):
         outcomes.append(statements.insert_visits(desk, rows))
         if (reason := outcomes[-1]["status"]) != "COMMITTED":
             rejected += [row | {"reason": reason} for row in rows]
 
-    assert_same_rows(jobs.insert_visit_statements(spark, gym.folder, out_dir=out_dir), outcomes)
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("visits"), desk.visits.values())
-    assert_same_rows(db.table("rejected_visit_changes").drop("visit_date"), rejected)
+    assert_same_rows(run.result, outcomes)
+    assert_same_rows(run.db.table("visits"), desk.visits.values())
+    assert_same_rows(run.db.table("rejected_visit_changes").drop("visit_date"), rejected)

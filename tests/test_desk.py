@@ -2,77 +2,76 @@
 
 from collections import Counter
 
-import pytest
-
-from tests.gyms import assert_same_rows
+from tests.gyms import assert_same_rows, tuples
 from tests.one_by_one.desk import Desk, by_call, by_entry
+from tests.runs import runs_of
 from turnstile import jobs
-from turnstile.sources.database import Database
+from turnstile.schema import PASSES
 
 
-@pytest.mark.parametrize("job", [jobs.check_in_by_member, jobs.check_in_by_pass])
-def test_check_in(spark, gym, out_dir, job):
-    desk = Desk(gym)
-    calls = sorted(gym.rows("desk_requests", "check_in"), key=by_entry)
-    outcomes = [desk.check_in(call, by_pass=job is jobs.check_in_by_pass) for call in calls]
+@runs_of(jobs.check_in_by_member, jobs.check_in_by_pass)
+def test_check_in(run):
+    desk = Desk(run.gym)
+    calls = sorted(run.gym.rows("desk_requests", "check_in"), key=by_entry)
+    by_pass = run.job is jobs.check_in_by_pass
+    outcomes = [desk.check_in(call, by_pass) for call in calls]
 
-    assert_same_rows(job(spark, gym.folder, out_dir=out_dir), outcomes)
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("passes"), desk.passes.values())
-    assert_same_rows(db.table("visits"), desk.visits.values())
+    assert_same_rows(run.result, outcomes)
+    assert_same_rows(run.db.table("passes"), desk.passes.values())
+    assert_same_rows(run.db.table("visits"), desk.visits.values())
 
 
-def test_policy_comparison(spark, messy_gym):
-    lenient, strict = Desk(messy_gym), Desk(messy_gym)
+@runs_of(jobs.check_in_policy_comparison)
+def test_policy_comparison(run):
+    lenient, strict = Desk(run.gym), Desk(run.gym)
     decided = [
         (
             lenient.check_in(call, False)["status"],
             strict.check_in(call, True)["status"],
             call["member_id"],
         )
-        for call in sorted(messy_gym.rows("desk_requests", "check_in"), key=by_entry)
+        for call in sorted(run.gym.rows("desk_requests", "check_in"), key=by_entry)
     ]
     requests = Counter(row[:2] for row in decided)
     members = Counter(row[:2] for row in set(decided) if row[2] is not None)
 
-    actual = jobs.check_in_policy_comparison(spark, messy_gym.folder).collect()
-    assert sorted(actual) == sorted((*pair, requests[pair], members[pair]) for pair in requests)
+    assert tuples(run.result) == sorted((*pair, requests[pair], members[pair]) for pair in requests)
 
 
-def test_activate_passes(spark, messy_gym, out_dir):
-    desk, before = Desk(messy_gym), messy_gym.by_id("passes")
+@runs_of(jobs.activate_passes)
+def test_activate_passes(run):
+    desk, before = Desk(run.gym), run.gym.by_id("passes")
     outcomes = [
-        desk.activate_pass(call) for call in messy_gym.rows("desk_requests", "activate_pass")
+        desk.activate_pass(call) for call in run.gym.rows("desk_requests", "activate_pass")
     ]
     desk.sweep()
 
-    assert_same_rows(jobs.activate_passes(spark, messy_gym.folder, out_dir=out_dir), outcomes)
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("passes"), desk.passes.values())
+    assert_same_rows(run.result, outcomes)
+    assert_same_rows(run.db.table("passes"), desk.passes.values())
     changed = [row for key, row in desk.passes.items() if row != before.get(key)]
-    assert_same_rows(db.table("pass_history").select(*db.table("passes").columns), changed)
+    assert_same_rows(run.db.table("pass_history").select(*PASSES.columns), changed)
 
 
-def test_register_members(spark, gym, out_dir):
-    desk = Desk(gym)
-    outcomes = [desk.register(call) for call in gym.rows("desk_requests", "register")]
+@runs_of(jobs.register_members)
+def test_register_members(run):
+    desk = Desk(run.gym)
+    outcomes = [desk.register(call) for call in run.gym.rows("desk_requests", "register")]
 
-    assert_same_rows(jobs.register_members(spark, gym.folder, out_dir=out_dir), outcomes)
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("people"), desk.people.values())
-    assert_same_rows(db.table("members"), desk.members.values())
+    assert_same_rows(run.result, outcomes)
+    assert_same_rows(run.db.table("people"), desk.people.values())
+    assert_same_rows(run.db.table("members"), desk.members.values())
 
 
-def test_replay_front_desk(spark, gym, out_dir):
-    desk = Desk(gym)
+@runs_of(jobs.replay_front_desk)
+def test_replay_front_desk(run):
+    desk = Desk(run.gym)
     outcomes = [
         desk.check_in(call, by_pass=False)
         if call["kind"] == "check_in"
         else desk.activate_pass(call)
-        for call in sorted(gym.rows("desk_requests", "check_in", "activate_pass"), key=by_call)
+        for call in sorted(run.gym.rows("desk_requests", "check_in", "activate_pass"), key=by_call)
     ]
 
-    assert_same_rows(jobs.replay_front_desk(spark, gym.folder, out_dir=out_dir), outcomes)
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("passes"), desk.passes.values())
-    assert_same_rows(db.table("visits"), desk.visits.values())
+    assert_same_rows(run.result, outcomes)
+    assert_same_rows(run.db.table("passes"), desk.passes.values())
+    assert_same_rows(run.db.table("visits"), desk.visits.values())

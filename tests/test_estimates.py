@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 
 from tests.gyms import assert_same_rows, records
+from tests.runs import runs_of
 from turnstile import jobs
 from turnstile.models.classifier import Classifier
 from turnstile.models.segments import SHARES
 from turnstile.schema import STORED_TABLES
-from turnstile.sources.database import Database
 
 
 def _area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
@@ -28,14 +28,15 @@ def _with_truth(scored, truth, key: str) -> pd.DataFrame:
     return merged
 
 
-def test_visitors_are_exact_while_they_fit_the_sketch(spark, gym):
-    exact = gym.sql("""
+@runs_of(jobs.approx_distinct_visitors)
+def test_visitors_are_exact_while_they_fit_the_sketch(run):
+    exact = run.gym.sql("""
         SELECT period, date_trunc(period, entered_at)::DATE AS period_start,
                count(*) AS visit_count, count(DISTINCT member_id) AS visitors
         FROM (SELECT *, unnest(['day', 'week', 'month', 'year']) AS period FROM visits)
         GROUP BY ALL
     """)
-    assert_same_rows(jobs.approx_distinct_visitors(spark, gym.folder), records(exact))
+    assert_same_rows(run.result, records(exact))
 
 
 def test_many_visitors_are_estimated_closely_and_repeats_change_nothing(spark, make_gym):
@@ -50,8 +51,9 @@ def test_many_visitors_are_estimated_closely_and_repeats_change_nothing(spark, m
     assert monthly_visitors(repeats + once) == estimate
 
 
-def test_gap_quantiles_are_within_half_a_percent_of_their_rank(spark, gym):
-    exact = gym.sql("""
+@runs_of(jobs.approx_visit_gap_quantiles)
+def test_gap_quantiles_are_within_half_a_percent_of_their_rank(run):
+    exact = run.gym.sql("""
         SELECT type_id, list(hours ORDER BY hours) AS gaps
         FROM (
             SELECT pass_id,
@@ -60,13 +62,11 @@ def test_gap_quantiles_are_within_half_a_percent_of_their_rank(spark, gym):
         ) JOIN passes USING (pass_id)
         WHERE hours IS NOT NULL GROUP BY ALL
     """)
-    estimates = {
-        row.type_id: row for row in jobs.approx_visit_gap_quantiles(spark, gym.folder).collect()
-    }
+    estimates = {row["type_id"]: row for row in records(run.result)}
     assert len(estimates) == exact.num_rows
     for row in records(exact):
         estimate, gaps = estimates[row["type_id"]], row["gaps"]
-        assert estimate.gap_count == len(gaps)
+        assert estimate["gap_count"] == len(gaps)
         for percent in (50, 90, 99):
             low = gaps[max(math.floor((percent - 0.5) / 100 * len(gaps)), 1) - 1]
             high = gaps[math.ceil((percent + 0.5) / 100 * len(gaps)) - 1]
@@ -156,8 +156,9 @@ def test_forecast_is_no_worse_than_six_week_means(spark, sample_gym):
     assert (rows.forecast - rows.actual).abs().mean() <= 1.1 * (means - rows.actual).abs().mean()
 
 
-def test_segments_are_tighter_than_grouping_by_largest_share(spark, gym, out_dir):
-    exact = gym.sql("""
+@runs_of(jobs.segment_members)
+def test_segments_are_tighter_than_grouping_by_largest_share(run):
+    exact = run.gym.sql("""
         SELECT member_id, count(*) AS visit_count,
                avg((isodow(entered_at) < 6 AND hour(entered_at) < 11)::INT) AS morning_share,
                avg((isodow(entered_at) < 6 AND hour(entered_at) BETWEEN 11 AND 15)::INT)
@@ -166,17 +167,16 @@ def test_segments_are_tighter_than_grouping_by_largest_share(spark, gym, out_dir
                avg((isodow(entered_at) > 5)::INT) AS weekend_share
         FROM visits GROUP BY ALL HAVING visit_count >= 10
     """)
-    segmented = jobs.segment_members(spark, gym.folder, out_dir=out_dir)
-    assert_same_rows(segmented.drop("segment"), records(exact))
+    assert_same_rows(run.result.drop_columns("segment"), records(exact))
 
-    members = segmented.toPandas()
+    members = run.result.to_pandas()
     shares = members[list(SHARES)]
 
     def spread(groups) -> float:
         return ((shares - shares.groupby(groups).transform("mean")) ** 2).sum().sum()
 
     assert spread(members.segment) <= spread(np.argmax(shares, axis=1)) + 1e-9
-    summary = Database(spark, out_dir).table("member_segments").select("segment", "member_count")
+    summary = run.db.table("member_segments").select("segment", "member_count")
     assert dict(summary.collect()) == Counter(members.segment)
 
 

@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pytest
 
-from tests.gyms import Gym, assert_same_rows
+from tests.gyms import Gym, assert_same_rows, tuples
 from tests.one_by_one.desk import fold
 from tests.one_by_one.graphs import components
+from tests.runs import runs_of
 from turnstile import jobs
 
 
@@ -33,8 +34,9 @@ def _circles(gym: Gym, min_shared: int) -> list[dict]:
     ]
 
 
-def test_classmate_circles(spark, sample_gym):
-    assert_same_rows(jobs.classmate_circles(spark, sample_gym.folder), _circles(sample_gym, 6))
+@runs_of(jobs.classmate_circles)
+def test_classmate_circles(run):
+    assert_same_rows(run.result, _circles(run.gym, 6))
 
 
 @pytest.mark.parametrize("crowd_size", [1, 5])
@@ -55,13 +57,16 @@ def test_events_that_everybody_books_are_not_expanded_into_pairs(spark, make_gym
     assert summary == [(members - 1, 0, members, members)]
 
 
-def test_signup_identity_clusters(spark, gym):
-    people = gym.by_id("people")
+@runs_of(jobs.signup_identity_clusters)
+def test_signup_identity_clusters(run):
+    people = run.gym.by_id("people")
     found = {
         ("member", row["member_id"]): people.get(row["person_id"], {}) | row
-        for row in gym.rows("members")
+        for row in run.gym.rows("members")
+    }
+    found |= {
+        ("request", row["request_id"]): row for row in run.gym.rows("desk_requests", "register")
     }
-    found |= {("request", row["request_id"]): row for row in gym.rows("desk_requests", "register")}
     edges = [
         (record, (name, fold(row[name])))
         for record, row in found.items()
@@ -70,4 +75,4 @@ def test_signup_identity_clusters(spark, gym):
     ]
     clusters = [component & found.keys() for component in components(edges)]
     expected = [(*record, *min(c), len(c)) for c in clusters if len(c) > 1 for record in c]
-    assert sorted(jobs.signup_identity_clusters(spark, gym.folder).collect()) == sorted(expected)
+    assert tuples(run.result) == sorted(expected)

@@ -1,6 +1,7 @@
 """Every job that has a plain SQL statement returns what DuckDB makes of that statement."""
 
-from tests.gyms import assert_same_rows, records, run_each
+from tests.gyms import assert_same_rows, records
+from tests.runs import runs_of
 from turnstile.jobs import JOBS
 from turnstile.plain_sql import plain_sql
 
@@ -12,14 +13,12 @@ _ORDERED = {
 }
 
 
-def test_jobs_agree_with_their_statements(spark, gym, subtests):
-    names = [name for name, job in JOBS.items() if plain_sql(job)]
-    for name, run in run_each(lambda name: JOBS[name](spark, gym.folder).toArrow(), names).items():
-        with subtests.test(name):
-            actual, expected = run.result(), gym.sql(plain_sql(JOBS[name]))
-            assert expected.num_rows > 0
-            assert actual.schema.names == expected.schema.names
-            assert actual.schema.types == expected.schema.types
-            assert_same_rows(actual, records(expected))
-            if name in _ORDERED:
-                assert records(actual) == records(expected)
+@runs_of(*filter(plain_sql, JOBS.values()))
+def test_job_agrees_with_its_statement(run):
+    expected = run.gym.sql(plain_sql(run.job))
+    assert expected.num_rows > 0
+    assert run.result.schema.names == expected.schema.names
+    assert run.result.schema.types == expected.schema.types
+    assert_same_rows(run.result, records(expected))
+    if run.job.__name__ in _ORDERED:
+        assert records(run.result) == records(expected)

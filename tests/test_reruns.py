@@ -2,7 +2,8 @@
 
 import inspect
 
-from tests.gyms import assert_same_rows, records, run_each
+from tests.gyms import assert_same_rows, records
+from tests.runs import run_each
 from turnstile.jobs import JOBS
 from turnstile.sources.database import Database
 

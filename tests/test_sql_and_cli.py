@@ -44,31 +44,31 @@ def test_sql_names_give_the_same_rows_as_the_jobs(spark, messy_gym):
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
+def turnstile(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_cli_passes_options_and_saves_the_result(spark, run, messy_gym, out_dir, tmp_path):
+def test_cli_passes_options_and_saves_the_result(spark, turnstile, messy_gym, out_dir, tmp_path):
     result = tmp_path / "result"
     options = ["--out-dir", out_dir, "--as-of", "2200-01-01", "--save-to", result]
-    run("expire_passes", messy_gym.folder, *options)
+    turnstile("expire_passes", messy_gym.folder, *options)
     assert pq.read_table(result).num_rows == len(messy_gym.rows("passes"))
     assert Database(spark, out_dir).table("passes").where("is_active").isEmpty()
 
 
-def test_cli_prints_a_stream_result(run, messy_gym, out_dir, capsys):
-    run("stream_class_seats", messy_gym.folder, "--out-dir", out_dir, "--files-per-batch", 1)
+def test_cli_prints_a_stream_result(turnstile, messy_gym, out_dir, capsys):
+    turnstile("stream_class_seats", messy_gym.folder, "--out-dir", out_dir, "--files-per-batch", 1)
     assert "seats_left" in capsys.readouterr().out
 
 
-def test_cli_reports_a_refused_argument(run, messy_gym):
+def test_cli_reports_a_refused_argument(turnstile, messy_gym):
     with pytest.raises(SystemExit, match="month must be from 1 to 12"):
-        run("attendance_monthly", messy_gym.folder, "--month", 13)
+        turnstile("attendance_monthly", messy_gym.folder, "--month", 13)
 
 
-def test_cli_lists_every_job(run, capsys):
+def test_cli_lists_every_job(turnstile, capsys):
     with pytest.raises(SystemExit):
-        run("--help")
+        turnstile("--help")
     listing = capsys.readouterr().out
     assert all(name in listing for name in jobs.JOBS)

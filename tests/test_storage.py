@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.gyms import assert_same_rows, values
+from tests.runs import runs_of
 from turnstile import jobs
 from turnstile.schema import STORED_TABLES
 from turnstile.sources.database import Database
@@ -80,10 +81,11 @@ def test_jobs_build_on_each_other_and_reports_see_the_result(spark, make_gym, ou
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
+    shared = urlparse(shared_folder(spark)).path
     lasting = _files(materialize(spark.range(1)))
     with scratch_scope(spark):
         passing = _files(materialize(spark.range(1)))
-    assert all(path.is_relative_to(shared_folder(spark)) for path in lasting | passing)
+    assert all(path.is_relative_to(shared) for path in lasting | passing)
     assert all(path.exists() for path in lasting)
     assert not any(path.exists() for path in passing)
 
@@ -113,27 +115,27 @@ def test_publish_snapshot_refuses_a_wrong_schema(spark, make_gym, out_dir, uses,
     assert not out_dir.exists()
 
 
-def test_write_clustered_sorts_every_file(spark, gym, out_dir):
-    described = jobs.write_clustered(spark, gym.folder, out_dir=out_dir)
-    db = Database(spark, out_dir)
+@runs_of(jobs.write_clustered)
+def test_write_clustered_sorts_every_file(run):
+    described = run.result
     orders = {
         "visits": ["member_id", "entered_at"], "passes": ["member_id", "start_date", "end_date"]
     }
     for table, order in orders.items():
-        assert_same_rows(db.table(table), gym.rows(table))
-        for path in _files(db.table(table)):
+        assert_same_rows(run.db.table(table), run.gym.rows(table))
+        for path in _files(run.db.table(table)):
             keys = [tuple(row.values()) for row in pq.read_table(path, columns=order).to_pylist()]
             assert keys == sorted(keys)
 
-    on_disk = gym.sql(f"""
+    on_disk = run.gym.sql(f"""
         SELECT 'visits' AS table_name, month AS folder, count(*) AS row_count,
                count(DISTINCT member_id) AS member_count, min(entered_at)::DATE AS first_day,
                max(entered_at)::DATE AS last_day, count(DISTINCT filename) AS file_count
-        FROM '{out_dir}/data/*/visits/*/*.parquet' GROUP BY month
+        FROM '{run.db.out_dir}/data/*/visits/*/*.parquet' GROUP BY month
         UNION ALL
         SELECT 'passes', 'all', count(*), count(DISTINCT member_id), min(start_date), max(end_date),
                count(DISTINCT filename)
-        FROM '{out_dir}/data/*/passes/*.parquet'
+        FROM '{run.db.out_dir}/data/*/passes/*.parquet'
     """)
     assert_same_rows(described, on_disk.to_pylist())
 

@@ -6,11 +6,11 @@ from datetime import date, datetime, timedelta
 from operator import itemgetter
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.gyms import Gym, assert_same_rows, records, write_rows
 from tests.one_by_one import statements
 from tests.one_by_one.desk import Desk, by_call
+from tests.runs import Run, run_each, run_job
 from turnstile import jobs
 from turnstile.plain_sql import plain_sql
 from turnstile.schema import INPUT_TABLES
@@ -34,101 +34,83 @@ class Feed:
         os.utime(path, (1e9 + number, 1e9 + number))
 
 
-@pytest.fixture
-def run_interrupted(spark, messy_gym, tmp_path, out_dir, monkeypatch):
-    """Stream three files. The first batch dies just after publishing, the second just before."""
-
-    def run(job, table: str, parts: list[list[dict]]):
-        feed, publish = Feed(messy_gym, table, tmp_path / "gym"), Database.publish
-        for part in parts:
+# Per case: the job, its feed, and the order in which the feed's rows arrive.
+_CASES = {
+    "by_member": (jobs.stream_check_in_by_member, "desk_requests", by_call),
+    "by_pass": (jobs.stream_check_in_by_pass, "desk_requests", by_call),
+    "passes_in_order": (jobs.stream_pass_changes, "row_changes", itemgetter("change_id")),
+    "passes_shuffled": (jobs.stream_pass_changes, "row_changes", itemgetter("changed_at")),
+    "seats_shuffled": (jobs.stream_class_seats, "row_changes", itemgetter("changed_at")),
+    "bursts_shuffled": (jobs.stream_check_in_bursts, "desk_requests", itemgetter("request_id")),
+    "dedupe": (jobs.stream_dedupe_visits, "visits", itemgetter("visit_id")),
+    "counts": (jobs.stream_attendance_counts, "visits", itemgetter("visit_id")),
+    "hourly": (jobs.stream_hourly_entries, "visits", lambda row: f"{row['entered_at']:%Y-%m}"),
+}
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, messy_gym, tmp_path_factory):
+    """Each case streamed as three files, the last of which repeats rows where a feed may do so.
+
+    The first batch dies just after it has published, and the second just before.
+    """
+    folder, publish = tmp_path_factory.mktemp("streams"), Database.publish
+    for case, (_, table, order) in _CASES.items():
+        rows = sorted(messy_gym.rows(table), key=order)
+        size = len(rows) // 3
+        again = [] if table == "visits" else rows[: 2 * size : 7]
+        feed = Feed(messy_gym, table, folder / case)
+        for part in (rows[:size], rows[size : 2 * size], rows[2 * size :] + again):
             feed.deliver(part)
 
-        def dying_publish(db, *writes, batches=None):
-            if not batches or 0 in batches.values():
-                publish(db, *writes, batches=batches)
-            if batches:
-                raise OSError("stopped")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Database, "publish", dying_publish)
-            for _ in range(2):
-                with pytest.raises(StreamingQueryException, match="stopped"):
-                    job(spark, feed.folder, out_dir=out_dir, pace=Pace(files_per_batch=1))
-        return job(spark, feed.folder, out_dir=out_dir, pace=Pace(files_per_batch=1))
-
-    return run
-
-
-def _thirds(rows: list[dict], redeliver: bool = False) -> list[list[dict]]:
-    size = len(rows) // 3
-    again = rows[: 2 * size : 7] if redeliver else []
-    return [rows[:size], rows[size : 2 * size], rows[2 * size :] + again]
-
-
-def _by_sql(gym: Gym, job) -> list[dict]:
-    return records(gym.sql(plain_sql(job)))
-
-
-@pytest.mark.parametrize("job", [jobs.stream_check_in_by_member, jobs.stream_check_in_by_pass])
-def test_check_ins_carry_uses_and_days_across_batches(
-    spark, messy_gym, out_dir, run_interrupted, job
-):
-    desk, calls = Desk(messy_gym), sorted(messy_gym.rows("desk_requests"), key=by_call)
-    by_pass = job is jobs.stream_check_in_by_pass
-    outcomes = [desk.check_in(call, by_pass) for call in calls if call["kind"] == "check_in"]
-
-    assert_same_rows(
-        run_interrupted(job, "desk_requests", _thirds(calls, redeliver=True)), outcomes
-    )
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table("passes"), desk.passes.values())
-    assert_same_rows(db.table("visits"), desk.visits.values())
-
-
-@pytest.mark.parametrize("arrival", ["change_id", "changed_at"])
-def test_pass_changes_in_any_arrival_order(spark, messy_gym, out_dir, run_interrupted, arrival):
-    desk, rows = Desk(messy_gym), messy_gym.rows("row_changes", "pass_insert", "pass_update")
+    def start(case: str) -> Run:
+        job, pace = _CASES[case][0], Pace(files_per_batch=1)
+        return run_job(spark, job, Gym(folder / case), folder / f"{case}-out", pace=pace)
+
+    def dying_publish(db, *writes, batches=None):
+        if not batches or 0 in batches.values():
+            publish(db, *writes, batches=batches)
+        if batches:
+            raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Database, "publish", dying_publish)
+        for _ in range(2):
+            for attempt in run_each(start, _CASES).values():
+                assert "power cut" in str(attempt.exception())
+    return run_each(start, _CASES)
+
+
+@pytest.mark.parametrize("case", ["by_member", "by_pass"])
+def test_check_ins_carry_uses_and_days_across_batches(messy_gym, interrupted, case):
+    desk, run = Desk(messy_gym), interrupted[case].result()
+    calls = sorted(messy_gym.rows("desk_requests", "check_in"), key=by_call)
+    assert_same_rows(run.result, [desk.check_in(call, case == "by_pass") for call in calls])
+    assert_same_rows(run.db.table("passes"), desk.passes.values())
+    assert_same_rows(run.db.table("visits"), desk.visits.values())
+
+
+@pytest.mark.parametrize("case", ["passes_in_order", "passes_shuffled"])
+def test_pass_changes_in_any_arrival_order(messy_gym, interrupted, case):
+    desk, run = Desk(messy_gym), interrupted[case].result()
+    rows = messy_gym.rows("row_changes", "pass_insert", "pass_update")
     for row in rows:
         statements.write_streamed_pass(desk, row)
     desk.sweep()
+    assert_same_rows(run.result, desk.passes.values())
 
-    parts = _thirds(sorted(rows, key=itemgetter(arrival)), redeliver=True)
-    passes = run_interrupted(jobs.stream_pass_changes, "row_changes", parts)
-    assert_same_rows(passes, desk.passes.values())
-
-    db = Database(spark, out_dir)
     rejected = [row | {"reason": fault} for row in rows if (fault := statements.pass_fault(row))]
-    assert_same_rows(db.table("rejected_pass_changes"), rejected)
-    history = records(db.table("pass_history").orderBy("history_id"))
+    assert_same_rows(run.db.table("rejected_pass_changes"), rejected)
+    history = records(run.db.table("pass_history").orderBy("history_id"))
     assert [entry["history_id"] for entry in history] == list(range(1, len(history) + 1))
     replayed = messy_gym.by_id("passes") | {entry["pass_id"]: entry for entry in history}
-    assert_same_rows(passes, replayed.values())
-
-
-def test_seat_board_ignores_late_and_redelivered_changes(messy_gym, run_interrupted):
-    shuffled = sorted(messy_gym.rows("row_changes"), key=itemgetter("changed_at"))
-    board = run_interrupted(
-        jobs.stream_class_seats, "row_changes", _thirds(shuffled, redeliver=True)
-    )
-    assert_same_rows(board, _by_sql(messy_gym, jobs.stream_class_seats))
-
-
-def test_bursts_with_calls_out_of_order(messy_gym, run_interrupted):
-    parts = _thirds(messy_gym.rows("desk_requests"), redeliver=True)
-    bursts = run_interrupted(jobs.stream_check_in_bursts, "desk_requests", parts)
-    assert_same_rows(bursts, _by_sql(messy_gym, jobs.stream_check_in_bursts))
-
-
-@pytest.mark.parametrize("job", [jobs.stream_dedupe_visits, jobs.stream_attendance_counts])
-def test_visits_count_however_late(messy_gym, run_interrupted, job):
-    result = run_interrupted(job, "visits", _thirds(messy_gym.rows("visits")))
-    assert_same_rows(result, _by_sql(messy_gym, job))
+    assert_same_rows(run.result, replayed.values())
 
 
-def test_hourly_entries_resume_from_the_state_store(messy_gym, run_interrupted):
-    by_month = sorted(messy_gym.rows("visits"), key=lambda row: f"{row['entered_at']:%Y-%m}")
-    board = run_interrupted(jobs.stream_hourly_entries, "visits", _thirds(by_month))
-    assert_same_rows(board, _by_sql(messy_gym, jobs.stream_hourly_entries))
+@pytest.mark.parametrize("case", [case for case, (job, *_) in _CASES.items() if plain_sql(job)])
+def test_stream_ends_with_the_result_of_its_statement(messy_gym, interrupted, case):
+    run = interrupted[case].result()
+    assert_same_rows(run.result, records(messy_gym.sql(plain_sql(run.job))))
 
 
 def test_a_hot_account_that_keeps_switching_days(spark, make_gym, as_if_large):

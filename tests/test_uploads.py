@@ -1,36 +1,34 @@
 """Loads and upload audits agree with reading the lines one at a time."""
 
-from tests.gyms import Gym, assert_same_rows
+from tests.gyms import assert_same_rows
 from tests.one_by_one import uploads
 from tests.one_by_one.desk import TODAY, Desk, fold
+from tests.runs import Run, runs_of
 from turnstile import jobs
 from turnstile.schema import INPUT_TABLES
-from turnstile.sources.database import Database
 
 
 def _sound(lines: list[dict]) -> list[dict]:
     return [line for line in lines if line["status"] is None]
 
 
-def _check_load(spark, gym: Gym, out_dir, table: str, lines: list[dict], stored) -> None:
+def _check_load(run: Run, table: str, lines: list[dict], stored) -> None:
     key, loaded = INPUT_TABLES[table].key, _sound(lines)
     refused = [
         line | dict.fromkeys([key, *uploads.KEYS[table]]) for line in lines if line["status"]
     ]
-    for new_id, line in enumerate(loaded, max(gym.by_id(table)) + 1):
+    for new_id, line in enumerate(loaded, max(run.gym.by_id(table)) + 1):
         line |= {key: new_id, "status": "LOADED", "notes": None}
     assert loaded and refused
 
-    assert_same_rows(
-        jobs.JOBS[f"load_{table}"](spark, gym.folder, out_dir=out_dir), loaded + refused
-    )
-    db = Database(spark, out_dir)
-    assert_same_rows(db.table(table), [*stored, *loaded])
-    assert_same_rows(db.table("rejected_lines"), refused)
+    assert_same_rows(run.result, loaded + refused)
+    assert_same_rows(run.db.table(table), [*stored, *loaded])
+    assert_same_rows(run.db.table("rejected_lines"), refused)
 
 
-def test_load_members(spark, gym, out_dir):
-    desk, lines = Desk(gym), uploads.parsed_lines(gym, "members")
+@runs_of(jobs.load_members)
+def test_load_members(run):
+    desk, lines = Desk(run.gym), uploads.parsed_lines(run.gym, "members")
 
     def identity(member: dict) -> set:
         return {("id", desk.national_id_of(member)), ("email", fold(member["email"]))}
@@ -39,11 +37,12 @@ def test_load_members(spark, gym, out_dir):
     for line in _sound(lines):
         line["status"] = "DUPLICATE" if identity(line) & taken else None
         taken |= identity(line)
-    _check_load(spark, gym, out_dir, "members", lines, gym.rows("members"))
+    _check_load(run, "members", lines, run.gym.rows("members"))
 
 
-def test_load_passes(spark, gym, out_dir):
-    desk, lines = Desk(gym), uploads.parsed_lines(gym, "passes")
+@runs_of(jobs.load_passes)
+def test_load_passes(run):
+    desk, lines = Desk(run.gym), uploads.parsed_lines(run.gym, "passes")
     for line in _sound(lines):
         if line["end_date"] <= line["start_date"]:
             line["status"] = "INVALID_DATES"
@@ -51,27 +50,29 @@ def test_load_passes(spark, gym, out_dir):
             line["is_active"] &= line["end_date"] >= TODAY
             desk.close_passes(line["member_id"])
     desk.sweep()
-    _check_load(spark, gym, out_dir, "passes", lines, desk.passes.values())
+    _check_load(run, "passes", lines, desk.passes.values())
 
 
-def test_load_class_sessions(spark, gym, out_dir):
-    lines = uploads.parsed_lines(gym, "class_sessions")
+@runs_of(jobs.load_class_sessions)
+def test_load_class_sessions(run):
+    lines = uploads.parsed_lines(run.gym, "class_sessions")
     for line in _sound(lines):
         line["status"] = "INVALID_CAPACITY" if line["capacity"] <= 0 else None
     spoiled = {line["source_file"] for line in lines if line["status"]}
     for line in _sound(lines):
         line["status"] = "FILE_REJECTED" if line["source_file"] in spoiled else None
-    _check_load(spark, gym, out_dir, "class_sessions", lines, gym.rows("class_sessions"))
+    _check_load(run, "class_sessions", lines, run.gym.rows("class_sessions"))
 
 
-def test_load_visits(spark, gym, out_dir):
-    entries, lines = Desk(gym).entries, uploads.parsed_lines(gym, "visits")
+@runs_of(jobs.load_visits)
+def test_load_visits(run):
+    entries, lines = Desk(run.gym).entries, uploads.parsed_lines(run.gym, "visits")
     for line in _sound(lines):
         entry = ("pass_id", line["pass_id"], line["entered_at"].date())
         if line["pass_id"] is not None and entry in entries:
             line["status"] = "DUPLICATE_DAY"
         entries.add(entry)
-    _check_load(spark, gym, out_dir, "visits", lines, gym.rows("visits"))
+    _check_load(run, "visits", lines, run.gym.rows("visits"))
 
 
 def _finding(line: dict, rule: str, key: str) -> dict:
@@ -80,23 +81,25 @@ def _finding(line: dict, rule: str, key: str) -> dict:
     )
 
 
-def test_not_null_violations(spark, gym):
+@runs_of(jobs.not_null_violations)
+def test_not_null_violations(run):
     expected = [
         _finding(line, "NOT_NULL", key)
-        for line in gym.rows("import_rows")
+        for line in run.gym.rows("import_rows")
         if line["target_table"] in uploads.KEYS
         if (given := uploads.texts(line["payload"])) is not None
         for key in uploads.missing_keys(line["target_table"], given)
     ]
-    assert_same_rows(jobs.not_null_violations(spark, gym.folder), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_type_violations(spark, gym):
+@runs_of(jobs.type_violations)
+def test_type_violations(run):
     expected, keys = [], set().union(*uploads.KEYS.values())
-    for line in gym.rows("import_rows"):
+    for line in run.gym.rows("import_rows"):
         given = uploads.texts(line["payload"])
         if given is None:
             expected.append(_finding(line, "MALFORMED", "payload"))
         for key in uploads.unfit_keys(keys, given or {}):
             expected.append(_finding(line, "WIDTH" if key == "email" else "TYPE", key))
-    assert_same_rows(jobs.type_violations(spark, gym.folder), expected)
+    assert_same_rows(run.result, expected)
