@@ -14,6 +14,7 @@ from turnstile.operators import rows as table_ops
 from turnstile.operators.claims import grant_claims
 from turnstile.operators.components import connected_components
 from turnstile.operators.intervals import overlapping_pairs
+from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import SLICE, as_of_join, assign_ids, running, slice_hot_keys
 from turnstile.operators.overlaps import overlap_counts
 from turnstile.schema import MEMBERS
@@ -45,6 +46,11 @@ def test_running_values_equal_those_of_one_window(skewed, as_if_large):
     assert sorted(actual.collect()) == sorted(expected.collect())
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    table = spark.sql("SELECT 1L AS key, 'found' AS value")
+    assert lookup(spark.sql("SELECT 1 AS key"), table, "key").collect() == [(1, "found")]
+
+
 def test_as_of_join_includes_ties_and_keeps_rows_without_a_version(spark):
     rows = spark.createDataFrame([(4, 1), (5, 1), (9, 1), (10, 2), (11, None)], "at int, key int")
     versions = spark.createDataFrame(

@@ -28,14 +28,17 @@ CALL_ORDER = ("requested_at", "request_id")
 def check_in_by_member(
     spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
 ) -> DataFrame:
-    """``check_in``, refusing a daily pass once its member has entered that day."""
+    """Admit or refuse the pending check-ins, recording visits and spending uses.
+
+    A daily pass is refused once its member has entered that day; other passes may enter again.
+    """
     return check_in(Database(spark, data_dir, out_dir), Policy.BY_MEMBER)
 
 
 def check_in_by_pass(
     spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
 ) -> DataFrame:
-    """``check_in``, admitting each pass at most once a day."""
+    """As ``check_in_by_member``, under the stricter rule of one entry per pass and day."""
     return check_in(Database(spark, data_dir, out_dir), Policy.BY_PASS)
 
 

@@ -24,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     shuffles of its own, so that it can always be split.
     """
     keys = key_list(keys)
-    spread = F.hash(*keys)
+    spread = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     rows, table = rows.withColumn(_SPREAD, spread), table.withColumn(_SPREAD, spread)
     return rows.join(table, [*keys, _SPREAD], how).drop(_SPREAD)
 

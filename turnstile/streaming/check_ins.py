@@ -33,14 +33,14 @@ _BURST_SCHEMA = (
 def stream_check_in_by_member(
     spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """``stream_check_in``, refusing a daily pass once its member has entered that day."""
+    """Decide check-ins live, refusing a daily pass once its member has entered that day."""
     return stream_check_in(Database(spark, data_dir, out_dir), Policy.BY_MEMBER, pace)
 
 
 def stream_check_in_by_pass(
     spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """``stream_check_in``, admitting each pass at most once a day."""
+    """Decide check-ins live, admitting each pass at most once a day."""
     return stream_check_in(Database(spark, data_dir, out_dir), Policy.BY_PASS, pace)
 
 
