@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of, in_hours
+from turnstile.functions.dates import day_of, in_hours, periods_of
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import running
 from turnstile.sources.database import Database, Folder
@@ -38,13 +38,9 @@ def visitors_by_period(daily_sketches: DataFrame) -> DataFrame:
     A united theta sketch depends only on the set of members, so unlike a running HyperLogLog
     estimate it is not moved by repeated visits or by the order of the rows.
     """
-    starts = {unit: F.trunc("visit_date", unit) for unit in ("week", "month", "year")}
-    periods = (
-        F.struct(F.lit(unit).alias("period"), start.alias("period_start"))
-        for unit, start in {"day": F.col("visit_date"), **starts}.items()
-    )
+    periods = periods_of("visit_date", ["day", "week", "month", "year"])
     return (
-        daily_sketches.select(F.inline(F.array(*periods)), "visit_count", "sketch")
+        daily_sketches.select(periods, "visit_count", "sketch")
         .groupBy("period", "period_start")
         .agg(
             F.sum("visit_count").alias("visit_count"),

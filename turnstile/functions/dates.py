@@ -1,5 +1,6 @@
 """Calendar arithmetic on wall-clock values. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -41,6 +42,19 @@ def month_label(moment: ColumnOrName) -> Column:
     return F.substring_index(day_of(moment).cast("string"), "-", 2)
 
 
+def periods_of(moment: ColumnOrName, units: Iterable[str]) -> Column:
+    """One row of ``period`` and ``period_start`` for each unit: day, week, month or year."""
+    day = day_of(moment)
+    periods = (
+        F.struct(
+            F.lit(unit).alias("period"),
+            (day if unit == "day" else F.trunc(day, unit)).alias("period_start"),
+        )
+        for unit in units
+    )
+    return F.inline(F.array(*periods))
+
+
 def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The calendar months from one date to another."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.operators.joins import Keys, key_list
+from turnstile.operators.joins import Keys, expanding_join, key_list
 
 # An interval that spans more cells goes to one extra cell, in which every point looks as well.
 _MAX_CELLS = 32
@@ -65,7 +65,7 @@ def overlapping_pairs(
         end=F.col("a.end"),
         cell=cell,
     )
-    pairs = held.join(later, [key, "start", "lane"]).where(F.col("a") < F.col("b"))
+    pairs = expanding_join(held, later, [key, "start", "lane"]).where(F.col("a") < F.col("b"))
     return pairs.select(
         key,
         F.least("a.id", "b.id").alias(id_column),

@@ -33,3 +33,14 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Keys, flag: str) -> Da
     """Add the column ``flag``: whether ``table``, which has each key once, has the row's key."""
     marked = table.select(*key_list(keys), F.lit(True).alias(flag))
     return lookup(rows, marked, keys).withColumn(flag, F.isnotnull(flag))
+
+
+def expanding_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """An inner join whose result can be far larger than its inputs.
+
+    Spark sizes tasks by their input, and would run such a join in a few of them. A fixed number of
+    partitions keeps the output spread over the cluster.
+    """
+    keys = key_list(keys)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)

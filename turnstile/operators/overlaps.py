@@ -8,7 +8,7 @@ So the commonest items, which would pair nearly everything, are only ever looked
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.operators.joins import flag_matches, lookup
+from turnstile.operators.joins import expanding_join, flag_matches, lookup
 from turnstile.sources.scratch import materialize
 
 # The owners of one item are spread over tasks in lanes of about this many.
@@ -61,5 +61,5 @@ def _shared_in_prefixes(prefixes: DataFrame) -> DataFrame:
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     left = prefixes.select("item", F.col("owner").alias("a"), one_lane.alias("lane"))
     right = prefixes.select("item", F.col("owner").alias("b"), every_lane.alias("lane"))
-    met = left.join(right, ["item", "lane"]).where(F.col("a") < F.col("b"))
+    met = expanding_join(left, right, ["item", "lane"]).where(F.col("a") < F.col("b"))
     return met.groupBy("a", "b").agg(F.count("*").alias("shared"))

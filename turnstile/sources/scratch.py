@@ -30,14 +30,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/turnstile/{purpose}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back, with ``spark`` if it is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back.
 
     This cuts the lineage, computes a result once for several consumers and gives the optimizer
     its real size. The table is removed with the enclosing ``scratch_scope``, or else when the
     application ends.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     scope = _scoped_folders.get()

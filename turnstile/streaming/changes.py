@@ -53,11 +53,9 @@ def stream_pass_changes(
     """
     db = Database(spark, data_dir, out_dir)
 
-    def prepare(changes: DataFrame) -> DataFrame:
-        return pass_changes(changes).withColumn("reason", pass_row_fault())
-
-    def apply(rows: DataFrame) -> list[Write]:
-        pending = HANDLED_CHANGES.pending(db, rows)
+    def apply(changes: DataFrame) -> list[Write]:
+        rows = pass_changes(changes).withColumn("reason", pass_row_fault())
+        pending = materialize(HANDLED_CHANGES.pending(db, rows))
         valid = pending.where(F.isnull("reason"))
         writers = db.table(PASS_WRITERS, or_empty=_WRITER_SCHEMA)
         inserts = db.table(RECENT_INSERTS, or_empty=_INSERT_SCHEMA)
@@ -78,7 +76,7 @@ def stream_pass_changes(
             HANDLED_CHANGES.record(pending),
         ]
 
-    run_stream(db, "pass_changes", read_stream(db, ROW_CHANGES, pace), apply, pace, prepare=prepare)
+    run_stream(db, "pass_changes", read_stream(db, ROW_CHANGES, pace), apply, pace)
     return db.table("passes")
 
 
@@ -94,14 +92,9 @@ def stream_class_seats(
     if not db.has(SEAT_BOARD):
         db.publish(Replace(SEAT_BOARD, _board_rows(active_session_seats(db))))
 
-    def prepare(changes: DataFrame) -> DataFrame:
-        seat = F.when(F.col("kind") != "enrollment_delete", _seat_in()).alias("seat_in")
-        rows = enrollment_changes(changes).select("enrollment_id", "change_id", seat)
-        return latest_per_key(rows.dropna(subset="enrollment_id"), "enrollment_id", ["change_id"])
-
-    def apply(last_changes: DataFrame) -> list[Write]:
+    def apply(changes: DataFrame) -> list[Write]:
         holders = db.table(SEAT_HOLDERS, or_empty=_HOLDER_SCHEMA)
-        newer = _newer_than(last_changes, holders, "enrollment_id")
+        newer = materialize(_newer_than(_last_seats(changes), holders, "enrollment_id"))
         stored = db.table("enrollments").select("enrollment_id", _seat_in().alias("seat_in"))
         current = upsert_rows(stored, holders, "enrollment_id")
         given_up = current.join(newer, "enrollment_id", "left_semi").withColumn("move", F.lit(-1))
@@ -118,7 +111,7 @@ def stream_class_seats(
             Upsert(SEAT_HOLDERS, newer, ["enrollment_id"]),
         ]
 
-    run_stream(db, "class_seats", read_stream(db, ROW_CHANGES, pace), apply, pace, prepare=prepare)
+    run_stream(db, "class_seats", read_stream(db, ROW_CHANGES, pace), apply, pace)
     return db.table(SEAT_BOARD)
 
 
@@ -166,6 +159,13 @@ def _supersede(passes: DataFrame, recent_inserts: DataFrame) -> DataFrame:
     return update_where(both, F.exists("inserts", supersedes), SWITCH_OFF)
 
 
+def _last_seats(changes: DataFrame) -> DataFrame:
+    """Each changed enrollment's last change, and the session that it then has a ``seat_in``."""
+    seat = F.when(F.col("kind") != "enrollment_delete", _seat_in()).alias("seat_in")
+    rows = enrollment_changes(changes).select("enrollment_id", "change_id", seat)
+    return latest_per_key(rows.dropna(subset="enrollment_id"), "enrollment_id", ["change_id"])
+
+
 def _seat_in() -> Column:
     """The session in which an enrollment holds a seat, or null."""
     return F.when(booking_stands(), F.col("session_id"))

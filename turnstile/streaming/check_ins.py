@@ -51,8 +51,8 @@ def stream_check_in(db: Database, policy: Policy, pace: Pace = Pace()) -> DataFr
     spent uses and visited days carry over.
     """
 
-    def apply(requests: DataFrame) -> list[Write]:
-        pending = HANDLED_CALLS.pending(db, requests)
+    def apply(calls: DataFrame) -> list[Write]:
+        pending = materialize(HANDLED_CALLS.pending(db, check_in_requests(calls)))
         passes = db.table("passes")
         decided = decide_check_ins(pending, passes, db.table("visits"), policy, CALL_ORDER)
         outcomes = numbered_outcomes(db, decided, CALL_ORDER)
@@ -65,8 +65,7 @@ def stream_check_in(db: Database, policy: Policy, pace: Pace = Pace()) -> DataFr
             HANDLED_CALLS.record(outcomes),
         ]
 
-    calls = read_stream(db, DESK_REQUESTS, pace)
-    run_stream(db, "check_in", calls, apply, pace, prepare=check_in_requests)
+    run_stream(db, "check_in", read_stream(db, DESK_REQUESTS, pace), apply, pace)
     return db.table(OUTCOMES, or_empty=_OUTCOME_SCHEMA).select(
         "request_id",
         "member_id",
@@ -94,8 +93,9 @@ def stream_check_in_bursts(
     """
     db = Database(spark, data_dir, out_dir)
 
-    def apply(attempts: DataFrame) -> list[Write]:
-        fresh = COUNTED_ATTEMPTS.pending(db, attempts)
+    def apply(calls: DataFrame) -> list[Write]:
+        attempts = check_in_requests(calls).select("request_id", "member_id", "requested_at")
+        fresh = materialize(COUNTED_ATTEMPTS.pending(db, attempts.dropna()))
 
         # Calls within one step of the gap's length belong together, so a hot account shrinks to
         # one row per step before anything is sorted.
@@ -122,8 +122,5 @@ def stream_check_in_bursts(
             COUNTED_ATTEMPTS.record(fresh),
         ]
 
-    def prepare(calls: DataFrame) -> DataFrame:
-        return check_in_requests(calls).select("request_id", "member_id", "requested_at").dropna()
-
-    run_stream(db, "bursts", read_stream(db, DESK_REQUESTS, pace), apply, pace, prepare=prepare)
+    run_stream(db, "bursts", read_stream(db, DESK_REQUESTS, pace), apply, pace)
     return db.table(ALERTS, or_empty=_BURST_SCHEMA)

@@ -10,11 +10,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from turnstile.schema import Table
 from turnstile.sources.database import Database
-from turnstile.sources.scratch import materialize, scratch_scope
+from turnstile.sources.scratch import scratch_scope
 from turnstile.sources.writes import Write
 
 
@@ -45,29 +44,26 @@ def run_stream(
     rows: DataFrame,
     apply: Callable[[DataFrame], Sequence[Write]],
     pace: Pace,
-    *,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
 ) -> None:
-    """Publish ``apply(prepare(batch))`` for each micro-batch of ``rows``, resuming after a stop.
-
-    ``prepare`` reduces a batch by itself. Its result is written down once, and ``apply`` may then
-    use it freely with the database's tables.
-    """
+    """Publish ``apply(batch)`` for each micro-batch of ``rows``, resuming after a stop."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= db.last_batch(name):
-            # Stateful operators still have to see the batch, to bring their state up to it.
+        if batch_id > db.last_batch(name):
+            with scratch_scope(db.spark):
+                db.publish(*apply(batch), batches={name: batch_id})
+        else:
+            # Stateful operators must still see a published batch, to bring their state up to it.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(db.spark):
-            writes = apply(materialize(prepare(batch), db.spark))
-            db.publish(*writes, batches={name: batch_id})
 
-    writer: DataStreamWriter = rows.writeStream.foreachBatch(handle).outputMode(output_mode)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{db.out_dir}/streams/{name}")
-    query = writer.start()
+    query = (
+        rows.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
+        .trigger(**trigger)
+        .option("checkpointLocation", f"{db.out_dir}/streams/{name}")
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

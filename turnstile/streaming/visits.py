@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of, epoch_seconds, from_epoch_seconds, month_start
+from turnstile.functions.dates import day_of, epoch_seconds, from_epoch_seconds, periods_of
 from turnstile.functions.visits import PASS_DAY, combined_visit_totals, visit_totals
 from turnstile.operators.rows import months_of
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database, Folder
+from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append, Upsert, Write
 from turnstile.streaming.runner import Pace, read_stream, run_stream
 
@@ -32,24 +33,25 @@ def stream_dedupe_visits(
     duplicate is caught however old its day; a batch reads only the months that it has visits in.
     """
     db = Database(spark, data_dir, out_dir)
-    day = day_of("entered_at")
+    day = day_of("entered_at").alias("visit_date")
 
-    def prepare(visits: DataFrame) -> DataFrame:
+    def apply(visits: DataFrame) -> list[Write]:
         firsts = (
             visits.where(F.isnotnull("pass_id"))
-            .groupBy("pass_id", day.alias("visit_date"))
-            .agg(*(F.min_by(name, "visit_id").alias(name) for name in VISITS.columns[:-1]))
+            .groupBy("pass_id", day)
+            .agg(
+                F.min("visit_id").alias("visit_id"),
+                F.min_by("member_id", "visit_id").alias("member_id"),
+                F.min_by("entered_at", "visit_id").alias("entered_at"),
+            )
         )
-        return firsts.select(*VISITS.columns).union(visits.where(F.isnull("pass_id")))
-
-    def apply(visits: DataFrame) -> list[Write]:
         if db.has(KEPT_VISITS):
-            kept = db.table(KEPT_VISITS, months=months_of(visits, "entered_at"))
-            visits, seen = (rows.withColumn("visit_date", day) for rows in (visits, kept))
-            visits = visits.join(seen, PASS_DAY, "left_anti")
-        return [Append(KEPT_VISITS, visits.select(*VISITS.columns), month_of="entered_at")]
+            seen = db.table(KEPT_VISITS, months=months_of(visits, "entered_at"))
+            firsts = firsts.join(seen.select("pass_id", day), PASS_DAY, "left_anti")
+        kept = firsts.select(*VISITS.columns).union(visits.where(F.isnull("pass_id")))
+        return [Append(KEPT_VISITS, kept, month_of="entered_at")]
 
-    run_stream(db, "dedupe_visits", read_stream(db, VISITS, pace), apply, pace, prepare=prepare)
+    run_stream(db, "dedupe_visits", read_stream(db, VISITS, pace), apply, pace)
     return db.table(KEPT_VISITS, or_empty=VISITS.ddl)
 
 
@@ -63,22 +65,16 @@ def stream_attendance_counts(
     """
     db = Database(spark, data_dir, out_dir)
 
-    def prepare(visits: DataFrame) -> DataFrame:
-        periods = (
-            F.struct(F.lit(period).alias("period"), start("entered_at").alias("period_start"))
-            for period, start in {"day": day_of, "month": month_start}.items()
-        )
-        counted = visits.select("member_id", "entered_at", F.inline(F.array(*periods)))
-        return counted.groupBy(*_PERIOD).agg(*visit_totals())
-
-    def apply(counts: DataFrame) -> list[Write]:
+    def apply(visits: DataFrame) -> list[Write]:
+        counts = _period_counts(visits)
         if db.has(COUNTS):
+            counts = materialize(counts)
             known = db.table(COUNTS, months=months_of(counts, "period_start"))
             both = known.join(counts, _PERIOD, "left_semi").unionByName(counts)
             counts = both.groupBy(*_PERIOD).agg(*combined_visit_totals())
         return [Upsert(COUNTS, counts, _PERIOD, month_of="period_start")]
 
-    run_stream(db, "attendance_counts", read_stream(db, VISITS, pace), apply, pace, prepare=prepare)
+    run_stream(db, "attendance_counts", read_stream(db, VISITS, pace), apply, pace)
     return db.table(COUNTS, or_empty=_COUNT_SCHEMA)
 
 
@@ -118,3 +114,8 @@ def stream_hourly_entries(
 
     run_stream(db, "hourly_entries", counts, apply, pace, output_mode="update")
     return db.table(HOURLY_ENTRIES, or_empty=_HOURLY_SCHEMA)
+
+
+def _period_counts(visits: DataFrame) -> DataFrame:
+    periods = periods_of("entered_at", ["day", "month"])
+    return visits.select("member_id", "entered_at", periods).groupBy(*_PERIOD).agg(*visit_totals())
