@@ -1,6 +1,6 @@
 """Jobs on the change feed give the result of applying its statements one at a time."""
 
-from tests.gyms import assert_same_rows
+from tests.gyms import assert_same_rows, records
 from tests.one_by_one import statements
 from tests.one_by_one.desk import Desk
 from tests.runs import runs_of
@@ -47,3 +47,38 @@ def test_insert_visit_statements(run):
     assert_same_rows(run.result, outcomes)
     assert_same_rows(run.db.table("visits"), desk.visits.values())
     assert_same_rows(run.db.table("rejected_visit_changes").drop("visit_date"), rejected)
+
+
+@runs_of(
+    jobs.cascade_member_deactivation,
+    jobs.consume_pass_uses,
+    jobs.expire_passes,
+    jobs.expire_passes_at_instant,
+    jobs.recompute_pass_status,
+)
+def test_passes_are_written_as_reported_and_otherwise_unchanged(run):
+    stored = run.gym.by_id("passes")
+    expected = [stored[row["pass_id"]] | row for row in records(run.result)]
+    assert_same_rows(run.db.table("passes"), expected)
+
+
+@runs_of(jobs.supersede_passes)
+def test_superseding_writes_the_new_passes_whole(run):
+    passes = run.gym.by_id("passes")
+    for row in run.gym.rows("row_changes", "pass_insert"):
+        if None not in (row["pass_id"], row["member_id"], row["is_active"]):
+            passes[row["pass_id"]] = row
+    expected = [passes[row["pass_id"]] | row for row in records(run.result)]
+    assert_same_rows(run.db.table("passes"), expected)
+
+
+@runs_of(jobs.nightly_pass_close)
+def test_the_nightly_close_writes_and_logs_what_it_reports(run):
+    passes = run.gym.by_id("passes")
+    closed = {
+        row["pass_id"]: passes[row["pass_id"]] | row | {"is_active": False}
+        for row in records(run.result)
+    }
+    assert_same_rows(run.db.table("passes"), (passes | closed).values())
+    history = run.db.table("pass_history").select(*PASSES.columns, "action")
+    assert_same_rows(history, closed.values())

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.gyms import assert_same_rows, tuples
-from tests.one_by_one.desk import Desk, by_call, by_entry
+from tests.one_by_one.desk import Desk, by_call, by_entry, fold
 from tests.runs import runs_of
 from turnstile import jobs
 from turnstile.schema import PASSES
@@ -75,3 +75,29 @@ def test_replay_front_desk(run):
     assert_same_rows(run.result, outcomes)
     assert_same_rows(run.db.table("passes"), desk.passes.values())
     assert_same_rows(run.db.table("visits"), desk.visits.values())
+
+
+@runs_of(jobs.book_classes)
+def test_book_classes(run):
+    members, sessions = run.gym.by_id("members"), run.gym.by_id("class_sessions")
+    enrollments, outcomes = run.gym.rows("enrollments"), []
+    for row in run.gym.rows("row_changes", "enrollment_insert"):
+        session = sessions.get(row["session_id"], {"is_active": False, "capacity": 0})
+        others = [other for other in enrollments if other["session_id"] == row["session_id"]]
+        free = session["capacity"] - sum(fold(one["status"] or "") == "activa" for one in others)
+        if row["member_id"] not in members:
+            outcome = "UNKNOWN_MEMBER"
+        elif not session["is_active"]:
+            outcome = "SESSION_UNAVAILABLE"
+        elif any(other["member_id"] == row["member_id"] for other in others):
+            outcome = "ALREADY_ENROLLED"
+        elif free <= 0:
+            outcome = "CLASS_FULL"
+        else:
+            outcome, row["seats_left"] = "ACCEPTED", free - 1
+            stored = {"enrollment_id": enrollments[-1]["enrollment_id"] + 1, "status": "Activa"}
+            enrollments.append(row | stored | {"created_at": row["changed_at"]})
+        outcomes.append({"outcome": outcome, "seats_left": None} | row)
+
+    assert_same_rows(run.result, outcomes)
+    assert_same_rows(run.db.table("enrollments"), enrollments)

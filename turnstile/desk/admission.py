@@ -82,15 +82,8 @@ def admit(
     offered = materialize(_with_first_choice(requests, options, account, slot))
     closable = is_true("closable")
     contested = offered.where(closable & F.col("contested"))
-    hand_over = partial(
-        share_out,
-        contested.select(*requests.columns),
-        _reachable(options, contested, slot),
-        order,
-        account,
-        slot,
-        per_pass=policy is Policy.BY_PASS,
-    )
+    competing, reachable = contested.select(*requests.columns), _reachable(options, contested, slot)
+    hand_over = partial(share_out, competing, reachable, order, account, slot)
     count = partial(_count_against_cap, offered.where(closable & ~F.col("contested")), order)
     parts = in_parallel(requests.sparkSession, hand_over, count)
     parts.append(offered.where(~closable).withColumn("admitted", _admissible()))
@@ -109,6 +102,11 @@ def admit(
 
 
 def _described(options: DataFrame, policy: Policy, slot: Sequence[str]) -> DataFrame:
+    """The options with what the policy makes of them.
+
+    A pass is ``closable`` if it has a cap and uses left. One that is active though used up never
+    closes: it refuses every check-in and hides the passes behind it.
+    """
     once_a_day = F.lit(policy is Policy.BY_PASS) | (F.col("type_id") == DAILY_TYPE_ID)
     return options.select(
         *slot,
@@ -118,6 +116,7 @@ def _described(options: DataFrame, policy: Policy, slot: Sequence[str]) -> DataF
         "opening",
         F.col("quota_id" if "quota_id" in options.columns else "pass_id").alias("quota_id"),
         once_a_day.alias("once_a_day"),
+        F.col(policy.entry_key).alias("entry_key"),
         is_true(F.col("uses") < F.col("max_uses")).alias("closable"),
     )
 

@@ -7,11 +7,11 @@ account has about one run per day however many check-ins it makes. Taken in call
 more, and a hot account's runs are then thinned to those that can matter.
 """
 
-from collections import defaultdict, deque
+from collections import defaultdict, deque, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched, chain, groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,6 +24,13 @@ from turnstile.operators.ordering import SLICE, slice_hot_keys
 from turnstile.operators.rows import union_all, update_from
 from turnstile.sources.scratch import materialize
 
+# What the sequential step reads: a run of ``size`` check-ins, or, without a run id, an option.
+_Step = namedtuple(
+    "_Step",
+    "account slot run_id size "
+    "pass_id type_id max_uses uses quota_id closable once_a_day entry_key entered",
+)
+
 # From its ``offset`` in the run up to the next share, check-ins get this pass and verdict.
 _SHARE = pa.schema(
     {
@@ -45,23 +52,12 @@ def share_out(
     order: Sequence[str],
     account: Sequence[str],
     slot: Sequence[str],
-    *,
-    per_pass: bool,
 ) -> DataFrame:
     """Add to each request the pass it is offered, with its ``uses`` by then, and ``admitted``."""
     sliced, hot = slice_hot_keys(requests, account, order)
     queued = _in_runs(sliced, order, account, slot)
     runs = queued.groupBy(*slot, SLICE, "run_start", "run_id").agg(F.count("*").alias("size"))
-    share_partition = partial(_share_partition, account=account, slot=slot, per_pass=per_pass)
-
-    def share(some_runs: DataFrame) -> DataFrame:
-        return (
-            union_all([options, some_runs])
-            .repartition(*account)
-            .sortWithinPartitions(*account, F.asc_nulls_first(SLICE), "run_start", *CHARGE_ORDER)
-            .mapInArrow(share_partition, from_arrow_schema(_SHARE))
-        )
-
+    share = partial(_share_runs, options=options, account=account, slot=slot)
     shares = share(runs) if hot is None else _share_sparingly(runs, share, account, slot)
     return _apply_shares(queued, shares, requests.columns)
 
@@ -87,6 +83,19 @@ def _in_runs(
     )
 
 
+def _share_runs(
+    runs: DataFrame, options: DataFrame, account: Sequence[str], slot: Sequence[str]
+) -> DataFrame:
+    return (
+        union_all([options, runs])
+        .repartition(*account)
+        .sortWithinPartitions(*account, F.asc_nulls_first(SLICE), "run_start", *CHARGE_ORDER)
+        .withColumns({"account": F.concat_ws("/", *account), "slot": F.concat_ws("/", *slot)})
+        .select(*_Step._fields)
+        .mapInArrow(_share_partition, from_arrow_schema(_SHARE))
+    )
+
+
 def _share_sparingly(
     runs: DataFrame,
     share: Callable[[DataFrame], DataFrame],
@@ -127,51 +136,40 @@ def _apply_shares(queued: DataFrame, shares: DataFrame, columns: list[str]) -> D
     )
 
 
-def _share_partition(
-    batches: Iterable[pa.RecordBatch], account: Sequence[str], slot: Sequence[str], per_pass: bool
-) -> Iterator[pa.RecordBatch]:
+def _share_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through sorted accounts; only one account's options are held at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    shares = (
-        share
-        for _, account_rows in groupby(rows, itemgetter(*account))
-        for share in _share_account(account_rows, itemgetter(*slot), per_pass)
-    )
-    for chunk in batched(shares, _SHARES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), _SHARE)
+    steps = (_Step(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+    accounts = (own_steps for _, own_steps in groupby(steps, attrgetter("account")))
+    for shares in batched(chain.from_iterable(map(_share_account, accounts)), _SHARES_PER_BATCH):
+        yield pa.record_batch(list(zip(*shares)), schema=_SHARE)
 
 
-def _share_account(rows: Iterable[dict], slot_of: itemgetter, per_pass: bool) -> Iterator[dict]:
+def _share_account(steps: Iterable[_Step]) -> Iterator[tuple]:
     """Cut one account's runs into shares. Its options come first, in the order they are charged."""
-    queues, uses, closed, entered = defaultdict(deque), {}, set(), set()
-    for row in rows:
-        queue = queues[slot_of(row)]
-        if row["run_id"] is None:
-            queue.append(row)
-            uses[row["quota_id"]] = row["uses"]
+    queues, uses, entries = defaultdict(deque), {}, set()
+    for step in steps:
+        queue = queues[step.slot]
+        if step.run_id is None:
+            queue.append(step)
+            uses[step.quota_id] = step.uses
             continue
         offset = 0
-        while offset < row["size"]:
-            while queue and queue[0]["quota_id"] in closed:
+        while offset < step.size:
+            while queue and queue[0].closable and uses[queue[0].quota_id] == queue[0].max_uses:
                 queue.popleft()
-            share = {"run_id": row["run_id"], "offset": offset, "admitted": False}
             if not queue:
-                yield share
+                yield step.run_id, offset, False, None, None, None, None
                 break
-            option = queue[0]
-            quota, cap = option["quota_id"], option["max_uses"]
-            entry = (slot_of(row), option["pass_id"] if per_pass else None)
-            room = row["size"] - offset
-            if option["once_a_day"]:
-                room = 0 if option["entered"] or entry in entered else 1
-            if cap is not None:
-                room = min(room, cap - uses[quota])
-            yield option | share | {"uses": uses[quota], "admitted": room > 0}
-            if room <= 0:
+            option, room = queue[0], step.size - offset
+            entry, used = (step.slot, option.entry_key), uses[option.quota_id]
+            if option.once_a_day:
+                room = 0 if option.entered or entry in entries else 1
+            if option.max_uses is not None:
+                room = max(min(room, option.max_uses - used), 0)
+                uses[option.quota_id] += room
+            terms = option.pass_id, option.type_id, option.max_uses, used
+            yield step.run_id, offset, room > 0, *terms
+            if not room:
                 break
+            entries.add(entry)
             offset += room
-            entered.add(entry)
-            if cap is not None:
-                uses[quota] += room
-                if uses[quota] == cap:
-                    closed.add(quota)

@@ -13,6 +13,9 @@ from turnstile.sources.scratch import materialize
 # What is known about a type's members is blended with this many average members.
 _SMOOTHING = 5
 
+# The catalogue does not grow with the data. Its size bounds a taste and the pairs within it.
+_MAX_CLASS_TYPES = 2000
+
 
 def recommend_classes(
     spark: SparkSession,
@@ -25,11 +28,11 @@ def recommend_classes(
 
     A type's ``score`` is the share of members who book it among those who book one of the member's
     own types, averaged over these. Members with the same set of types, a *taste*, are scored
-    once. A taste is never longer than the catalogue of class types, which does not grow with the
-    data.
+    once.
     """
     db = Database(spark, data_dir)
     catalogue = db.table("class_types")
+    offered = _active_types(catalogue)
     sessions = db.table("class_sessions").join(catalogue, "class_type_id", "left_semi")
     members = materialize(
         db.table("enrollments")
@@ -39,7 +42,6 @@ def recommend_classes(
         .agg(F.sort_array(F.collect_set("class_type_id")).alias("taste"))
     )
     tastes = members.groupBy("taste").count().withColumn("tried", F.explode("taste"))
-    offered = [row.class_type_id for row in catalogue.where("is_active").collect()]
     untried = F.array_except(F.lit(offered).cast("array<bigint>"), "taste")
     candidates = tastes.select("taste", "tried", F.explode(untried).alias("class_type_id"))
 
@@ -55,6 +57,13 @@ def recommend_classes(
     return suggestions.select("member_id", place, "col.class_type_id", "col.score")
 
 
+def _active_types(catalogue: DataFrame) -> list[int]:
+    types = catalogue.select("class_type_id", "is_active").take(_MAX_CLASS_TYPES + 1)
+    if len(types) > _MAX_CLASS_TYPES:
+        raise ValueError(f"this model is meant for at most {_MAX_CLASS_TYPES} class types")
+    return [row.class_type_id for row in types if row.is_active]
+
+
 def _with_affinity(candidates: DataFrame, tastes: DataFrame, member_count: int) -> DataFrame:
     """Add the smoothed share of the ``tried`` type's members who also book the candidate."""
     together = (

@@ -6,6 +6,7 @@ ones, and "first row per key" would be wrong.
 """
 
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -71,24 +72,31 @@ def _still_waiting(claims: DataFrame, granted: DataFrame) -> DataFrame:
 
 
 def _grant_within_slices(claims: DataFrame) -> DataFrame:
-    firsts = claims.groupBy("key").agg(F.min(SLICE).alias("first"))
-    marked = lookup(claims, firsts, "key").withColumn("in_doubt", F.col("first") < F.col(SLICE))
-    return marked.groupBy(SLICE).applyInArrow(_serve_slice, claims.select(*_CLAIM).schema)
-
-
-def _serve_slice(claims: pa.Table) -> pa.Table:
-    """Grant what is certain within one slice, whatever earlier slices do with keys in doubt."""
+    """Only claims with a rival are followed, so a claimant with very many keys stays in Spark."""
+    rivals = claims.groupBy("key").agg(F.min(SLICE).alias("first"), F.count("*").alias("claims"))
+    contested = lookup(claims, rivals.where(F.col("claims") > 1), "key", "inner")
+    unserved = (
+        contested.withColumn("in_doubt", F.col("first") < F.col(SLICE))
+        .groupBy(SLICE)
+        .applyInArrow(_unserved_in_slice, claims.select("claimant").schema)
+    )
+    served = lookup(claims, unserved, "claimant", "left_anti")
+    return served.groupBy("holder", "key").agg(F.min("claimant").alias("claimant"))
+
+
+def _unserved_in_slice(claims: pa.Table) -> pa.Table:
+    """The claimants that are refused, or must wait for what earlier slices do with their keys."""
     claims = claims.sort_by("claimant")
-    claimants, holders, keys = (claims[name].to_pylist() for name in _CLAIM)
+    rows = zip(*(claims[name].to_pylist() for name in _CLAIM))
     in_doubt = set(claims["key"].filter(claims["in_doubt"]).to_pylist())
-    owners, granted = {}, []
-    for _, rows in groupby(range(claims.num_rows), claimants.__getitem__):
-        wanted = [row for row in rows if owners.get(keys[row]) != holders[row]]
-        if any(keys[row] in owners for row in wanted):
-            continue
-        if any(keys[row] in in_doubt for row in wanted):
-            in_doubt.update(keys[row] for row in wanted)
+    owners, unserved = {}, []
+    for claimant, own_rows in groupby(rows, itemgetter(0)):
+        wanted = {key: holder for _, holder, key in own_rows if owners.get(key) != holder}
+        if any(key in owners for key in wanted):
+            unserved.append(claimant)
+        elif any(key in in_doubt for key in wanted):
+            unserved.append(claimant)
+            in_doubt.update(wanted)
         else:
-            owners.update((keys[row], holders[row]) for row in wanted)
-            granted += wanted
-    return claims.select(_CLAIM).take(pa.array(granted, pa.int64()))
+            owners |= wanted
+    return pa.table({"claimant": pa.array(unserved, claims["claimant"].type)})

@@ -140,8 +140,10 @@ class Database:
         self._manifest = manifest
 
     def _verify(self, table: Table) -> None:
-        stored = self.spark.read.parquet(*self._entry(table.name)["paths"], mergeSchema=True)
-        types = dict(stored.dtypes)
+        paths = self._entry(table.name)["paths"]
+        if not paths:
+            return
+        types = dict(self.spark.read.parquet(*paths, mergeSchema=True).dtypes)
         for field in table.fields:
             if (found := types.get(field.name, "missing")) != field.spark_type:
                 raise ValueError(f"{table.name}.{field.name} is {found}, not {field.spark_type}")
