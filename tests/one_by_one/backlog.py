@@ -29,7 +29,7 @@ class Replay(Desk):
         self.last_id |= last_ids
         events = [
             (call["requested_at"], "desk_requests", call["request_id"], call["kind"], [call])
-            for call in self.gym.rows("desk_requests", "register", "activate_pass", "check_in")
+            for call in self.gym.rows("desk_requests")
         ]
         for rows in statements.statements(self.gym.rows("row_changes"), "kind"):
             when = min(row["changed_at"] for row in rows)
@@ -53,6 +53,8 @@ class Replay(Desk):
         match kind:
             case "check_in":
                 return self.check_in(rows[0], by_pass=True)["status"]
+            case "lookup":
+                return self._look_up(rows[0]["national_id"])
             case "register" | "activate_pass":
                 return getattr(self, kind)(rows[0])["status"]
             case "visit_insert":
@@ -67,6 +69,10 @@ class Replay(Desk):
                 return self._delete_enrollments(rows)
         return self._write_enrollments(kind, rows)
 
+    def _look_up(self, wanted: str | None) -> str | None:
+        held = map(self.national_id_of, self.members.values())
+        return None if wanted is not None and fold(wanted[:8]) in held else "NOT_FOUND"
+
     def _claim(self, claims: list[tuple]) -> str | None:
         """Take all the (value, holder) claims, or none and name the clash."""
         claims = [(value, holder) for value, holder in claims if holder not in self.holders[value]]

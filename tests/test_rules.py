@@ -206,8 +206,9 @@ def test_one_statement_deleting_three_enrollments(spark, make_gym, out_dir, per_
 
 
 def test_a_repeated_primary_key_is_reported_once(spark, make_gym):
-    findings = jobs.unique_violations(spark, make_gym(visits=[dict(visit_id=7)] * 3))
-    assert findings.collect() == [("visits", "PRIMARY_KEY", "visit_id", 7)]
+    visits = [dict(visit_id=key) for key in (7, 7, 7, 8, 71, -1, -1, 63)]
+    findings = jobs.unique_violations(spark, make_gym(visits=visits))
+    assert sorted(findings.collect()) == [("visits", "PRIMARY_KEY", "visit_id", n) for n in (-1, 7)]
 
 
 def test_the_summary_counts_every_kind_of_violation(spark, make_gym):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -83,13 +84,19 @@ def test_jobs_build_on_each_other_and_reports_see_the_result(spark, make_gym, ou
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     shared = urlparse(shared_folder(spark)).path
     lasting = _files(materialize(spark.range(1)))
-    with scratch_scope(spark):
+    with scratch_scope():
         passing = _files(materialize(spark.range(1)))
     assert all(path.is_relative_to(shared) for path in lasting | passing)
     assert all(path.exists() for path in lasting)
     assert not any(path.exists() for path in passing)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_publish_snapshot_copies_every_value(spark, messy_gym, out_dir):
     manifest = jobs.publish_snapshot(spark, messy_gym.folder, out_dir=out_dir)
     db, expected = Database(spark, out_dir), []

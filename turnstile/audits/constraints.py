@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.audits.findings import RowCheck, findings, run_row_checks
+from turnstile.functions.bits import bit
 from turnstile.functions.formats import has_format
 from turnstile.functions.text import match_key
 from turnstile.operators.joins import lookup
 from turnstile.operators.rows import union_all
 from turnstile.schema import STORED_TABLES, TIME, Table
 from turnstile.sources.database import Database, Folder
+from turnstile.sources.scratch import materialize
 
 
 def unique_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every primary key that repeats, and every row that shares a unique key with another."""
     db = Database(spark, data_dir)
-    parts = []
+    parts = [_repeated_primary_keys(db)]
     for table in STORED_TABLES:
-        rows = db.table(table.name)
-        parts.append(findings(_repeated(rows, [table.key]), table, "PRIMARY_KEY", [table.key]))
         for columns in table.unique:
             text = [name for name in columns if table.field(name).type == "string"]
-            keyed = rows.withColumns({name: match_key(name) for name in text})
+            keyed = db.table(table.name).withColumns({name: match_key(name) for name in text})
             sharing = lookup(keyed, _repeated(keyed, columns), columns, "left_semi")
             parts.append(findings(sharing, table, "UNIQUE", columns))
     return union_all(parts)
@@ -72,6 +72,19 @@ def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).count().where(F.col("count") > 1)
 
 
+def _repeated_primary_keys(db: Database) -> DataFrame:
+    """Ids are first shuffled as bitmaps of 64. Only blocks with more rows than ids are searched."""
+    ids = union_all(
+        findings(db.table(table.name), table, "PRIMARY_KEY", [table.key]) for table in STORED_TABLES
+    )
+    blocks = ids.withColumn("block", F.shiftright("row_key", 6))
+    distinct_ids = F.bit_count(F.bit_or(bit(F.pmod("row_key", F.lit(64)).cast("int"))))
+    block = ["table_name", "block"]
+    counted = blocks.groupBy(*block).agg((F.count("*") > distinct_ids).alias("has_repeat"))
+    suspects = lookup(blocks, materialize(counted.where("has_repeat")), block, "left_semi")
+    return _repeated(suspects, ids.columns).drop("count")
+
+
 def _check_rows(db: Database, checks_of: Callable[[Table], Iterator[RowCheck]]) -> DataFrame:
     return union_all(
         run_row_checks(db.table(table.name), F.lit(table.name), table.key, checks)

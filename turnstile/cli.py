@@ -5,6 +5,7 @@ A job's options are its keyword arguments, so ``--help`` after its name lists th
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -16,6 +17,8 @@ _PARSERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fro
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("turnstile").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     job, save_to, show = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
     if "interval" in options:

@@ -10,7 +10,7 @@ from turnstile.desk import registration
 from turnstile.functions.logic import any_null, first_match
 from turnstile.functions.text import identity_keys
 from turnstile.operators.joins import lookup
-from turnstile.operators.rows import union_all
+from turnstile.operators.rows import latest_per_key, union_all
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.timeline import Backlog, Stage, claims_on, tagged, unrefused
 from turnstile.relations import members_with_people
@@ -23,9 +23,14 @@ from turnstile.sources.writes import Append, Replace
 
 @dataclass(frozen=True)
 class MemberStage(Stage):
-    """By member and tick: their ``states``, and the ``departures`` that cost them their passes."""
+    """Adds, by member and tick, what the later stages need.
+
+    ``states`` has ``is_active`` and ``national_ids`` has ``id_key``, each as it was set then.
+    ``departures`` are the ticks at which members lose their passes.
+    """
 
     states: DataFrame
+    national_ids: DataFrame
     departures: DataFrame
 
 
@@ -35,7 +40,7 @@ def replay_members(db: Database, backlog: Backlog) -> MemberStage:
     rows = backlog.rows_of(MEMBER_KINDS, "changed_at", "member_id", *CARRIED_COLUMNS)
     refusals = _refusals(db, forms, rows)
 
-    stored = timeline.stored(db, "members").select("member_id", "tick", "is_active")
+    stored = timeline.stored(db, "members").select("member_id", "tick", "person_id", "is_active")
     rows = unrefused(rows, refusals)
     arrivals = union_all([stored, rows.where(F.col("kind") == "member_insert")])
     rows = materialize(timeline.flag_existing(rows, arrivals, "member_id", "known").where("known"))
@@ -44,10 +49,12 @@ def replay_members(db: Database, backlog: Backlog) -> MemberStage:
     sign_ups = unrefused(forms, refusals).withColumn("status", F.lit("ACCEPTED"))
     sign_ups = registration.with_new_ids(db, sign_ups, "tick", last_id)
 
-    last_state = F.max_by("is_active", "change_id").alias("is_active")
-    written = rows.groupBy("member_id", "tick").agg(last_state)
+    written = latest_per_key(rows, ["member_id", "tick"], ["change_id"]).select(*stored.columns)
+    versions = stored.union(written)
+    named = lookup(versions, db.table("people"), "person_id")
+    identified = named.withColumn("id_key", identity_keys()["id_key"])
     at_first = stored.select("member_id", F.col("is_active").alias("at_first"))
-    signed_up = sign_ups.select("member_id", "tick", F.lit(True).alias("is_active"))
+    signed_up = sign_ups.select("member_id", "tick", "id_key", F.lit(True).alias("is_active"))
     members = apply_member_rows(db.table("members"), rows, ["tick", "change_id"])
     return MemberStage(
         refusals,
@@ -55,7 +62,8 @@ def replay_members(db: Database, backlog: Backlog) -> MemberStage:
             Append("people", registration.new_people(sign_ups)),
             Replace("members", members.unionByName(registration.new_members(sign_ups))),
         ],
-        states=union_all([stored, written, signed_up]),
+        states=union_all([versions, signed_up]).select("member_id", "tick", "is_active"),
+        national_ids=union_all([identified, signed_up]).select("member_id", "tick", "id_key"),
         departures=leavers(lookup(written, at_first, "member_id"), "tick"),
     )
 

@@ -17,6 +17,7 @@ from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import union_all
 from turnstile.plans.backlog.enrollments import replay_enrollments
 from turnstile.plans.backlog.entries import replay_entries
+from turnstile.plans.backlog.lookups import replay_lookups
 from turnstile.plans.backlog.members import MemberStage, replay_members
 from turnstile.plans.backlog.passes import replay_passes
 from turnstile.plans.backlog.timeline import Backlog, Stage
@@ -28,7 +29,7 @@ from turnstile.sources.writes import Append
 OUTCOMES = "backlog_outcomes"
 REJECTED = "rejected_backlog_rows"
 
-_WRITING_CALLS = ("register", "activate_pass", "check_in")
+_CALL_KINDS = ("register", "activate_pass", "check_in", "lookup")
 _STATEMENT_KINDS = (*MEMBER_KINDS, *PASS_KINDS, "visit_insert", *ENROLLMENT_KINDS)
 
 
@@ -41,21 +42,21 @@ def replay_full_backlog(
 ) -> DataFrame:
     """Apply both feeds, publish all changed tables as one snapshot, and return every outcome.
 
-    There is one outcome per call and statement; lookups change nothing and have none. A rerun
-    takes only what no job has handled yet. Each event meets the rules of its own job:
+    There is one outcome per call and statement: ACCEPTED, or the reason for refusing it. A rerun
+    takes only what no job has handled yet. Calls meet the rules of their own jobs, and besides:
 
     * A statement applies whole or not at all. Its rows need their mandatory values, and parents
       that exist by then. Updating or deleting a row that is not there does nothing.
     * Ids, national ids, emails and a member's seat in a session are unique. A value that is given
       up stays reserved until the replay ends, except the seat of a deleted stored enrollment.
-    * New passes and a member's deactivation close that member's other passes. So does reaching the
-      cap close a pass, and at the end its expiry. Net changes are logged in the pass history.
+    * New passes and a member's deactivation close that member's other passes. A pass also closes
+      at its cap, and expired ones are swept at the end. Net changes go to the pass history.
     * A pass has one entry a day, whether by check-in or by statement. Only check-ins spend uses.
     * A delete statement gives each of its sessions one more seat. Statements may overbook a
       session; the surplus shows in ``class_waitlists``.
     """
     db = Database(spark, data_dir, out_dir)
-    calls = db.table("desk_requests").where(F.col("kind").isin(*_WRITING_CALLS))
+    calls = db.table("desk_requests").where(F.col("kind").isin(*_CALL_KINDS))
     rows = db.table("row_changes").where(F.col("kind").isin(*_STATEMENT_KINDS))
     backlog = Backlog.of(HANDLED_CALLS.pending(db, calls), HANDLED_CHANGES.pending(db, rows))
     members = replay_members(db, backlog)
@@ -63,6 +64,7 @@ def replay_full_backlog(
         spark,
         partial(_replay_passes_and_entries, db, backlog, members, as_of),
         partial(replay_enrollments, db, backlog, members),
+        partial(replay_lookups, backlog, members),
     )
 
     refusals = union_all(stage.refusals for stage in stages)

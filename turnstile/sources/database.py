@@ -6,6 +6,7 @@ manifest, and so see all of a job's tables or none of them.
 """
 
 import json
+import logging
 import os
 from collections.abc import Iterable, Sequence
 from functools import cached_property, partial
@@ -27,6 +28,8 @@ Folder = str | os.PathLike
 
 MONTH_FOLDER = "month"
 
+_log = logging.getLogger(__name__)
+
 
 class Database:
     """The tables as last published.
@@ -56,7 +59,7 @@ class Database:
 
     @cached_property
     def out_dir(self) -> str:
-        return self._out_dir or self._absolute(new_folder(self.spark, "output"))
+        return self._out_dir or self._absolute(new_folder(self.spark, "output").path)
 
     @property
     def source_dir(self) -> str:
@@ -138,6 +141,7 @@ class Database:
         path = f"{self.out_dir}/manifests/{version:08d}.json"
         FileSystem(self.spark, path).create_text(path, json.dumps(manifest, indent=1))
         self._manifest = manifest
+        _log.info("published %s as version %d of %s", ", ".join(written), version, self.out_dir)
 
     def _verify(self, table: Table) -> None:
         paths = self._entry(table.name)["paths"]

@@ -43,8 +43,16 @@ class FileSystem:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{path} was created by another writer")
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
 
-    def delete_on_exit(self, path: str) -> None:
-        self._fs.deleteOnExit(self._path(path))
+class OwnFolder(FileSystem):
+    """A folder with a fresh random name under ``parent``: the only thing that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{uuid4().hex}"
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path(self.path))

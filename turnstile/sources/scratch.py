@@ -4,13 +4,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.sources.files import FileSystem
+from turnstile.sources.files import OwnFolder
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/turnstile/{purpose}/{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A place in the shared folder that nothing has used yet."""
+    return OwnFolder(spark, f"{shared_folder(spark)}/turnstile/{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,23 +38,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder.path)
     scope = _scoped_folders.get()
     if scope is None:
-        FileSystem(spark, folder).delete_on_exit(folder)
+        folder.remove_on_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a stream must."""
-    folders: list[str] = []
+    folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            FileSystem(spark, folder).delete(folder)
+            folder.remove()

@@ -50,7 +50,7 @@ def run_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > db.last_batch(name):
-            with scratch_scope(db.spark):
+            with scratch_scope():
                 db.publish(*apply(batch), batches={name: batch_id})
         else:
             # Stateful operators must still see a published batch, to bring their state up to it.
