@@ -158,6 +158,14 @@ def test_refreshing_the_summary_rewrites_only_touched_months(spark, make_gym, ou
     assert sorted(values(summary, "visit_count", "new_visits")) == [(1, 0), (2, 1)]
 
 
+def test_the_summary_does_not_count_stored_feed_visits_twice(spark, make_gym, out_dir):
+    visit = dict(kind="visit_insert", member_id=1, entered_at=datetime(2025, 2, 9))
+    folder = make_gym(members=[{}], row_changes=[visit])
+    jobs.insert_visit_statements(spark, folder, out_dir=out_dir)
+    summary = jobs.refresh_monthly_attendance(spark, folder, out_dir=out_dir)
+    assert values(summary, "visit_count") == [1]
+
+
 def test_backfill_changes_only_missing_passes(spark, messy_gym, out_dir):
     result = jobs.backfill_visit_passes(spark, messy_gym.folder, out_dir=out_dir)
     filled = dict(values(result, "visit_id", "pass_id"))

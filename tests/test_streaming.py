@@ -155,3 +155,8 @@ def test_a_late_call_unites_two_bursts(spark, empty_gym, tmp_path, out_dir):
 )
 def test_a_stream_without_files_gives_no_rows(spark, empty_gym, tmp_path, job, table):
     assert job(spark, Feed(empty_gym, table, tmp_path / "gym").folder).collect() == []
+
+
+def test_a_stream_on_a_wrong_folder_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="visits.parquet"):
+        jobs.stream_dedupe_visits(spark, tmp_path)

@@ -55,14 +55,12 @@ def refresh_monthly_attendance(
 ) -> DataFrame:
     """Merge the feed's new visits into the summary per member and month, and return the summary.
 
-    The first run builds the summary from the stored visits, so it must come before any of the
-    feed's visits are stored. After that the entry log is not read again: only the months that new
-    visits fall in are read and rewritten.
+    The first run builds the summary from the stored visits. After that the entry log is not read
+    again: only the months that new visits fall in are read and rewritten.
     """
     db = Database(spark, data_dir, out_dir)
     if not db.has(SUMMARY):
-        summary = _summary(db.table("visits"), new=False)
-        db.publish(Replace(SUMMARY, summary, month_of="month_start"))
+        _start_summary(db)
 
     visits = visit_inserts(db.table("row_changes")).select("change_id", "member_id", "entered_at")
     fresh = materialize(SUMMARISED.pending(db, visits.dropna()))
@@ -95,6 +93,14 @@ def pass_day_claims(rows: DataFrame, statement: str) -> DataFrame:
     )
 
 
+def _start_summary(db: Database) -> None:
+    """Summarise the entry log. Changes that it already reflects will not count again."""
+    writes = [Replace(SUMMARY, _summary(db.table("visits"), new=False), month_of="month_start")]
+    if db.has(HANDLED_CHANGES.table):
+        writes.append(SUMMARISED.record(db.table(HANDLED_CHANGES.table)))
+    db.publish(*writes)
+
+
 def _summary(visits: DataFrame, new: bool) -> DataFrame:
     count, first, last = visit_totals()
     by_month = visits.groupBy("member_id", month_start("entered_at").alias("month_start"))

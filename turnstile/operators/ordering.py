@@ -5,6 +5,7 @@ is done inside each slice, and only one summary row per slice is carried to the
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ SLICE = "_slice"
 # A key that is not among this many largest holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROW_IN_PARTITION_MASK = 2**33 - 1
+
 
 def slice_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, which never decreases along ``order`` and is the same for ties.
@@ -142,22 +146,15 @@ def assign_ids(
     skipped = F.lit(False) if where is None else ~is_true(where)
     order = ["_skipped", *order]
     ranged = rows.withColumn("_skipped", skipped).repartitionByRange(*order)
-    staged = materialize(
-        ranged.sortWithinPartitions(*order).withColumns(
-            {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
-    new_id = F.col(name) + _shift_of_slice(staged, name) + (after + 1)
+    in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    in_order = ranged.sortWithinPartitions(*order)
+    staged = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: in_slice}))
+    new_id = after + 1 + _rows_before_slice(staged) + F.col(name)
     return staged.withColumn(name, F.when(~F.col("_skipped"), new_id)).drop("_skipped", SLICE)
 
 
-def _shift_of_slice(staged: DataFrame, name: str) -> Column:
-    """What to add to ids that are consecutive within each slice, so that they all count from 0."""
-    if is_one_slice(staged):
-        return F.lit(0)
-    extents = sorted(staged.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    shifts, rows_before = [0] * (extents[-1][SLICE] + 1), 0
-    for index, first_id, size in extents:
-        shifts[index] = rows_before - first_id
-        rows_before += size
-    return F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{SLICE}]")
+def _rows_before_slice(sliced: DataFrame) -> Column:
+    sizes = {} if is_one_slice(sliced) else dict(sliced.groupBy(SLICE).count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    by_slice = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")
+    return F.zeroifnull(F.get(by_slice, SLICE))

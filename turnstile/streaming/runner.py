@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from turnstile.schema import Table
 from turnstile.sources.database import Database
+from turnstile.sources.files import FileSystem
 from turnstile.sources.scratch import scratch_scope
 from turnstile.sources.writes import Write
 
@@ -31,11 +32,14 @@ class Pace:
 
 def read_stream(db: Database, feed: Table, pace: Pace) -> DataFrame:
     """The feed as a stream under its declared schema, be it one file or a folder of files."""
+    name = f"{feed.name}.parquet"
+    if name not in FileSystem(db.spark, db.source_dir).names(db.source_dir):
+        raise FileNotFoundError(f"{db.source_dir} has no {name}")
     reader = db.spark.readStream.schema(feed.ddl)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The braces make the path a pattern, which unlike a plain path may match a single file.
-    return reader.parquet(f"{db.source_dir}/{{{feed.name}.parquet}}")
+    return reader.parquet(f"{db.source_dir}/{{{name}}}")
 
 
 def run_stream(
