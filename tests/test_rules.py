@@ -134,13 +134,20 @@ def test_the_policies_differ_on_second_entries(spark, make_gym):
     ]
 
 
-def test_one_account_with_thousands_of_single_use_passes(spark, make_gym):
+def test_one_account_with_thousands_of_single_use_passes(spark, make_gym, as_if_large):
     folder = make_gym(
         passes=[_pass(type_id=1, max_uses=1)] * 5000, desk_requests=[_check_in(5)] * 5001
     )
     assert values(jobs.check_in_by_pass(spark, folder), "pass_id") == [*range(1, 5001), None]
 
 
+def test_a_daily_pass_knows_of_entries_on_an_earlier_tier(spark, make_gym, as_if_large):
+    passes = [_pass(type_id=1, max_uses=1)] * 30
+    calls = [_check_in(day) for day in range(1, 21) for _ in range(2)]
+    outcomes = jobs.check_in_by_member(spark, make_gym(passes=passes, desk_requests=calls))
+    assert values(outcomes, "status") == ["ACCEPTED", "DAILY_PASS_USED"] * 20
+
+
 @pytest.mark.parametrize(
     ("allowed", "status", "states"),
     [(False, "SAME_DAY_RANGE", [True]), (True, "ACCEPTED", [False, True])],

@@ -1,50 +1,28 @@
 """Check-ins of accounts in which a capped pass can run out and hand over to another.
 
-When one pass closes depends on when the one before it did, so this part is sequential. It is kept
-small: Spark first folds the check-ins into *runs*, unbroken stretches within one slot, and the
-sequential step only cuts runs into *shares* that have one verdict each. Taken by entry time, an
-account has about one run per day however many check-ins it makes. Taken in call order it can have
-more, and a hot account's runs are then thinned to those that can matter.
+When one pass closes depends on when the one before it did, so ``shares`` has a sequential step.
+This module keeps that step small for every account:
+
+* Check-ins are folded into *runs*, unbroken stretches within one slot. The step only cuts runs into
+  *shares* that have one verdict each. By entry time, an account has about one run per day.
+* In call order it can have many more. A hot account's runs are thinned to those that can matter.
+* An account with very many passes takes them in *tiers* that each fit a task.
 """
 
-from collections import defaultdict, deque, namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
-from operator import attrgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from turnstile.desk.shares import share_runs
 from turnstile.functions.passes import CHARGE_ORDER
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import SLICE, slice_hot_keys
-from turnstile.operators.rows import union_all, update_from
+from turnstile.operators.parallel import in_parallel
+from turnstile.operators.rows import delete_rows, union_all, update_from
 from turnstile.sources.scratch import materialize
 
-# What the sequential step reads: a run of ``size`` check-ins, or, without a run id, an option.
-_Step = namedtuple(
-    "_Step",
-    "account slot run_id size "
-    "pass_id type_id max_uses uses quota_id closable once_a_day entry_key entered",
-)
-
-# From its ``offset`` in the run up to the next share, check-ins get this pass and verdict.
-_SHARE = pa.schema(
-    {
-        "run_id": pa.int64(),
-        "offset": pa.int64(),
-        "admitted": pa.bool_(),
-        "pass_id": pa.int64(),
-        "type_id": pa.int64(),
-        "max_uses": pa.int32(),
-        "uses": pa.int64(),
-    }
-)
-_SHARES_PER_BATCH = 10_000
-
 
 def share_out(
     requests: DataFrame,
@@ -54,11 +32,24 @@ def share_out(
     slot: Sequence[str],
 ) -> DataFrame:
     """Add to each request the pass it is offered, with its ``uses`` by then, and ``admitted``."""
-    sliced, hot = slice_hot_keys(requests, account, order)
+    (sliced, hot_requests), (tiered, hot_options) = in_parallel(
+        requests.sparkSession,
+        lambda: slice_hot_keys(requests, account, order),
+        lambda: slice_hot_keys(materialize(options), account, CHARGE_ORDER),
+    )
     queued = _in_runs(sliced, order, account, slot)
-    runs = queued.groupBy(*slot, SLICE, "run_start", "run_id").agg(F.count("*").alias("size"))
-    share = partial(_share_runs, options=options, account=account, slot=slot)
-    shares = share(runs) if hot is None else _share_sparingly(runs, share, account, slot)
+    runs = queued.groupBy(*slot, SLICE, "run_start", "run_id").agg(
+        F.count("*").alias("size"),
+        F.min("offset").alias("offset"),
+        F.lit(None).cast("bigint").alias("last_entry"),
+    )
+    share = partial(
+        share_runs if hot_options is None else _share_in_tiers,
+        options=tiered.withColumnRenamed(SLICE, "tier"),
+        account=account,
+        slot=slot,
+    )
+    shares = share(runs) if hot_requests is None else _share_sparingly(runs, share, account, slot)
     return _apply_shares(queued, shares, requests.columns)
 
 
@@ -83,17 +74,32 @@ def _in_runs(
     )
 
 
-def _share_runs(
+def _share_in_tiers(
     runs: DataFrame, options: DataFrame, account: Sequence[str], slot: Sequence[str]
 ) -> DataFrame:
-    return (
-        union_all([options, runs])
-        .repartition(*account)
-        .sortWithinPartitions(*account, F.asc_nulls_first(SLICE), "run_start", *CHARGE_ORDER)
-        .withColumns({"account": F.concat_ws("/", *account), "slot": F.concat_ws("/", *slot)})
-        .select(*_Step._fields)
-        .mapInArrow(_share_partition, from_arrow_schema(_SHARE))
-    )
+    """The same as ``share_runs``, for an account with more passes than one task should hold.
+
+    What happens on a pass depends only on the passes charged before it. So each account takes one
+    ``tier`` of its passes at a time, and the check-ins that find no pass in it go on to the next.
+    Tiers that no check-in reaches are never loaded.
+    """
+    runs, settled = runs.withColumn("tried", F.lit(-1)), []
+    while True:
+        runs = materialize(runs)
+        waiting = lookup(options, runs.select(*slot, "tried").distinct(), slot, "inner")
+        untried = waiting.where("tier > tried").drop("tried")
+        next_tiers = untried.groupBy(*account).agg(F.min("tier").alias("tier"))
+        tier = materialize(lookup(untried, next_tiers, [*account, "tier"], "left_semi"))
+        if tier.isEmpty():
+            no_pass = runs.select("run_id", "offset", F.lit(False).alias("admitted"))
+            return union_all([*settled, no_pass])
+
+        later, served = delete_rows(runs, tier.select(*slot, "tier").distinct(), slot)
+        shares = materialize(share_runs(served, tier, account, slot))
+        settled.append(shares.where(F.isnotnull("pass_id")))
+        rests = shares.where(F.isnull("pass_id")).select("run_id", "offset", "last_entry")
+        passed_on = served.drop("offset", "last_entry", "tried").join(rests, "run_id")
+        runs = later.unionByName(passed_on.withColumnRenamed("tier", "tried"))
 
 
 def _share_sparingly(
@@ -112,7 +118,7 @@ def _share_sparingly(
     account_slice = [*account, SLICE]
     while True:
         runs = materialize(runs)
-        left_out = runs.where(F.isnotnull("like"))
+        left_out = runs.where(F.isnotnull("like")).select(*account_slice, "run_id", "like")
         shares = materialize(share(runs.where(F.isnull("like"))))
         charges = shares.where(F.col("admitted") & F.isnotnull("max_uses"))
         spending = runs.join(charges, "run_id", "left_semi").select(*account_slice).distinct()
@@ -134,42 +140,3 @@ def _apply_shares(queued: DataFrame, shares: DataFrame, columns: list[str]) -> D
         *(f"share.{name}" for name in ("admitted", "pass_id", "type_id", "max_uses")),
         (F.col("share.uses") + spent).alias("uses"),
     )
-
-
-def _share_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted accounts; only one account's options are held at a time."""
-    steps = (_Step(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-    accounts = (own_steps for _, own_steps in groupby(steps, attrgetter("account")))
-    for shares in batched(chain.from_iterable(map(_share_account, accounts)), _SHARES_PER_BATCH):
-        yield pa.record_batch(list(zip(*shares)), schema=_SHARE)
-
-
-def _share_account(steps: Iterable[_Step]) -> Iterator[tuple]:
-    """Cut one account's runs into shares. Its options come first, in the order they are charged."""
-    queues, uses, entries = defaultdict(deque), {}, set()
-    for step in steps:
-        queue = queues[step.slot]
-        if step.run_id is None:
-            queue.append(step)
-            uses[step.quota_id] = step.uses
-            continue
-        offset = 0
-        while offset < step.size:
-            while queue and queue[0].closable and uses[queue[0].quota_id] == queue[0].max_uses:
-                queue.popleft()
-            if not queue:
-                yield step.run_id, offset, False, None, None, None, None
-                break
-            option, room = queue[0], step.size - offset
-            entry, used = (step.slot, option.entry_key), uses[option.quota_id]
-            if option.once_a_day:
-                room = 0 if option.entered or entry in entries else 1
-            if option.max_uses is not None:
-                room = max(min(room, option.max_uses - used), 0)
-                uses[option.quota_id] += room
-            terms = option.pass_id, option.type_id, option.max_uses, used
-            yield step.run_id, offset, room > 0, *terms
-            if not room:
-                break
-            entries.add(entry)
-            offset += room
