@@ -80,9 +80,9 @@ def cascade_member_deactivation(
 
     departures = leavers(settings, "statement_id")
     firsts = departures.groupBy("member_id").agg(F.min("statement_id").alias("first"))
-    passes = lookup(db.table("passes"), firsts, "member_id")
+    passes = lookup(db.table("passes"), materialize(firsts), "member_id")
     passes = passes.withColumn("closed_by", F.when(F.col("is_active"), F.col("first")))
-    passes = materialize(update_where(passes, F.isnotnull("closed_by"), SWITCH_OFF))
+    passes = update_where(passes, F.isnotnull("closed_by"), SWITCH_OFF)
     last = settings.groupBy("member_id").agg(F.max_by("is_active", "statement_id").alias("state"))
     db.publish(
         Replace("members", update_from(members, last, "member_id", {"is_active": F.col("state")})),

@@ -82,12 +82,12 @@ def supersede_passes(
     db = Database(spark, data_dir, out_dir)
     inserts = pass_changes(db.table("row_changes"), ["pass_insert"])
     usable = inserts.dropna(subset=["pass_id", "member_id", "is_active"])
-    new = latest_per_key(usable.select("change_id", *PASSES.columns), "pass_id", ["change_id"])
+    new = materialize(latest_per_key(usable, "pass_id", ["change_id"]).select(*PASSES.columns))
     stored = db.table("passes").withColumns(
         {"is_new": F.lit(False), "was_active": F.col("is_active")}
     )
     added = new.withColumns({"is_new": F.lit(True), "was_active": F.lit(False)})
-    passes = materialize(upsert_rows(supersede(stored, new), added, "pass_id"))
+    passes = upsert_rows(supersede(stored, new), added, "pass_id")
     db.publish(Replace("passes", passes.select(*PASSES.columns)))
     superseded = (F.col("was_active") & ~F.col("is_active")).alias("superseded")
     return passes.select("pass_id", "member_id", "is_new", "is_active", superseded)
