@@ -29,21 +29,26 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/turnstile/{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
-
-    This cuts the lineage, computes a result once for several consumers and gives the optimizer
-    its real size. The table is removed with the enclosing ``scratch_scope``, or else when the
-    application ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder that goes with the enclosing ``scratch_scope``, or else with the application."""
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder.path)
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a table in a ``scratch_folder`` and read them back.
+
+    This cuts the lineage, computes a result once for several consumers and gives the optimizer
+    its real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
