@@ -5,11 +5,10 @@ characters, and digits or symbols that stand for letters. A lexicon can be writt
 learned from labelled documents.
 """
 
-import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import ahocorasick
@@ -59,6 +58,11 @@ _STEM_LENGTHS = range(4, 9)
 _LONGEST_WORD = 40
 _HITS_PER_DOCUMENT = 3
 
+# A learned term is this many times as frequent in toxic text as in clean text, with a
+# log-likelihood ratio that chance gives less than one term in a thousand.
+_LEAST_RATIO = 6
+_LEAST_EVIDENCE = 7
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -120,7 +124,7 @@ class Matcher:
 
 
 def score_toxicity(
-    docs: DataFrame, lexicon: Lexicon, even_density: float = 0.007, extra_words: int = 100
+    docs: DataFrame, lexicon: Lexicon, even_density: float = 0.007, extra_words: int = 200
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the row's whole ``text`` alone.
 
@@ -156,7 +160,7 @@ def learn_lexicon(
     """Learn from a repeatable sample of at most ``max_examples`` documents with a ``toxic`` label.
 
     The terms are the words and stems that toxic documents have far too often for chance, and clean
-    ones hardly ever; the lexicon keeps the ``max_terms`` best attested. The exceptions are the
+    ones seldom; the lexicon keeps the ``max_terms`` best attested. The exceptions are the
     phrases in which clean documents alone keep using them. Near copies count as one example. A
     document with several labels has the highest, and null labels are none. Without both toxic and
     clean examples, the lexicon is empty.
@@ -189,16 +193,19 @@ def _stems(word: str) -> list[str]:
     return [f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word)]
 
 
-def _tally(examples: DataFrame, hits_in) -> DataFrame:
-    """Per ``term``, the ``toxic`` and the ``clean`` examples' hits, as ``hits_in()(text)`` lists."""
+def _tally(examples: DataFrame, lexicon: Lexicon, hits_in: Callable) -> DataFrame:
+    """Per ``term``, its hits in ``toxic`` and in ``clean`` examples.
+
+    ``hits_in`` counts the terms of one example, given what the lexicon matches in it.
+    """
     columns = ["term", "toxic", "clean"]
 
     def count(batches):
-        hits = hits_in()
+        matcher = Matcher(lexicon)
         for batch in slices(batches, 4 << 20):
             tallies = Counter(), Counter()
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                tallies[toxic].update(hits(text.as_py()))
+                tallies[toxic].update(hits_in(*matcher.match(text.as_py())))
             for toxic, tally in enumerate(tallies):
                 counts = np.fromiter(tally.values(), np.int64)
                 term = pa.array(tally.keys(), pa.string())
@@ -208,56 +215,46 @@ def _tally(examples: DataFrame, hits_in) -> DataFrame:
     return counted.groupBy("term").sum("toxic", "clean").toDF(*columns)
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    sizes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
-    if not (sizes.get(True) and sizes.get(False)):
-        return {}
+def _words_and_stems(words: list[str], _: dict[int, float]) -> list[str]:
+    hits = {word: count for word, count in Counter(words).items() if len(word) <= _LONGEST_WORD}
+    for word, count in list(hits.items()):
+        for stem in _stems(word):
+            hits[stem] = hits.get(stem, 0) + count
+    return [term for n in range(_HITS_PER_DOCUMENT) for term, count in hits.items() if count > n]
 
-    def candidates():
-        folder = Folder()
 
-        def hits(text):
-            words = [word for word in set(folder.words(text)) if len(word) <= _LONGEST_WORD]
-            stems = Counter(stem for word in words for stem in _stems(word))
-            repeated = [(stem, count) for stem, count in stems.items() if count > 1]
-            again = [stem for stem, n in repeated for _ in range(1, min(n, _HITS_PER_DOCUMENT))]
-            return [*words, *stems, *again]
+def _phrases_around(words: list[str], hits: dict[int, float]) -> set[str]:
+    """Each matched word by itself, with the word before it, and with the word after it."""
+    spans = ((at + start, at + end) for at in hits for start, end in ((0, 1), (-1, 1), (0, 2)))
+    return {" ".join(words[max(0, start) : end]) for start, end in spans}
 
-        return hits
 
-    # The log-likelihood ratio of a term's own toxic share against that of all text. Chance alone
-    # reaches about the logarithm of the number of terms, and there are fewer terms than bytes.
+def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    sizes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
+    if not (sizes.get(True) and sizes.get(False)):
+        return {}
     usual = sizes[True] / (sizes[True] + sizes[False])
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / usual) + F.zeroifnull(clean * F.log((1 - share) / (1 - usual)))
-    weight = (toxic / (toxic + clean + 1) - usual) / (1 - usual)
-    telling = _tally(examples, candidates).where(
-        (evidence >= math.log(sizes[True])) & (toxic > _HITS_PER_DOCUMENT) & (weight >= 0.75)
+    ratio = toxic / usual / ((clean + 1) / (1 - usual))
+    telling = _tally(examples, Lexicon({}), _words_and_stems).where(
+        (toxic > _HITS_PER_DOCUMENT) & (evidence >= _LEAST_EVIDENCE) & (ratio >= _LEAST_RATIO)
     )
     best = telling.orderBy(F.desc(evidence), "term").limit(max_terms)
-    terms = {term: (hits, w) for term, hits, w in best.select("term", toxic, weight).collect()}
+    weighted = best.select("term", toxic, ratio / (ratio + 2)).collect()
+    hits = {term: count for term, count, _ in weighted}
 
     # A stem that one longer term explains would only match innocent words besides.
     explained = {
         stem
-        for term, (hits, _) in terms.items()
+        for term in hits
         for stem in _stems(term.rstrip("*"))
-        if stem != term and stem in terms and hits >= 0.9 * terms[stem][0]
+        if stem != term and stem in hits and hits[term] >= 0.9 * hits[stem]
     }
-    return {term: w for term, (_, w) in terms.items() if term not in explained}
+    return {term: weight for term, _, weight in weighted if term not in explained}
 
 
 def _learn_exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> tuple[str, ...]:
-    def contexts():
-        matcher = Matcher(lexicon)
-
-        def hits(text):
-            words, found = matcher.match(text)
-            around = ((0, 1), (-1, 1), (0, 2))
-            return {" ".join(words[max(0, at + a) : at + b]) for at in found for a, b in around}
-
-        return hits
-
-    innocent = _tally(examples, contexts).where((F.col("clean") >= 2) & (F.col("toxic") == 0))
+    innocent = _tally(examples, lexicon, _phrases_around).where("clean >= 3 AND toxic = 0")
     return tuple(row.term for row in innocent.orderBy(F.desc("clean"), "term").take(limit))
