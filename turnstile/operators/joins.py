@@ -23,8 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     the very cases in which hot keys occur. Joining on a hash of the key as well gives the join
     shuffles of its own, so that it can always be split.
     """
-    keys = key_list(keys)
-    spread = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    keys, schema = key_list(keys), rows.schema.toNullable()
+    spread = F.hash(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
     rows, table = rows.withColumn(_SPREAD, spread), table.withColumn(_SPREAD, spread)
     return rows.join(table, [*keys, _SPREAD], how).drop(_SPREAD)
 
