@@ -159,7 +159,7 @@ def _plan(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source ``key``: ``source_size``, ``target``, that as whole words, and its ``slots``."""
+    """Per source ``key``: its size in words and ``blocks``, its target in words and ``slots``."""
     # Decimals add up to the same in any order.
     weight = F.sum(F.col("weight").cast("decimal(28, 12)")).alias("weight")
     positive = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(weight)
@@ -178,9 +178,11 @@ def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
             break
         level = higher
     target = F.least(F.col("weight").cast("double") * level, cap.cast("double"))
-    quota = F.round(target).cast("long")
-    slots = F.ceil(quota / mixture.block_words)
-    return sources.withColumns({"target": target, "quota": quota, "slots": slots})
+    sources = sources.withColumns({"target": target, "quota": F.round(target).cast("long")})
+    blocks = F.ceil(F.col("source_size") / mixture.block_words)
+    epochs, rest = F.expr("quota div source_size"), F.col("quota") % F.col("source_size")
+    slots = F.when(F.col("quota") > 0, epochs * blocks + F.ceil(rest / mixture.block_words))
+    return sources.withColumns({"blocks": blocks, "slots": slots.otherwise(0)})
 
 
 def _draws(sources: DataFrame, total: int, mixture: Mixture) -> DataFrame:
@@ -219,8 +221,7 @@ def _slots(sources: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
     # A source's short last block keeps the last place, so all earlier places hold full blocks.
-    blocks = f"((source_size + {words - 1}) div {words})"
-    epoch, place = F.expr(f"slot div {blocks}"), F.expr(f"slot % {blocks}")
+    epoch, place = F.expr("slot div blocks"), F.col("slot") % F.col("blocks")
     full_blocks = F.expr(f"source_size div {words}")
     block = permuted(place, full_blocks, F.xxhash64(seed, "key", epoch))
     left = F.col("quota") - epoch * F.col("source_size") - place * words
