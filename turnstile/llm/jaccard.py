@@ -304,6 +304,8 @@ def _search_block(members: pa.Table, percent: int, spanning: bool, residents_ask
         not_asked[query] = False
         needed = -(-percent * (sizes[query] + their_sizes) // (100 + percent))
         possible = np.minimum(in_common[query], their_common) >= needed
+        if visits[query] and not spanning:
+            possible &= nodes[residents] > nodes[query]
         wanted = np.flatnonzero(possible & (not_asked & (labels != labels[query]))[residents])
         if not len(wanted):
             continue
