@@ -97,11 +97,14 @@ def _triggers(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _signature(data: bytes, ends: np.ndarray) -> str:
     """A character for each piece. Repetition says little, so a run of equal ones counts three times.
 
-    A text that still has over twice the expected pieces gets one character for all the rest.
+    A text that still has over twice the expected pieces gets one character for all the rest. One
+    that is a single piece gets five, since one alone would often match by chance.
     """
     view, bounds = memoryview(data), pairwise([0, *ends.tolist(), len(data)])
     sums = [zlib.crc32(view[start:end]) for start, end in bounds if end > start]
     sums = [value for _, run in groupby(sums) for value in list(run)[:3]]
     if len(sums) > 2 * _PIECES:
         sums[2 * _PIECES - 1 :] = [zlib.crc32(np.array(sums[2 * _PIECES - 1 :], "<u4"))]
+    elif len(sums) == 1:
+        sums = [sums[0] >> shift for shift in range(0, 30, 6)]
     return "".join([_ALPHABET[value % 64] for value in sums])
