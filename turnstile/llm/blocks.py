@@ -230,6 +230,9 @@ class Blocks:
         """The number of entries under a topic."""
         return self.rows.where(F.col("topic") == topic).agg(F.sum("size")).first()[0] or 0
 
+    def save(self, path: str) -> None:
+        self.rows.write.options(**_PARQUET_OPTIONS).partitionBy("topic").parquet(path)
+
     def drop(self) -> None:
         for folder in self.folders:
             folder.remove()

@@ -11,25 +11,28 @@ are the numerator and the denominator of the context's backoff weight. They are
 ``1 / UNIT`` counts, so that they add up exactly and in any order.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnstile.llm.arrays import ranges, starts_of
 from turnstile.llm.blocks import (
+    SCHEMA,
     Blocks,
     Columns,
     Contents,
+    Router,
     deliver,
     parcel,
     per_block,
@@ -40,6 +43,7 @@ from turnstile.llm.corpus import bundled_rows, estimated_words, word_blocks
 from turnstile.llm.frames import bundle, row_and, settle, unbundle
 from turnstile.llm.keyed import add_up, join_table, reshard, send_sums, store_sums, summed
 from turnstile.operators.rows import union_all
+from turnstile.sources.files import FileSystem
 
 UNIT = 1 << 16
 
@@ -52,6 +56,9 @@ _FREQUENT = 16
 # Fewer words than this are not worth a pass of their own.
 _WORDS_PER_PASS = 20_000_000
 
+# Tokens that are measured in one step, so that their levels stay in the CPU's cache.
+_TOKENS_AT_ONCE = 32_768
+
 
 class Smoothing(NamedTuple):
     """What tells one kind of model from another when it is trained.
@@ -92,6 +99,30 @@ class NgramTables:
     tokens: int
     distinct_tokens: int
 
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, partitioned by table, for ``load`` in later jobs."""
+        (self.vocabulary | self.grams).save(f"{path}/tables")
+        facts = {
+            "router": astuple(self.grams.router),
+            "discounts": [self.discounts[n].tolist() for n in sorted(self.discounts)],
+            "sizes": [self.tokens, self.distinct_tokens],
+        }
+        files = FileSystem(self.grams.rows.sparkSession, path)
+        files.create_text(f"{path}/model.json", json.dumps(facts))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramTables":
+        """A working copy of a saved model."""
+        facts = json.loads(FileSystem(spark, path).read_text(f"{path}/model.json"))
+        rows, router = spark.read.schema(SCHEMA).parquet(f"{path}/tables"), Router(*facts["router"])
+        is_vocabulary = F.col("topic") == "vocabulary"
+        vocabulary, grams = (
+            store(rows.where(wanted).select(*SCHEMA.names).repartition("block"), router)
+            for wanted in (is_vocabulary, ~is_vocabulary)
+        )
+        discounts = dict(enumerate(map(np.array, facts["discounts"]), 1))
+        return cls(vocabulary, grams, discounts, *facts["sizes"])
+
     def __enter__(self) -> "NgramTables":
         return self
 
@@ -236,7 +267,8 @@ def _counts_of_counts(tables: Blocks, order: int) -> tuple[dict[int, list[int]],
     tallies = tables.apply(tally, schema=StructType.fromDDL("n long, times long, grams long"))
     classes = tallies.groupBy("n", F.least("times", F.lit(_FREQUENT)))
     seen, tokens = {n: [0] * (_FREQUENT + 1) for n in orders.values()}, 0
-    for n, times, grams, total in classes.agg(F.sum("grams"), F.expr("sum(times * grams)")).collect():
+    sums = classes.agg(F.sum("grams"), F.expr("sum(times * grams)"))
+    for n, times, grams, total in sums.collect():
         seen[n][times] = grams
         tokens += total if n == order else 0
     return seen, tokens
@@ -292,16 +324,18 @@ def _measure(
         positions = _token_positions(counts, order)
         measured = [
             measure([_level(answers, ends, n, discounts[n]) for n in range(1, order + 1)])
-            for ends in np.array_split(positions, math.ceil(len(positions) / 32768))
+            for ends in np.array_split(positions, math.ceil(len(positions) / _TOKENS_AT_ONCE))
         ]
+        firsts = starts_of(counts + 1)
         sums = {
-            name: np.add.reduceat(np.concatenate([m[name] for m in measured]), starts_of(counts + 1))
+            name: np.add.reduceat(np.concatenate([part[name] for part in measured]), firsts)
             for name in measured[0]
         }
         yield {"row": bundled_rows(contents), "n_tokens": counts + 1} | sums
 
     with word_blocks(texts, words) as blocks:
-        encoded = store(join_table(blocks, tables.vocabulary, _distinct_words, encode), blocks.router)
+        with_ids = join_table(blocks, tables.vocabulary, _distinct_words, encode)
+        encoded = store(with_ids, blocks.router)
     with encoded:
         return settle(join_table(encoded, tables.grams, windows, by_document, schema))
 
