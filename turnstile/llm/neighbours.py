@@ -85,7 +85,8 @@ def build_graph(
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     usable = settle(usable.where(F.size("vector") == dimension))
-    router = router_for(vectors.sparkSession, rows * degree * max(dimension, 64) / 6)
+    # A block is sized by its nodes' circles: their vectors, or else the distances within them.
+    router = router_for(vectors.sparkSession, rows * degree * max(dimension, 2 * degree) / 6)
 
     def start(block, contents):
         nodes = _distinct_nodes(contents["nodes"])
@@ -125,8 +126,7 @@ def nearest_neighbours(
     """
     asked = settle(_usable(queries).where(F.size("vector") == index.dimension))
     beam = max(beam, k + 1)
-    spread = min(beam * index.degree, index.graph.router.blocks**2) * index.dimension / 4
-    router = router_for(queries.sparkSession, asked.count() * max(beam * index.degree, spread))
+    router = router_for(queries.sparkSession, asked.count() * beam * index.dimension)
 
     def start(block, contents):
         nodes = _distinct_nodes(contents["nodes"])
@@ -197,7 +197,7 @@ def _random_edges(nodes: np.ndarray, first: int, stop: int) -> Columns:
 
 
 def _nearest(limit: int, *edge_lists: Columns | None) -> Columns:
-    """Each node's ``limit`` shortest edges, by node and length. Of repeated edges the first counts."""
+    """Each node's ``limit`` shortest edges, by node and length. Of repeats, the first counts."""
     lists = [edges for edges in edge_lists if edges]
     edges = {name: np.concatenate([edges[name] for edges in lists]) for name in lists[0]}
     distinct = group(mix(edges["node"]) + edges["other"]).firsts()
@@ -207,7 +207,7 @@ def _nearest(limit: int, *edge_lists: Columns | None) -> Columns:
 
 
 def _improved(contents: Contents, limit: int) -> Columns | None:
-    """A block's ``edges`` after taking in what was ``proposed``; ``new`` marks those that got in."""
+    """A block's ``edges`` with the best of those ``proposed``; ``new`` marks those that got in."""
     edges, proposed = contents.get("edges"), contents.get("proposed")
     for columns, new in ((edges, False), (proposed, True)):
         if columns:
@@ -266,14 +266,14 @@ def _descend(graph: Blocks, degree: int) -> Blocks:
     return _store_sent(graph.apply(accept, join_table(graph, graph, neighbours, introduce)), router)
 
 
-def _local_join(members: np.ndarray, used: np.ndarray, new: np.ndarray, fetched: Columns) -> Columns:
+def _local_join(members: np.ndarray, used: np.ndarray, new: np.ndarray, nodes: Columns) -> Columns:
     """The edges within each node's circle that are worth proposing.
 
     Such an edge has an end that is new in the circle, and is shorter than its start's ``radius``:
     the longest edge that this has now, or 0 while it has room for more.
     """
-    vectors = fetched["vector"].reshape(*members.shape, -1)
-    radii = fetched["radius"].reshape(members.shape).astype(np.float64)
+    vectors = nodes["vector"].reshape(*members.shape, -1)
+    radii = nodes["radius"].reshape(members.shape).astype(np.float64)
     limits = np.where(used, np.where(radii > 0, radii**2, np.finfo(float).max), -np.inf)
     width = members.shape[1]
     nth, diagonal = min(_INTRODUCTIONS, width) - 1, np.arange(width)
@@ -303,8 +303,8 @@ def _advance(searches: Blocks, graph: Blocks, beam: int) -> Blocks:
 
     def travel(block, queries, query, node):
         to = shard_of(node, there)
-        order = stable_order(to)
-        yield from there.send(block, "visits", to[order], take({"query": query, "node": node}, order))
+        order, visits = stable_order(to), {"query": query, "node": node}
+        yield from there.send(block, "visits", to[order], take(visits, order))
         once = group(query + mix(to)).firsts()
         along = take(queries, np.searchsorted(queries["key"], query[once]))
         yield from there.send(block, "queries", to[once], along)
@@ -344,7 +344,8 @@ def _advance(searches: Blocks, graph: Blocks, beam: int) -> Blocks:
 
 def _measured_visits(contents: Contents) -> Columns:
     """Edges from the visiting queries to the visited nodes, where these can enter their beams."""
-    nodes, queries, visits = contents["nodes"], _distinct_nodes(contents["queries"]), contents["visits"]
+    nodes, visits = contents["nodes"], contents["visits"]
+    queries = _distinct_nodes(contents["queries"])
     visits = take(visits, group(mix(visits["query"]) + visits["node"]).firsts())
     query = np.searchsorted(queries["key"], visits["query"])
     node = np.searchsorted(nodes["key"], visits["node"])
@@ -354,4 +355,4 @@ def _measured_visits(contents: Contents) -> Columns:
         gap = np.subtract(queries["vector"][query[step]], nodes["vector"][node[step]], dtype=float)
         distance[step] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
     edges = {"node": visits["query"], "other": visits["node"], "distance": distance}
-    return take(edges, distance <= queries["radius"][query])
+    return take(edges, distance < queries["radius"][query])
