@@ -1,6 +1,6 @@
 """The two ways in besides Python: names in Spark SQL, and the command line."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,8 +63,16 @@ def test_cli_prints_a_stream_result(turnstile, messy_gym, out_dir, capsys):
 
 
 def test_cli_reports_a_refused_argument(turnstile, messy_gym):
+    options = ["--as-of", "2025-02-28", "--year", 2025, "--month", 13]
     with pytest.raises(SystemExit, match="month must be from 1 to 12"):
-        turnstile("attendance_monthly", messy_gym.folder, "--month", 13)
+        turnstile("attendance_monthly", messy_gym.folder, *options)
+
+
+def test_cli_reads_the_clock_unless_told_the_time(spark, turnstile, make_gym, out_dir):
+    ends = [{"end_date": date.today() + timedelta(days)} for days in (-2, 2)]
+    turnstile("expire_passes", make_gym(passes=ends), "--out-dir", out_dir)
+    passes = Database(spark, out_dir).table("passes").orderBy("pass_id")
+    assert [row.is_active for row in passes.collect()] == [False, True]
 
 
 def test_cli_lists_every_job(turnstile, capsys):

@@ -1,26 +1,26 @@
 """The command line: ``python -m turnstile JOB DATA_DIR [options]``.
 
-A job's options are its keyword arguments, so ``--help`` after its name lists them.
+A job's options are its keyword arguments, so ``--help`` after its name lists them. ``--as-of`` is
+the time at which the command starts unless it is given, and other dates must be given.
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
+from turnstile.desk.admission import Policy
 from turnstile.jobs import JOBS
 from turnstile.session import build_session
 from turnstile.streaming.runner import Pace
 
-_PARSERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("turnstile").setLevel(logging.INFO)
-    options = vars(_parser().parse_args(arguments))
-    job, save_to, show = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, save_to, show = jobs[options.pop("job")], options.pop("save_to"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     try:
@@ -33,10 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="turnstile", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -61,6 +61,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--interval", help='keep running, with a batch every "1 minute"')
         elif default is False:
             command.add_argument(flag, action="store_true")
-        elif type(default) in _PARSERS:
-            parse = _PARSERS[type(default)]
-            command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        elif name == "as_of":
+            parse, now = datetime.fromisoformat, datetime.now()
+            command.add_argument(flag, type=parse, default=now, help="default: now")
+        elif isinstance(default, date):
+            command.add_argument(flag, type=type(default).fromisoformat, required=True)
+        elif name in ("year", "month"):
+            command.add_argument(flag, type=int, required=True)
+        elif type(default) in (int, str, Policy):
+            kind = type(default)
+            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")

@@ -1,6 +1,7 @@
 """Default values of the ``as_of`` argument.
 
-No job reads the wall clock, so that a rerun or a replay gives the same result on any day.
+No job reads the wall clock, so that a rerun or a replay gives the same result on any day. The
+command line reads it once and passes it on.
 """
 
 from datetime import datetime

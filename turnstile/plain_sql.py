@@ -5,12 +5,12 @@ job's folder says it, in DuckDB's dialect and with no regard for scale. The test
 these statements.
 """
 
-import sys
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def plain_sql(job: Callable) -> str | None:
     """The statement for a job, or None if it has none."""
-    statement = files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
