@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.llm.fingerprints import with_fingerprints
 from turnstile.llm.frames import read_table
 from turnstile.llm.jaccard import near_duplicate_groups
 from turnstile.llm.katz import katz_scores, train_katz
@@ -114,6 +115,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that changes little when its text is edited."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fingerprints(docs).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its perplexity under a model of the trusted ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
@@ -125,3 +132,20 @@ def _held_out(fold: int, of: int) -> Column:
     """Whether a row is in one of so many folds, by its id's checksum. A null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % of).eqNullSafe(fold).alias("held_out")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_model_scores,
+        nearest_embeddings,
+        toxicity_scores,
+        url_verdicts,
+        document_shards,
+        duplicate_groups,
+        packed_pieces,
+        source_mix,
+        document_fingerprints,
+        quality_verdicts,
+    )
+}
