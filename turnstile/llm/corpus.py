@@ -56,7 +56,8 @@ def bundled_rows(contents: Contents) -> pa.Array:
 def _block(block: int, batch: pa.RecordBatch):
     hashes, counts = word_hashes(batch["text"])
     words = group(hashes)
-    yield parcel(block, "words", {"index": words.numbers(), "distinct": words.keys, "count": counts})
+    columns = {"index": words.numbers(), "distinct": words.keys, "count": counts}
+    yield parcel(block, "words", columns)
     if "row" in batch.schema.names:
         rows, sink = batch.select(["row"]), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as stream:

@@ -35,7 +35,8 @@ class InvertedLists:
         self._starts = starts_of(self._lengths)
         postings = owners[tokens.order[ranges(tokens.starts[alike.firsts()], self._lengths)]]
         self._postings = memoryview(postings)
-        self._sorted = np.repeat(np.arange(len(self._lengths)), self._lengths) * self.sets + postings
+        lists = np.repeat(np.arange(len(self._lengths)), self._lengths)
+        self._sorted = lists * self.sets + postings
 
     def search(
         self, query: np.ndarray, least: int, next_wanted: Callable[[int], int]
@@ -54,8 +55,8 @@ class InvertedLists:
         set_aside = min(least - 1, least / (_MU * math.log2(self._lengths[lists[0]]) + 1))
         long = np.searchsorted(np.cumsum(weights), set_aside, "right")
         probes, long_weights = lists[:long] * self.sets, weights[:long]
-        least_in_short = least - int(long_weights.sum())
-        merged = self._merge_skip(lists[long:], weights[long:].tolist(), least_in_short, next_wanted)
+        at_least = least - int(long_weights.sum())
+        merged = self._merge_skip(lists[long:], weights[long:].tolist(), at_least, next_wanted)
         for candidate, in_short in merged:
             overlap = in_short + int(long_weights[find(self._sorted, probes + candidate)[1]].sum())
             if overlap >= least:

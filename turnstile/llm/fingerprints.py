@@ -95,7 +95,7 @@ def _triggers(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signature(data: bytes, ends: np.ndarray) -> str:
-    """A character for each piece. Repetition says little, so a run of equal ones counts three times.
+    """A character for each piece. Repetition says little, so a run of equal ones gets three.
 
     A text that still has over twice the expected pieces gets one character for all the rest. One
     that is a single piece gets five, since one alone would often match by chance.

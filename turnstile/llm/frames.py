@@ -75,7 +75,8 @@ def with_offset(
     """Add ``offset``: the sum of ``amount`` over the key's rows before this one in ``order``.
 
     The rows are summed in range slices, so no task gets a whole key, or the whole table if there
-    are no keys; only one total per slice is carried over. ``rows`` is read twice.
+    are no keys; only one total per slice is carried over. Keys must not be null, and
+    ``rows`` is read twice.
     """
     sliced = slice_rows(rows, [*keys, *order])
     totals = sliced.groupBy(*keys, SLICE).agg(F.sum(amount).alias("total"))

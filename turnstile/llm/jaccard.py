@@ -9,8 +9,8 @@
    (the prefix filter), so a node visits only blocks that have one of those.
 
 Shingles are runs of words with A-Z lower-cased, and are compared by 64-bit hashes. A text with
-fewer words than a shingle has its whole sequence as one. A null or wordless text has none, and links
-with nothing.
+fewer words than a shingle has its whole sequence as one. A null or wordless text has none, and
+links with nothing.
 """
 
 from typing import NamedTuple
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnstile.llm.arrays import begins_run, group, mix, stable_order, starts_of
 from turnstile.llm.blocks import Contents, block_entries, deliver, per_block, router_for, take
@@ -33,6 +34,8 @@ from turnstile.operators.joins import lookup
 # In a block, a node takes up this many entries, and four more for each of its shingles.
 _NODE_ENTRIES = 256
 
+_LINK = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
+
 
 class JaccardJoin(NamedTuple):
     """``members``: the input's rows, without ``text``, with ``n_shingles`` and their ``set_id``
@@ -69,7 +72,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members, nodes = _shingle_sets(docs, width, percent)
     nodes = nodes.withColumn("label", F.col("node"))
     nodes = settle(_merged(nodes, _search(nodes, _scouting_visits(nodes), percent)))
-    nodes = _merged(nodes, _search(nodes, _remaining_visits(nodes, percent), percent, at_home=False))
+    visits = _remaining_visits(nodes, percent)
+    nodes = _merged(nodes, _search(nodes, visits, percent, at_home=False))
 
     with_words = members.where(F.col("n_shingles") > 0)
     sets = with_words.groupBy("set_id").agg(F.min("row.doc_id").alias("first"))
@@ -97,7 +101,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def _shingle_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's set, and the distinct sets that share enough to link, dealt into blocks."""
+    """Each row's set, and the distinct sets that share enough to link, dealt into blocks.
+
+    Near copies mostly have the same least shared shingle, their ``anchor``, which picks the block.
+    """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
     described = _describe(docs.select(bundle(docs, "text"), "text"), width, percent)
@@ -144,8 +151,8 @@ def _describe(texts: DataFrame, width: int, percent: int) -> DataFrame:
             shared = take(asked, np.flatnonzero(asked["count"] > 1))
             return router.send(shard, "shared", shared.pop("sender"), shared)
 
-        def describe(block, contents):
-            yield _describe_block(block, contents, width, percent)
+        def describe(_, contents):
+            yield _describe_block(contents, width, percent)
 
         replies = per_block(deliver(words.apply(count), router), reply_if_shared)
         columns = "n_shingles long, set_id binary, shared array<long>, prefix_size long"
@@ -156,13 +163,13 @@ def _postings(contents: Contents, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's distinct pairs of shingle and document, sorted by shingle."""
     words = contents["words"]
     hashes, counts = shingle_hashes(words["distinct"].take(words["index"]), words["count"], width)
-    order = group(hashes).order
-    shingles, owners = hashes[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+    order, owners = group(hashes).order, np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    shingles, owners = hashes[order], owners[order]
     distinct = begins_run(shingles) | begins_run(owners)
     return shingles[distinct], owners[distinct]
 
 
-def _describe_block(block: int, contents: Contents, width: int, percent: int) -> dict:
+def _describe_block(contents: Contents, width: int, percent: int) -> dict:
     rows = bundled_rows(contents)
     shingles, owners = _postings(contents, width)
     sizes, digests = np.bincount(owners, minlength=len(rows)), np.zeros((2, len(rows)), np.uint64)
@@ -194,7 +201,7 @@ def _describe_block(block: int, contents: Contents, width: int, percent: int) ->
 
 
 def _prefixes(nodes: DataFrame) -> DataFrame:
-    """A row per node and ``shingle`` of its prefix, with the shared shingles ``left`` from there."""
+    """A row per node and ``shingle`` of its prefix, with the shingles ``left`` from there."""
     prefix = F.posexplode(F.slice("shared", 1, F.col("prefix_size").cast("int")))
     counted = nodes.withColumn("left", F.size("shared").cast("long"))
     exploded = counted.select("*", prefix.alias("place", "shingle")).drop("shared")
@@ -242,8 +249,8 @@ def _visits_upwards(nodes: DataFrame, percent: int) -> DataFrame:
         & (F.col("top_rank") > F.min("low_rank").over(everywhere))
         & (F.col("least_size") <= F.max("top_reach").over(everywhere))
     )
-    offered = lookup(prefixes, offers.withColumn("of_use", of_use).where("of_use"), "shingle", "inner")
-    promising = offered.where(
+    useful = offers.withColumn("of_use", of_use).where("of_use")
+    promising = lookup(prefixes, useful, "shingle", "inner").where(
         (F.col("host") != F.col("block"))
         & (F.col("top_rank") > F.col("rank"))
         & (F.col("least_size") <= F.col("reach"))
@@ -277,10 +284,10 @@ def _search(
     def search(key, members):
         residents_ask = at_home and key[1].as_py() == 0
         links = list(_search_block(members, percent, spanning, residents_ask))
-        return pa.Table.from_pylist(links, pa.schema({"a": "int64", "b": "int64", "jaccard": "double"}))
+        return pa.Table.from_pylist(links, _LINK)
 
     meeting = hosts.select(seated.columns).union(seated).groupBy("block", "sitting")
-    return settle(meeting.applyInArrow(search, "a long, b long, jaccard double"))
+    return settle(meeting.applyInArrow(search, from_arrow_schema(_LINK)))
 
 
 def _search_block(members: pa.Table, percent: int, spanning: bool, residents_ask: bool):

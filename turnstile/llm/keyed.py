@@ -109,7 +109,7 @@ def join_table(
 
 
 def return_address(block: int, entries: int) -> Columns:
-    """The columns by which replies find their way back: the ``sender`` and each entry's ``slot``."""
+    """How replies find their way back: the ``sender`` and each entry's ``slot``."""
     return {"sender": np.full(entries, block), "slot": np.arange(entries, dtype=np.int32)}
 
 

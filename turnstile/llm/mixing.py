@@ -170,9 +170,8 @@ def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
     cap, level = F.col("source_size") * mixture.max_epochs, 0.0
     while True:
         capped = F.col("weight").cast("double") * level >= cap
-        total, at_cap, free_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, F.col("weight")))
-        ).first()
+        amounts = "source_size", F.when(capped, cap), F.when(~capped, F.col("weight"))
+        total, at_cap, free_weight = sources.agg(*map(F.sum, amounts)).first()
         higher = (total * mixture.scale - (at_cap or 0)) / float(free_weight) if free_weight else 0
         if higher <= level:
             break
@@ -241,7 +240,8 @@ def _unbroken(spans: str) -> Column:
 
     def extend(done, span):
         last = F.try_element_at(done, F.lit(-1))
-        touches = (last["epoch"] == span["epoch"]) & (last["start"] + last["length"] == span["start"])
+        end = last["start"] + last["length"]
+        touches = (last["epoch"] == span["epoch"]) & (end == span["start"])
         longer = last.withField("length", last["length"] + span["length"])
         merged = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
         return F.when(touches, merged).otherwise(F.array_append(done, span))

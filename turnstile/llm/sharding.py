@@ -23,8 +23,8 @@ def hilbert_shards(
     over neighbouring shards, and with fewer rows than shards some stay empty. Ties on the curve go
     by ``doc_id``, nulls first; repeated rows get a slot each.
     """
-    if shards < 1 or bits < 1 or not 0 < bits * len(dimensions) < 64:
-        raise ValueError("there must be a shard, a dimension, and from 1 to 63 bits in all")
+    if shards < 1 or not 0 < bits <= 16 or not 0 < bits * len(dimensions) < 64:
+        raise ValueError("there must be a shard and a dimension, with 1 to 16 bits and 63 in all")
     axes = [f"axis{n}" for n in range(len(dimensions))]
     values = (F.col(name).alias(axis) for name, axis in zip(dimensions, axes))
     copy = F.monotonically_increasing_id().alias("copy")
@@ -77,14 +77,15 @@ def hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame
 
 
 def _quantiles(points: DataFrame, axes: list[str], total: int, bits: int) -> dict[str, list[tuple]]:
-    """By axis, each occupied cell's least value and number. A value lies where its rows' middle is."""
+    """By axis, each used cell's least value and number. A value lies at its rows' middle."""
     one_each = F.explode(F.array(*map(F.lit, axes))).alias("axis")
     alone = (F.when(F.col("axis") == axis, F.col(axis)).alias(axis) for axis in axes)
     counts = settle(points.select(one_each, *axes).groupBy("axis", *alone).count())
     cell = F.expr(f"(2 * offset + count) * {1 << bits} div {max(2 * total, 1)}").alias("cell")
     cells = with_offset(counts, F.col("count"), axes, ["axis"]).groupBy("axis", cell)
     steps = {axis: [] for axis in axes}
-    for found in sorted(cells.agg(*(F.min(a).alias(a) for a in axes)).collect(), key=lambda r: r.cell):
+    least = cells.agg(*(F.min(axis).alias(axis) for axis in axes))
+    for found in sorted(least.collect(), key=lambda row: row.cell):
         if found[found.axis] is not None:
             steps[found.axis].append((found[found.axis], found.cell))
     return steps

@@ -109,12 +109,12 @@ class WildcardAutomaton:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the deciding ``rule`` and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the deciding ``rule`` and its ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z lower-cased; the path
-    from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The longest
-    rule that fits decides; of equally long ones, a blocking one. If none fits, ``rule`` is null and
-    the verdict is ``default``. Rows are judged one by one, at any length, and nothing is shuffled.
+    from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The
+    longest rule that fits decides; of equally long ones, a blocking one. If none fits, ``rule`` is
+    null and the verdict is ``default``. Rows are judged one by one, at any length, with no shuffle.
     """
     if not {default, *(rule.verdict for rule in rules)} <= {"allow", "block"}:
         raise ValueError('a verdict must be "allow" or "block"')
