@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.joins import Keys, expanding_join, key_list
 
-# An interval that spans more cells goes to one extra cell, in which every point looks as well.
-_MAX_CELLS = 32
-_LONG_CELL = -(2**62)
+# Each level of the grid has cells this many times as long as the level below.
+_LEVEL_RATIO = 32
 
 # Intervals of one key that start together are spread over this many join keys.
 _LANES = 32
@@ -25,15 +24,19 @@ def points_in_intervals(
 ) -> DataFrame:
     """Pair each point with its key's intervals for which ``start <= at <= end``.
 
-    The three are whole numbers. ``cell`` is the grid's step; near the usual length of an interval
-    is best. The inputs must share no column name but the keys.
+    The three are whole numbers. ``cell`` is the finest grid's step; near the usual length of an
+    interval is best. A longer interval goes on the level whose cells are just shorter than itself,
+    and a point looks on every level in use. The inputs must share no column name but the keys.
     """
-    first, last = F.floor(start / cell), F.floor(end / cell)
-    long_cell = F.lit(_LONG_CELL)
-    cells = F.when(last - first < _MAX_CELLS, F.sequence(first, last)).otherwise(F.array(long_cell))
-    placed = intervals.where(start <= end).withColumn("_cell", F.explode(cells))
-    probes = points.withColumn("_cell", F.explode(F.array(F.floor(at / cell), long_cell)))
-    near = probes.join(placed, [*key_list(keys), "_cell"])
+    level = F.floor(F.log(float(_LEVEL_RATIO), F.greatest(end / cell - start / cell, F.lit(1))))
+    levelled = intervals.where(start <= end).withColumn("_level", level)
+    levels = [level for (level,) in levelled.select("_level").distinct().collect()]
+    step = cell * F.pow(F.lit(_LEVEL_RATIO), "_level")
+    cells = F.sequence(F.floor(start / step), F.floor(end / step))
+    placed = levelled.withColumn("_cell", F.explode(cells))
+    probes = points.withColumn("_level", F.explode(F.lit(levels).cast("array<bigint>")))
+    probes = probes.withColumn("_cell", F.floor(at / step))
+    near = probes.join(placed, [*key_list(keys), "_level", "_cell"])
     return near.where(at.between(start, end)).drop("_cell")
 
 

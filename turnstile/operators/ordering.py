@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.logic import any_null, is_true
-from turnstile.operators.joins import Keys, key_list
+from turnstile.operators.joins import Keys, key_list, lookup
 from turnstile.operators.rows import union_all
 from turnstile.session import task_rows
 from turnstile.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# A key that is not among this many largest holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
-
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
@@ -47,14 +44,13 @@ def slice_hot_keys(
     keep a single slice and pay for no extra shuffle.
     """
     keys = key_list(keys)
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > task_rows(spark))
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
-    if largest.num_rows == 0:
+    sizes = rows.groupBy(*keys).count()
+    hot_keys = sizes.where(F.col("count") > task_rows(rows.sparkSession)).select(*keys)
+    if hot_keys.isEmpty():
         return rows.withColumn(SLICE, F.lit(0)), None
-    hot_keys = F.broadcast(spark.createDataFrame(largest, rows.select(*keys).schema))
-    hot = slice_rows(rows.join(hot_keys, keys, "left_semi"), [*keys, *order])
-    ordinary = rows.join(hot_keys, keys, "left_anti").withColumn(SLICE, F.lit(0))
+    hot_keys = materialize(hot_keys)
+    hot = slice_rows(lookup(rows, hot_keys, keys, "left_semi"), [*keys, *order])
+    ordinary = lookup(rows, hot_keys, keys, "left_anti").withColumn(SLICE, F.lit(0))
     return ordinary.unionByName(hot), hot
 
 
@@ -83,8 +79,7 @@ def running(
     if hot is None:
         return result.drop(SLICE)
 
-    # At most one row per hot key plus one per slice.
-    carried = F.broadcast(_carried_into_slices(hot, keys, order, totals, previous))
+    carried = _carried_into_slices(hot, keys, order, totals, previous)
     corrected = result.join(carried, [*keys, SLICE], "left").withColumns(
         {name: F.col(name) + F.zeroifnull(f"carried.{name}") for name in totals}
         | {name: F.coalesce(name, f"carried.{name}") for name in previous}
