@@ -10,6 +10,7 @@ from tests.one_by_one.desk import fold
 from tests.one_by_one.graphs import components
 from tests.runs import runs_of
 from turnstile import jobs
+from turnstile.analytics import circles
 
 
 def _circles(gym: Gym, min_shared: int) -> list[dict]:
@@ -41,8 +42,8 @@ def test_classmate_circles(run):
 
 @pytest.mark.parametrize("crowd_size", [1, 5])
 def test_circles_are_the_same_when_sessions_count_as_crowds(spark, messy_gym, crowd_size):
-    circles = jobs.classmate_circles(spark, messy_gym.folder, min_shared=4, crowd_size=crowd_size)
-    assert_same_rows(circles, _circles(messy_gym, 4))
+    found = jobs.classmate_circles(spark, messy_gym.folder, min_shared=4, crowd_size=crowd_size)
+    assert_same_rows(found, _circles(messy_gym, 4))
 
 
 def test_events_that_everybody_books_are_not_expanded_into_pairs(spark, make_gym):
@@ -52,11 +53,27 @@ def test_events_that_everybody_books_are_not_expanded_into_pairs(spark, make_gym
         for member in range(members)
         for session in (*range(6), 10 + member // 3)
     ]
-    circles = jobs.classmate_circles(spark, make_gym(enrollments=everybody))
-    summary = circles.groupBy("classmates", "circle_id", "circle_size").count().collect()
+    found = jobs.classmate_circles(spark, make_gym(enrollments=everybody))
+    summary = found.groupBy("classmates", "circle_id", "circle_size").count().collect()
     assert summary == [(members - 1, 0, members, members)]
 
 
+def test_any_number_of_crowded_sessions_is_not_expanded(spark, make_gym, monkeypatch):
+    pair_up, paired = circles.overlap_counts, []
+
+    def counting(sets, needed):
+        paired.append(sets.select("owner").distinct().count())
+        return pair_up(sets, needed)
+
+    monkeypatch.setattr(circles, "overlap_counts", counting)
+    folder = make_gym(enrollments=None)
+    seats = spark.range(200 * 10_000).selectExpr("id % 10000 member_id", "id DIV 10000 session_id")
+    seats.selectExpr("*", "'Activa' status").write.parquet(f"{folder}/enrollments.parquet")
+    found = jobs.classmate_circles(spark, folder).groupBy("classmates", "circle_size").count()
+    assert found.collect() == [(9_999, 10_000, 10_000)]
+    assert max(paired) == 1
+
+
 @runs_of(jobs.signup_identity_clusters)
 def test_signup_identity_clusters(run):
     people = run.gym.by_id("people")

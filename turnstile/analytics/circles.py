@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.bits import bit
 from turnstile.functions.text import booking_stands
 from turnstile.operators.components import connected_components
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.overlaps import overlap_counts
 from turnstile.operators.rows import union_all
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
 
-# A member's crowded sessions are kept as the bits of one bigint.
-_MAX_CROWDED = 63
-
 
 def classmate_circles(
     spark: SparkSession, data_dir: Folder, *, min_shared: int = 6, crowd_size: int = 1000
@@ -22,17 +18,16 @@ def classmate_circles(
     """Link members who share ``min_shared`` sessions, and group them by chains of such links.
 
     Returns each linked member's number of ``classmates``, and the lowest id and the size of their
-    circle. Sessions of every size count, and ``crowd_size`` only decides how: the largest sessions
-    above it are never expanded into pairs. Members who went to the same ones of them form a
+    circle. Sessions of every size count, and ``crowd_size`` only decides how: sessions above it,
+    however many, are never expanded into pairs. Members who went to the same ones of them form a
     *crowd*, and links that rest on these sessions alone are counted crowd by crowd.
     """
     standing = Database(spark, data_dir).table("enrollments").where(booking_stands())
     seats = standing.select("member_id", "session_id").distinct()
     bookings = materialize(seats.toDF("owner", "item"))
-    sizes = bookings.groupBy("item").count().where(F.col("count") > crowd_size)
-    crowded = [row.item for row in sizes.orderBy(F.desc("count"), "item").take(_MAX_CROWDED)]
-    if crowded:
-        links = _links_with_crowds(bookings, crowded, min_shared)
+    crowded = bookings.groupBy("item").count().where(F.col("count") > crowd_size)
+    if not crowded.isEmpty():
+        links = _links_with_crowds(flag_matches(bookings, crowded, "item", "crowded"), min_shared)
     else:
         pairs = overlap_counts(bookings.withColumn("needed", F.lit(min_shared)), min_shared)
         links = _both_ways(pairs.where(F.col("shared") >= min_shared))
@@ -54,37 +49,38 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("a", "b"), turned)), F.lit(1).alias("classmates"))
 
 
-def _links_with_crowds(bookings: DataFrame, crowded: list[int], min_shared: int) -> DataFrame:
-    place = F.array_position(F.lit(crowded), F.col("item")).cast("int")
-    crowd = F.bit_or(F.when(place > 0, bit(place - 1)).otherwise(0))
-    crowds = materialize(bookings.groupBy("owner").agg(crowd.alias("crowd")))
+def _links_with_crowds(bookings: DataFrame, min_shared: int) -> DataFrame:
+    """A crowd is named by its lowest member, its ``leader``."""
+    bookings = materialize(bookings)
+    sessions = F.sort_array(F.collect_list(F.when(F.col("crowded"), F.col("item"))))
+    attended = materialize(bookings.groupBy("owner").agg(sessions.alias("sessions")))
+    crowds = materialize(
+        attended.groupBy("sessions").agg(F.min("owner").alias("leader"), F.count("*").alias("size"))
+    )
 
-    ordinary = lookup(bookings.where(place == 0), crowds, "owner")
-    needed = F.greatest(min_shared - F.bit_count("crowd"), F.lit(1))
-    pairs = overlap_counts(ordinary.select("owner", "item", needed.alias("needed")), min_shared)
+    needed = F.greatest(min_shared - F.size("sessions"), F.lit(1)).alias("needed")
+    ordinary = lookup(bookings.where("NOT crowded"), attended.select("owner", needed), "owner")
+    pairs = overlap_counts(ordinary.drop("crowded"), min_shared)
     for end in ("a", "b"):
-        pairs = lookup(pairs, crowds.toDF(end, f"crowd_{end}"), end)
-    in_crowds = F.bit_count(F.col("crowd_a").bitwiseAND(F.col("crowd_b")))
+        pairs = lookup(pairs, attended.toDF(end, f"sessions_{end}"), end)
+    in_crowds = F.size(F.array_intersect("sessions_a", "sessions_b"))
     individual = pairs.where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
-    return union_all([_both_ways(individual), _crowd_links(crowds, min_shared)])
+    regulars = crowds.where(F.size("sessions") >= min_shared)
+    return union_all([_both_ways(individual), _crowd_links(attended, regulars, min_shared)])
 
 
-def _crowd_links(crowds: DataFrame, min_shared: int) -> DataFrame:
+def _crowd_links(attended: DataFrame, crowds: DataFrame, min_shared: int) -> DataFrame:
     """Links that connect every two members who share enough crowded sessions, through leaders."""
-    regulars = crowds.where(F.bit_count("crowd") >= min_shared)
-    groups = regulars.groupBy("crowd").agg(
-        F.min("owner").alias("leader"), F.count("*").alias("size")
-    )
-    groups = materialize(groups)
-    sessions = groups.withColumn("item", F.explode(F.sequence(F.lit(0), F.lit(_MAX_CROWDED - 1))))
-    sets = sessions.where(F.bit_get("crowd", "item") == 1).select(
-        F.col("leader").alias("owner"), "item", F.lit(min_shared).alias("needed")
+    sets = crowds.select(
+        F.col("leader").alias("owner"),
+        F.explode("sessions").alias("item"),
+        F.lit(min_shared).alias("needed"),
     )
     between = _both_ways(overlap_counts(sets, min_shared).where(F.col("shared") >= min_shared))
     between = materialize(between.withColumn("classmates", F.lit(0)))
-    neighbours = lookup(between, groups.select(F.col("leader").alias("b"), "size"), "b")
+    neighbours = lookup(between, crowds.select(F.col("leader").alias("b"), "size"), "b")
     reach = neighbours.groupBy(F.col("a").alias("leader")).agg(F.sum("size").alias("others"))
-    to_leader = lookup(regulars, groups.join(reach, "leader", "left"), "crowd").select(
+    to_leader = lookup(attended, crowds.join(reach, "leader", "left"), "sessions", "inner").select(
         F.col("owner").alias("a"),
         F.col("leader").alias("b"),
         (F.col("size") - 1 + F.zeroifnull("others")).alias("classmates"),
