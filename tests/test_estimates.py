@@ -14,6 +14,7 @@ from turnstile import jobs
 from turnstile.models.classifier import Classifier
 from turnstile.models.segments import SHARES
 from turnstile.schema import STORED_TABLES
+from turnstile.sources.database import Database
 
 
 def _area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
@@ -216,3 +217,23 @@ def test_suggestions_run_out_with_the_untried_classes(spark, make_gym):
         enrollments=[booked | dict(member_id=m, session_id=s) for m, s in [(1, 1), (2, 1), (2, 2)]],
     )
     assert jobs.recommend_classes(spark, folder).drop("score").collect() == [(1, 1, 2)]
+
+
+def test_suggestions_from_a_catalogue_of_thousands(spark, make_gym):
+    booked = [(1, 4000), (2, 4000), (2, 4999), (3, 77), (4, 77), (5, 77)]
+    folder = make_gym(
+        class_types=[{}] * 5000,
+        class_sessions=[dict(class_type_id=n) for n in range(1, 5001)],
+        enrollments=[dict(member_id=m, session_id=s, created_at=datetime.min) for m, s in booked],
+    )
+    suggested = jobs.recommend_classes(spark, folder).where("member_id = 1").orderBy("place")
+    assert [row.class_type_id for row in suggested.collect()] == [77, 4999, 1, 2, 3]
+
+
+def test_every_level_of_a_category_gets_its_own_weight(spark, empty_gym):
+    rows = spark.range(4000).selectExpr("id % 40 kind", "id % 7 x", "id DIV 40 < 30 + id % 40 won")
+    db, model = Database(spark, empty_gym.folder), Classifier("model", "won", ["x"], "kind")
+    model.train(db, rows)
+    means = model.with_probability(db, rows).groupBy("kind").avg("probability").orderBy("kind")
+    expected = [(30 + kind) / 100 for kind in range(40)]
+    assert [mean for _, mean in means.collect()] == pytest.approx(expected, abs=0.005)

@@ -1,7 +1,7 @@
 """Logistic regression whose fitted weights are published as a table.
 
-Spark ML does the distributed fit. Scoring is then a plain column expression, and the saved model
-can be read, and audited, like any other table.
+Spark ML does the distributed fit. Scoring is then a join and a column expression, and the saved
+model can be read, and audited, like any other table.
 """
 
 import math
@@ -11,17 +11,19 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.operators.joins import lookup
 from turnstile.sources.database import Database
+from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Replace
 
 _WEIGHTS = pa.schema({"feature": pa.string(), "level": pa.string(), "weight": pa.float64()})
 _INTERCEPT = "(intercept)"
 
-# The category's commonest values get a weight each; the rest share the intercept.
-_MAX_LEVELS = 16
+# What is known about a level of the category is blended with this many average examples.
+_SMOOTHING = 20
 
 
 @dataclass(frozen=True)
@@ -34,36 +36,45 @@ class Classifier:
     category: str
 
     def train(self, db: Database, examples: DataFrame) -> None:
-        """Fit the model and publish it as rows of ``feature``, ``level`` and ``weight``."""
-        weights = pa.table(list(zip(*self._fit(examples))), schema=_WEIGHTS)
-        db.publish(Replace(self.table, db.spark.createDataFrame(weights).coalesce(1)))
-
-    def probability(self, db: Database) -> Column:
-        """The chance that the label is true, by the published model."""
-        weights = db.table(self.table).collect()
-        log_odds = sum(_term(feature, level) * weight for feature, level, weight in weights)
-        return (1 / (1 + F.exp(-log_odds))).alias("probability")
-
-    def _fit(self, examples: DataFrame) -> list[tuple[str, str | None, float]]:
-        positives, total = examples.agg(F.count_if(self.label), F.count("*")).first()
-        if positives in (0, total):
-            return [(_INTERCEPT, None, math.log((positives + 1) / (total - positives + 1)))]
-
-        counts = examples.groupBy(F.col(self.category).cast("string").alias("level")).count()
-        levels = counts.orderBy(F.desc("count"), "level").take(_MAX_LEVELS)
-        terms = [(name, None) for name in self.numbers]
-        terms += [(self.category, row.level) for row in levels]
-        vectors = examples.select(
-            array_to_vector(F.array(*(_term(*term) for term in terms))).alias("features"),
+        """Fit the model and publish it as rows of ``feature``, ``level`` and ``weight``.
+
+        Every level of the category gets a weight of its own, however many there are: its log odds
+        against the average, times one fitted factor.
+        """
+        db.publish(Replace(self.table, self._fit(examples)))
+
+    def with_probability(self, db: Database, rows: DataFrame) -> DataFrame:
+        """Add ``probability``: the chance that the label is true, by the published model."""
+        model = db.table(self.table)
+        weights = dict(model.where(F.isnull("level")).select("feature", "weight").collect())
+        log_odds = F.zeroifnull("weight") + weights.pop(_INTERCEPT)
+        log_odds += sum(F.col(name).cast("double") * weight for name, weight in weights.items())
+        weighted = lookup(self._with_level(rows), model.select("level", "weight"), "level")
+        return weighted.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+    def _with_level(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("level", F.col(self.category).cast("string"))
+
+    def _fit(self, examples: DataFrame) -> DataFrame:
+        def table(weights: dict[str, float]) -> DataFrame:
+            rows = [{"feature": name, "weight": weight} for name, weight in weights.items()]
+            return spark.createDataFrame(pa.Table.from_pylist(rows, _WEIGHTS)).coalesce(1)
+
+        spark, examples = examples.sparkSession, self._with_level(examples)
+        yes, no = F.count_if(self.label).alias("yes"), F.count_if(~F.col(self.label)).alias("no")
+        levels = materialize(examples.groupBy("level").agg(yes, no))
+        positives, negatives = (count or 0 for count in levels.groupBy().sum("yes", "no").first())
+        if not (positives and negatives):
+            return table({_INTERCEPT: math.log((positives + 1) / (negatives + 1))})
+
+        usual = _SMOOTHING / (positives + negatives)
+        lift = F.log((F.col("yes") / positives + usual) / (F.col("no") / negatives + usual))
+        features = F.array(*(F.col(name).cast("double") for name in self.numbers), lift)
+        vectors = lookup(examples, levels, "level", "inner").select(
+            array_to_vector(features).alias("features"),
             F.col(self.label).cast("double").alias("label"),
         )
         model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(vectors)
-        weights = [(*term, float(weight)) for term, weight in zip(terms, model.coefficients)]
-        return [(_INTERCEPT, None, model.intercept), *weights]
-
-
-def _term(feature: str, level: str | None) -> Column:
-    if feature == _INTERCEPT:
-        return F.lit(1.0)
-    value = F.col(feature) if level is None else F.col(feature).cast("string") == level
-    return value.cast("double")
+        *weights, factor = map(float, model.coefficients)
+        own = table({_INTERCEPT: model.intercept, **dict(zip(self.numbers, weights))})
+        return own.union(levels.select(F.lit(self.category), "level", factor * lift))

@@ -47,8 +47,8 @@ def predict_class_no_show(
     bookings = materialize(_examples(db))
     if retrain or not db.has(MODEL.table):
         MODEL.train(db, bookings.where(F.col("day") < first_day))
-    scored = bookings.where(F.col("day").between(first_day, last_day))
-    return scored.select(*_BOOKING, "no_show", MODEL.probability(db))
+    upcoming = bookings.where(F.col("day").between(first_day, last_day))
+    return MODEL.with_probability(db, upcoming).select(*_BOOKING, "no_show", "probability")
 
 
 def _examples(db: Database) -> DataFrame:

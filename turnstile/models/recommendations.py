@@ -2,20 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import instant
 from turnstile.operators.joins import lookup
+from turnstile.operators.ordering import assign_ids
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
 
 # What is known about a type's members is blended with this many average members.
 _SMOOTHING = 5
 
-# The catalogue does not grow with the data. Its size bounds a taste and the pairs within it.
-_MAX_CLASS_TYPES = 2000
-
 
 def recommend_classes(
     spark: SparkSession,
@@ -28,11 +26,11 @@ def recommend_classes(
 
     A type's ``score`` is the share of members who book it among those who book one of the member's
     own types, averaged over these. Members with the same set of types, a *taste*, are scored
-    once.
+    once, and only against the types that can rank: those booked along with theirs, and the most
+    popular ones.
     """
     db = Database(spark, data_dir)
     catalogue = db.table("class_types")
-    offered = _active_types(catalogue)
     sessions = db.table("class_sessions").join(catalogue, "class_type_id", "left_semi")
     members = materialize(
         db.table("enrollments")
@@ -41,40 +39,46 @@ def recommend_classes(
         .groupBy("member_id")
         .agg(F.sort_array(F.collect_set("class_type_id")).alias("taste"))
     )
-    tastes = members.groupBy("taste").count().withColumn("tried", F.explode("taste"))
-    untried = F.array_except(F.lit(offered).cast("array<bigint>"), "taste")
-    candidates = tastes.select("taste", "tried", F.explode(untried).alias("class_type_id"))
-
-    scores = (
-        _with_affinity(candidates, tastes, members.count())
-        .groupBy("taste", "class_type_id")
-        .agg(F.round(F.avg("affinity"), 9).alias("score"))
-    )
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("score"), "class_type_id", "score")))
-    best = scores.groupBy("taste").agg(F.slice(ranked, 1, top).alias("best"))
-    suggestions = lookup(members, best, "taste", "inner").select("member_id", F.posexplode("best"))
-    place = (F.col("pos") + 1).alias("place")
-    return suggestions.select("member_id", place, "col.class_type_id", "col.score")
+    scores = _scores(members, catalogue.where("is_active").select("class_type_id"), top)
+    best_first = Window.partitionBy("taste").orderBy(F.desc("score"), "class_type_id")
+    best = scores.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= top)
+    suggestions = lookup(members, best, "taste", "inner")
+    return suggestions.select("member_id", "place", "class_type_id", "score")
 
 
-def _active_types(catalogue: DataFrame) -> list[int]:
-    types = catalogue.select("class_type_id", "is_active").take(_MAX_CLASS_TYPES + 1)
-    if len(types) > _MAX_CLASS_TYPES:
-        raise ValueError(f"this model is meant for at most {_MAX_CLASS_TYPES} class types")
-    return [row.class_type_id for row in types if row.is_active]
+def _scores(members: DataFrame, offered: DataFrame, top: int) -> DataFrame:
+    """The ``score`` of each ``taste`` for the untried types that can be among its ``top``.
 
+    A share is (members with both types + a prior by popularity) / (audience + smoothing). So each
+    tried type has a ``weight``, and a type never booked along with any scores by popularity alone.
+    """
+    tastes = members.groupBy("taste").count().withColumn("tried", F.explode("taste"))
+    audiences = tastes.groupBy("tried").agg(F.sum("count").alias("audience"))
+    weight = 1 / (F.col("audience") + _SMOOTHING) / F.size("taste")
+    tastes = lookup(tastes, audiences, "tried").withColumn("weight", weight)
 
-def _with_affinity(candidates: DataFrame, tastes: DataFrame, member_count: int) -> DataFrame:
-    """Add the smoothed share of the ``tried`` type's members who also book the candidate."""
+    popularity = F.zeroifnull("audience")
+    types = offered.join(audiences.toDF("class_type_id", "audience"), "class_type_id", "left")
+    types = types.select(
+        "class_type_id",
+        (-popularity).alias("rarity"),
+        (_SMOOTHING * popularity / max(members.count(), 1)).alias("prior"),
+    )
+    types = assign_ids(types, "rank", ["rarity", "class_type_id"])
     together = (
         tastes.withColumn("class_type_id", F.explode("taste"))
         .groupBy("tried", "class_type_id")
         .agg(F.sum("count").alias("both"))
     )
-    audiences = tastes.groupBy("tried").agg(F.sum("count").alias("audience"))
-    rows = lookup(candidates, together, ["tried", "class_type_id"])
-    rows = lookup(rows, audiences, "tried")
-    rows = lookup(rows, audiences.toDF("class_type_id", "popularity"), "class_type_id")
-    prior = _SMOOTHING * F.zeroifnull("popularity") / max(member_count, 1)
-    share = (F.zeroifnull("both") + prior) / (F.col("audience") + _SMOOTHING)
-    return rows.withColumn("affinity", share)
+    related = lookup(tastes, together, "tried", "inner").select(
+        "taste", "class_type_id", (F.col("both") * F.col("weight")).alias("affinity")
+    )
+    totals = tastes.groupBy("taste").agg(F.sum("weight").alias("weight"))
+    ranks = totals.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("taste") + top)))
+    popular = lookup(ranks, types, "rank", "inner").select("taste", "class_type_id", F.lit(0.0))
+
+    untried = related.union(popular).where(~F.array_contains("taste", F.col("class_type_id")))
+    summed = untried.groupBy("taste", "class_type_id").agg(F.sum("affinity").alias("affinity"))
+    scored = lookup(summed, types, "class_type_id", "inner").join(totals, "taste")
+    score = F.round(F.col("affinity") + F.col("prior") * F.col("weight"), 9)
+    return scored.select("taste", "class_type_id", score.alias("score"))

@@ -41,7 +41,8 @@ def predict_pass_renewal(
     if retrain or not db.has(MODEL.table):
         MODEL.train(db, passes.where(F.col("end_date") < train_before))
     ending = passes.where(F.col("end_date").between(first_day, last_day))
-    return ending.select("pass_id", "member_id", "renewed", MODEL.probability(db))
+    scored = MODEL.with_probability(db, ending)
+    return scored.select("pass_id", "member_id", "renewed", "probability")
 
 
 def _examples(db: Database) -> DataFrame:

@@ -1,5 +1,7 @@
 """Segments of members by when in the week they train."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,26 @@ from turnstile.sources.writes import Replace
 SEGMENTS = "member_segments"
 SHARES = ("morning_share", "midday_share", "evening_share", "weekend_share")
 
-_MAX_STEPS = 20
 _SETTLED_SHIFT = 0.002
 
 Centres = dict[int, list[float]]
 
+_log = logging.getLogger(__name__)
+
 
 def segment_members(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None, min_visits: int = 10
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    min_visits: int = 10,
+    max_steps: int = 20,
 ) -> DataFrame:
     """Put each member with ``min_visits`` visits into one of four segments, by k-means.
 
     Members are described by the shares of their visits on weekday mornings (before 11:00), middays
     (before 16:00) and evenings, and at weekends. Each segment's size and mean shares are written
-    to a table.
+    to a table. If the centres still move after ``max_steps`` steps, a warning is logged.
     """
     db = Database(spark, data_dir, out_dir)
     hour = F.hour("entered_at")
@@ -43,12 +51,12 @@ def segment_members(
         .agg(F.count("*").alias("visit_count"), *shares)
         .where(F.col("visit_count") >= min_visits)
     )
-    centres = _learn_centres(members)
+    centres = _learn_centres(members, max_steps)
     db.publish(Replace(SEGMENTS, _summarise(members, centres)))
     return members.withColumn("segment", _nearest(centres))
 
 
-def _learn_centres(members: DataFrame) -> Centres:
+def _learn_centres(members: DataFrame, max_steps: int) -> Centres:
     """Lloyd's steps from the four pure habits.
 
     That start needs no seed, keeps the numbering stable from run to run, and can only improve on
@@ -56,13 +64,14 @@ def _learn_centres(members: DataFrame) -> Centres:
     """
     segments = range(len(SHARES))
     centres = {segment: [float(share == segment) for share in segments] for segment in segments}
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         summary = _summarise(members, centres).collect()
         means = {row.segment: [row[share] for share in SHARES] for row in summary}
         shifts = [abs(new - old) for key in means for new, old in zip(means[key], centres[key])]
         centres |= means
         if max(shifts, default=0) < _SETTLED_SHIFT:
-            break
+            return centres
+    _log.warning("the segments had not settled after %d steps", max_steps)
     return centres
 
 
