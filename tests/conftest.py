@@ -8,16 +8,20 @@ import pytest
 from tests.gyms import Gym, settings
 from tests.messy_gym import messy_tables
 from tests.runs import Run, run_each, run_job
-from turnstile.session import TASK_ROWS_SETTING, build_session
+from turnstile.session import TASK_ROWS_SETTING, TURN_ROWS_SETTING, build_session
 
 # With these, small tables take the paths of large ones: keys are hot, slices are many and no
 # join is a broadcast.
 LARGE_TABLE_SETTINGS = {
     TASK_ROWS_SETTING: "6",
+    TURN_ROWS_SETTING: "120",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Generating code costs more than it saves on a few rows, but the sample tables run as real ones do.
+SAMPLE_SETTINGS = {"spark.sql.codegen.wholeStage": "true"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -63,7 +67,7 @@ def finished_runs(request, spark, tmp_path_factory):
     out_dir = tmp_path_factory.mktemp("runs")
     asking = [item for item in request.session.items if "finished_runs" in item.fixturenames]
     wanted = dict.fromkeys(item.callspec.params["run"] for item in asking)
-    with settings(spark, LARGE_TABLE_SETTINGS if request.param == "messy" else {}):
+    with settings(spark, LARGE_TABLE_SETTINGS if request.param == "messy" else SAMPLE_SETTINGS):
         return run_each(lambda job: run_job(spark, job, gym, out_dir / job.__name__), wanted)
 
 

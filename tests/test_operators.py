@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.gyms import values
+from tests.gyms import settings, values
 from tests.one_by_one.graphs import components
+from turnstile.operators import claims as claim_ops
 from turnstile.operators import rows as table_ops
 from turnstile.operators.claims import grant_claims
 from turnstile.operators.components import connected_components
@@ -18,6 +19,7 @@ from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import SLICE, as_of_join, assign_ids, running, slice_hot_keys
 from turnstile.operators.overlaps import overlap_counts
 from turnstile.schema import MEMBERS
+from turnstile.session import TURN_ROWS_SETTING
 
 
 @pytest.fixture
@@ -67,9 +69,21 @@ def test_ids_are_consecutive_across_slices(skewed, as_if_large):
     assert {n for key, n in in_order if key == 0} == {None}
 
 
-def test_claims_along_one_long_chain(spark, as_if_large):
+@pytest.mark.parametrize("partitions", ["4", "12"])
+def test_a_long_chain_takes_bounded_turns_whatever_the_partitions(
+    spark, as_if_large, monkeypatch, partitions
+):
+    serve, turns = claim_ops._serve_in_order, []
+
+    def counting(claims):
+        turns.append(claims.count())
+        return serve(claims)
+
+    monkeypatch.setattr(claim_ops, "_serve_in_order", counting)
     chain = spark.range(3000).selectExpr("id AS claimant", "explode(array(id, id + 1)) AS key")
-    assert sorted(set(values(grant_claims(chain), "claimant"))) == list(range(0, 3000, 2))
+    with settings(spark, {TURN_ROWS_SETTING: "2000", "spark.sql.shuffle.partitions": partitions}):
+        assert sorted(set(values(grant_claims(chain), "claimant"))) == list(range(0, 3000, 2))
+    assert len(turns) == 3 and max(turns) <= 2000
 
 
 def test_claims_equal_serving_one_at_a_time(spark, as_if_large):

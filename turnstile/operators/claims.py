@@ -5,17 +5,17 @@ of them or none. One that is refused blocks nobody, so each outcome can hang on
 ones, and "first row per key" would be wrong.
 """
 
+from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.logic import is_true
 from turnstile.operators.joins import lookup
-from turnstile.operators.ordering import SLICE, is_one_slice, slice_rows
 from turnstile.operators.rows import union_all
+from turnstile.operators.tangles import fold_tangles, in_turns
 from turnstile.sources.scratch import materialize
 
 _CLAIM = ["claimant", "holder", "key"]
@@ -29,20 +29,24 @@ def grant_claims(claims: DataFrame, barred: DataFrame | None = None) -> DataFram
     any of its keys for another holder. The claimants in ``barred`` are refused in any case.
 
     Claimants that are first on all their keys are served by aggregation alone, which also clears
-    most hot keys. The chains that remain are cut into slices and followed inside each slice. Every
-    sweep settles at least the first slice and the head of every chain.
+    most hot keys. The chains that remain are followed in one pass, if each of their tangles fits a
+    task. Otherwise every sweep repeats the aggregation and takes one more turn of each tangle.
     """
     waiting = claims.select("claimant", _holder(claims).alias("holder"), "key")
     if barred is not None:
         waiting = materialize(lookup(waiting, barred.distinct(), "claimant", "left_anti"))
     granted = [materialize(_first_on_all_keys(waiting))]
-    while True:
-        waiting = slice_rows(_still_waiting(waiting.select(*_CLAIM), granted[-1]), ["claimant"])
-        if waiting.isEmpty():
-            return union_all(granted)
-        granted.append(materialize(_grant_within_slices(waiting)))
-        if is_one_slice(waiting):
-            return union_all(granted)
+    waiting, turns = in_turns(_still_waiting(waiting, granted[0]), "claimant", F.array("key"))
+    if turns == 1:
+        granted.append(_serve_in_order(waiting))
+    while turns > 1 and not waiting.isEmpty():
+        due = waiting.groupBy("tangle").agg(F.min("turn").alias("turn"))
+        # This serves the first claimant of each turn that is due, the only one that can be huge.
+        granted.append(materialize(_first_on_all_keys(waiting.select(*_CLAIM))))
+        waiting = materialize(_still_waiting(waiting, granted[-1]))
+        granted.append(_serve_in_order(lookup(waiting, due, ["tangle", "turn"], "left_semi")))
+        waiting = materialize(_still_waiting(waiting, granted[-1]))
+    return union_all(granted)
 
 
 def flag_outranked(claims: DataFrame, granted: DataFrame) -> DataFrame:
@@ -67,36 +71,19 @@ def _still_waiting(claims: DataFrame, granted: DataFrame) -> DataFrame:
     """The claims on free keys by claimants that none of the granted keys refuses."""
     checked = lookup(claims, granted.select("key", F.col("holder").alias("owner")), "key")
     refused = checked.where(F.col("owner") != F.col("holder")).select("claimant").distinct()
-    on_free_keys = checked.where(F.isnull("owner")).select(*_CLAIM)
+    on_free_keys = checked.where(F.isnull("owner")).select(*claims.columns)
     return lookup(on_free_keys, refused, "claimant", "left_anti")
 
 
-def _grant_within_slices(claims: DataFrame) -> DataFrame:
-    """Only claims with a rival are followed, so a claimant with very many keys stays in Spark."""
-    rivals = claims.groupBy("key").agg(F.min(SLICE).alias("first"), F.count("*").alias("claims"))
-    contested = lookup(claims, rivals.where(F.col("claims") > 1), "key", "inner")
-    unserved = (
-        contested.withColumn("in_doubt", F.col("first") < F.col(SLICE))
-        .groupBy(SLICE)
-        .applyInArrow(_unserved_in_slice, claims.select("claimant").schema)
-    )
-    served = lookup(claims, unserved, "claimant", "left_anti")
-    return served.groupBy("holder", "key").agg(F.min("claimant").alias("claimant"))
-
-
-def _unserved_in_slice(claims: pa.Table) -> pa.Table:
-    """The claimants that are refused, or must wait for what earlier slices do with their keys."""
-    claims = claims.sort_by("claimant")
-    rows = zip(*(claims[name].to_pylist() for name in _CLAIM))
-    in_doubt = set(claims["key"].filter(claims["in_doubt"]).to_pylist())
-    owners, unserved = {}, []
-    for claimant, own_rows in groupby(rows, itemgetter(0)):
-        wanted = {key: holder for _, holder, key in own_rows if owners.get(key) != holder}
-        if any(key in owners for key in wanted):
-            unserved.append(claimant)
-        elif any(key in in_doubt for key in wanted):
-            unserved.append(claimant)
-            in_doubt.update(wanted)
-        else:
+def _serve_in_order(claims: DataFrame) -> DataFrame:
+    schema = claims.select(*_CLAIM).schema
+    return materialize(fold_tangles(claims, ["claimant"], _serve_tangle, schema))
+
+
+def _serve_tangle(claims: Iterator[tuple]) -> Iterator[tuple]:
+    owners = {}
+    for claimant, own in groupby(claims, attrgetter("claimant")):
+        wanted = {claim.key: claim.holder for claim in own if owners.get(claim.key) != claim.holder}
+        if owners.keys().isdisjoint(wanted):
             owners |= wanted
-    return pa.table({"claimant": pa.array(unserved, claims["claimant"].type)})
+            yield from ((claimant, holder, key) for key, holder in wanted.items())

@@ -1,8 +1,9 @@
-"""The Spark session that the jobs are tuned for, and the one setting of their own."""
+"""The Spark session that the jobs are tuned for, and the settings of their own."""
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.turnstile.taskRows"
+TURN_ROWS_SETTING = "spark.turnstile.turnRows"
 DEFAULT_TASK_ROWS = 100_000
 
 RECOMMENDED_SETTINGS = {
@@ -30,3 +31,8 @@ def build_session(
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one key may stay together in a task before the key is split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def turn_rows(spark: SparkSession) -> int:
+    """How many rows a task may go through one by one and remember; by default ``task_rows``."""
+    return int(spark.conf.get(TURN_ROWS_SETTING, str(task_rows(spark))))
