@@ -32,11 +32,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its key; ``unique`` lists its other unique keys."""
+    """A table whose first field is its key; ``unique`` lists its other unique keys.
+
+    Rows that are appended go to one folder per month of the column ``month_of``, if there is one.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
+    month_of: str | None = None
 
     @property
     def key(self) -> str:
@@ -159,6 +163,7 @@ VISITS = Table(
         Field("entered_at", "timestamp_ntz", default=NOW),
         Field("pass_id", "bigint", optional=True, parent="passes"),
     ),
+    month_of="entered_at",
 )
 
 # change_id is set where a row of the change feed caused the entry.
@@ -167,7 +172,8 @@ PASS_HISTORY = Table(
     (
         Field("history_id", "bigint"),
         Field("change_id", "bigint", optional=True),
-        *PASSES.fields,
+        Field("pass_id", "bigint", parent="passes"),
+        *PASSES.fields[1:],
         Field("action", "string", width=50),
         Field("event_at", "timestamp_ntz", default=NOW),
     ),

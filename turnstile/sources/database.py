@@ -22,7 +22,7 @@ from turnstile.operators.rows import upsert_rows
 from turnstile.schema import INPUT_TABLES, Table
 from turnstile.sources.files import FileSystem
 from turnstile.sources.scratch import new_folder
-from turnstile.sources.writes import Append, Replace, ReplaceMonths, Upsert, Write
+from turnstile.sources.writes import Append, Replace, ReplaceMonths, Shrink, Upsert, Write
 
 Folder = str | os.PathLike
 
@@ -154,22 +154,28 @@ class Database:
 
     def _write(self, write: Write, folder: str) -> dict:
         """Write the files for one change, and return the table's new manifest entry."""
-        old = self._entry(write.table)
+        if isinstance(write, Shrink):
+            self.highest_id(INPUT_TABLES[write.table])
+        old = self._entry(write.table) or {}
+        month_of = write.month_of or old.get("month_of")
+        cluster_by = getattr(write, "cluster_by", ()) or old.get("cluster_by", ())
+        kept = {"month_of": month_of, "cluster_by": list(cluster_by)}
+        if "highest_id" in old:
+            kept["highest_id"] = (old["highest_id"][0], 0)
         match write:
-            case Replace():
-                return self._save(write.rows, folder, write.month_of, write.cluster_by)
-            case _ if old is None:
-                return self._save(write.rows, folder, write.month_of)
+            case _ if isinstance(write, Replace) or not old:
+                return kept | self._save(write.rows, folder, month_of, cluster_by)
             case Upsert():
-                return self._patch(old, write, folder)
+                return kept | self._patch(old, write, folder)
             case Append():
-                new = self._save(write.rows, folder, write.month_of)
+                declared = getattr(INPUT_TABLES.get(write.table), "month_of", None)
+                new = self._save(write.rows, folder, month_of or declared, cluster_by)
                 return {**old, "paths": old["paths"] + new["paths"]}
             case ReplaceMonths():
-                new = self._save(write.rows, folder, write.month_of)
-                replaced = {_month_of(path) for path in new["paths"]}
-                kept = [path for path in old["paths"] if _month_of(path) not in replaced]
-                return {**old, "paths": kept + new["paths"]}
+                new = self._save(write.rows, folder, month_of)
+                replaced = {*write.months, *map(_month_of, new["paths"])}
+                others = [path for path in old["paths"] if _month_of(path) not in replaced]
+                return {**old, "paths": others + new["paths"]}
         raise TypeError(f"unknown kind of write: {type(write).__name__}")
 
     def _patch(self, old: dict, write: Upsert, folder: str) -> dict:
@@ -177,7 +183,7 @@ class Database:
         patch = old.get("patch") or {"paths": [], "budget": self._size(old["paths"])}
         if patch["budget"] <= 0:
             merged = upsert_rows(self.table(write.table), write.rows, write.key)
-            return self._save(merged, folder, write.month_of)
+            return self._save(merged, folder, write.month_of, old.get("cluster_by", ()))
         patched = upsert_rows(self._read(old["schema"], patch["paths"]), write.rows, write.key)
         paths = self._save(patched, folder)["paths"]
         budget = patch["budget"] - self._size(paths)

@@ -1,6 +1,7 @@
 """The changes that a job can ask ``Database.publish`` to make to a table.
 
 ``month_of`` names a date or timestamp column; the rows then go to one folder per month of it.
+A table that was once laid out by month or clustered keeps that layout through later writes.
 """
 
 from collections.abc import Sequence
@@ -28,9 +29,16 @@ class Replace(Write):
     cluster_by: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class Shrink(Replace):
+    """Replace a stored table by rows that lack some of its own, whose ids are never used again."""
+
+
 @dataclass(frozen=True)
 class ReplaceMonths(Write):
-    """Replace the months that occur in the rows, and leave the other months' files alone."""
+    """Replace ``months`` and those that occur in the rows; leave the other months' files alone."""
+
+    months: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
