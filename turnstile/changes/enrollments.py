@@ -7,8 +7,9 @@ from turnstile.operators.rows import change_set, delete_rows, latest_per_key
 from turnstile.schema import CLASS_SESSIONS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import enrollment_changes
+from turnstile.sources.ledger import HANDLED_CHANGES
 from turnstile.sources.scratch import materialize
-from turnstile.sources.writes import Append, Replace
+from turnstile.sources.writes import Append, Replace, Shrink
 
 DELETED = "deleted_enrollments"
 
@@ -21,11 +22,12 @@ def release_seats(
     """Carry out the feed's enrollment deletes, and raise the capacity of their sessions.
 
     A session gains one seat for each statement that deleted from it, or with ``per_row`` one for
-    each deleted enrollment. Returns every session with its capacity under both rules. A rerun
-    finds the enrollments gone and frees nothing.
+    each deleted enrollment. Returns every session with its capacity under both rules. Each delete
+    is carried out once, and the id of a deleted enrollment is not given out again.
     """
     db = Database(spark, data_dir, out_dir)
     deletes = enrollment_changes(db.table("row_changes"), ["enrollment_delete"])
+    deletes = HANDLED_CHANGES.pending(db, deletes)
     first_deletes = deletes.groupBy("enrollment_id").agg(F.min("statement_id").alias("deleted_by"))
     kept, deleted = delete_rows(db.table("enrollments"), first_deletes, "enrollment_id")
     deleted = materialize(deleted)
@@ -40,9 +42,10 @@ def release_seats(
     sessions = db.table("class_sessions").join(freed, "session_id", "left").withColumns(raised)
     stored = sessions.withColumn("capacity", F.col("capacity_per_row" if per_row else "capacity"))
     db.publish(
-        Replace("enrollments", kept),
+        Shrink("enrollments", kept),
         Append(DELETED, deleted),
         Replace("class_sessions", stored.select(*CLASS_SESSIONS.columns)),
+        HANDLED_CHANGES.record(deletes),
     )
     remaining = db.table("enrollments").groupBy("session_id").count()
     return sessions.join(remaining, "session_id", "left").select(

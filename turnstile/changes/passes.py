@@ -28,6 +28,7 @@ from turnstile.sources.writes import Append, Replace
 
 REJECTED = "rejected_pass_changes"
 CHARGED = Ledger("charged_visits", "change_id")
+RECOMPUTED = Ledger("recomputed_pass_updates", "change_id")
 
 
 def pass_row_fault() -> Column:
@@ -75,12 +76,12 @@ def merge_pass_changes(
 def supersede_passes(
     spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
 ) -> DataFrame:
-    """Insert the feed's new passes as one batch, and deactivate their members' other passes.
+    """Insert the pending new passes as one batch, and deactivate their members' other passes.
 
     The passes of one batch do not affect each other. Returns every pass's resulting state.
     """
     db = Database(spark, data_dir, out_dir)
-    inserts = pass_changes(db.table("row_changes"), ["pass_insert"])
+    inserts = HANDLED_CHANGES.pending(db, pass_changes(db.table("row_changes"), ["pass_insert"]))
     usable = inserts.dropna(subset=["pass_id", "member_id", "is_active"])
     new = materialize(latest_per_key(usable, "pass_id", ["change_id"]).select(*PASSES.columns))
     stored = db.table("passes").withColumns(
@@ -88,7 +89,7 @@ def supersede_passes(
     )
     added = new.withColumns({"is_new": F.lit(True), "was_active": F.lit(False)})
     passes = upsert_rows(supersede(stored, new), added, "pass_id")
-    db.publish(Replace("passes", passes.select(*PASSES.columns)))
+    db.publish(Replace("passes", passes.select(*PASSES.columns)), HANDLED_CHANGES.record(usable))
     superseded = (F.col("was_active") & ~F.col("is_active")).alias("superseded")
     return passes.select("pass_id", "member_id", "is_new", "is_active", superseded)
 
@@ -103,17 +104,17 @@ def recompute_pass_status(
     """Give updated passes their last end date and uses, and derive their state from these.
 
     An updated pass that is in date and has uses left becomes active, whatever it was before.
-    Passes without an update are left alone. Returns every pass.
+    Passes without a pending update are left alone. Returns every pass.
     """
     db = Database(spark, data_dir, out_dir)
     terms = ("end_date", "max_uses", "uses")
-    updates = pass_changes(db.table("row_changes"), ["pass_update"])
-    usable = updates.dropna(subset=["end_date", "uses"])
+    updates = HANDLED_CHANGES.pending(db, pass_changes(db.table("row_changes"), ["pass_update"]))
+    usable = RECOMPUTED.pending(db, updates.dropna(subset=["end_date", "uses"]))
     last = usable.groupBy("pass_id").agg(F.max_by(F.struct(*terms), "change_id").alias("new"))
     values = {"updated": True} | fields_of("new", terms)
     stored = db.table("passes").withColumn("updated", F.lit(False))
     passes = recompute_state(update_from(stored, last, "pass_id", values), "updated", as_of.date())
-    db.publish(Replace("passes", passes.drop("updated")))
+    db.publish(Replace("passes", passes.drop("updated")), RECOMPUTED.record(usable))
     return passes.select("pass_id", "updated", *terms, "is_active")
 
 
