@@ -49,7 +49,7 @@ def stream_pass_changes(
 
     An invalid row is set aside alone. A valid one replaces or adds its pass, and an insert also
     deactivates its member's other passes, except those that its own statement wrote last. Expired
-    passes end up inactive, and each batch logs its net changes in the history.
+    passes end up inactive, even if no change arrives, and all net changes go to the history.
     """
     db = Database(spark, data_dir, out_dir)
 
@@ -76,7 +76,13 @@ def stream_pass_changes(
             HANDLED_CHANGES.record(pending),
         ]
 
+    before = db.last_batch("pass_changes")
     run_stream(db, "pass_changes", read_stream(db, ROW_CHANGES, pace), apply, pace)
+    if db.last_batch("pass_changes") == before:
+        lapsed = expire(tracked_passes(db), as_of.date()).where(is_changed())
+        if not lapsed.isEmpty():
+            swept = Upsert("passes", lapsed.drop("old"), ["pass_id"])
+            db.publish(swept, history_write(db, lapsed, as_of))
     return db.table("passes")
 
 

@@ -1,6 +1,6 @@
 """Running a file stream against the database, exactly once.
 
-Most streams here must count rows however late they come, so no watermark could ever clear a state
+The streams must count rows however late they come, so no watermark could ever clear a state
 store. Their state is kept in tables instead, of which a micro-batch writes only what it touches.
 A batch's writes and its number are published in one manifest: after a stop, Spark redelivers the
 last batch, and it is either skipped or applied for the first time.
@@ -48,7 +48,6 @@ def run_stream(
     rows: DataFrame,
     apply: Callable[[DataFrame], Sequence[Write]],
     pace: Pace,
-    output_mode: str = "append",
 ) -> None:
     """Publish ``apply(batch)`` for each micro-batch of ``rows``, resuming after a stop."""
 
@@ -56,14 +55,10 @@ def run_stream(
         if batch_id > db.last_batch(name):
             with scratch_scope():
                 db.publish(*apply(batch), batches={name: batch_id})
-        else:
-            # Stateful operators must still see a published batch, to bring their state up to it.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .trigger(**trigger)
         .option("checkpointLocation", f"{db.out_dir}/streams/{name}")
         .start()

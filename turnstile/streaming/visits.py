@@ -79,40 +79,27 @@ def stream_attendance_counts(
 
 
 def stream_hourly_entries(
-    spark: SparkSession,
-    data_dir: Folder,
-    *,
-    out_dir: Folder | None = None,
-    pace: Pace = Pace(),
-    lateness: str = "45 days",
+    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a board of entries per clock hour, and of those without a pass, current; return it.
 
-    The open hours live in Spark's state store, so a batch reads no table. An hour is final once
-    the stream has seen a visit ``lateness`` after it; ``stream_attendance_counts`` is the job for
-    counts that never close.
+    A batch's counts are added to the hours that it touches. No hour is ever closed, so a visit
+    counts however late it arrives, and one with a wrong date disturbs no other.
     """
     db = Database(spark, data_dir, out_dir)
+    hour_start = from_epoch_seconds(F.floor(epoch_seconds("entered_at") / 3600) * 3600)
 
-    # Watermarks need an instant. Taking the wall clock as UTC gives one without any zone's gaps.
-    event_time = F.timestamp_seconds(epoch_seconds("entered_at"))
-    hour_start = from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_start")
-    counts = (
-        read_stream(db, VISITS, pace)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(
-            F.count("*").alias("visit_count"),
-            F.count_if(F.isnull("pass_id")).alias("without_pass"),
+    def apply(visits: DataFrame) -> list[Write]:
+        counts = visits.groupBy(hour_start.alias("hour_start")).agg(
+            F.count("*").alias("visit_count"), F.count_if(F.isnull("pass_id")).alias("without_pass")
         )
-        .select(hour_start, "visit_count", "without_pass")
-    )
-
-    def apply(changed_hours: DataFrame) -> list[Write]:
-        return [Upsert(HOURLY_ENTRIES, changed_hours, ["hour_start"])]
+        if db.has(HOURLY_ENTRIES):
+            counts = materialize(counts)
+            known = db.table(HOURLY_ENTRIES).join(counts, "hour_start", "left_semi")
+            counts = known.unionByName(counts).groupBy("hour_start").sum().toDF(*counts.columns)
+        return [Upsert(HOURLY_ENTRIES, counts, ["hour_start"])]
 
-    run_stream(db, "hourly_entries", counts, apply, pace, output_mode="update")
+    run_stream(db, "hourly_entries", read_stream(db, VISITS, pace), apply, pace)
     return db.table(HOURLY_ENTRIES, or_empty=_HOURLY_SCHEMA)
 
 
