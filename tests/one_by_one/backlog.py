@@ -1,54 +1,46 @@
-"""Both feeds merged by time and applied one event at a time."""
+"""Both feeds merged by time and applied one event at a time, to tables that are searched afresh."""
 
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Callable
 
 from tests.gyms import Gym
 from tests.one_by_one import statements
 from tests.one_by_one.desk import Desk, fold
 
 
-class Replay(Desk):
-    """``holders`` remembers who has held each unique value since the replay began."""
+def events_of(gym: Gym) -> list[tuple]:
+    """Each event's time, feed, id, kind and rows, in order."""
+    events = [
+        (call["requested_at"], "desk_requests", call["request_id"], call["kind"], [call])
+        for call in gym.rows("desk_requests")
+    ]
+    for rows in statements.statements(gym.rows("row_changes"), "kind"):
+        when = min(row["changed_at"] for row in rows)
+        events.append((when, "row_changes", rows[0]["statement_id"], rows[0]["kind"], rows))
+    return sorted(events)
+
 
+class Replay(Desk):
     def __init__(self, gym: Gym):
         super().__init__(gym)
         self.gym = gym
-        self.stored_people = set(self.people)
         self.sessions, self.enrollments = gym.by_id("class_sessions"), gym.by_id("enrollments")
-        self.stored_seats = {key: self._seat(row) for key, row in self.enrollments.items()}
-        self.holders = defaultdict(set)
-        for key, member in self.members.items():
-            for value in (("DUPLICATE_ID", "member", key), *self._identity(member)):
-                self.holders[value].add(key)
-        for key, seat in self.stored_seats.items():
-            self.holders[seat].add(key)
-            self.holders["DUPLICATE_ID", "enrollment", key].add(key)
-
-    def run(self, last_ids: dict[str, int]) -> list[dict]:
-        """Apply everything, numbering new rows after ``last_ids``, and return the outcomes."""
-        self.last_id |= last_ids
-        events = [
-            (call["requested_at"], "desk_requests", call["request_id"], call["kind"], [call])
-            for call in self.gym.rows("desk_requests")
-        ]
-        for rows in statements.statements(self.gym.rows("row_changes"), "kind"):
-            when = min(row["changed_at"] for row in rows)
-            events.append((when, "row_changes", rows[0]["statement_id"], rows[0]["kind"], rows))
-        outcomes = []
-        for *event, rows in sorted(events):
+        for table in ("members", "passes"):
+            self.last_id[table] = max(self.last_id[table], 10**15 - 1)
+
+    def run(self) -> list[dict]:
+        """Apply everything, and return the outcomes."""
+        outcomes, today = [], None
+        for *event, rows in events_of(self.gym):
             outcome = dict(zip(("happened_at", "feed", "event_id", "kind"), event))
+            if today != (today := outcome["happened_at"].date()):
+                self.sweep(today)
             status = self._handle(outcome["kind"], rows) or "ACCEPTED"
+            if "pass" in outcome["kind"]:
+                self.sweep(today)
             outcomes.append(outcome | {"row_count": len(rows), "status": status})
-        self.sweep()
         return outcomes
 
-    def sign_up_clash(self, form: dict) -> str | None:
-        values = [
-            ("DUPLICATE_NATIONAL_ID", fold(form["national_id"])),
-            ("DUPLICATE_EMAIL", fold(form["email"])),
-        ]
-        return self._claim([(value, ("call", form["request_id"])) for value in values])
-
     def _handle(self, kind: str, rows: list[dict]) -> str | None:
         match kind:
             case "check_in":
@@ -62,49 +54,47 @@ class Replay(Desk):
             case "pass_insert":
                 return statements.write_passes(self, rows)
             case "pass_update":
-                return statements.write_passes(self, [self._closed_at_cap(row) for row in rows])
+                return self._update_passes(rows)
             case "member_insert" | "member_update":
-                return self._write_members(kind, rows)
+                return self._write_members(rows)
             case "enrollment_delete":
                 return self._delete_enrollments(rows)
-        return self._write_enrollments(kind, rows)
+        return self._write_enrollments(rows)
 
     def _look_up(self, wanted: str | None) -> str | None:
         held = map(self.national_id_of, self.members.values())
         return None if wanted is not None and fold(wanted[:8]) in held else "NOT_FOUND"
 
-    def _claim(self, claims: list[tuple]) -> str | None:
-        """Take all the (value, holder) claims, or none and name the clash."""
-        claims = [(value, holder) for value, holder in claims if holder not in self.holders[value]]
-        clashes = [
-            value[0]
-            for value, holder in claims
-            if self.holders[value] or any(v == value and h != holder for v, h in claims)
-        ]
-        if clashes:
-            return max(clashes)
-        for value, holder in claims:
-            self.holders[value].add(holder)
+    def _update_passes(self, rows: list[dict]) -> str | None:
+        if fault := statements.first(statements.pass_fault(row, self) for row in rows):
+            return fault
+        for row in rows:
+            if row["pass_id"] in self.passes:
+                has_uses = row["max_uses"] is None or row["uses"] < row["max_uses"]
+                self.put_pass(row | {"is_active": has_uses})
         return None
 
-    def _write_members(self, kind: str, rows: list[dict]) -> str | None:
-        faults = (statements.member_fault(row, self.stored_people) for row in rows)
-        if fault := statements.first(faults):
+    def _write_members(self, rows: list[dict]) -> str | None:
+        def identity(member: dict) -> set:
+            national_id, email = self.national_id_of(member), fold(member["email"])
+            return {("DUPLICATE_NATIONAL_ID", national_id), ("DUPLICATE_EMAIL", email)}
+
+        if fault := statements.first(statements.member_fault(row, self.people) for row in rows):
             return fault
-        claims = [(value, row["member_id"]) for row in rows for value in self._identity(row)]
-        if clash := self._claim(claims + self._id_claims(kind, rows, "member")):
-            return clash
         known = {row["member_id"] for row in rows} & self.members.keys()
         was_active = {key for key in known if self.members[key]["is_active"]}
-        for row in rows:
-            statements.write_member(self, row)
+        if clash := _write(self.members, "member_id", rows, identity):
+            return clash
         inactive = {key for key in known if not self.members[key]["is_active"]}
         if inactive & was_active:
             for key in inactive:
                 self.close_passes(key)
         return None
 
-    def _write_enrollments(self, kind: str, rows: list[dict]) -> str | None:
+    def _write_enrollments(self, rows: list[dict]) -> str | None:
+        def seat(row: dict) -> set:
+            return {("ALREADY_ENROLLED", row["member_id"], row["session_id"])}
+
         for row in rows:
             if row["enrollment_id"] is None:
                 return "MISSING_FIELD"
@@ -112,43 +102,35 @@ class Replay(Desk):
                 return "UNKNOWN_MEMBER"
             if row["session_id"] not in self.sessions:
                 return "UNKNOWN_SESSION"
-        seats = [(self._seat(row), row["enrollment_id"]) for row in rows]
-        claims = [(seat, key) for seat, key in seats if self.stored_seats.get(key) != seat]
-        if clash := self._claim(claims + self._id_claims(kind, rows, "enrollment")):
-            return clash
-        for row in rows:
-            key = row["enrollment_id"]
-            if kind == "enrollment_insert":
-                self.enrollments[key] = row | {"created_at": row["changed_at"]}
-            elif key in self.enrollments:
-                self.enrollments[key] |= row
-        return None
+        sessions = {row["session_id"] for row in rows}
+        return _write(
+            self.enrollments, "enrollment_id", rows, seat, lambda row: row["session_id"] in sessions
+        )
 
     def _delete_enrollments(self, rows: list[dict]) -> None:
         keys = {row["enrollment_id"] for row in rows} & self.enrollments.keys()
         for session_id in {self.enrollments.pop(key)["session_id"] for key in keys}:
             if session_id in self.sessions:
                 self.sessions[session_id]["capacity"] += 1
-        for key in keys & self.stored_seats.keys():
-            self.holders[self.stored_seats[key]].discard(key)
-
-    def _identity(self, member: dict) -> list[tuple]:
-        national_id = self.national_id_of(member)
-        return [("DUPLICATE_NATIONAL_ID", national_id), ("DUPLICATE_EMAIL", fold(member["email"]))]
-
-    @staticmethod
-    def _id_claims(kind: str, rows: list[dict], table: str) -> list[tuple]:
-        inserts = rows if kind.endswith("insert") else []
-        return [
-            (("DUPLICATE_ID", table, row[f"{table}_id"]), ("row", row["change_id"]))
-            for row in inserts
-        ]
-
-    @staticmethod
-    def _seat(row: dict) -> tuple:
-        return "ALREADY_ENROLLED", row["member_id"], row["session_id"]
-
-    @staticmethod
-    def _closed_at_cap(row: dict) -> dict:
-        comparable = None not in (row["uses"], row["max_uses"], row["is_active"])
-        return row | {"is_active": False} if comparable and row["uses"] >= row["max_uses"] else row
+
+
+def _write(
+    table: dict, key: str, rows: list[dict], unique: Callable, may_clash: Callable = bool
+) -> str | None:
+    """Write the rows to a copy of the table, and keep it unless a row has gained a used value."""
+    trial, clashes = dict(table), []
+    for row in rows:
+        if row["kind"].endswith("update"):
+            if row[key] in trial:
+                trial[row[key]] = trial[row[key]] | row
+        elif row[key] in trial:
+            clashes.append("DUPLICATE_ID")
+        else:
+            trial[row[key]] = row | dict(created_at=row["changed_at"], birth_date=None, notes=None)
+    uses = Counter(value for row in filter(may_clash, trial.values()) for value in unique(row))
+    for written in {row[key] for row in rows} & trial.keys():
+        gained = unique(trial[written]) - (unique(table[written]) if written in table else set())
+        clashes += [value[0] for value in gained if uses[value] > 1]
+    if not clashes:
+        table.update(trial)
+    return max(clashes, default=None)

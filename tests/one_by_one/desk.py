@@ -27,7 +27,8 @@ def by_call(call: dict):
 class Desk:
     """The tables as dicts by id. Each method changes them and returns the call's outcome."""
 
-    def __init__(self, gym: Gym):
+    def __init__(self, gym: Gym, daily_type: int = 1, caps: dict | None = None):
+        self.daily_type, self.caps = daily_type, caps or {"diario": 1, "ocho": 8}
         self.people, self.members = gym.by_id("people"), gym.by_id("members")
         self.types, self.passes = gym.by_id("pass_types"), {}
         self.pass_ids_of = defaultdict(set)
@@ -57,9 +58,9 @@ class Desk:
         for row in self.passes_of(member_id):
             row["is_active"] &= spare(row)
 
-    def sweep(self) -> None:
+    def sweep(self, today: date = TODAY) -> None:
         for row in self.passes.values():
-            row["is_active"] &= row["end_date"] >= TODAY
+            row["is_active"] &= row["end_date"] >= today
 
     def put_visit(self, visit: dict) -> None:
         self.visits[visit["visit_id"]] = visit
@@ -80,7 +81,7 @@ class Desk:
             return outcome | {"status": "NO_VALID_PASS"}
         chosen = min(valid, key=lambda row: (row["end_date"], row["pass_id"]))
         outcome |= {"pass_id": chosen["pass_id"], "uses_after": chosen["uses"]}
-        capped, daily = chosen["max_uses"] is not None, chosen["type_id"] == 1
+        capped, daily = chosen["max_uses"] is not None, chosen["type_id"] == self.daily_type
         if capped and chosen["uses"] >= chosen["max_uses"]:
             return outcome | {"status": "NO_USES_LEFT"}
         key = "pass_id" if by_pass else "member_id"
@@ -107,7 +108,7 @@ class Desk:
         if start == end:
             return refused | {"status": "SAME_DAY_RANGE"}
         self.close_passes(call["member_id"])
-        cap = {"diario": 1, "ocho": 8}.get(fold(self.types[call["type_id"]]["type_name"]))
+        cap = self.caps.get(fold(self.types[call["type_id"]]["type_name"]))
         made = {"pass_id": self.next_id("passes"), "max_uses": cap, "uses": 0, "is_active": True}
         self.put_pass(call | made | {"status": "ACCEPTED"})
         return self.passes[made["pass_id"]]

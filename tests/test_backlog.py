@@ -1,29 +1,82 @@
-"""The replay of both feeds equals handling every call and statement in time order."""
+"""The replay of both feeds equals handling every call and statement in time order.
 
-from tests.gyms import assert_same_rows, records
-from tests.one_by_one.backlog import Replay
+The names, national ids and emails here are made up for the tests.
+"""
+
+from datetime import date, datetime, timedelta
+
+from tests.gyms import Gym, assert_same_rows, records
+from tests.one_by_one.backlog import Replay, events_of
 from tests.runs import runs_of
 from turnstile import jobs
+from turnstile.schema import INPUT_TABLES
+from turnstile.sources.database import Database
 
 
-def _last_written_id(gym, outcomes: list[dict], table: str, key: str, *kinds: str) -> int:
-    """New ids follow the stored ones and those that accepted statements bring along."""
-    accepted = {(row["event_id"], row["kind"]) for row in outcomes if row["status"] == "ACCEPTED"}
-    rows = gym.rows("row_changes", *kinds)
-    written = [row[key] for row in rows if (row["statement_id"], row["kind"]) in accepted]
-    return max([*gym.by_id(table), *written])
+def _assert_replayed(gym: Gym, outcomes, db: Database) -> None:
+    replay = Replay(gym)
+    assert_same_rows(outcomes, replay.run())
+    for table in ("people", "members", "passes", "visits", "enrollments"):
+        assert_same_rows(db.table(table), getattr(replay, table).values())
+    assert_same_rows(db.table("class_sessions"), replay.sessions.values())
 
 
 @runs_of(jobs.replay_full_backlog)
 def test_replay_full_backlog(run):
-    gym, decided = run.gym, records(run.result)
-    last_ids = {
-        "members": _last_written_id(gym, decided, "members", "member_id", "member_insert"),
-        "passes": _last_written_id(gym, decided, "passes", "pass_id", "pass_insert", "pass_update"),
-    }
-    replay = Replay(gym)
-    assert_same_rows(run.result, replay.run(last_ids))
+    _assert_replayed(run.gym, run.result, run.db)
 
-    for table in ("people", "members", "passes", "visits", "enrollments"):
-        assert_same_rows(run.db.table(table), getattr(replay, table).values())
-    assert_same_rows(run.db.table("class_sessions"), replay.sessions.values())
+
+def test_cutting_the_backlog_in_two_changes_nothing(spark, messy_gym, make_gym, out_dir):
+    tables = {name: messy_gym.rows(name) for name in INPUT_TABLES}
+    events, early = events_of(messy_gym), {"desk_requests": [], "row_changes": []}
+    for _, feed, _, _, rows in events[: len(events) // 2]:
+        early[feed] += rows
+    jobs.replay_full_backlog(spark, make_gym(**tables | early), out_dir=out_dir)
+    outcomes = jobs.replay_full_backlog(spark, messy_gym.folder, out_dir=out_dir)
+    _assert_replayed(messy_gym, outcomes, Database(spark, out_dir))
+
+
+def test_what_is_given_up_is_free_and_what_is_made_can_be_named(spark, make_gym):
+    def sign_up(national_id: str, email: str) -> dict:
+        form = dict(national_id=national_id, last_name="Ruiz", first_name="Eva", email=email)
+        return form | {"kind": "register"}
+
+    def member(kind: str, member_id: int, person_id: int, email: str) -> dict:
+        values = dict(member_id=member_id, person_id=person_id, email=email, is_active=True)
+        return values | {"kind": f"member_{kind}"}
+
+    def seat(kind: str, enrollment_id: int, session_id: int) -> dict:
+        values = dict(enrollment_id=enrollment_id, member_id=1, session_id=session_id)
+        return values | {"kind": f"enrollment_{kind}"}
+
+    spent = dict(pass_id=1, member_id=1, type_id=1, max_uses=8, uses=8, is_active=False)
+    spent |= dict(start_date=date(2025, 2, 1), end_date=date(2025, 4, 1))
+    script = [
+        (seat("insert", 1, 1), "ACCEPTED"),
+        (seat("insert", 2, 1), "ALREADY_ENROLLED"),
+        (seat("delete", 1, 1), "ACCEPTED"),
+        (seat("insert", 1, 1), "ACCEPTED"),
+        (seat("update", 1, 2), "ACCEPTED"),
+        (seat("insert", 2, 1), "ACCEPTED"),
+        (sign_up("2", "old@example.test"), "DUPLICATE_EMAIL"),
+        (member("update", 1, 1, "new@example.test"), "ACCEPTED"),
+        (member("insert", 5, 2, "five@example.test"), "UNKNOWN_PERSON"),
+        (sign_up("2", "old@example.test"), "ACCEPTED"),
+        (member("insert", 5, 2, "five@example.test"), "DUPLICATE_NATIONAL_ID"),
+        (member("update", 9, 1, "nobody@example.test"), "ACCEPTED"),
+        (sign_up("3", "nobody@example.test"), "ACCEPTED"),
+        (member("update", 10**15, 2, "moved@example.test"), "ACCEPTED"),
+        (sign_up("4", "old@example.test"), "ACCEPTED"),
+        (dict(kind="check_in", member_id=1), "NO_VALID_PASS"),
+        (spent | dict(kind="pass_update", max_uses=16), "ACCEPTED"),
+        (dict(kind="check_in", member_id=1), "ACCEPTED"),
+    ]
+    feeds = {"desk_requests": [], "row_changes": []}
+    for minute, (event, _) in enumerate(script):
+        at = datetime(2025, 3, 1) + timedelta(minutes=minute)
+        feed = "desk_requests" if event["kind"] in ("register", "check_in") else "row_changes"
+        feeds[feed].append(event | dict(requested_at=at, changed_at=at, statement_id=minute))
+    stored = dict(people=[{}], pass_types=[{}], passes=[spent], class_sessions=[{}, {}])
+    folder = make_gym(members=[{"email": "old@example.test"}], **stored, **feeds)
+    outcomes = records(jobs.replay_full_backlog(spark, folder).orderBy("happened_at"))
+    assert [row["status"] for row in outcomes] == [status for _, status in script]

@@ -4,8 +4,10 @@ from collections import Counter
 
 from tests.gyms import assert_same_rows, tuples
 from tests.one_by_one.desk import Desk, by_call, by_entry, fold
-from tests.runs import runs_of
+from tests.runs import Run, run_job, runs_of
 from turnstile import jobs
+from turnstile.desk.admission import Policy
+from turnstile.functions.passes import PassRules
 from turnstile.schema import PASSES
 
 
@@ -64,9 +66,18 @@ def test_register_members(run):
 
 @runs_of(jobs.replay_front_desk)
 def test_replay_front_desk(run):
-    desk = Desk(run.gym)
+    _assert_replayed(run, Desk(run.gym), by_pass=False)
+
+
+def test_replay_front_desk_under_other_rules(spark, messy_gym, out_dir):
+    options = dict(policy=Policy.BY_PASS, rules=PassRules(2, {"LIBRE": 3}))
+    run = run_job(spark, jobs.replay_front_desk, messy_gym, out_dir, **options)
+    _assert_replayed(run, Desk(messy_gym, daily_type=2, caps={"libre": 3}), by_pass=True)
+
+
+def _assert_replayed(run: Run, desk: Desk, by_pass: bool) -> None:
     outcomes = [
-        desk.check_in(call, by_pass=False)
+        desk.check_in(call, by_pass)
         if call["kind"] == "check_in"
         else desk.activate_pass(call)
         for call in sorted(run.gym.rows("desk_requests", "check_in", "activate_pass"), key=by_call)

@@ -1,8 +1,9 @@
 """Jobs can be run again, and can be run on nothing."""
 
 import inspect
+from datetime import date
 
-from tests.gyms import assert_same_rows, records
+from tests.gyms import assert_same_rows, records, values
 from tests.runs import run_each
 from turnstile.jobs import JOBS
 from turnstile.sources.database import Database
@@ -16,7 +17,7 @@ _WRITING_JOBS = [
 # Jobs whose result has rows even when the tables have none.
 _ROWS_FROM_NOTHING = {
     "attendance_by_weekday_hour": 168,
-    "constraint_summary": 75,
+    "constraint_summary": 90,
     "forecast_hourly_visits": 336,
     "publish_snapshot": 48,
     "write_clustered": 1,
@@ -37,6 +38,46 @@ def test_a_second_run_changes_no_table(spark, messy_gym, out_dir, subtests):
                 assert_same_rows(second.table(table), records(first.table(table)))
 
 
+def test_a_rerun_undoes_nothing_that_another_job_did_in_between(spark, make_gym, out_dir, subtests):
+    terms = dict(pass_id=1, member_id=1, type_id=1, max_uses=1, uses=0, is_active=True)
+    terms |= dict(start_date=date(2025, 3, 1), end_date=date(2025, 4, 1))
+    folder = make_gym(
+        members=[{}, {}],
+        passes=[terms],
+        class_sessions=[{"capacity": 5}],
+        enrollments=[{}],
+        desk_requests=[dict(kind="check_in", member_id=1)],
+        row_changes=[
+            terms | {"kind": "pass_insert"},
+            terms | {"kind": "pass_update"},
+            dict(kind="enrollment_delete", enrollment_id=1),
+            dict(kind="enrollment_insert", member_id=2, session_id=1, status="Activa"),
+        ],
+    )
+    between = {
+        "release_seats": "book_classes",
+        "supersede_passes": "check_in_by_member",
+        "recompute_pass_status": "check_in_by_member",
+    }
+
+    def snapshots(first: str) -> list[Database]:
+        taken = []
+        for name in (first, between[first], first):
+            JOBS[name](spark, folder, out_dir=out_dir / first)
+            taken.append(Database(spark, out_dir / first))
+        return taken
+
+    for name, run in run_each(snapshots, between).items():
+        with subtests.test(name):
+            _, second, third = run.result()
+            if name == "release_seats":
+                assert values(second.table("enrollments"), "enrollment_id", "member_id") == [(2, 2)]
+            else:
+                assert values(second.table("passes"), "uses", "is_active") == [(1, False)]
+            for table in second.published:
+                assert_same_rows(third.table(table), records(second.table(table)))
+
+
 def test_jobs_leave_alone_the_calls_that_another_has_handled(spark, messy_gym, out_dir):
     JOBS["activate_passes"](spark, messy_gym.folder, out_dir=out_dir)
     replayed = JOBS["replay_front_desk"](spark, messy_gym.folder, out_dir=out_dir)

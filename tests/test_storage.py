@@ -1,6 +1,6 @@
 """Publishing is all or nothing, and never touches what is already there."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -10,11 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.gyms import assert_same_rows, values
+from tests.gyms import Gym, assert_same_rows, records, values
 from tests.runs import runs_of
 from turnstile import jobs
+from turnstile.plain_sql import plain_sql
+from turnstile.relations import visits_on
 from turnstile.schema import STORED_TABLES
 from turnstile.sources.database import Database
+from turnstile.sources.feeds import check_in_requests
 from turnstile.sources.scratch import materialize, scratch_scope, shared_folder
 from turnstile.sources.writes import Append, Replace, Upsert
 
@@ -166,6 +169,33 @@ def test_the_summary_does_not_count_stored_feed_visits_twice(spark, make_gym, ou
     assert values(summary, "visit_count") == [1]
 
 
+def test_the_summary_equals_a_fresh_one_after_other_jobs(spark, messy_gym, out_dir, tmp_path):
+    jobs.refresh_monthly_attendance(spark, messy_gym.folder, out_dir=out_dir)
+    for job in (jobs.check_in_by_member, jobs.load_visits, jobs.insert_visit_statements):
+        job(spark, messy_gym.folder, out_dir=out_dir)
+        summary = jobs.refresh_monthly_attendance(spark, messy_gym.folder, out_dir=out_dir)
+
+        visits = records(Database(spark, out_dir).table("visits"))
+        waiting = [] if job is jobs.insert_visit_statements else messy_gym.rows("row_changes")
+        now = Gym.write(tmp_path / job.__name__, visits=visits, row_changes=waiting)
+        assert_same_rows(summary, records(now.sql(plain_sql(jobs.refresh_monthly_attendance))))
+
+
+def test_check_ins_and_snapshots_keep_the_month_folders_and_read_few(spark, make_gym, out_dir):
+    days = [datetime(2024, 3, 2), datetime(2025, 3, 1)]
+    folder = make_gym(
+        visits=[dict(entered_at=datetime(2024, month, 1)) for month in range(1, 13)],
+        passes=[dict(start_date=date(2024, 1, 1))],
+        desk_requests=[dict(kind="check_in", member_id=1, entered_at=day) for day in days],
+    )
+    for job in (jobs.write_clustered, jobs.check_in_by_pass, jobs.publish_snapshot):
+        job(spark, folder, out_dir=out_dir)
+        db = Database(spark, out_dir)
+        assert all(path.parent.name.startswith("month=") for path in _files(db.table("visits")))
+    read = _files(visits_on(db, check_in_requests(db.table("desk_requests"))))
+    assert {path.parent.name for path in read} == {"month=2024-03", "month=2025-03"}
+
+
 def test_backfill_changes_only_missing_passes(spark, messy_gym, out_dir):
     result = jobs.backfill_visit_passes(spark, messy_gym.folder, out_dir=out_dir)
     filled = dict(values(result, "visit_id", "pass_id"))

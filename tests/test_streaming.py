@@ -7,7 +7,7 @@ from operator import itemgetter
 
 import pytest
 
-from tests.gyms import Gym, assert_same_rows, records, write_rows
+from tests.gyms import Gym, assert_same_rows, records, values, write_rows
 from tests.one_by_one import statements
 from tests.one_by_one.desk import Desk, by_call
 from tests.runs import Run, run_each, run_job
@@ -15,6 +15,7 @@ from turnstile import jobs
 from turnstile.plain_sql import plain_sql
 from turnstile.schema import INPUT_TABLES
 from turnstile.sources.database import Database
+from turnstile.streaming import check_ins
 from turnstile.streaming.runner import Pace
 
 
@@ -44,7 +45,7 @@ _CASES = {
     "bursts_shuffled": (jobs.stream_check_in_bursts, "desk_requests", itemgetter("request_id")),
     "dedupe": (jobs.stream_dedupe_visits, "visits", itemgetter("visit_id")),
     "counts": (jobs.stream_attendance_counts, "visits", itemgetter("visit_id")),
-    "hourly": (jobs.stream_hourly_entries, "visits", lambda row: f"{row['entered_at']:%Y-%m}"),
+    "hourly": (jobs.stream_hourly_entries, "visits", itemgetter("visit_id")),
 }
 
 
@@ -129,7 +130,7 @@ def test_a_hot_account_that_keeps_switching_days(spark, make_gym, as_if_large):
     assert_same_rows(jobs.stream_check_in_by_member(spark, gym.folder), outcomes)
 
 
-def test_a_late_call_unites_two_bursts(spark, empty_gym, tmp_path, out_dir):
+def test_a_late_call_unites_two_bursts(spark, empty_gym, tmp_path, out_dir, monkeypatch):
     feed, start = Feed(empty_gym, "desk_requests", tmp_path / "gym"), datetime(2025, 3, 1)
 
     def bursts_after(*seconds: int) -> list[int]:
@@ -142,6 +143,32 @@ def test_a_late_call_unites_two_bursts(spark, empty_gym, tmp_path, out_dir):
 
     assert bursts_after(0, 10, 20, 140, 150, 160) == [3, 3]
     assert bursts_after(80) == [7]
+    assert bursts_after(220, 9000, 9001) == [8]
+
+    merge, merged = check_ins.merge_intervals, []
+
+    def counting(rows, *arguments, **options):
+        merged.append(rows.count())
+        return merge(rows, *arguments, **options)
+
+    monkeypatch.setattr(check_ins, "merge_intervals", counting)
+    assert sorted(bursts_after(8940)) == [3, 8]
+    assert merged == [2]
+
+
+def test_a_visit_dated_years_ahead_costs_the_board_no_other(spark, empty_gym, tmp_path):
+    feed, hour = Feed(empty_gym, "visits", tmp_path / "gym"), datetime(2025, 3, 1, 9)
+    for number, days in enumerate([0, 900, 0, -400, 0]):
+        feed.deliver([dict(visit_id=number, entered_at=hour + timedelta(days, minutes=number))])
+    board = jobs.stream_hourly_entries(spark, feed.folder, pace=Pace(files_per_batch=1))
+    assert values(board, "visit_count") == [1, 3, 1]
+
+
+def test_passes_expire_though_no_change_arrives(spark, messy_gym, tmp_path, out_dir):
+    folder, desk = Feed(messy_gym, "row_changes", tmp_path / "gym").folder, Desk(messy_gym)
+    desk.sweep()
+    assert_same_rows(jobs.stream_pass_changes(spark, folder, out_dir=out_dir), desk.passes.values())
+    assert set(values(Database(spark, out_dir).table("pass_history"), "action")) == {"VENCER"}
 
 
 @pytest.mark.parametrize(

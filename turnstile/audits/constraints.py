@@ -1,6 +1,6 @@
 """Audits of the stored tables against the constraints declared in ``turnstile.schema``."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,72 +10,102 @@ from turnstile.audits.findings import RowCheck, findings, run_row_checks
 from turnstile.functions.bits import bit
 from turnstile.functions.formats import has_format
 from turnstile.functions.text import match_key
+from turnstile.lifecycle.history import unlogged_feed_entries
 from turnstile.operators.joins import lookup
 from turnstile.operators.rows import union_all
-from turnstile.schema import STORED_TABLES, TIME, Table
+from turnstile.schema import PASS_HISTORY, PASSES, STORED_TABLES, TIME, Table
 from turnstile.sources.database import Database, Folder
+from turnstile.sources.feeds import pass_changes
 from turnstile.sources.scratch import materialize
 
+# The tables under audit, each with its rows.
+Audited = Mapping[Table, DataFrame]
+
 
 def unique_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every primary key that repeats, and every row that shares a unique key with another."""
-    db = Database(spark, data_dir)
-    parts = [_repeated_primary_keys(db)]
-    for table in STORED_TABLES:
-        for columns in table.unique:
-            text = [name for name in columns if table.field(name).type == "string"]
-            keyed = db.table(table.name).withColumns({name: match_key(name) for name in text})
-            sharing = lookup(keyed, _repeated(keyed, columns), columns, "left_semi")
-            parts.append(findings(sharing, table, "UNIQUE", columns))
-    return union_all(parts)
+    return _repeated_keys(_stored(Database(spark, data_dir)))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every non-null value that names a parent row which does not exist."""
-    db = Database(spark, data_dir)
-    tables = {table.name: db.table(table.name) for table in STORED_TABLES}
-    parts = []
-    for table in STORED_TABLES:
-        for field in table.fields:
-            if field.parent:
-                children = tables[table.name].where(F.isnotnull(field.name))
-                orphans = children.join(tables[field.parent], field.name, "left_anti")
-                parts.append(findings(orphans, table, "FOREIGN_KEY", [field.name]))
-    return union_all(parts)
+    stored = _stored(Database(spark, data_dir))
+    return _orphans(stored, stored)
 
 
 def check_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every stored value that fails its CHECK, is no valid time (TYPE) or is too long (WIDTH)."""
-    return _check_rows(Database(spark, data_dir), _value_checks)
+    return _check_rows(_stored(Database(spark, data_dir)), value_checks)
+
+
+def pass_history_violations(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Every key, mandatory value and reference that the feed's pass history would violate.
+
+    The history is that of ``pass_history_rows``, but is not stored. A pass exists if it is stored
+    or the feed inserts it; members and pass types must be stored.
+    """
+    db = Database(spark, data_dir)
+    logged = db.table(PASS_HISTORY.name, or_empty=PASS_HISTORY.ddl).dropna(subset="change_id")
+    history = {PASS_HISTORY: logged.unionByName(unlogged_feed_entries(db).rows)}
+    inserted = pass_changes(db.table("row_changes"), ["pass_insert"])
+    return _all_findings(history, _stored(db) | {PASSES: union_all([db.table("passes"), inserted])})
 
 
 def constraint_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """Every declared constraint, NOT_NULL included, with its number of ``violations``.
+    """Every declared constraint of the stored tables and the pass history, with its ``violations``.
 
-    Constraints that hold are listed with 0, so the result can be tracked from run to run.
+    NOT_NULL is included. Constraints that hold are listed with 0, so the result can be tracked from
+    run to run.
     """
-    declared = [(table.name, *rule) for table in STORED_TABLES for rule in _declared_rules(table)]
-    found = union_all(
-        [
-            unique_violations(spark, data_dir),
-            foreign_key_violations(spark, data_dir),
-            _check_rows(Database(spark, data_dir), _value_and_null_checks),
-        ]
-    )
+    db = Database(spark, data_dir)
+    tables = _stored(db) | {PASS_HISTORY: db.table(PASS_HISTORY.name, or_empty=PASS_HISTORY.ddl)}
+    declared = [(table.name, *rule) for table in tables for rule in _declared_rules(table)]
     constraint = ["table_name", "rule", "column_names"]
+    found = _all_findings(tables, tables)
     counts = found.groupBy(*constraint).agg(F.count("*").alias("violations"))
     listed = spark.createDataFrame(pa.table(list(zip(*declared)), names=constraint))
     return listed.join(counts, constraint, "left").fillna({"violations": 0})
 
 
+def _stored(db: Database) -> dict[Table, DataFrame]:
+    return {table: db.table(table.name) for table in STORED_TABLES}
+
+
+def _all_findings(tables: Audited, parents: Audited) -> DataFrame:
+    by_row = _check_rows(tables, _value_and_null_checks)
+    return union_all([_repeated_keys(tables), _orphans(tables, parents), by_row])
+
+
+def _repeated_keys(tables: Audited) -> DataFrame:
+    parts = [_repeated_primary_keys(tables)]
+    for table, rows in tables.items():
+        for columns in table.unique:
+            text = [name for name in columns if table.field(name).type == "string"]
+            keyed = rows.withColumns({name: match_key(name) for name in text})
+            sharing = lookup(keyed, _repeated(keyed, columns), columns, "left_semi")
+            parts.append(findings(sharing, table, "UNIQUE", columns))
+    return union_all(parts)
+
+
+def _orphans(tables: Audited, parents: Audited) -> DataFrame:
+    by_name, parts = {table.name: rows for table, rows in parents.items()}, []
+    for table, rows in tables.items():
+        for field in table.fields:
+            if field.parent:
+                children = rows.where(F.isnotnull(field.name))
+                orphans = children.join(by_name[field.parent], field.name, "left_anti")
+                parts.append(findings(orphans, table, "FOREIGN_KEY", [field.name]))
+    return union_all(parts)
+
+
 def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).count().where(F.col("count") > 1)
 
 
-def _repeated_primary_keys(db: Database) -> DataFrame:
+def _repeated_primary_keys(tables: Audited) -> DataFrame:
     """Ids are first shuffled as bitmaps of 64. Only blocks with more rows than ids are searched."""
     ids = union_all(
-        findings(db.table(table.name), table, "PRIMARY_KEY", [table.key]) for table in STORED_TABLES
+        findings(rows, table, "PRIMARY_KEY", [table.key]) for table, rows in tables.items()
     )
     blocks = ids.withColumn("block", F.shiftright("row_key", 6))
     distinct_ids = F.bit_count(F.bit_or(bit(F.pmod("row_key", F.lit(64)).cast("int"))))
@@ -85,15 +115,16 @@ def _repeated_primary_keys(db: Database) -> DataFrame:
     return _repeated(suspects, ids.columns).drop("count")
 
 
-def _check_rows(db: Database, checks_of: Callable[[Table], Iterator[RowCheck]]) -> DataFrame:
+def _check_rows(tables: Audited, checks_of: Callable[[Table], Iterator[RowCheck]]) -> DataFrame:
     return union_all(
-        run_row_checks(db.table(table.name), F.lit(table.name), table.key, checks)
-        for table in STORED_TABLES
+        run_row_checks(rows, F.lit(table.name), table.key, checks)
+        for table, rows in tables.items()
         if (checks := list(checks_of(table)))
     )
 
 
-def _value_checks(table: Table) -> Iterator[RowCheck]:
+def value_checks(table: Table) -> Iterator[RowCheck]:
+    """The table's declared checks, time formats and widths."""
     for field in table.fields:
         if field.check:
             yield RowCheck("CHECK", field.name, ~F.expr(field.check))
@@ -104,7 +135,7 @@ def _value_checks(table: Table) -> Iterator[RowCheck]:
 
 
 def _value_and_null_checks(table: Table) -> Iterator[RowCheck]:
-    yield from _value_checks(table)
+    yield from value_checks(table)
     for field in table.fields:
         if not field.optional:
             yield RowCheck("NOT_NULL", field.name, F.isnull(field.name))

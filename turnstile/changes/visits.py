@@ -1,29 +1,23 @@
-"""Applying the feed's visits to the entry log and to its monthly summary."""
+"""Applying the feed's visits to the entry log."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import month_start
 from turnstile.functions.logic import first_match
-from turnstile.functions.visits import PASS_DAY, combined_visit_totals, pass_day_key, visit_totals
+from turnstile.functions.visits import PASS_DAY, pass_day_key
 from turnstile.operators.claims import flag_outranked, grant_claims
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import assign_ids
-from turnstile.operators.rows import months_of
 from turnstile.relations import flag_taken_days
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import visit_inserts
-from turnstile.sources.ledger import HANDLED_CHANGES, Ledger
+from turnstile.sources.ledger import HANDLED_CHANGES
 from turnstile.sources.scratch import materialize
-from turnstile.sources.writes import Append, Replace, ReplaceMonths
+from turnstile.sources.writes import Append
 
 STATEMENT_OUTCOMES = "visit_statement_outcomes"
 REJECTED = "rejected_visit_changes"
-SUMMARY = "monthly_attendance"
-SUMMARISED = Ledger("summarised_visits", "change_id")
-
-_MEMBER_MONTH = ["member_id", "month_start"]
 
 
 def insert_visit_statements(
@@ -50,33 +44,6 @@ def insert_visit_statements(
     return db.table(STATEMENT_OUTCOMES)
 
 
-def refresh_monthly_attendance(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
-) -> DataFrame:
-    """Merge the feed's new visits into the summary per member and month, and return the summary.
-
-    The first run builds the summary from the stored visits. After that the entry log is not read
-    again: only the months that new visits fall in are read and rewritten.
-    """
-    db = Database(spark, data_dir, out_dir)
-    if not db.has(SUMMARY):
-        _start_summary(db)
-
-    visits = visit_inserts(db.table("row_changes")).select("change_id", "member_id", "entered_at")
-    fresh = materialize(SUMMARISED.pending(db, visits.dropna()))
-    touched = db.table(SUMMARY, months=months_of(fresh, "entered_at"))
-    merged = (
-        touched.unionByName(_summary(fresh, new=True))
-        .groupBy(*_MEMBER_MONTH)
-        .agg(*combined_visit_totals(), F.sum("new_visits").alias("new_visits"))
-    )
-    db.publish(
-        ReplaceMonths(SUMMARY, merged.select(*touched.columns), month_of="month_start"),
-        SUMMARISED.record(fresh),
-    )
-    return db.table(SUMMARY)
-
-
 def is_invalid_visit() -> Column:
     """Whether an inserted row lacks its time or names a member or a pass that is not known."""
     unknown_pass = F.isnotnull("pass_id") & ~F.col("known_pass")
@@ -93,23 +60,9 @@ def pass_day_claims(rows: DataFrame, statement: str) -> DataFrame:
     )
 
 
-def _start_summary(db: Database) -> None:
-    """Summarise the entry log. Changes that it already reflects will not count again."""
-    writes = [Replace(SUMMARY, _summary(db.table("visits"), new=False), month_of="month_start")]
-    if db.has(HANDLED_CHANGES.table):
-        writes.append(SUMMARISED.record(db.table(HANDLED_CHANGES.table)))
-    db.publish(*writes)
-
-
-def _summary(visits: DataFrame, new: bool) -> DataFrame:
-    count, first, last = visit_totals()
-    by_month = visits.groupBy("member_id", month_start("entered_at").alias("month_start"))
-    return by_month.agg(count, F.count_if(F.lit(new)).alias("new_visits"), first, last)
-
-
 def _checked(db: Database, rows: DataFrame) -> DataFrame:
     """Add ``taken``, ``known_member`` and ``known_pass``."""
-    rows = flag_taken_days(rows, db.table("visits"))
+    rows = flag_taken_days(rows, db)
     rows = flag_matches(rows, db.table("members"), "member_id", "known_member")
     return flag_matches(rows, db.table("passes"), "pass_id", "known_pass")
 

@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.clock import BACKLOG_TIME
 from turnstile.functions.logic import accepted, any_null, first_match
-from turnstile.functions.passes import USES_BY_TYPE_NAME
-from turnstile.functions.text import match_key
+from turnstile.functions.passes import PassRules
 from turnstile.lifecycle.history import pass_writes, tracked_passes
 from turnstile.lifecycle.rules import expire, supersede
 from turnstile.operators.joins import flag_matches, lookup
@@ -32,6 +30,7 @@ def activate_passes(
     out_dir: Folder | None = None,
     as_of: datetime = BACKLOG_TIME,
     allow_same_day: bool = False,
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """Handle the pending purchases in request order, and return all outcomes.
 
@@ -40,7 +39,7 @@ def activate_passes(
     """
     db = Database(spark, data_dir, out_dir)
     requests = HANDLED_CALLS.pending(db, activation_requests(db.table("desk_requests")))
-    purchases = judge_purchases(db, requests, ["request_id"], allow_same_day)
+    purchases = judge_purchases(db, requests, ["request_id"], rules, allow_same_day)
     bought = expire(new_passes(purchases), as_of.date())
     stored = expire(supersede(tracked_passes(db), purchases.where(accepted())), as_of.date())
     outcomes = lookup(
@@ -57,22 +56,24 @@ def activate_passes(
 
 
 def judge_purchases(
-    db: Database, requests: DataFrame, order: Sequence[str], allow_same_day: bool = False
+    db: Database,
+    requests: DataFrame,
+    order: Sequence[str],
+    rules: PassRules,
+    allow_same_day: bool = False,
 ) -> DataFrame:
     """Check purchases against the stored members, and give the accepted ones a ``pass_id``."""
     active_members = db.table("members").where("is_active")
     requests = flag_matches(requests, active_members, "member_id", "member_is_active")
-    judged = with_purchase_status(requests, db.table("pass_types"), allow_same_day)
+    judged = with_purchase_status(requests, db.table("pass_types"), rules, allow_same_day)
     return assign_ids(judged, "pass_id", order, after=db.highest_id(PASSES), where=accepted())
 
 
 def with_purchase_status(
-    requests: DataFrame, pass_types: DataFrame, allow_same_day: bool = False
+    requests: DataFrame, pass_types: DataFrame, rules: PassRules, allow_same_day: bool = False
 ) -> DataFrame:
     """Add ``status`` and the type's ``max_uses`` to requests that say if ``member_is_active``."""
-    caps = F.create_map(*map(F.lit, chain.from_iterable(USES_BY_TYPE_NAME.items())))
-    cap = F.try_element_at(caps, match_key("type_name"))
-    types = pass_types.select("type_id", "type_name", cap.alias("max_uses"))
+    types = pass_types.select("type_id", "type_name", rules.max_uses().alias("max_uses"))
     start, end = F.col("start_date"), F.col("end_date")
     status = first_match(
         MEMBER_NOT_ACTIVE=~F.col("member_is_active"),

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from turnstile.desk.handover import share_out
 from turnstile.functions.logic import first_match, is_true
-from turnstile.functions.passes import CHARGE_ORDER, DAILY_TYPE_ID, used_up
+from turnstile.functions.passes import CHARGE_ORDER, PassRules, used_up
 from turnstile.operators.intervals import days_in_ranges
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import running
 from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import union_all
-from turnstile.relations import entry_days
+from turnstile.relations import entry_days, visits_on
+from turnstile.sources.database import Database
 from turnstile.sources.scratch import materialize
 
 _PASS = ("pass_id", "type_id", "max_uses", "uses")
@@ -47,17 +48,22 @@ class Policy(StrEnum):
 
 
 def decide_check_ins(
-    requests: DataFrame, passes: DataFrame, visits: DataFrame, policy: Policy, order: Sequence[str]
+    db: Database, requests: DataFrame, policy: Policy, rules: PassRules, order: Sequence[str]
 ) -> DataFrame:
     """Add ``pass_id``, ``status`` and ``uses_after`` to the requests, taken in ``order``.
 
     Requests need ``request_id``, ``member_id`` and ``visit_date``, and are read several times.
     """
-    slots = slots_of(requests, order)
-    options = days_in_ranges(slots, passes.where("is_active"), "member_id", "visit_date")
-    entries = entry_days(visits, policy.entry_key, requests)
+    passes = db.table("passes").where("is_active")
+    options, visits = in_parallel(
+        db.spark,
+        partial(days_in_ranges, slots_of(requests, order), passes, "member_id", "visit_date"),
+        partial(visits_on, db, requests),
+    )
+    asked = options if policy is Policy.BY_PASS else requests
+    entries = entry_days(visits, policy.entry_key, asked)
     options = flag_matches(options, entries, [policy.entry_key, "visit_date"], "entered")
-    return admit(requests, options, policy, order)
+    return admit(requests, options, policy, rules, order)
 
 
 def slots_of(requests: DataFrame, order: Sequence[str], slot: Sequence[str] = _DAY) -> DataFrame:
@@ -69,6 +75,7 @@ def admit(
     requests: DataFrame,
     options: DataFrame,
     policy: Policy,
+    rules: PassRules,
     order: Sequence[str],
     account: Sequence[str] = ("member_id",),
     slot: Sequence[str] = _DAY,
@@ -78,7 +85,7 @@ def admit(
     An option says in ``entered`` whether an entry from outside the slot already counts against
     that pass on that day. Its uses are counted per ``pass_id``, or per ``quota_id`` if given.
     """
-    options = materialize(_described(options, policy, slot))
+    options = materialize(_described(options, policy, rules, slot))
     offered = materialize(_with_first_choice(requests, options, account, slot))
     closable = is_true("closable")
     contested = offered.where(closable & F.col("contested"))
@@ -93,7 +100,7 @@ def admit(
         NO_VALID_PASS=F.isnull("pass_id"),
         NO_USES_LEFT=used_up(),
         ACCEPTED=F.col("admitted"),
-        DAILY_PASS_USED=F.col("type_id") == DAILY_TYPE_ID,
+        DAILY_PASS_USED=rules.is_daily(),
         otherwise="DUPLICATE_DAY",
     )
     spent = (F.col("admitted") & F.isnotnull("max_uses")).cast("int")
@@ -101,13 +108,15 @@ def admit(
     return verdicts.select(*requests.columns, "pass_id", status.alias("status"), uses_after)
 
 
-def _described(options: DataFrame, policy: Policy, slot: Sequence[str]) -> DataFrame:
+def _described(
+    options: DataFrame, policy: Policy, rules: PassRules, slot: Sequence[str]
+) -> DataFrame:
     """The options with what the policy makes of them.
 
     A pass is ``closable`` if it has a cap and uses left. One that is active though used up never
     closes: it refuses every check-in and hides the passes behind it.
     """
-    once_a_day = F.lit(policy is Policy.BY_PASS) | (F.col("type_id") == DAILY_TYPE_ID)
+    once_a_day = F.lit(policy is Policy.BY_PASS) | rules.is_daily()
     return options.select(
         *slot,
         *_PASS,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from turnstile.desk.admission import Policy, decide_check_ins
 from turnstile.functions.logic import accepted
+from turnstile.functions.passes import PassRules
 from turnstile.lifecycle.rules import spend_uses
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.parallel import in_parallel
@@ -26,36 +27,43 @@ CALL_ORDER = ("requested_at", "request_id")
 
 
 def check_in_by_member(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """Admit or refuse the pending check-ins, recording visits and spending uses.
 
     A daily pass is refused once its member has entered that day; other passes may enter again.
     """
-    return check_in(Database(spark, data_dir, out_dir), Policy.BY_MEMBER)
+    return check_in(Database(spark, data_dir, out_dir), Policy.BY_MEMBER, rules)
 
 
 def check_in_by_pass(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """As ``check_in_by_member``, under the stricter rule of one entry per pass and day."""
-    return check_in(Database(spark, data_dir, out_dir), Policy.BY_PASS)
+    return check_in(Database(spark, data_dir, out_dir), Policy.BY_PASS, rules)
 
 
-def check_in(db: Database, policy: Policy) -> DataFrame:
+def check_in(db: Database, policy: Policy, rules: PassRules = PassRules()) -> DataFrame:
     """Admit or refuse the pending check-ins in order of entry, and return all outcomes.
 
     An admitted check-in becomes a visit and spends a use of a capped pass. The others are refused
     with NO_VALID_PASS, NO_USES_LEFT, DAILY_PASS_USED or DUPLICATE_DAY, and change nothing.
     """
     pending = materialize(HANDLED_CALLS.pending(db, check_in_requests(db.table("desk_requests"))))
-    passes = db.table("passes")
-    decided = decide_check_ins(pending, passes, db.table("visits"), policy, ENTRY_ORDER)
+    decided = decide_check_ins(db, pending, policy, rules, ENTRY_ORDER)
     outcomes = numbered_outcomes(db, decided, ENTRY_ORDER)
     visits = outcomes.where(accepted()).select(*VISITS.columns)
     db.publish(
         Append("visits", visits),
-        Replace("passes", spend_uses(passes, visits).select(*PASSES.columns)),
+        Replace("passes", spend_uses(db.table("passes"), visits).select(*PASSES.columns)),
         Append(OUTCOMES, outcomes),
         HANDLED_CALLS.record(outcomes),
     )
@@ -70,14 +78,15 @@ def numbered_outcomes(db: Database, decided: DataFrame, order: Sequence[str]) ->
     )
 
 
-def check_in_policy_comparison(spark: SparkSession, data_dir: Folder) -> DataFrame:
+def check_in_policy_comparison(
+    spark: SparkSession, data_dir: Folder, *, rules: PassRules = PassRules()
+) -> DataFrame:
     """How many check-ins and members get each pair of statuses under the two policies."""
     db = Database(spark, data_dir)
     requests = materialize(check_in_requests(db.table("desk_requests")))
 
     def statuses(policy: Policy) -> DataFrame:
-        passes, visits = db.table("passes"), db.table("visits")
-        decided = decide_check_ins(requests, passes, visits, policy, ENTRY_ORDER)
+        decided = decide_check_ins(db, requests, policy, rules, ENTRY_ORDER)
         return decided.withColumnRenamed("status", f"status_by_{policy}")
 
     by_member, by_pass = in_parallel(spark, *(partial(statuses, policy) for policy in Policy))

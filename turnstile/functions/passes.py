@@ -1,22 +1,41 @@
 """What can be said about a pass from its own columns."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from turnstile.functions.logic import ColumnOrName, as_column, first_match, is_true
-
-# The pass type that admits once a day under every check-in policy.
-DAILY_TYPE_ID = 1
-
-# The uses that a new pass gets, by the name of its type. All other types are unlimited.
-USES_BY_TYPE_NAME = {"diario": 1, "ocho": 8}
+from turnstile.functions.text import match_key
 
 # Of several valid passes, the first in this order is charged.
 CHARGE_ORDER = ("end_date", "pass_id")
 
 
+@dataclass(frozen=True)
+class PassRules:
+    """What a gym's pass types mean.
+
+    ``daily_type_id`` admits once a day under every check-in policy. ``uses_by_type_name`` has the
+    uses that a new pass gets, ignoring case; all other types are unlimited.
+    """
+
+    daily_type_id: int = 1
+    uses_by_type_name: Mapping[str, int] = field(default_factory=lambda: {"diario": 1, "ocho": 8})
+
+    def is_daily(self) -> Column:
+        return F.col("type_id") == self.daily_type_id
+
+    def max_uses(self) -> Column:
+        """The cap of a new pass, by its ``type_name``."""
+        cap = F.lit(None).cast("int")
+        for name, uses in self.uses_by_type_name.items():
+            cap = F.when(match_key("type_name") == match_key(F.lit(name)), uses).otherwise(cap)
+        return cap
+
+
 def remaining_uses(max_uses: ColumnOrName = "max_uses", uses: ColumnOrName = "uses") -> Column:
     """Null for an unlimited pass, negative for an overdrawn one."""
     return as_column(max_uses) - as_column(uses)

@@ -20,6 +20,7 @@ from turnstile.audits.constraints import (
     check_violations,
     constraint_summary,
     foreign_key_violations,
+    pass_history_violations,
     unique_violations,
 )
 from turnstile.audits.feeds import (
@@ -38,13 +39,15 @@ from turnstile.audits.timetable import instructor_double_bookings
 from turnstile.audits.uploads import not_null_violations, type_violations
 from turnstile.changes.enrollments import enrollment_change_set, release_seats
 from turnstile.changes.members import cascade_member_deactivation, merge_member_changes
+from turnstile.changes.merges import merge_duplicate_members
 from turnstile.changes.passes import (
     consume_pass_uses,
     merge_pass_changes,
     recompute_pass_status,
     supersede_passes,
 )
-from turnstile.changes.visits import insert_visit_statements, refresh_monthly_attendance
+from turnstile.changes.summary import refresh_monthly_attendance
+from turnstile.changes.visits import insert_visit_statements
 from turnstile.desk.activation import activate_passes
 from turnstile.desk.booking import book_classes
 from turnstile.desk.check_in import (
@@ -56,6 +59,8 @@ from turnstile.desk.check_in import (
 from turnstile.desk.registration import register_members
 from turnstile.lifecycle.history import pass_history_rows
 from turnstile.lifecycle.sweeps import expire_passes, expire_passes_at_instant, nightly_pass_close
+from turnstile.loads.inbox import load_upload_inbox
+from turnstile.loads.migration import migrate_database
 from turnstile.loads.uploads import load_class_sessions, load_members, load_passes, load_visits
 from turnstile.models.forecast import forecast_hourly_visits
 from turnstile.models.no_shows import predict_class_no_show
@@ -134,6 +139,7 @@ JOBS = {
         release_seats,
         enrollment_change_set,
         merge_member_changes,
+        merge_duplicate_members,
         cascade_member_deactivation,
         merge_pass_changes,
         supersede_passes,
@@ -145,10 +151,13 @@ JOBS = {
         load_passes,
         load_class_sessions,
         load_visits,
+        load_upload_inbox,
+        migrate_database,
         unique_violations,
         foreign_key_violations,
         check_violations,
         constraint_summary,
+        pass_history_violations,
         duplicate_national_ids,
         duplicate_daily_visits,
         invalid_pass_dates,

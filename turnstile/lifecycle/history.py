@@ -56,14 +56,19 @@ def pass_history_rows(
     that alter nothing leave no entry. Nothing is validated: the history shows what was written.
     """
     db = Database(spark, data_dir, out_dir)
+    db.publish(unlogged_feed_entries(db))
+    return db.table("pass_history").where(F.isnotnull("change_id"))
+
+
+def unlogged_feed_entries(db: Database) -> Write:
+    """The history entries of the feed's pass changes that the history does not have yet."""
     changes = pass_changes(db.table("row_changes")).where(F.isnotnull("pass_id"))
     chained = running(changes, "pass_id", ["change_id"], previous={"written": image()})
     compared = lookup(chained, tracked_passes(db).select("pass_id", "old"), "pass_id").withColumns(
         {"old": F.coalesce("written", "old"), "event_at": F.col("changed_at")}
     )
     unlogged = Ledger("pass_history", "change_id").pending(db, compared)
-    db.publish(_entries(db, unlogged, order="change_id"))
-    return db.table("pass_history").where(F.isnotnull("change_id"))
+    return _entries(db, unlogged, order="change_id")
 
 
 def _entries(db: Database, revised: DataFrame, order: str) -> Write:

@@ -5,7 +5,7 @@ Columns other than those of a pass, such as its ``old`` image, are passed throug
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.logic import fields_of, is_true
@@ -41,7 +41,7 @@ def spend_uses(passes: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def recompute_state(passes: DataFrame, changed: str, today: date) -> DataFrame:
+def recompute_state(passes: DataFrame, changed: str, today: Column | date) -> DataFrame:
     """Where ``changed`` is true, derive the state from uses and end date alone.
 
     This also reopens a pass that was switched off on purpose, so it must not follow ``supersede``.

@@ -45,9 +45,7 @@ def load_members(
     line already has.
     """
     db = Database(spark, data_dir, out_dir)
-    national_ids = db.table("people").select("person_id", "national_id")
-    lines = lookup(_pending_lines(db, MEMBERS, as_of), national_ids, "person_id")
-    lines = materialize(flag_taken_identities(lines.withColumns(identity_keys()), db))
+    lines = materialize(with_identities(db, pending_lines(db, MEMBERS, as_of)))
     flagged = _flag_repeats(lines, lines, "id_key", "id_repeats")
     flagged = _flag_repeats(flagged, lines, "email_key", "email_repeats")
     taken = F.col("id_taken") | F.col("email_taken") | F.col("id_repeats") | F.col("email_repeats")
@@ -67,9 +65,9 @@ def load_passes(
     new, end up inactive, and every change is logged in the history.
     """
     db = Database(spark, data_dir, out_dir)
-    lines = _refuse(_pending_lines(db, PASSES, as_of), INVALID_DATES=date_fault().isNotNull())
+    lines = pending_lines(db, PASSES, as_of)
     lines = _numbered(db, PASSES, materialize(expire(lines, as_of.date())))
-    loaded = _loaded_rows(PASSES, lines)
+    loaded = loaded_rows(PASSES, lines)
     stored = expire(supersede(tracked_passes(db), loaded), as_of.date())
     return _publish(db, PASSES, lines, *pass_writes(db, union_all([stored, loaded]), as_of))
 
@@ -86,9 +84,7 @@ def load_class_sessions(
     A file loads whole or not at all: beside a refused line, its sound lines are FILE_REJECTED.
     """
     db = Database(spark, data_dir, out_dir)
-    has_seats = F.expr(CLASS_SESSIONS.field("capacity").check)
-    lines = _pending_lines(db, CLASS_SESSIONS, as_of)
-    lines = materialize(_refuse(lines, INVALID_CAPACITY=~has_seats))
+    lines = materialize(pending_lines(db, CLASS_SESSIONS, as_of))
     spoiled = lines.where(~_sound()).select("source_file").distinct()
     flagged = flag_matches(lines, spoiled, "source_file", "spoiled")
     return _append(db, CLASS_SESSIONS, _refuse(flagged, FILE_REJECTED=F.col("spoiled")))
@@ -103,12 +99,55 @@ def load_visits(
 ) -> DataFrame:
     """Load entry logs. A second visit of one pass on one day is a DUPLICATE_DAY."""
     db = Database(spark, data_dir, out_dir)
-    lines = _pending_lines(db, VISITS, as_of)
+    lines = pending_lines(db, VISITS, as_of)
     lines = materialize(lines.withColumn("visit_date", day_of("entered_at")))
-    flagged = _flag_repeats(flag_taken_days(lines, db.table("visits")), lines, PASS_DAY, "repeats")
+    flagged = _flag_repeats(flag_taken_days(lines, db), lines, PASS_DAY, "repeats")
     return _append(db, VISITS, _refuse(flagged, DUPLICATE_DAY=F.col("taken") | F.col("repeats")))
 
 
+def pending_lines(db: Database, table: Table, as_of: datetime) -> DataFrame:
+    """The table's lines without an outcome, parsed, with the ``status`` that each has by itself."""
+    uploaded = db.table("import_rows").where(F.col("target_table") == table.name)
+    pending = Ledger(_outcome_table(table), "line_id").pending(db, uploaded)
+    lines = parse_lines(pending, table, as_of)
+    for field in UPLOAD_FIELDS[table.name]:
+        if field.parent:
+            flagged = flag_matches(lines, db.table(field.parent), field.name, "has_parent")
+            orphan = F.isnotnull(field.name) & ~F.col("has_parent")
+            lines = _refuse(flagged, UNKNOWN_PARENT=orphan).drop("has_parent")
+    if table is PASSES:
+        return _refuse(lines, INVALID_DATES=date_fault().isNotNull())
+    if table is CLASS_SESSIONS:
+        return _refuse(lines, INVALID_CAPACITY=~F.expr(table.field("capacity").check))
+    return lines
+
+
+def with_identities(db: Database, member_lines: DataFrame) -> DataFrame:
+    """Add each line's identity keys, and whether stored members have taken them."""
+    lines = lookup(member_lines, db.table("people").select("person_id", "national_id"), "person_id")
+    return flag_taken_identities(lines.withColumns(identity_keys()), db)
+
+
+def loaded_rows(table: Table, lines: DataFrame) -> DataFrame:
+    return apply_defaults(lines.where(_sound()), table)
+
+
+def refused_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(~_sound()).select(*IMPORT_ROWS.columns, "status")
+
+
+def outcomes_write(table: Table, lines: DataFrame) -> Write:
+    """The outcomes of numbered lines, after which no load reads these lines again."""
+    names = [field.name for field in UPLOAD_FIELDS[table.name]]
+    outcomes = lines.select(
+        "line_id",
+        F.coalesce("status", F.lit("LOADED")).alias("status"),
+        table.key,
+        *(F.when(_sound(), F.col(name)).alias(name) for name in names),
+    )
+    return Append(_outcome_table(table), outcomes)
+
+
 def _outcome_table(table: Table) -> str:
     return f"{table.name}_load_outcomes"
 
@@ -122,19 +161,6 @@ def _refuse(lines: DataFrame, **faults: Column) -> DataFrame:
     return lines.withColumn("status", F.coalesce("status", first_match(**faults)))
 
 
-def _pending_lines(db: Database, table: Table, as_of: datetime) -> DataFrame:
-    """The table's lines without an outcome, parsed and with their parents checked."""
-    uploaded = db.table("import_rows").where(F.col("target_table") == table.name)
-    pending = Ledger(_outcome_table(table), "line_id").pending(db, uploaded)
-    lines = parse_lines(pending, table, as_of)
-    for field in UPLOAD_FIELDS[table.name]:
-        if field.parent:
-            flagged = flag_matches(lines, db.table(field.parent), field.name, "has_parent")
-            orphan = F.isnotnull(field.name) & ~F.col("has_parent")
-            lines = _refuse(flagged, UNKNOWN_PARENT=orphan).drop("has_parent")
-    return lines
-
-
 def _flag_repeats(rows: DataFrame, lines: DataFrame, keys: Keys, flag: str) -> DataFrame:
     """Add ``flag``: whether an earlier sound one of ``lines`` has the row's key."""
     firsts = lines.where(_sound()).groupBy(*key_list(keys)).agg(F.min("line_id").alias(flag))
@@ -145,23 +171,11 @@ def _numbered(db: Database, table: Table, lines: DataFrame) -> DataFrame:
     return assign_ids(lines, table.key, ["line_id"], after=db.highest_id(table), where=_sound())
 
 
-def _loaded_rows(table: Table, lines: DataFrame) -> DataFrame:
-    return apply_defaults(lines.where(_sound()), table)
-
-
 def _append(db: Database, table: Table, lines: DataFrame) -> DataFrame:
     lines = _numbered(db, table, lines)
-    return _publish(db, table, lines, Append(table.name, _loaded_rows(table, lines)))
+    return _publish(db, table, lines, Append(table.name, loaded_rows(table, lines)))
 
 
 def _publish(db: Database, table: Table, lines: DataFrame, *writes: Write) -> DataFrame:
-    names = [field.name for field in UPLOAD_FIELDS[table.name]]
-    outcomes = lines.select(
-        "line_id",
-        F.coalesce("status", F.lit("LOADED")).alias("status"),
-        table.key,
-        *(F.when(_sound(), F.col(name)).alias(name) for name in names),
-    )
-    refused = lines.where(~_sound()).select(*IMPORT_ROWS.columns, "status")
-    db.publish(*writes, Append(REJECTED, refused), Append(_outcome_table(table), outcomes))
+    db.publish(*writes, Append(REJECTED, refused_lines(lines)), outcomes_write(table, lines))
     return db.table(_outcome_table(table))

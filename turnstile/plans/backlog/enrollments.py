@@ -3,36 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.logic import fields_of, first_match, is_true
-from turnstile.operators.joins import flag_matches, lookup
-from turnstile.operators.rows import union_all, update_from
+from turnstile.functions.logic import first_match
+from turnstile.operators.joins import flag_matches
+from turnstile.operators.ordering import running
+from turnstile.operators.rows import delete_rows, latest_per_key, union_all, update_from
+from turnstile.operators.uniqueness import judge_writes, unique_keys
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.members import MemberStage
-from turnstile.plans.backlog.timeline import Backlog, Stage, claims_on, tagged
+from turnstile.plans.backlog.timeline import Backlog, Stage
 from turnstile.schema import ENROLLMENTS
 from turnstile.sources.database import Database
+from turnstile.sources.feeds import ENROLLMENT_KINDS
 from turnstile.sources.scratch import materialize
-from turnstile.sources.writes import Replace
+from turnstile.sources.writes import Replace, Shrink
 
-_VALUES = ("member_id", "session_id", "status")
+_ORDER = ["tick", "change_id"]
 
 
 def replay_enrollments(db: Database, backlog: Backlog, members: MemberStage) -> Stage:
-    kinds = ("enrollment_insert", "enrollment_update")
-    rows = backlog.rows_of(kinds, "changed_at", "enrollment_id", *_VALUES)
-    deletes = backlog.rows_of(("enrollment_delete",), "enrollment_id")
-    refusals = _refusals(db, rows, deletes, members)
-    enrollments = materialize(_apply(db, timeline.unrefused(rows, refusals), deletes))
+    values = ("enrollment_id", "member_id", "session_id", "status")
+    rows = backlog.rows_of(ENROLLMENT_KINDS, "changed_at", *values).select("*", timeline.action())
+    faults = materialize(_faults(db, rows.where("action != 'delete'"), members))
 
-    deleted = enrollments.where(F.isnotnull("deleted_at"))
-    freed = deleted.groupBy("session_id").agg(F.count_distinct("deleted_at").alias("statements"))
-    capacity = (F.col("capacity") + F.col("statements")).cast("int")
-    sessions = update_from(db.table("class_sessions"), freed, "session_id", {"capacity": capacity})
-    kept = enrollments.where(F.isnull("deleted_at")).select(*ENROLLMENTS.columns)
-    return Stage(refusals, [Replace("enrollments", kept), Replace("class_sessions", sessions)])
+    holder = F.col("enrollment_id").cast("string").alias("holder")
+    keys = unique_keys(ALREADY_ENROLLED=F.concat_ws("/", "member_id", "session_id")).alias("keys")
+    sound = timeline.unrefused(rows, faults).dropna(subset="enrollment_id")
+    verdicts = judge_writes(
+        sound.select(*_ORDER, "action", holder, keys), db.table("enrollments").select(holder, keys)
+    )
+    applied = rows.join(verdicts.where("applied"), "change_id", "left_semi")
+    return Stage(faults.union(timeline.refusals_of(verdicts)), _writes(db, applied))
 
 
-def _refusals(db: Database, rows: DataFrame, deletes: DataFrame, members: MemberStage) -> DataFrame:
+def _faults(db: Database, rows: DataFrame, members: MemberStage) -> DataFrame:
     checked = timeline.flag_existing(rows, members.states, "member_id", "known_member")
     checked = flag_matches(checked, db.table("class_sessions"), "session_id", "known_session")
     fault = first_match(
@@ -40,41 +43,25 @@ def _refusals(db: Database, rows: DataFrame, deletes: DataFrame, members: Member
         UNKNOWN_MEMBER=~F.col("known_member"),
         UNKNOWN_SESSION=~F.col("known_session"),
     )
-
-    enrollment = tagged("enrollment", "enrollment_id")
-    seat = tagged("seat", "member_id", "session_id")
-    inserts = rows.where(F.col("kind") == "enrollment_insert")
-    claims = claims_on(rows, enrollment, ALREADY_ENROLLED=seat).union(
-        claims_on(inserts, tagged("row", "change_id"), DUPLICATE_ID=enrollment)
-    )
-    never = F.lit(timeline.NEVER)
-    holdings = F.array(
-        F.struct(enrollment.alias("key"), never.alias("until")),
-        F.struct(seat.alias("key"), F.coalesce("deleted_at", never).alias("until")),
-    )
-    first_deletes = deletes.groupBy("enrollment_id").agg(F.min("tick").alias("deleted_at"))
-    stored = db.table("enrollments").join(first_deletes, "enrollment_id", "left")
-    held = stored.select(enrollment.alias("holder"), F.inline(holdings))
-    return timeline.with_clashes(timeline.first_faults(checked, fault), claims, held)
+    return timeline.first_faults(checked, fault)
 
 
-def _apply(db: Database, rows: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Every stored or inserted enrollment with its last values, and its ``deleted_at`` tick."""
-    is_insert = F.col("kind") == "enrollment_insert"
-    inserted = rows.where(is_insert).withColumnRenamed("changed_at", "created_at")
-    enrollments = union_all([timeline.stored(db, "enrollments"), inserted]).select(
-        *ENROLLMENTS.columns, F.col("tick").alias("added_at")
-    )
-    exists = F.col("tick") > F.col("added_at")
-    effective = lookup(deletes, enrollments.select("enrollment_id", "added_at"), "enrollment_id")
-    ends = effective.where(exists).groupBy("enrollment_id").agg(F.min("tick").alias("deleted_at"))
-    enrollments = enrollments.join(ends, "enrollment_id", "left")
+def _writes(db: Database, applied: DataFrame) -> list[Replace]:
+    """An enrollment dates from its last insert, and is deleted from the session it was last in."""
+    named = applied.select("enrollment_id").distinct()
+    untouched, stored = delete_rows(timeline.stored(db, "enrollments"), named, "enrollment_id")
+    created = F.when(F.col("action") == "insert", F.col("changed_at"))
+    history = materialize(union_all([stored, applied.withColumn("created_at", created)]))
+    earlier = {"since": F.col("created_at"), "was_in": F.col("session_id")}
+    history = running(history, "enrollment_id", _ORDER, previous=earlier)
 
-    lives = enrollments.select("enrollment_id", "added_at", "deleted_at")
-    last_updates = (
-        lookup(rows.where(~is_insert), lives, "enrollment_id")
-        .where(exists & ~is_true(F.col("tick") > F.col("deleted_at")))
-        .groupBy("enrollment_id")
-        .agg(F.max_by(F.struct(*_VALUES), F.struct("tick", "change_id")).alias("new"))
-    )
-    return update_from(enrollments, last_updates, "enrollment_id", fields_of("new", _VALUES))
+    last = latest_per_key(history, "enrollment_id", _ORDER).where("action != 'delete'")
+    kept = union_all([untouched, last.withColumn("created_at", F.coalesce("created_at", "since"))])
+    deletes = history.where("action = 'delete'").groupBy(F.col("was_in").alias("session_id"))
+    freed = deletes.agg(F.count_distinct("tick").alias("statements"))
+    capacity = (F.col("capacity") + F.col("statements")).cast("int")
+    sessions = update_from(db.table("class_sessions"), freed, "session_id", {"capacity": capacity})
+    return [
+        Shrink("enrollments", kept.select(*ENROLLMENTS.columns)),
+        Replace("class_sessions", sessions),
+    ]

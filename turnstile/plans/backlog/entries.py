@@ -8,6 +8,7 @@ differently. An event depends only on earlier ones, so this settles on the one-b
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,19 @@ from turnstile.changes.visits import is_invalid_visit, pass_day_claims
 from turnstile.desk.admission import Policy, admit, slots_of
 from turnstile.functions.dates import day_of
 from turnstile.functions.logic import accepted, first_match, is_true
+from turnstile.functions.passes import PassRules
 from turnstile.functions.visits import PASS_DAY, pass_day_key
 from turnstile.operators.claims import flag_outranked, grant_claims
 from turnstile.operators.intervals import points_in_intervals
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import as_of_join, assign_ids
-from turnstile.operators.rows import union_all, upsert_rows
+from turnstile.operators.parallel import in_parallel
+from turnstile.operators.rows import delete_rows, union_all
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.members import MemberStage
 from turnstile.plans.backlog.passes import PassTimeline
 from turnstile.plans.backlog.timeline import Backlog, Stage, unrefused
-from turnstile.relations import entry_days
+from turnstile.relations import entry_days, flag_taken_days, visits_on
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database
 from turnstile.sources.feeds import with_entry_time
@@ -47,28 +50,31 @@ class EntryStage(Stage):
 
 
 def replay_entries(
-    db: Database, backlog: Backlog, members: MemberStage, passes: PassTimeline
+    db: Database, backlog: Backlog, members: MemberStage, passes: PassTimeline, rules: PassRules
 ) -> EntryStage:
     calls = backlog.calls_of("check_in", "member_id", "requested_at", "entered_at")
     requests = with_entry_time(calls)
     rows = backlog.rows_of(("visit_insert",), "member_id", "entered_at", "pass_id")
     rows = rows.withColumn("visit_date", day_of("entered_at"))
-    taken = entry_days(db.table("visits"), "pass_id", union_all([requests, rows]))
-
     all_passes = union_all([timeline.stored(db, "passes"), passes.written])
     rows = timeline.flag_existing(rows, members.states, "member_id", "known_member")
     rows = timeline.flag_existing(rows, all_passes, "pass_id", "known_pass")
-    rows = materialize(flag_matches(rows, taken, PASS_DAY, "taken"))
+    rows, versions, visits = in_parallel(
+        db.spark,
+        lambda: materialize(flag_taken_days(rows, db)),
+        lambda: materialize(passes.usable_versions(db, backlog)),
+        partial(visits_on, db, requests),
+    )
     faults = timeline.first_faults(rows, first_match(INVALID_ROW=is_invalid_visit()))
     wanted = pass_day_claims(rows, "tick")
     barred = wanted.where("hopeless").select("claimant").union(faults.select("tick")).distinct()
     claims = materialize(lookup(wanted, barred, "claimant", "left_anti"))
 
-    versions = materialize(passes.usable_versions(db))
     requests = materialize(_with_epochs(requests, versions, claims))
     options = _in_force(slots_of(requests, ["tick"], _SLOT), versions, "member_id", F.col("epoch"))
     options = options.where("visit_date BETWEEN start_date AND end_date")
-    decided, granted = _settle(requests, flag_matches(options, taken, PASS_DAY, "taken"), claims)
+    options = flag_matches(options, entry_days(visits, "pass_id", options), PASS_DAY, "taken")
+    decided, granted = _settle(requests, options, claims, rules)
 
     clashes = flag_outranked(wanted, granted).where("hopeless OR outranked")
     clashes = clashes.select(
@@ -103,26 +109,42 @@ def _with_epochs(requests: DataFrame, versions: DataFrame, claims: DataFrame) ->
 
 
 def _settle(
-    requests: DataFrame, options: DataFrame, statement_claims: DataFrame
+    requests: DataFrame, options: DataFrame, statement_claims: DataFrame, rules: PassRules
 ) -> tuple[DataFrame, DataFrame]:
-    """The decided check-ins, and the claim that won each pass-day."""
+    """The decided check-ins, and the claim that won each pass-day that has rivals.
+
+    A pass-day has rivals if a statement wants it, or if it is an option in several epochs. Only
+    those are claimed, and only the members with such an option are ever decided again.
+    """
+    decide = partial(admit, policy=Policy.BY_PASS, rules=rules, order=["tick"], slot=_SLOT)
     options = materialize(options.withColumns({"key": pass_day_key(), "entered": F.col("taken")}))
-    decided = materialize(admit(requests, options, Policy.BY_PASS, ["tick"], slot=_SLOT))
+    recurring = options.where("NOT taken").groupBy("key").count().where("count > 1")
+    rivalled = recurring.select("key").union(statement_claims.select("key")).distinct()
+    decided, rivalled = in_parallel(
+        requests.sparkSession,
+        lambda: materialize(decide(requests, options)),
+        partial(materialize, rivalled),
+    )
+    certain, doubtful = delete_rows(options, rivalled, "key")
+    settled, decided = delete_rows(decided, doubtful.select("member_id").distinct(), "member_id")
     while True:
         had_usable_pass = F.col("status").isin("ACCEPTED", "DAILY_PASS_USED", "DUPLICATE_DAY")
         attempts = decided.where(had_usable_pass).groupBy(pass_day_key().alias("key"))
-        claims = attempts.agg(F.min("tick").alias("claimant"))
-        granted = grant_claims(claims.union(statement_claims.select(*claims.columns)))
+        claims = attempts.agg(F.min("tick").alias("claimant")).join(rivalled, "key", "left_semi")
+        granted = grant_claims(materialize(claims.union(statement_claims.select(*claims.columns))))
 
         entered = F.col("taken") | is_true(F.col("claimant") <= F.col("epoch"))
-        revised = lookup(options, granted.select("key", "claimant"), "key").withColumns(
+        revised = lookup(doubtful, granted.select("key", "claimant"), "key").withColumns(
             {"entered": entered, "was_wrong": entered != F.col("entered")}
         )
-        options = materialize(revised.drop("claimant"))
-        if options.where("was_wrong").isEmpty():
-            return decided, granted
-
-        affected = options.where("was_wrong").select("member_id").distinct()
-        their = [lookup(rows, affected, "member_id", "left_semi") for rows in (requests, options)]
-        again = materialize(admit(*their, Policy.BY_PASS, ["tick"], slot=_SLOT))
-        decided = materialize(upsert_rows(decided, again, "request_id"))
+        doubtful = materialize(revised.drop("claimant"))
+        if doubtful.where("was_wrong").isEmpty():
+            return settled.unionByName(decided), granted
+
+        affected = doubtful.where("was_wrong").select("member_id").distinct()
+        their_requests, their_options = (
+            lookup(rows, affected, "member_id", "left_semi")
+            for rows in (requests, union_all([certain, doubtful]))
+        )
+        others = lookup(decided, affected, "member_id", "left_anti")
+        decided = materialize(others.unionByName(decide(their_requests, their_options)))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.changes.members import CARRIED_COLUMNS, apply_member_rows, leavers
@@ -11,8 +11,9 @@ from turnstile.functions.logic import any_null, first_match
 from turnstile.functions.text import identity_keys
 from turnstile.operators.joins import lookup
 from turnstile.operators.rows import latest_per_key, union_all
+from turnstile.operators.uniqueness import judge_writes, unique_keys
 from turnstile.plans.backlog import timeline
-from turnstile.plans.backlog.timeline import Backlog, Stage, claims_on, tagged, unrefused
+from turnstile.plans.backlog.timeline import Backlog, Stage, unrefused
 from turnstile.relations import members_with_people
 from turnstile.schema import MEMBERS
 from turnstile.sources.database import Database
@@ -38,57 +39,84 @@ def replay_members(db: Database, backlog: Backlog) -> MemberStage:
     fields = ("national_id", "last_name", "first_name", "email")
     forms = registration.fitted_forms(backlog.calls_of("register", "requested_at", *fields))
     rows = backlog.rows_of(MEMBER_KINDS, "changed_at", "member_id", *CARRIED_COLUMNS)
-    refusals = _refusals(db, forms, rows)
-
-    stored = timeline.stored(db, "members").select("member_id", "tick", "person_id", "is_active")
-    rows = unrefused(rows, refusals)
-    arrivals = union_all([stored, rows.where(F.col("kind") == "member_insert")])
-    rows = materialize(timeline.flag_existing(rows, arrivals, "member_id", "known").where("known"))
-
-    last_id = timeline.highest_id(db, MEMBERS, rows)
-    sign_ups = unrefused(forms, refusals).withColumn("status", F.lit("ACCEPTED"))
-    sign_ups = registration.with_new_ids(db, sign_ups, "tick", last_id)
-
-    written = latest_per_key(rows, ["member_id", "tick"], ["change_id"]).select(*stored.columns)
-    versions = stored.union(written)
-    named = lookup(versions, db.table("people"), "person_id")
-    identified = named.withColumn("id_key", identity_keys()["id_key"])
-    at_first = stored.select("member_id", F.col("is_active").alias("at_first"))
-    signed_up = sign_ups.select("member_id", "tick", "id_key", F.lit(True).alias("is_active"))
-    members = apply_member_rows(db.table("members"), rows, ["tick", "change_id"])
+    last_id = timeline.last_call_id(db, MEMBERS, rows.where(F.col("kind") == "member_insert"))
+    refusals, sign_ups, rows = _settle(db, forms, rows, last_id)
+
+    stored = timeline.stored(db, "members").select("member_id", "tick", "is_active", "person_id")
+    stored = lookup(stored, db.table("people"), "person_id")
+    signed_up = sign_ups.select("member_id", "tick", "national_id", F.lit(True).alias("is_active"))
+    written = latest_per_key(rows, ["member_id", "tick"], ["change_id"]).select(*signed_up.columns)
+    arrivals = stored.select(*signed_up.columns).union(signed_up)
+    versions = arrivals.union(written).withColumn("id_key", identity_keys()["id_key"])
+    at_first = arrivals.select("member_id", F.col("is_active").alias("at_first"))
+    members = db.table("members").unionByName(registration.new_members(sign_ups))
     return MemberStage(
         refusals,
         writes=[
             Append("people", registration.new_people(sign_ups)),
-            Replace("members", members.unionByName(registration.new_members(sign_ups))),
+            Replace("members", apply_member_rows(members, rows, ["tick", "change_id"])),
         ],
-        states=union_all([versions, signed_up]).select("member_id", "tick", "is_active"),
-        national_ids=union_all([identified, signed_up]).select("member_id", "tick", "id_key"),
+        states=materialize(versions.select("member_id", "tick", "is_active")),
+        national_ids=versions.select("member_id", "tick", "id_key"),
         departures=leavers(lookup(written, at_first, "member_id"), "tick"),
     )
 
 
-def _refusals(db: Database, forms: DataFrame, rows: DataFrame) -> DataFrame:
-    national_ids = db.table("people").select("person_id", "national_id")
-    rows = lookup(rows, national_ids, "person_id")
+def _settle(
+    db: Database, forms: DataFrame, rows: DataFrame, last_id: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The refusals, the accepted sign-ups with their ids, and the statement rows that took effect.
+
+    A statement may name a person or a member that an earlier sign-up made, but those ids are known
+    only once all is decided. If any row turns out to name one, all is decided again. An event
+    depends only on earlier ones, so this settles on the one-by-one result.
+    """
+    on_file = db.table("people").select("person_id", F.col("national_id").alias("on_file"))
+    unknown = dict.fromkeys(["new_national_id", "new_holder"], F.lit(None).cast("string"))
+    rows = lookup(rows, on_file, "person_id").withColumns(unknown)
+    while True:
+        rows = rows.withColumn("national_id", F.coalesce("on_file", "new_national_id"))
+        refusals, applied = _judge(db, forms, rows)
+        sign_ups = unrefused(forms, refusals).withColumn("status", F.lit("ACCEPTED"))
+        sign_ups = registration.with_new_ids(db, sign_ups, "tick", last_id)
+
+        rows = rows.withColumn("assumed", F.struct(*unknown))
+        people = sign_ups.where("is_new_person")
+        rows = _made_by(rows, people, "person_id", "new_national_id", F.col("national_id"))
+        rows = materialize(_made_by(rows, sign_ups, "member_id", "new_holder", _sign_up_holder()))
+        if rows.where(F.col("assumed") != F.struct(*unknown)).isEmpty():
+            return refusals, sign_ups, rows.join(applied, "change_id", "left_semi")
+
+
+def _made_by(rows: DataFrame, sign_ups: DataFrame, key: str, name: str, value: Column) -> DataFrame:
+    """Set ``name`` to the ``value`` of the earlier sign-up, if any, that made the row's ``key``."""
+    made = sign_ups.select(key, F.struct("tick", value.alias("value")).alias("made"))
+    earlier = F.when(F.col("made.tick") < F.col("tick"), F.col("made.value"))
+    return lookup(rows, made, key).withColumn(name, earlier).drop("made")
+
+
+def _sign_up_holder() -> Column:
+    return F.concat(F.lit("call "), F.col("request_id").cast("string"))
+
+
+def _judge(db: Database, forms: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     fault = first_match(
         MISSING_FIELD=any_null(["member_id", *CARRIED_COLUMNS]),
         UNKNOWN_PERSON=F.isnull("national_id"),
     )
     incomplete = forms.where("incomplete").select("tick", F.lit("MISSING_FIELD").alias("status"))
+    faults = timeline.first_faults(rows, fault)
 
-    member, keys = tagged("member", "member_id"), identity_keys()
-    identity = {"DUPLICATE_NATIONAL_ID": keys["id_key"], "DUPLICATE_EMAIL": keys["email_key"]}
-    inserts = rows.where(F.col("kind") == "member_insert")
-    claims = [
-        claims_on(forms, tagged("call", "request_id"), **identity),
-        claims_on(rows, member, **identity),
-        claims_on(inserts, tagged("row", "change_id"), DUPLICATE_ID=member),
-    ]
-    held = members_with_people(db, "left").select(
-        F.explode(F.array(member, *keys.values())).alias("key"),
-        member.alias("holder"),
-        F.lit(timeline.NEVER).alias("until"),
+    identity, member = identity_keys(), F.col("member_id").cast("string")
+    keys = unique_keys(
+        DUPLICATE_NATIONAL_ID=identity["id_key"], DUPLICATE_EMAIL=identity["email_key"]
+    ).alias("keys")
+    holder = F.coalesce("new_holder", member).alias("holder")
+    written = unrefused(rows, faults).select("tick", "change_id", timeline.action(), holder, keys)
+    sign_ups = forms.where("NOT incomplete").select(
+        "tick", F.lit("insert").alias("action"), _sign_up_holder().alias("holder"), keys
     )
-    faults = incomplete.union(timeline.first_faults(rows, fault))
-    return timeline.with_clashes(faults, union_all(claims), held)
+    stored = members_with_people(db, "left").select(member.alias("holder"), keys)
+    verdicts = judge_writes(union_all([written, sign_ups]), stored)
+    refusals = union_all([incomplete, faults, timeline.refusals_of(verdicts)])
+    return materialize(refusals), verdicts.where("applied")

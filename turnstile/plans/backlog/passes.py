@@ -1,23 +1,26 @@
 """Second stage: purchases and pass statements, which need to know the members at each tick.
 
 Every write starts a new *version* of its pass. A version can be used until the pass is written
-again or its member's passes are closed, by a new pass or by the member's leaving.
+again, its last day is over, or its member's passes are closed by a new pass or by their leaving.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.changes.passes import pass_statement_fault
 from turnstile.desk.activation import with_purchase_status
+from turnstile.functions.dates import day_of
 from turnstile.functions.logic import accepted, is_true
-from turnstile.functions.passes import used_up
+from turnstile.functions.passes import PassRules
 from turnstile.lifecycle.history import pass_writes, tracked_passes
-from turnstile.lifecycle.rules import SWITCH_OFF, expire, overwrite, spend_uses
+from turnstile.lifecycle.rules import SWITCH_OFF, expire, overwrite, recompute_state, spend_uses
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import as_of_join, assign_ids, running
+from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import latest_per_key, union_all, update_where
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.members import MemberStage
@@ -37,9 +40,11 @@ class PassTimeline:
     written: DataFrame
     closings: DataFrame
 
-    def usable_versions(self, db: Database) -> DataFrame:
+    def usable_versions(self, db: Database, backlog: Backlog) -> DataFrame:
         """The active versions, stored or written, usable ``since`` one tick ``until`` another."""
-        versions = union_all([timeline.stored(db, "passes").where("is_active"), self.written])
+        lapses = backlog.first_tick_after("end_date")
+        stored = timeline.stored(db, "passes").where(F.col("is_active") & (lapses > 1))
+        versions = union_all([stored, self.written])
 
         # Read backwards in time, the previous event is the next one.
         versions = versions.withColumn("back", -F.col("tick") - 1)
@@ -52,7 +57,7 @@ class PassTimeline:
             *PASSES.columns,
             F.concat_ws("@", "pass_id", "tick").alias("quota_id"),
             F.col("tick").alias("since"),
-            F.least("rewritten", "closed", F.lit(timeline.NEVER)).alias("until"),
+            F.least("rewritten", "closed", lapses).alias("until"),
         )
 
     def writes(self, db: Database, admitted: DataFrame, as_of: datetime) -> list[Write]:
@@ -67,27 +72,42 @@ class PassTimeline:
         return pass_writes(db, materialize(revised), as_of)
 
 
-def replay_passes(db: Database, backlog: Backlog, members: MemberStage) -> PassTimeline:
-    rows = backlog.rows_of(PASS_KINDS, *PASSES.columns)
+def replay_passes(
+    db: Database, backlog: Backlog, members: MemberStage, rules: PassRules
+) -> PassTimeline:
+    rows = backlog.rows_of(PASS_KINDS, "changed_at", *PASSES.columns)
+    is_insert = F.col("kind") == "pass_insert"
+    last_id = timeline.last_call_id(db, PASSES, rows.where(is_insert))
     checked = timeline.flag_existing(rows, members.states, "member_id", "known_member")
     checked = flag_matches(checked, db.table("pass_types"), "type_id", "known_type")
-    faults = materialize(timeline.first_faults(checked, pass_statement_fault()))
-    rows = timeline.unrefused(rows, faults)
-    is_insert = F.col("kind") == "pass_insert"
-    rows = update_where(rows, ~is_insert & used_up(), SWITCH_OFF)
-
-    calls = backlog.calls_of("activate_pass", "member_id", "type_id", "start_date", "end_date")
-    calls = as_of_join(calls, members.states, "member_id", ["tick"], "is_active")
-    calls = calls.withColumn("member_is_active", is_true("is_active"))
-    judged = with_purchase_status(calls, db.table("pass_types"))
-    last_id = timeline.highest_id(db, PASSES, rows)
-    purchases = assign_ids(judged, "pass_id", ["tick"], after=last_id, where=accepted())
+    faults, purchases = in_parallel(
+        db.spark,
+        partial(materialize, timeline.first_faults(checked, pass_statement_fault())),
+        partial(_purchases, db, backlog, members, rules, last_id),
+    )
     bought = purchases.where(accepted()).withColumn("uses", F.lit(0))
 
-    written = union_all([bought, latest_per_key(rows, ["pass_id", "tick"], ["change_id"])])
+    rows = timeline.unrefused(rows, faults).withColumn("updated", ~is_insert)
+    arrivals = union_all([timeline.stored(db, "passes"), bought, rows.where(is_insert)])
+    present = timeline.flag_existing(rows, arrivals, "pass_id", "present").where("present")
+    present = recompute_state(present, "updated", day_of("changed_at"))
+    written = union_all([bought, latest_per_key(present, ["pass_id", "tick"], ["change_id"])])
     closings = union_all([bought, rows.where(is_insert), members.departures])
     return PassTimeline(
-        refusals=faults.union(purchases.where(~accepted()).select("tick", "status")),
-        written=materialize(written.select(*PASSES.columns, "tick")),
-        closings=materialize(closings.select("member_id", "tick").distinct()),
+        faults.union(purchases.where(~accepted()).select("tick", "status")),
+        *in_parallel(
+            db.spark,
+            partial(materialize, written.select(*PASSES.columns, "tick")),
+            partial(materialize, closings.select("member_id", "tick").distinct()),
+        ),
     )
+
+
+def _purchases(
+    db: Database, backlog: Backlog, members: MemberStage, rules: PassRules, last_id: int
+) -> DataFrame:
+    calls = backlog.calls_of("activate_pass", "member_id", "type_id", "start_date", "end_date")
+    calls = as_of_join(calls, members.states, "member_id", ["tick"], "is_active")
+    calls = calls.withColumn("member_is_active", is_true("is_active"))
+    judged = with_purchase_status(calls, db.table("pass_types"), rules)
+    return assign_ids(judged, "pass_id", ["tick"], after=last_id, where=accepted())

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.clock import BACKLOG_TIME
+from turnstile.functions.passes import PassRules
 from turnstile.operators.joins import lookup
 from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import union_all
@@ -38,19 +38,21 @@ def replay_full_backlog(
     data_dir: Folder,
     *,
     out_dir: Folder | None = None,
-    as_of: datetime = BACKLOG_TIME,
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """Apply both feeds, publish all changed tables as one snapshot, and return every outcome.
 
     There is one outcome per call and statement: ACCEPTED, or the reason for refusing it. A rerun
-    takes only what no job has handled yet. Calls meet the rules of their own jobs, and besides:
+    takes only what no job has handled yet, and it makes no difference where one run ends and the
+    next begins. Calls meet the rules of their own jobs, and besides:
 
     * A statement applies whole or not at all. Its rows need their mandatory values, and parents
       that exist by then. Updating or deleting a row that is not there does nothing.
-    * Ids, national ids, emails and a member's seat in a session are unique. A value that is given
-      up stays reserved until the replay ends, except the seat of a deleted stored enrollment.
+    * Ids, national ids, emails and a member's seat in a session are unique among the rows that are
+      there at the time. Calls number their members and passes from 10**15, clear of statements.
     * New passes and a member's deactivation close that member's other passes. A pass also closes
-      at its cap, and expired ones are swept at the end. Net changes go to the pass history.
+      at its cap and when its last day is over. An update reopens it unless one of these two holds.
+      Net changes go to the pass history, dated at the last event.
     * A pass has one entry a day, whether by check-in or by statement. Only check-ins spend uses.
     * A delete statement gives each of its sessions one more seat. Statements may overbook a
       session; the surplus shows in ``class_waitlists``.
@@ -62,7 +64,7 @@ def replay_full_backlog(
     members = replay_members(db, backlog)
     stages = [members] + in_parallel(
         spark,
-        partial(_replay_passes_and_entries, db, backlog, members, as_of),
+        partial(_replay_passes_and_entries, db, backlog, members, rules),
         partial(replay_enrollments, db, backlog, members),
         partial(replay_lookups, backlog, members),
     )
@@ -81,10 +83,11 @@ def replay_full_backlog(
 
 
 def _replay_passes_and_entries(
-    db: Database, backlog: Backlog, members: MemberStage, as_of: datetime
+    db: Database, backlog: Backlog, members: MemberStage, rules: PassRules
 ) -> Stage:
-    passes = replay_passes(db, backlog, members)
-    entries = replay_entries(db, backlog, members, passes)
+    passes = replay_passes(db, backlog, members, rules)
+    entries = replay_entries(db, backlog, members, passes, rules)
+    as_of = max((last for _, last in backlog.days), default=datetime.min)
     return Stage(
         refusals=passes.refusals.unionByName(entries.refusals),
         writes=entries.writes + passes.writes(db, entries.admitted, as_of),

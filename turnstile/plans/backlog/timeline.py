@@ -5,17 +5,17 @@ Stored rows date from tick 0.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.dates import day_of
 from turnstile.functions.logic import is_true
-from turnstile.operators.claims import flag_outranked, grant_claims
-from turnstile.operators.joins import flag_matches, lookup
+from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.parallel import in_parallel
-from turnstile.operators.rows import union_all
 from turnstile.schema import Table
 from turnstile.sources.database import Database
 from turnstile.sources.scratch import materialize
@@ -24,14 +24,22 @@ from turnstile.sources.writes import Write
 STORED_TICK = 0
 NEVER = 2**62
 
+# Statements bring their own ids. Calls number their new members and passes from here, clear of
+# those that later statements will bring.
+FIRST_CALL_ID = 10**15
+
 
 @dataclass(frozen=True)
 class Backlog:
-    """The pending ``events``, and their ``calls`` and statement ``rows`` with the event's tick."""
+    """The pending ``events``, and their ``calls`` and statement ``rows`` with the event's tick.
+
+    ``days`` has, for each calendar day with events, its first tick and its last event's time.
+    """
 
     events: DataFrame
     calls: DataFrame
     rows: DataFrame
+    days: list[tuple[int, datetime]]
 
     @classmethod
     def of(cls, calls: DataFrame, rows: DataFrame) -> "Backlog":
@@ -56,12 +64,20 @@ class Backlog:
             ticks = own.select(F.col("event_id").alias(key), "kind", "tick")
             return materialize(lookup(feed_rows.distinct(), ticks, [key, "kind"], "inner"))
 
-        calls, rows = in_parallel(
+        by_day = events.groupBy(day_of("happened_at")).agg(F.min("tick"), F.max("happened_at"))
+        calls, rows, days = in_parallel(
             events.sparkSession,
             partial(ticked, calls, "desk_requests", "request_id"),
             partial(ticked, rows, "row_changes", "statement_id"),
+            by_day.collect,
         )
-        return cls(events, calls, rows)
+        return cls(events, calls, rows, sorted((tick, last) for _, tick, last in days))
+
+    def first_tick_after(self, day: str) -> Column:
+        """The first tick at which the date in the column ``day`` is over."""
+        dates = F.lit([last.date() for _, last in self.days]).cast("array<date>")
+        ticks = F.lit([*(tick for tick, _ in self.days), NEVER])
+        return F.get(ticks, F.size(F.filter(dates, lambda date: date <= F.col(day))))
 
     def calls_of(self, kind: str, *columns: str) -> DataFrame:
         return self.calls.where(F.col("kind") == kind).select("tick", "request_id", *columns)
@@ -83,10 +99,10 @@ def stored(db: Database, table: str) -> DataFrame:
     return db.table(table).withColumn("tick", F.lit(STORED_TICK).cast("bigint"))
 
 
-def highest_id(db: Database, table: Table, written: DataFrame) -> int:
-    """The id after which calls number their new rows, clear of those that statements bring."""
-    highest = F.greatest(F.max(table.key), F.lit(db.highest_id(table)))
-    return written.agg(highest).first()[0]
+def last_call_id(db: Database, table: Table, inserts: DataFrame) -> int:
+    """The id after which calls number their new rows."""
+    highest = F.greatest(F.max(table.key), F.lit(max(db.highest_id(table), FIRST_CALL_ID - 1)))
+    return inserts.agg(highest).first()[0]
 
 
 def flag_existing(rows: DataFrame, versions: DataFrame, key: str, flag: str) -> DataFrame:
@@ -105,46 +121,10 @@ def unrefused(rows: DataFrame, refusals: DataFrame) -> DataFrame:
     return lookup(rows, refusals.select("tick"), "tick", "left_anti")
 
 
-def tagged(tag: str, *columns: str) -> Column:
-    """The values as one text that cannot equal any with another tag."""
-    return F.concat_ws(":", F.lit(tag), *columns)
-
+def action() -> Column:
+    """What a statement's row does: insert, update or delete."""
+    return F.substring_index("kind", "_", -1).alias("action")
 
-def claims_on(rows: DataFrame, holder: Column, **keys: Column) -> DataFrame:
-    """The rows' claims on unique keys, each named after the status that a clash gives."""
-    claims = (
-        F.struct(key.alias("key"), F.lit(status).alias("status")) for status, key in keys.items()
-    )
-    listed = rows.select(
-        F.col("tick").alias("claimant"), holder.alias("holder"), F.inline(F.array(*claims))
-    )
-    return listed.where(F.isnotnull("key"))
 
-
-def with_clashes(faults: DataFrame, claims: DataFrame, held: DataFrame) -> DataFrame:
-    """The refusals in ``faults``, and those of events that want a key which has another holder.
-
-    ``held`` has the ``key`` and ``holder`` of stored rows, and the tick ``until`` which they hold
-    it. Of an event's several clashes the last status in the alphabet is reported.
-    """
-    releases = held.groupBy("key").agg(F.max("until").alias("until"))
-    checked = flag_matches(
-        claims, held.select("key", "holder").distinct(), ["key", "holder"], "own"
-    )
-    two_holders = F.min("holder") != F.max("holder")
-    wanted = materialize(
-        lookup(checked.where(~F.col("own")), releases, "key")
-        .groupBy("claimant", "key", "status")
-        .agg(
-            F.min("holder").alias("holder"),
-            (two_holders | is_true(F.col("claimant") < F.max("until"))).alias("hopeless"),
-        )
-    )
-    barred = wanted.where("hopeless").select("claimant").union(faults.select("tick"))
-    clashes = (
-        flag_outranked(wanted, grant_claims(wanted, barred))
-        .where("hopeless OR outranked")
-        .groupBy(F.col("claimant").alias("tick"))
-        .agg(F.max("status").alias("status"))
-    )
-    return materialize(union_all([faults, unrefused(clashes, faults)]))
+def refusals_of(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select("tick", "status").dropna().distinct()

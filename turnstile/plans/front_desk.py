@@ -2,8 +2,8 @@
 
 An accepted purchase leaves its member with just the new pass. So purchases cut a member's calls
 into *epochs*: one with the stored passes, then one per new pass. Epochs are decided side by side,
-as separate accounts. They touch in one way only, when a daily pass asks whether the member has
-entered that day, so the epochs of daily passes are decided after the others.
+as separate accounts. They touch in one way only: by member, a daily pass asks whether the member
+has entered that day. The epochs of daily passes are then decided after the others.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,13 +13,13 @@ from turnstile.desk.activation import judge_purchases, new_passes
 from turnstile.desk.admission import Policy, admit, slots_of
 from turnstile.desk.check_in import CALL_ORDER
 from turnstile.functions.logic import accepted, first_match, is_true
-from turnstile.functions.passes import DAILY_TYPE_ID, covers
+from turnstile.functions.passes import PassRules, covers
 from turnstile.lifecycle.rules import spend_uses, supersede
 from turnstile.operators.intervals import days_in_ranges
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import as_of_join, assign_ids
 from turnstile.operators.rows import earliest_per_key, union_all
-from turnstile.relations import entry_days
+from turnstile.relations import entry_days, visits_on
 from turnstile.schema import PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import activation_requests, check_in_requests
@@ -35,18 +35,23 @@ _SLOT = [*_ACCOUNT, "visit_date"]
 
 
 def replay_front_desk(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    policy: Policy = Policy.BY_MEMBER,
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """Handle the pending purchases and check-ins in call order, and return all outcomes.
 
     A pass bought at the desk admits its member's later check-ins. Second entries follow
-    ``Policy.BY_MEMBER``. Nothing expires here; run a sweep afterwards.
+    ``policy``. Nothing expires here; run a sweep afterwards.
     """
     db = Database(spark, data_dir, out_dir)
     calls = HANDLED_CALLS.pending(db, db.table("desk_requests"))
-    purchases = judge_purchases(db, activation_requests(calls), CALL_ORDER)
+    purchases = judge_purchases(db, activation_requests(calls), CALL_ORDER, rules)
     bought = purchases.where(accepted())
-    decided = _decide(db, check_in_requests(calls), bought)
+    decided = _decide(db, check_in_requests(calls), bought, policy, rules)
     check_ins = assign_ids(decided, "visit_id", CALL_ORDER, db.highest_id(VISITS), accepted())
 
     visits = check_ins.where(accepted()).select(*VISITS.columns)
@@ -64,7 +69,9 @@ def replay_front_desk(
     return db.table(OUTCOMES)
 
 
-def _decide(db: Database, requests: DataFrame, bought: DataFrame) -> DataFrame:
+def _decide(
+    db: Database, requests: DataFrame, bought: DataFrame, policy: Policy, rules: PassRules
+) -> DataFrame:
     """An epoch is named by its pass's id; the first has the highest stored id, which is lower."""
     first_epoch = F.lit(db.highest_id(PASSES)).cast("bigint")
     stored = db.table("passes").where("is_active").withColumn("epoch", first_epoch)
@@ -72,17 +79,18 @@ def _decide(db: Database, requests: DataFrame, bought: DataFrame) -> DataFrame:
     requests = as_of_join(requests, bought, "member_id", CALL_ORDER, "epoch")
     requests = materialize(requests.withColumn("epoch", F.coalesce("epoch", first_epoch)))
 
-    asked = requests.select(*_MEMBER_DAY).distinct()
-    entries = entry_days(db.table("visits"), "member_id", requests)
-    entries = materialize(entries.join(asked, _MEMBER_DAY, "left_semi"))
-
-    daily_passes = bought.where(F.col("type_id") == DAILY_TYPE_ID)
-    ordinary = lookup(requests, daily_passes, "epoch", "left_anti")
     passes = union_all([stored, bought.drop(*CALL_ORDER)])
+    daily_passes = bought.where(rules.is_daily() & F.lit(policy is Policy.BY_MEMBER))
+    ordinary = lookup(requests, daily_passes, "epoch", "left_anti")
     options = days_in_ranges(slots_of(ordinary, CALL_ORDER, _SLOT), passes, _ACCOUNT, "visit_date")
-    options = flag_matches(options, entries, _MEMBER_DAY, "entered")
-    decided = materialize(admit(ordinary, options, Policy.BY_MEMBER, CALL_ORDER, _ACCOUNT, _SLOT))
-
+    asked = options if policy is Policy.BY_PASS else requests
+    entries = materialize(entry_days(visits_on(db, requests), policy.entry_key, asked))
+    options = flag_matches(options, entries, entries.columns, "entered")
+    decided = admit(ordinary, options, policy, rules, CALL_ORDER, _ACCOUNT, _SLOT)
+    if policy is Policy.BY_PASS:
+        return decided
+
+    decided = materialize(decided)
     entered = union_all([entries.withColumn("epoch", first_epoch), decided.where(accepted())])
     on_daily_passes = lookup(requests, daily_passes, "epoch", "left_semi")
     return union_all([decided, _decide_daily(on_daily_passes, daily_passes, entered)])
@@ -119,14 +127,18 @@ def _match_days(candidates: DataFrame) -> DataFrame:
 
     Every member-day goes to its earliest candidate. A pass that wins more days than it has uses
     must give up the later ones, which then go to their next candidates, until no pass is over.
+    Only the members with such a pass go on to the next step.
     """
-    on_pass = Window.partitionBy("epoch").orderBy(*CALL_ORDER)
+    on_pass, settled = Window.partitionBy("epoch").orderBy(*CALL_ORDER), []
     while True:
         leaders = earliest_per_key(candidates, _MEMBER_DAY, CALL_ORDER)
         leaders = materialize(leaders.withColumn("use", F.row_number().over(on_pass)))
         surplus = leaders.where(F.col("use") > F.col("max_uses"))
         if surplus.isEmpty():
-            return leaders
+            return union_all([*settled, leaders])
+        unsettled = surplus.select("member_id").distinct()
+        settled.append(lookup(leaders, unsettled, "member_id", "left_anti"))
         spent = surplus.groupBy("epoch").agg(F.min(F.struct(*CALL_ORDER)).alias("too_late"))
+        theirs = lookup(lookup(candidates, unsettled, "member_id", "left_semi"), spent, "epoch")
         in_time = ~is_true(F.struct(*CALL_ORDER) >= F.col("too_late"))
-        candidates = materialize(lookup(candidates, spent, "epoch").where(in_time).drop("too_late"))
+        candidates = materialize(theirs.where(in_time).drop("too_late"))

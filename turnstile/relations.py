@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import day_of
+from turnstile.functions.dates import day_of, month_label
 from turnstile.functions.passes import first_charged, remaining_uses
 from turnstile.functions.text import booking_stands, full_name, identity_keys
 from turnstile.functions.visits import PASS_DAY
 from turnstile.operators.intervals import days_in_ranges
 from turnstile.operators.joins import flag_matches, lookup
-from turnstile.operators.rows import within_range_of
 from turnstile.sources.database import Database
 
 
@@ -48,20 +47,29 @@ def active_session_seats(db: Database) -> DataFrame:
     return with_seat_counts(sessions, db.table("enrollments").where(booking_stands()))
 
 
-def entry_days(visits: DataFrame, key: str, near: DataFrame) -> DataFrame:
-    """The distinct ``key`` and ``visit_date`` of the visits, over the dates that ``near`` spans."""
-    recent = visits.where(within_range_of(near, "visit_date", day_of("entered_at")))
-    return recent.select(key, day_of("entered_at").alias("visit_date")).distinct()
+def visits_on(db: Database, rows: DataFrame) -> DataFrame:
+    """The stored visits on the ``visit_date`` of any of the rows. Other months are not read."""
+    dates = rows.select(F.unix_date("visit_date"), month_label("visit_date")).dropna().distinct()
+    months = dict(dates.collect())
+    visits = db.table("visits", months=months.values())
+    visits = visits.withColumn("visit_date", day_of("entered_at"))
+    first, last = (F.date_from_unix_date(F.lit(end(months, default=0))) for end in (min, max))
+    in_range = F.col("visit_date").between(first, last)
+    return visits.where(in_range & F.unix_date("visit_date").isin(list(months)))
 
 
-def flag_taken_days(rows: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add ``taken``: whether one of the visits has the row's pass and ``visit_date``.
+def entry_days(visits: DataFrame, key: str, asked: DataFrame) -> DataFrame:
+    """Those pairs of ``key`` and ``visit_date`` in ``asked`` that a visit has, each once.
 
-    When the rows are few, Spark applies the semi join in the scan and hardly shuffles any visits.
+    When few are asked for, Spark applies the semi join in the scan and hardly shuffles any visits.
     """
-    asked = rows.select(*PASS_DAY).distinct()
-    taken = entry_days(visits, "pass_id", rows).join(asked, PASS_DAY, "left_semi")
-    return flag_matches(rows, taken, PASS_DAY, "taken")
+    day = [key, "visit_date"]
+    return lookup(visits.select(*day), asked.select(*day).distinct(), day, "left_semi").distinct()
+
+
+def flag_taken_days(rows: DataFrame, db: Database) -> DataFrame:
+    """Add ``taken``: whether a stored visit has the row's pass and ``visit_date``."""
+    return flag_matches(rows, entry_days(visits_on(db, rows), "pass_id", rows), PASS_DAY, "taken")
 
 
 def with_covering_pass(rows: DataFrame, passes: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from turnstile.desk.admission import Policy, decide_check_ins
 from turnstile.desk.check_in import CALL_ORDER, OUTCOMES, numbered_outcomes
-from turnstile.functions.dates import day_of, duration, epoch_seconds
+from turnstile.functions.dates import day_of, duration, epoch_seconds, from_epoch_seconds
 from turnstile.functions.logic import accepted
+from turnstile.functions.passes import PassRules
 from turnstile.lifecycle.rules import spend_uses
-from turnstile.operators.intervals import merge_intervals
+from turnstile.operators.intervals import merge_intervals, points_in_intervals
+from turnstile.operators.joins import lookup
+from turnstile.operators.rows import upsert_rows
 from turnstile.schema import DESK_REQUESTS, PASSES, VISITS
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import check_in_requests
@@ -21,6 +24,7 @@ ALERTS = "burst_alerts"
 ATTEMPT_RUNS = "attempt_runs"
 COUNTED_ATTEMPTS = Ledger("counted_attempts", "request_id")
 
+_RUN = ["member_id", "burst_start"]
 _OUTCOME_SCHEMA = (
     "request_id bigint, member_id bigint, entered_at timestamp_ntz, pass_id bigint, "
     "status string, uses_after int, visit_id bigint"
@@ -31,20 +35,32 @@ _BURST_SCHEMA = (
 
 
 def stream_check_in_by_member(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    pace: Pace = Pace(),
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """Decide check-ins live, refusing a daily pass once its member has entered that day."""
-    return stream_check_in(Database(spark, data_dir, out_dir), Policy.BY_MEMBER, pace)
+    return stream_check_in(Database(spark, data_dir, out_dir), Policy.BY_MEMBER, pace, rules)
 
 
 def stream_check_in_by_pass(
-    spark: SparkSession, data_dir: Folder, *, out_dir: Folder | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: Folder,
+    *,
+    out_dir: Folder | None = None,
+    pace: Pace = Pace(),
+    rules: PassRules = PassRules(),
 ) -> DataFrame:
     """Decide check-ins live, admitting each pass at most once a day."""
-    return stream_check_in(Database(spark, data_dir, out_dir), Policy.BY_PASS, pace)
+    return stream_check_in(Database(spark, data_dir, out_dir), Policy.BY_PASS, pace, rules)
 
 
-def stream_check_in(db: Database, policy: Policy, pace: Pace = Pace()) -> DataFrame:
+def stream_check_in(
+    db: Database, policy: Policy, pace: Pace = Pace(), rules: PassRules = PassRules()
+) -> DataFrame:
     """Decide check-ins as the calls arrive, back-dated ones too, and return all outcomes.
 
     Each micro-batch is decided against the passes and visits that the batches before it left, so
@@ -54,7 +70,7 @@ def stream_check_in(db: Database, policy: Policy, pace: Pace = Pace()) -> DataFr
     def apply(calls: DataFrame) -> list[Write]:
         pending = materialize(HANDLED_CALLS.pending(db, check_in_requests(calls)))
         passes = db.table("passes")
-        decided = decide_check_ins(pending, passes, db.table("visits"), policy, CALL_ORDER)
+        decided = decide_check_ins(db, pending, policy, rules, CALL_ORDER)
         outcomes = numbered_outcomes(db, decided, CALL_ORDER)
         visits = outcomes.where(accepted()).select(*VISITS.columns)
         charged = spend_uses(passes.where(F.isnotnull("max_uses")), visits).where("new_visits > 0")
@@ -89,7 +105,7 @@ def stream_check_in_bursts(
 
     A burst, the sign of a shared card or a faulty reader, is ``min_attempts`` or more calls each
     within ``max_gap_seconds`` of the one before. Shorter runs are kept too, since a late call can
-    lengthen or unite them.
+    lengthen or unite them. A batch merges and writes only the runs within reach of its calls.
     """
     db = Database(spark, data_dir, out_dir)
 
@@ -105,22 +121,48 @@ def stream_check_in_bursts(
             F.max("requested_at").alias("burst_end"),
             F.count("*").alias("attempts"),
         )
-        known = db.table(ATTEMPT_RUNS, or_empty=_BURST_SCHEMA)
-        touched = known.join(fresh.select("member_id").distinct(), "member_id", "left_semi")
+        pieces = pieces.select(*_RUN, "burst_end", "attempts")
+        touched = db.table(ATTEMPT_RUNS, or_empty=_BURST_SCHEMA)
+        if db.has(ATTEMPT_RUNS):
+            touched = materialize(_runs_in_reach(touched, pieces, max_gap_seconds))
         merged = merge_intervals(
-            touched.union(pieces.select(*known.columns)),
+            touched.union(pieces),
             "member_id",
             start="burst_start",
             end="burst_end",
             weight="attempts",
             reach=duration(F.lit(max_gap_seconds)),
         )
-        runs = materialize(merged.select(*known.columns))
+
+        # A run that has become part of an earlier one stays behind with no attempts.
+        runs = materialize(merged.select(*pieces.columns))
+        changed = upsert_rows(touched.withColumn("attempts", F.lit(0)), runs, _RUN)
+        is_burst = F.col("attempts") >= min_attempts
+        alerted = runs.where(is_burst).select("member_id").distinct()
+        alerts = lookup(db.table(ALERTS, or_empty=_BURST_SCHEMA), alerted, "member_id", "left_semi")
         return [
-            Upsert(ATTEMPT_RUNS, runs, ["member_id"]),
-            Upsert(ALERTS, runs.where(F.col("attempts") >= min_attempts), ["member_id"]),
+            Upsert(ATTEMPT_RUNS, changed, _RUN),
+            Upsert(ALERTS, upsert_rows(alerts, changed, _RUN).where(is_burst), ["member_id"]),
             COUNTED_ATTEMPTS.record(fresh),
         ]
 
     run_stream(db, "bursts", read_stream(db, DESK_REQUESTS, pace), apply, pace)
     return db.table(ALERTS, or_empty=_BURST_SCHEMA)
+
+
+def _runs_in_reach(runs: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
+    """The runs that come within ``gap`` seconds of an end of one of their member's pieces."""
+    start, end = epoch_seconds("burst_start"), epoch_seconds("burst_end")
+    ends = pieces.select("member_id", F.explode(F.array(start, end)).alias("second"))
+    earliest = F.lit(ends.agg(F.min("second")).first()[0]).cast("bigint")
+    recent = runs.where(F.col("burst_end") >= from_epoch_seconds(earliest - gap))
+    near = points_in_intervals(
+        ends,
+        recent.where(F.col("attempts") > 0),
+        "member_id",
+        at=F.col("second"),
+        start=start - gap,
+        end=end + gap,
+        cell=4 * gap,
+    )
+    return near.select(*runs.columns).distinct()
