@@ -311,9 +311,11 @@ def _search_block(members: pa.Table, percent: int, spanning: bool, residents_ask
         not_asked[query] = False
         needed = -(-percent * (sizes[query] + their_sizes) // (100 + percent))
         possible = np.minimum(in_common[query], their_common) >= needed
-        if visits[query] and not spanning:
+        if not visits[query]:
+            possible &= not_asked[residents]
+        elif not spanning:
             possible &= nodes[residents] > nodes[query]
-        wanted = np.flatnonzero(possible & (not_asked & (labels != labels[query]))[residents])
+        wanted = np.flatnonzero(possible & (labels[residents] != labels[query]))
         if not len(wanted):
             continue
         for number, overlap in lists.search(sets[query], int(needed[wanted].min()), next_wanted):
