@@ -22,7 +22,7 @@ from turnstile.llm.words import SPACES, word_count
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import assign_ids
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_STEPS = 48
 
 # A draw finds its source through one of this many equal ranges of all tickets.
 _TICKET_RANGES = 4096
@@ -108,7 +108,7 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, step, F.greatest(position, partner)) < 0
         return F.when(swaps, partner).otherwise(position)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index, swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index, swap_or_not)
 
 
 def _source_key() -> Column:
