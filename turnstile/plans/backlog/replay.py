@@ -5,7 +5,6 @@ so the tables are settled one after another, and each stage looks up how the ear
 the tick of every event. The result is that of handling the events one by one.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,10 @@ from turnstile.sources.writes import Append
 OUTCOMES = "backlog_outcomes"
 REJECTED = "rejected_backlog_rows"
 
+_OUTCOME_SCHEMA = (
+    "feed string, event_id bigint, kind string, happened_at timestamp_ntz, row_count bigint, "
+    "status string"
+)
 _CALL_KINDS = ("register", "activate_pass", "check_in", "lookup")
 _STATEMENT_KINDS = (*MEMBER_KINDS, *PASS_KINDS, "visit_insert", *ENROLLMENT_KINDS)
 
@@ -61,6 +64,9 @@ def replay_full_backlog(
     calls = db.table("desk_requests").where(F.col("kind").isin(*_CALL_KINDS))
     rows = db.table("row_changes").where(F.col("kind").isin(*_STATEMENT_KINDS))
     backlog = Backlog.of(HANDLED_CALLS.pending(db, calls), HANDLED_CHANGES.pending(db, rows))
+    if not backlog.days:
+        return db.table(OUTCOMES, or_empty=_OUTCOME_SCHEMA)
+
     members = replay_members(db, backlog)
     stages = [members] + in_parallel(
         spark,
@@ -87,7 +93,7 @@ def _replay_passes_and_entries(
 ) -> Stage:
     passes = replay_passes(db, backlog, members, rules)
     entries = replay_entries(db, backlog, members, passes, rules)
-    as_of = max((last for _, last in backlog.days), default=datetime.min)
+    _, as_of = backlog.days[-1]
     return Stage(
         refusals=passes.refusals.unionByName(entries.refusals),
         writes=entries.writes + passes.writes(db, entries.admitted, as_of),
