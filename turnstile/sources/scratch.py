@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder()}"
+
+
+@cache
+def _local_folder() -> str:
+    """A new folder for local sessions, which goes when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="turnstile-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
