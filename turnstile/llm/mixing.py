@@ -70,7 +70,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     """
     sized = _sized(docs, "text")
     planned = _plan(sized, weights, mixture)
-    return unbundle(sized.select("number", "row").join(planned, "number").drop("number", "key"))
+    return unbundle(sized.select("number", "row").join(planned, "number").drop("number"))
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -137,7 +137,8 @@ def _plan(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
     )
     blocks = F.expr(f"sequence(offset div {words}, (offset + greatest(size, 1) - 1) div {words})")
     in_blocks = laid_out.withColumn("block", F.explode(blocks))
-    joined = lookup(in_blocks, _slots(sources, mixture), ["key", "block"])
+    # Slots grow out of a few rows, so Spark would take them for small enough to broadcast.
+    joined = lookup(in_blocks, _slots(sources, mixture).hint("merge"), ["key", "block"])
 
     block_start = F.col("block") * words
     start = F.greatest("offset", block_start)
@@ -155,7 +156,8 @@ def _plan(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
         F.sort_array(F.collect_list(F.when(end > start, span))).alias("spans"),
     )
     with_targets = lookup(taken, sources.select("key", "source_size", "target"), "key", "inner")
-    return with_targets.select("number", "key", "size", "source_size", "target", "taken", "spans")
+    planned = with_targets.select("number", "size", "source_size", "target", "taken", "spans")
+    return planned.hint("merge")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
