@@ -9,6 +9,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_FACTOR = np.uint64(0x94D049BB133111EB)
 
+# Rows that are hashed in one step, so that all passes over them stay in the CPU's cache.
+_ROWS_AT_ONCE = 16_384
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one-to-one into evenly spread 64-bit hashes."""
@@ -24,11 +27,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hash_rows(rows: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each row of a matrix of 64-bit integers."""
     hashes = np.full(len(rows), GOLDEN)
-    for column in rows.T:
-        hashes += column.view(np.uint64)
-        hashes *= _FIRST_FACTOR
-        hashes ^= hashes >> 32
-    hashes *= _SECOND_FACTOR
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        some = hashes[first : first + _ROWS_AT_ONCE]
+        for column in rows[first : first + _ROWS_AT_ONCE].T:
+            some += column.view(np.uint64)
+            some *= _FIRST_FACTOR
+            some ^= some >> 32
+        some *= _SECOND_FACTOR
     return hashes
 
 
@@ -83,8 +88,9 @@ class Groups(NamedTuple):
 
     def numbers(self) -> np.ndarray:
         """Each position's group."""
-        numbers = np.empty(len(self.order), np.int32)
-        numbers[self.order] = np.repeat(np.arange(len(self.keys), dtype=np.int32), self.sizes())
+        steps, numbers = np.zeros((2, len(self.order)), np.int32)
+        steps[self.starts[1:]] = 1
+        numbers[self.order] = steps.cumsum(dtype=np.int32)
         return numbers
 
     def sums(self, values: np.ndarray) -> np.ndarray:

@@ -48,6 +48,9 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "4",
 }
 
+# A bucket is one task. With a few blocks in each, starting tasks costs little beside their work.
+_BLOCKS_PER_BUCKET = 5
+
 Columns = dict[str, np.ndarray]
 
 
@@ -253,7 +256,8 @@ def store(rows: DataFrame, router: Router) -> Blocks:
     """Write blocks to a scratch table that is bucketed by block, so it is never shuffled again."""
     spark = rows.sparkSession
     folder, name = scratch_folder(spark), f"turnstile_{uuid4().hex}"
-    buckets = min(2 * router.blocks - 1, shuffle_partitions(spark))
+    tasks = max(router.blocks // _BLOCKS_PER_BUCKET, 2 * spark.sparkContext.defaultParallelism)
+    buckets = min(2 * router.blocks - 1, tasks, shuffle_partitions(spark))
     writer = rows.write.format("parquet").options(path=folder.path, **_PARQUET_OPTIONS)
     with releasing_shuffles(spark):
         writer.bucketBy(buckets, "block").saveAsTable(name)

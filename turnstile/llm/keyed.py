@@ -117,7 +117,7 @@ def _in_order(reply: Columns, keys: np.ndarray) -> Columns:
     size = len(keys)
     answers = defaultdict(lambda: np.zeros(size, np.int64))
     groups = group(_hashed(keys))
-    slots, numbers = reply.pop("slot", None), groups.numbers()
+    slots, numbers = reply.pop("slot", None), groups.numbers().astype(np.intp)
     for name, values in reply.items():
         by_slot = np.zeros((len(groups.keys), *values.shape[1:]), values.dtype)
         by_slot[slots] = values

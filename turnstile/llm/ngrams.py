@@ -317,7 +317,9 @@ def _measure(
 
     def windows(contents):
         ids = contents["tokens"]["ids"]
-        return ((_topic(n), sliding_window_view(ids, n)) for n in range(order + 1))
+        yield _topic(0), np.empty((1, 0), ids.dtype)
+        for n in range(1, order + 1):
+            yield _topic(n), sliding_window_view(ids, n)
 
     def by_document(_, contents, answers):
         counts = contents["tokens"]["count"]
@@ -341,8 +343,10 @@ def _measure(
 
 
 def _level(answers: dict[str, Columns], ends: np.ndarray, n: int, discounts: np.ndarray) -> Level:
+    """The level of the tokens at ``ends``. At order 1 they all share the one empty context."""
     starts = ends - n + 1
     count, context = answers[_topic(n)]["count"][starts], answers[_topic(n - 1)]
-    total, spare, covered = (context[name][starts] for name in ("total", "spare", "covered"))
+    sums = (context[name].take(starts, mode="clip") for name in ("total", "spare", "covered"))
+    total, spare, covered = sums
     extra = UNIT * (spare == 0)
     return Level(count, _kept(count, discounts), total * UNIT + extra, spare + extra, covered)
