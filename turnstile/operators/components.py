@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.operators.joins import lookup
-from turnstile.session import task_rows
+from turnstile.session import turn_rows
 from turnstile.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_merge_into_neighbours(edges, seed=step)))
         edges = materialize(_contract(edges, merges[-1]))
         remaining = edges.count()
-        if remaining <= task_rows(edges.sparkSession):
+        if remaining <= turn_rows(edges.sparkSession):
             break
     if remaining:
         merges.append(edges.coalesce(1).mapInArrow(_merge_remainder, merges[-1].schema))
