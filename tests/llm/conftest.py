@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests.conftest import SAMPLE_SETTINGS
+from tests.gyms import settings
 from tests.llm.corpora import frame, odd_documents
 from turnstile.llm.blocks import BLOCK_ENTRIES_SETTING, FAN_OUT_SETTING
 from turnstile.sources.scratch import materialize
@@ -38,3 +40,9 @@ def no_docs(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def sample_settings(request, spark):
+    with settings(spark, SAMPLE_SETTINGS if "sample_dir" in request.fixturenames else {}):
+        yield

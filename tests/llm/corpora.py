@@ -4,8 +4,11 @@ import random
 import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -60,4 +63,7 @@ def odd_documents(seed: int = 1) -> list[dict]:
 def frame(spark: SparkSession, rows: list, schema: str = DOCUMENTS) -> DataFrame:
     """The rows in a few partitions, with an extra column for each of the ``CLASHING_NAMES``."""
     extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES)
-    return spark.createDataFrame(rows, schema).coalesce(2).select("*", *extras)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    table = pa.Table.from_pylist(named, fields)
+    return spark.createDataFrame(table).coalesce(2).select("*", *extras)
