@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.gyms import records
 from turnstile.llm import queries
-from turnstile.llm.packing import first_fit_decreasing, pack_sequences, place_pieces
+from turnstile.llm.packing import Packing, first_fit_decreasing, pack_sequences, place_pieces
 from turnstile.llm.tokens import TOKEN, Encoder, token_pieces
 
 FRAGMENTS = [*"aZ7' \t\n\x0b\x1c\x85\u00a0\u0301Σİé.^", "'s", "word", "<|endoftext|>", "\U0001f600"]
@@ -68,7 +68,7 @@ def test_encoding_equals_the_tokenizers_own(name):
 def test_round_trip_of_odd_rows(odd_docs, odd_rows):
     pieces = token_pieces(odd_docs, queries.default_tokenizer(), max_length=64)
     found = Counter()
-    sequences = records(pack_sequences(pieces, capacity=64, group_size=30, pad_id=7))
+    sequences = records(pack_sequences(pieces, Packing(capacity=64, group_size=30), pad_id=7))
     for sequence in sequences:
         ids = np.frombuffer(sequence["ids"], TOKEN)
         *parts, padding = np.split(ids, np.cumsum(sequence["lengths"]))
@@ -77,7 +77,7 @@ def test_round_trip_of_odd_rows(odd_docs, odd_rows):
     assert found == Counter(expected_pieces(odd_rows, 64))
     assert len({sequence["sequence_id"] for sequence in sequences}) == len(sequences)
 
-    placed = records(place_pieces(pieces, capacity=64, group_size=30))
+    placed = records(place_pieces(pieces, Packing(capacity=64, group_size=30)))
     assert Counter((piece["doc_id"], piece["start"], piece["ids"]) for piece in placed) == found
     assert max(sequence_lengths(placed)) == 64
 

@@ -6,6 +6,7 @@ while a task never holds more than one group.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from turnstile.llm.arrays import begins_run, ranges, starts_of
-from turnstile.llm.frames import bundle, row_and, unbundle
+from turnstile.llm.frames import bundle, row_and, shuffle_partitions, unbundle
 from turnstile.llm.tokens import TOKEN, binary_ids
 
 # A sequence's id is its task's number, and below it this many bits that count within the task.
 _SEQUENCE_BITS = 33
 
 
+@dataclass(frozen=True)
+class Packing:
+    """Sequences hold ``capacity`` tokens, and are filled from groups of ``group_size`` pieces.
+
+    ``documents`` is their rough number. Given that, a small corpus is not spread over more tasks
+    than it has groups, which would leave every task too few pieces to pack well.
+    """
+
+    capacity: int = 2048
+    group_size: int = 4096
+    documents: int | None = None
+    seed: int = 0
+
+
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
     """Each item's bin and offset: longest first, every item goes to the first bin with room.
 
@@ -44,49 +59,48 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[in
     return bins, offsets
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int = 2048, group_size: int = 4096, seed: int = 0
-) -> DataFrame:
+def place_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Add to each of the ``token_pieces`` its ``sequence_id`` and its ``offset`` in that sequence.
 
     Only ``doc_id``, ``start`` and ``length`` are needed. Offsets leave no gaps, and sequence ids
     are unique but not consecutive. Null ids and repeated rows are packed like any others.
     """
-    shuffled = _shuffled(pieces, seed)
+    shuffled = _shuffled(pieces, packing)
 
     def place(batches):
-        for rows, sequences, offsets in _packed_groups(batches, capacity, group_size):
+        for rows, sequences, offsets in _packed_groups(batches, packing):
             yield pa.record_batch({"row": rows, "sequence_id": sequences, "offset": offsets})
 
     return unbundle(shuffled.mapInArrow(place, row_and(shuffled, "sequence_id long, offset long")))
 
 
-def pack_sequences(
-    pieces: DataFrame, capacity: int = 2048, group_size: int = 4096, seed: int = 0, pad_id: int = 0
-) -> DataFrame:
+def pack_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
     """The training sequences that ``place_pieces`` describes, made in the same single shuffle.
 
     A row has ``sequence_id``, its ``length`` without padding, its ``ids`` padded to ``capacity``,
     and for its pieces, in order, their ``starts``, ``lengths`` and ``doc_ids``.
     """
-    shuffled = _shuffled(pieces.select("doc_id", "start", "length", "ids"), seed)
+    shuffled = _shuffled(pieces.select("doc_id", "start", "length", "ids"), packing)
 
     def assemble(batches):
-        for rows, sequences, offsets in _packed_groups(batches, capacity, group_size):
+        for rows, sequences, offsets in _packed_groups(batches, packing):
             order = np.lexsort((offsets, sequences))
             firsts = np.flatnonzero(begins_run(sequences[order]))
             for some in np.split(order, firsts[256::256]):
-                yield _sequences(rows.take(some), sequences[some], capacity, pad_id)
+                yield _sequences(rows.take(some), sequences[some], packing.capacity, pad_id)
 
     columns = "sequence_id long, length long, ids binary, starts array<long>, lengths array<long>"
     schema = StructType.fromDDL(columns).add("doc_ids", ArrayType(pieces.schema["doc_id"].dataType))
     return shuffled.mapInArrow(assemble, schema)
 
 
-def _shuffled(pieces: DataFrame, seed: int) -> DataFrame:
+def _shuffled(pieces: DataFrame, packing: Packing) -> DataFrame:
     """The pieces as ``row``, dealt evenly whatever they hold, in random order within each task."""
-    drawn = pieces.select(bundle(pieces), F.xxhash64(F.lit(seed), "doc_id", "start").alias("lot"))
-    return drawn.hint("rebalance").sortWithinPartitions("lot").select("row")
+    tasks = shuffle_partitions(pieces.sparkSession)
+    if packing.documents is not None:
+        tasks = min(tasks, packing.documents // packing.group_size + 1)
+    lot = F.xxhash64(F.lit(packing.seed), "row.doc_id", "row.start")
+    return pieces.select(bundle(pieces)).repartition(tasks).sortWithinPartitions(lot)
 
 
 def _groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.StructArray]:
@@ -103,11 +117,11 @@ def _groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.StructA
 
 
 def _packed_groups(
-    batches: Iterable[pa.RecordBatch], capacity: int, group_size: int
+    batches: Iterable[pa.RecordBatch], packing: Packing
 ) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
     first = TaskContext.get().partitionId() << _SEQUENCE_BITS
-    for rows in _groups(batches, max(1, group_size)):
-        bins, offsets = first_fit_decreasing(rows.field("length").to_pylist(), capacity)
+    for rows in _groups(batches, max(1, packing.group_size)):
+        bins, offsets = first_fit_decreasing(rows.field("length").to_pylist(), packing.capacity)
         yield rows, first + np.array(bins), np.array(offsets)
         first += max(bins) + 1
 

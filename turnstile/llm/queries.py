@@ -15,7 +15,7 @@ from turnstile.llm.jaccard import near_duplicate_groups
 from turnstile.llm.katz import katz_scores, train_katz
 from turnstile.llm.mixing import Mixture, cyclic_weights, plan_mix
 from turnstile.llm.neighbours import build_graph, nearest_neighbours
-from turnstile.llm.packing import place_pieces
+from turnstile.llm.packing import Packing, place_pieces
 from turnstile.llm.quality import classify_quality, train_kneser_ney, trusted_texts
 from turnstile.llm.sharding import hilbert_shards
 from turnstile.llm.tokens import token_pieces
@@ -105,7 +105,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = token_pieces(docs, tokenizer or default_tokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return place_pieces(digests, Packing(documents=docs.count()))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
