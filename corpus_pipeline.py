@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.frames import read_table, releasing_shuffles
 from turnstile.llm.jaccard import drop_near_duplicates
 from turnstile.llm.mixing import cyclic_weights, mixed_documents
-from turnstile.llm.packing import pack_sequences
+from turnstile.llm.packing import Packing, pack_sequences
 from turnstile.llm.quality import drop_low_quality, train_kneser_ney, trusted_texts
 from turnstile.llm.queries import MIXTURE, SOURCE_WEIGHTS, TOXIC_FROM, default_tokenizer
 from turnstile.llm.tokens import token_pieces
@@ -53,7 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all tokens of every row, repeated ones too. A null text is the end token alone."""
-    return pack_sequences(token_pieces(docs.select("doc_id", "text"), default_tokenizer()))
+    pieces = token_pieces(docs.select("doc_id", "text"), default_tokenizer())
+    return pack_sequences(pieces, Packing(documents=docs.count()))
 
 
 STAGES = [
