@@ -14,11 +14,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.gyms import records
-from turnstile.llm import queries
+from turnstile.llm import queries, tokens
 from turnstile.llm.packing import Packing, first_fit_decreasing, pack_sequences, place_pieces
 from turnstile.llm.tokens import TOKEN, Encoder, token_pieces
 
 FRAGMENTS = [*"aZ7' \t\n\x0b\x1c\x85\u00a0\u0301Σİé.^", "'s", "word", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS += [*"ÉßÿµÆ×!,<|>_", "WORD", "<|ENDOFTEXT|>"]
 
 
 def expected_pieces(rows: list[dict], capacity: int) -> list[tuple]:
@@ -65,6 +66,15 @@ def test_encoding_equals_the_tokenizers_own(name):
     compare()
 
 
+def test_forgetting_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED", 3)
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    encoder = Encoder(tokenizer.to_str())
+    for text in ["One, two; THREE four!", "four? one...", "", "Two, 2 três, four!"]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_of_odd_rows(odd_docs, odd_rows):
     pieces = token_pieces(odd_docs, queries.default_tokenizer(), max_length=64)
     found = Counter()

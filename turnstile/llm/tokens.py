@@ -1,32 +1,43 @@
 """Cutting documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+import string
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from turnstile.llm.arrays import ranges, starts_of
+from turnstile.llm.arrays import ranges
 from turnstile.llm.frames import bundle, row_and, spread, unbundle
 from turnstile.llm.words import slices
 
 # Token ids are held as binary columns of these numbers.
 TOKEN = np.dtype("<u4")
 
-# A task forgets the words that it has encoded when they are more than this many.
-_REMEMBERED_WORDS = 1_000_000
+# A task forgets the strings that it has encoded when they are more than this many.
+_REMEMBERED = 1_000_000
+
+# Strings that go to a tokenizer in one call.
+_AT_ONCE = 256
+
+# The letters of Latin-1, and the ASCII marks that start no contraction and no special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<")
 
 
 class Encoder:
     """Encodes texts as its tokenizer does, without special tokens around them.
 
-    A tokenizer that drops white space and marks word ends gives a word the same ids everywhere.
-    Each distinct word is then encoded once, which is several times faster.
+    A tokenizer that lower-cases, drops white space and marks word ends gives a run of letters the
+    same ids everywhere, in any case and before any punctuation. Each such *stem* is then encoded
+    once, by the tokenizer's model alone, and so is the rest of a word, by the whole tokenizer.
+    A tokenizer that encodes a probe differently in that way is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,51 +45,86 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " Two  words,\tit's\r\n42\x0b\x0cmore "
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and (
-            np.array_equal(self._directly([probe])[0], self._directly(probe.split())[0])
-        )
-        self._forget()
+        self._directly, self._remembers = partial(_encode_whole, self._tokenizer), False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._stems = _Memory(_stem_encoder(self._tokenizer, suffix))
+            self._rests = _Memory(self._directly)
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            probes = [" Two  words,\tit's\r\n42\x0b\x0cmore ", _LETTERS + _MARKS, *added]
+            probes = pa.array(probes + [f"A{rest}" for rest in [*_MARKS, *added]])
+            self._remembers = self._by_word(probes).equals(self._directly(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each text's number of them. A null text has none."""
-        texts = texts.fill_null("")
-        if not self._by_word:
-            return self._directly(texts.to_pylist())
+        ids = (self._by_word if self._remembers else self._directly)(texts.fill_null(""))
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy())
+
+    def _by_word(self, texts: pa.Array) -> pa.LargeListArray:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        numbers = self._learn(words.dictionary).take(words.indices.to_numpy())
-        counts = self._counts[numbers]
-        ids = self._ids[ranges(starts_of(self._counts)[numbers], counts)]
-        return ids, np.diff(np.append(0, np.cumsum(counts))[split.offsets.to_numpy()])
+        distinct = words.dictionary
+        tails = pc.utf8_ltrim(distinct, _LETTERS)
+        plain = pc.equal(pc.ascii_ltrim(tails, _MARKS), "")
+        stems = pc.utf8_lower(pc.if_else(plain, pc.ascii_rtrim(distinct, _MARKS), ""))
+        rests = pc.if_else(plain, tails, distinct)
+        halves = pa.concat_arrays([self._stems(stems), self._rests(rests)])
+        in_turn = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        by_word = _joined(in_turn, np.arange(0, len(halves) + 1, 2))
+        return _joined(by_word.take(words.indices), split.offsets)
+
+
+class _Memory:
+    """Gives strings their ids, and calls ``encode`` only for those that it has not met."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]):
+        self._encode = encode
+        self._forget()
+
+    def __call__(self, strings: pa.Array) -> pa.LargeListArray:
+        if len(self._strings) > _REMEMBERED:
+            self._forget()
+        known = len(self._strings)
+        together = pa.concat_arrays([self._strings, strings.cast(pa.large_string())])
+        numbered = together.dictionary_encode()
+        self._strings = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode(self._strings[known:])])
+        return self._ids.take(numbered.indices[known:])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._counts = np.empty(0, TOKEN), np.empty(0, np.int64)
+        self._strings = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.large_list(pa.uint32()))
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words among the remembered ones, to which new ones are added."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        words = words.cast(pa.large_string())
-        known = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids, counts = self._directly(words.take(new).to_pylist())
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
-        return places
-
-    def _directly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, TOKEN)], []
-        for first in range(0, len(texts), 256):
-            some = self._tokenizer.encode_batch_fast(texts[first : first + 256], False, False)
-            lists = [encoding.ids for encoding in some]
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN))
-            counts += map(len, lists)
-        return np.concatenate(ids), np.array(counts, np.int64)
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+    parts = batched(texts.to_pylist(), _AT_ONCE)
+    ids = (each.ids for some in parts for each in tokenizer.encode_batch_fast(some, False, False))
+    return pa.array([np.array(own, TOKEN) for own in ids], pa.large_list(pa.uint32()))
+
+
+def _stem_encoder(tokenizer: Tokenizer, suffix: str) -> Callable[[pa.Array], pa.LargeListArray]:
+    """Encodes many stems as one line, and parts its ids after the tokens that end a word."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.Sequence(
+        [
+            pre_tokenizers.CharDelimiterSplit(" "),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ]
+    )
+    endings = np.array([key for token, key in bare.get_vocab().items() if token.endswith(suffix)])
+
+    def encode(stems: pa.Array) -> pa.LargeListArray:
+        lines = map(" ".join, batched(stems.to_numpy(zero_copy_only=False), _AT_ONCE))
+        lists = (bare.encode_batch_fast([line], False, False)[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(lists), TOKEN)
+        bounds = np.flatnonzero(np.append(True, np.isin(ids, endings)))
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
+    return encode
+
+
+def _joined(lists: pa.LargeListArray, bounds: np.ndarray | pa.Array) -> pa.LargeListArray:
+    """The lists from each bound up to the next as one list."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def token_pieces(
