@@ -21,7 +21,7 @@ from turnstile.llm.words import slices
 TOKEN = np.dtype("<u4")
 
 # A task forgets the strings that it has encoded when they are more than this many.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 # Strings that go to a tokenizer in one call.
 _AT_ONCE = 256
@@ -146,7 +146,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, 2 << 20):
             encoder = encoder or Encoder(definition.value)
             ids, counts = encoder.encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
@@ -162,6 +162,8 @@ def token_pieces(
                     "ids": binary_ids(ids, length),
                 }
             )
+            # Arrow would keep freed buffers for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     schema = row_and(texts, "start long, length long, doc_tokens long, ids binary")
     return unbundle(texts.mapInArrow(cut, schema))
