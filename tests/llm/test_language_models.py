@@ -1,16 +1,18 @@
 """Katz and Kneser-Ney scores equal those of the textbook formulas, computed with dictionaries."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from statistics import median_low
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.gyms import records
-from tests.llm.corpora import document, frame, words_of
+from tests.llm.corpora import document, frame, prose, words_of
 from turnstile.llm import ngrams, queries
 from turnstile.llm.katz import good_turing_discounts, katz_scores, train_katz
 from turnstile.llm.quality import (
@@ -135,6 +137,22 @@ def test_quality_is_perplexity_cut_by_language(odd_docs, odd_rows, monkeypatch):
         assert row["keep"] == (row["perplexity"] <= row["threshold"])
 
 
+def test_a_tolerance_spares_a_language_without_junk(spark):
+    """The junk is deliberately garbled text, made up for the test."""
+    rng = random.Random(2)
+    trusted = frame(spark, [document(n, prose(rng, 200, 30)) for n in range(40)])
+    rows = [document(n, prose(rng, 80, 30), ["en", None][n % 2]) for n in range(60)]
+    rows += [document(n, f"x{n} #~ " * 40) for n in (-1, -2)]
+    with train_kneser_ney(trusted) as model:
+        found = records(classify_quality(frame(spark, rows), model, tolerance=4))
+        with pytest.raises(ValueError):
+            classify_quality(trusted, model, tolerance=0.5)
+    assert {row["doc_id"] for row in found if not row["keep"]} == {-1, -2}
+    for row in found:
+        median = median_low(other["perplexity"] for other in found if other["lang"] == row["lang"])
+        assert 4 * median <= row["threshold"] < 4.02 * median
+
+
 def test_empty_tables(spark, no_docs):
     docs = frame(spark, [document(1, "some words"), document(2, None)])
     with train_katz(no_docs) as model:

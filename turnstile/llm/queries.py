@@ -22,6 +22,7 @@ from turnstile.llm.tokens import token_pieces
 from turnstile.llm.toxicity import learn_lexicon, score_toxicity
 from turnstile.llm.urls import Rule, judge_urls
 
+QUALITY_TOLERANCE = 4
 TOXIC_FROM = 0.3
 SHARDS = 16
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -126,7 +127,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its perplexity under a model of the trusted ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     with train_kneser_ney(trusted_texts(docs, read_table(spark, data_dir, "labels"))) as model:
-        return classify_quality(docs, model)
+        return classify_quality(docs, model, tolerance=QUALITY_TOLERANCE)
 
 
 def _held_out(fold: int, of: int) -> Column:
