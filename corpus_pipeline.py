@@ -13,20 +13,26 @@ from turnstile.llm.jaccard import drop_near_duplicates
 from turnstile.llm.mixing import cyclic_weights, mixed_documents
 from turnstile.llm.packing import Packing, pack_sequences
 from turnstile.llm.quality import drop_low_quality, train_kneser_ney, trusted_texts
-from turnstile.llm.queries import MIXTURE, SOURCE_WEIGHTS, TOXIC_FROM, default_tokenizer
+from turnstile.llm.queries import (
+    MIXTURE,
+    QUALITY_TOLERANCE,
+    SOURCE_WEIGHTS,
+    TOXIC_FROM,
+    default_tokenizer,
+)
 from turnstile.llm.tokens import token_pieces
 from turnstile.llm.toxicity import drop_toxic, learn_lexicon
 from turnstile.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of trusted text finds least likely in their language.
+    """Drop the documents that a model of trusted text finds unusual for their language.
 
     A null text is judged as an empty one, a null language is one of its own, and ties and repeated
     rows stay or go together.
     """
     with train_kneser_ney(trusted_texts(*_labelled(spark, sf_dir))) as model:
-        return drop_low_quality(docs, model)
+        return drop_low_quality(docs, model, tolerance=QUALITY_TOLERANCE)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
