@@ -60,3 +60,12 @@ def test_sample_shards(spark, sample_dir):
     assert_even_runs(found, 16)
     digests = {row["doc_id"]: (row["size"], row["text_crc32"]) for row in found}
     assert digests == {key: (len(text) + 1, zlib.crc32(text)) for key, text in data.items()}
+
+
+def test_several_dimensions_without_values(spark, no_docs, tmp_path):
+    no_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.document_shards(spark, str(tmp_path)).collect() == []
+    rows = spark.range(4).selectExpr("id doc_id", "string(null) x", "int(null) y", "date(null) z")
+    found = records(hilbert_shards(rows, ["x", "y", "z"], 2))
+    assert_even_runs(found, 2)
+    assert [row["curve"] for row in found] == [0] * 4

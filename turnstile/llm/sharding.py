@@ -94,7 +94,9 @@ def _quantiles(points: DataFrame, axes: list[str], total: int, bits: int) -> dic
 def _quantise(points: DataFrame, axis: str, steps: list[tuple]) -> DataFrame:
     """Replace the values of ``axis`` by their cells, by binary search among the ``steps``."""
     if not steps:
-        return points.withColumn(axis, F.lit(0))
+        # All values are null. A literal 0 would be inlined into every step of the curve, and the
+        # plan would grow exponentially.
+        return points.withColumn(axis, F.isnotnull(axis).cast("int"))
     kind = points.schema[axis].dataType
     least = F.array(*(F.lit(value).cast(kind) for value, _ in steps))
     points = points.withColumn("step", F.lit(0))
