@@ -59,6 +59,17 @@ def test_new_queries_over_many_blocks_with_a_hot_vector(cluster):
     assert copies == list(enumerate([0, *range(600, 609)], 1))
 
 
+@pytest.mark.parametrize("clusters", [1, 40])
+def test_a_search_that_misses_neighbours_is_widened(spark, clusters):
+    rng = np.random.default_rng(1)
+    centres = 100 * rng.normal(size=(clusters, 24))
+    points = (centres[np.arange(830) % clusters] + rng.normal(size=(830, 24))).tolist()
+    vectors, asked = dict(enumerate(points[:800])), dict(enumerate(points[800:], 800))
+    with build_graph(frame(spark, list(vectors.items()), VECTORS), degree=6) as index:
+        result = nearest_neighbours(index, frame(spark, list(asked.items()), VECTORS), beam=16)
+    assert recall(records(result), brute_force(vectors, asked)) >= 0.95
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_no_candidates(spark, rows):
     vectors = frame(spark, rows, VECTORS)

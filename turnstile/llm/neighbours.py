@@ -10,6 +10,7 @@ is null, empty or zero, has a null or non-finite component, or has another lengt
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from turnstile.llm.blocks import (
     Parcel,
     Router,
     Work,
+    block_entries,
     deliver,
     parcel,
     parcel_table,
@@ -40,15 +42,24 @@ from turnstile.llm.blocks import (
 from turnstile.llm.frames import settle
 from turnstile.llm.keyed import join_table, shard_of
 from turnstile.operators.joins import lookup
+from turnstile.operators.rows import union_all
 
 _log = logging.getLogger(__name__)
 
-# How many of a node's neighbours it introduces to each of them in one iteration: the nearest.
+# The degree and the first beam of a small table. Both grow with the number of rows.
+_LEAST_DEGREE, _LEAST_BEAM = 32, 128
+
+# A node introduces to each neighbour the nearest sixteenth of its circle, and at least so many.
 _INTRODUCTIONS = 4
 
-# Pseudorandom nodes at which a search starts, besides the query's own if it has one.
+# The fewest pseudorandom nodes at which a search starts, besides the query's own if it has one.
 _ENTRY_POINTS = 8
 
+# Queries that are also compared with every node, to measure what the search misses.
+_PROBES = 256
+
+_FOUND = "query long, node long, score double"
+
 # Nodes whose neighbours are compared in one step, so that the distances stay in the CPU's cache.
 _NODES_AT_ONCE = 32
 
@@ -74,10 +85,12 @@ class NeighbourGraph:
 
 
 def build_graph(
-    vectors: DataFrame, degree: int = 32, tolerance: float = 0.1, max_iterations: int = 30
+    vectors: DataFrame, degree: int | None = None, tolerance: float = 0.1, max_iterations: int = 30
 ) -> NeighbourGraph:
     """Index all rows (``vec_id``, ``embedding``), with ``degree`` neighbours to a node.
 
+    By default the degree grows with the logarithm of the number of rows.
+
     The descent ends when an iteration replaces at most the share ``tolerance`` of the edges, or
     with a warning after ``max_iterations``. Repeated rows count once; other columns are ignored.
     """
@@ -85,6 +98,7 @@ def build_graph(
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     usable = settle(usable.where(F.size("vector") == dimension))
+    degree = degree or max(_LEAST_DEGREE, 2 * rows.bit_length())
     # A block is sized by its nodes' circles: their vectors, or else the distances within them.
     router = router_for(vectors.sparkSession, rows * degree * max(dimension, 2 * degree) / 6)
 
@@ -115,7 +129,11 @@ def build_graph(
 
 
 def nearest_neighbours(
-    index: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 128
+    index: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int | None = None,
+    recall: float = 0.95,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -123,20 +141,49 @@ def nearest_neighbours(
     ``embedding``) never finds its own id. It keeps the ``beam`` nearest nodes it has seen and
     follows their edges until none leads nearer; a wider beam misses less. Repeated queries are
     answered once, and each vector of a repeated id is ranked on its own.
+
+    The beam starts, by default, at the root of the number of nodes. It is doubled until a sample of
+    the queries finds the share ``recall`` of its true neighbours among all nodes. If even a beam
+    that holds the whole graph does not, that is an error.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError("recall must be from 0 to 1")
     asked = settle(_usable(queries).where(F.size("vector") == index.dimension))
-    beam = max(beam, k + 1)
-    router = router_for(queries.sparkSession, asked.count() * beam * index.dimension)
+    nodes = index.graph.size("nodes")
+    beam = max(beam or max(_LEAST_BEAM, math.isqrt(nodes)), k + 1)
+    truth, entry_points = _true_radii(index.graph, asked, k), _ENTRY_POINTS
+    while True:
+        near = _search(index, asked, beam, entry_points)
+        reached = _recall(near, truth)
+        _log.info("Recall %.3f with a beam of %d among %d nodes", reached, beam, nodes)
+        if reached >= recall:
+            break
+        if entry_points >= _ENTRY_POINTS * nodes:
+            raise RuntimeError(f"recall stays at {reached:.3f}: the graph needs a larger degree")
+        # No beam leads to a cluster that no edge leads to; only more entry points do.
+        entry_points = beam = 2 * beam
+
+    # Of equal vectors, only the smallest ids can be among the nearest.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+    smallest = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
+    ids = asked.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")).distinct()
+    pairs = lookup(ids, lookup(near, smallest, "node", "inner"), "query", "inner")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("score", "vec_id"))
+    ranked = pairs.where(F.col("vec_id") != F.col("query_id")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(index: NeighbourGraph, asked: DataFrame, beam: int, entry_points: int) -> DataFrame:
+    """Each ``query``'s final beam. Queries go in passes, so that a block's visits fit a task."""
+    spark, places = asked.sparkSession, asked.count() * beam
+    visits = places * 2 * index.degree / index.graph.router.blocks
+    passes = max(1, math.ceil(visits / block_entries(spark)))
+    router = router_for(spark, places * index.dimension / passes)
 
     def start(block, contents):
         nodes = _distinct_nodes(contents["nodes"])
         yield parcel(block, "nodes", nodes)
-        yield parcel(block, "frontier", _random_edges(nodes["key"], 0, _ENTRY_POINTS + 1))
-
-    searches = store(_by_node(asked, router, start), router)
-    while searches.size("frontier"):
-        with searches as earlier:
-            searches = _advance(earlier, index.graph, beam)
+        yield parcel(block, "frontier", _random_edges(nodes["key"], 0, entry_points + 1))
 
     def found(_, contents):
         if "edges" in contents:
@@ -144,18 +191,54 @@ def nearest_neighbours(
             ends = {"query": edges["node"].view(np.int64), "node": edges["other"].view(np.int64)}
             yield ends | {"score": edges["distance"]}
 
-    with searches:
-        schema = StructType.fromDDL("query long, node long, score double")
-        near = settle(searches.apply(found, schema=schema))
+    def search(part):
+        searches = store(_by_node(part, router, start), router)
+        while searches.size("frontier"):
+            with searches as earlier:
+                searches = _advance(earlier, index.graph, beam)
+        with searches:
+            return settle(searches.apply(found, schema=StructType.fromDDL(_FOUND)))
 
-    # Of equal vectors, only the smallest ids can be among the nearest.
-    place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    smallest = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
-    ids = asked.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")).distinct()
-    pairs = lookup(ids, lookup(near, smallest, "node", "inner"), "query", "inner")
-    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("score", "vec_id"))
-    ranked = pairs.where(F.col("vec_id") != F.col("query_id")).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return union_all([search(asked.where(F.pmod("node", passes) == n)) for n in range(passes)])
+
+
+def _true_radii(graph: Blocks, asked: DataFrame, k: int) -> DataFrame:
+    """For each ``query`` of a sample, the ``radius`` that holds its ``wanted`` nearest nodes.
+
+    Every block compares the sample with all its nodes. A query's own node is always found, so it
+    does not count.
+    """
+    keys = [row.node for row in asked.select("node").distinct().orderBy("node").take(_PROBES)]
+    probes = asked.where(F.col("node").isin(keys)).dropDuplicates(["node"]).collect()
+    probes = {row.node: np.array(row.vector, float) for row in probes}
+
+    def compare(_, contents):
+        if nodes := contents.get("nodes"):
+            node, vectors = nodes["key"].view(np.int64), nodes["vector"].astype(float)
+            for query, vector in probes.items():
+                distance = _lengths(vector - vectors)
+                others = np.flatnonzero((node != query) & np.isfinite(distance))
+                best = others[np.argsort(distance[others])[:k]]
+                ends = {"query": np.full(len(best), query), "node": node[best]}
+                yield ends | {"score": distance[best]}
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy("score"))
+    compared = graph.apply(compare, schema=StructType.fromDDL(_FOUND))
+    nearest = compared.withColumn("place", place).where(F.col("place") <= k).groupBy("query")
+    return settle(nearest.agg(F.max("score").alias("radius"), F.count("*").alias("wanted")))
+
+
+def _recall(near: DataFrame, truth: DataFrame) -> float:
+    """The share of the true neighbours that were found. Of equally distant nodes, any will do."""
+    inside = (F.col("node") != F.col("query")) & (F.col("score") <= F.col("radius") * (1 + 1e-12))
+    hits = near.join(truth, "query").where(inside).groupBy("query", "wanted").count()
+    found = sum(min(wanted, count) for _, wanted, count in hits.collect())
+    wanted = sum(row.wanted for row in truth.collect())
+    return found / wanted if wanted else 1.0
+
+
+def _lengths(gaps: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -276,7 +359,7 @@ def _local_join(members: np.ndarray, used: np.ndarray, new: np.ndarray, nodes: C
     radii = nodes["radius"].reshape(members.shape).astype(np.float64)
     limits = np.where(used, np.where(radii > 0, radii**2, np.finfo(float).max), -np.inf)
     width = members.shape[1]
-    nth, diagonal = min(_INTRODUCTIONS, width) - 1, np.arange(width)
+    nth, diagonal = min(max(_INTRODUCTIONS, math.ceil(width / 16)), width) - 1, np.arange(width)
     cells, lengths = [], []
     for first in range(0, len(members), _NODES_AT_ONCE):
         step = slice(first, first + _NODES_AT_ONCE)
@@ -353,6 +436,6 @@ def _measured_visits(contents: Contents) -> Columns:
     for first in range(0, len(query), 1024):
         step = slice(first, first + 1024)
         gap = np.subtract(queries["vector"][query[step]], nodes["vector"][node[step]], dtype=float)
-        distance[step] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+        distance[step] = _lengths(gap)
     edges = {"node": visits["query"], "other": visits["node"], "distance": distance}
     return take(edges, distance < queries["radius"][query])
