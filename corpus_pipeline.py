@@ -12,7 +12,12 @@ from turnstile.llm.frames import read_table, releasing_shuffles
 from turnstile.llm.jaccard import drop_near_duplicates
 from turnstile.llm.mixing import cyclic_weights, mixed_documents
 from turnstile.llm.packing import Packing, pack_sequences
-from turnstile.llm.quality import drop_low_quality, train_kneser_ney, trusted_texts
+from turnstile.llm.quality import (
+    clean_perplexities,
+    drop_low_quality,
+    train_kneser_ney,
+    trusted_texts,
+)
 from turnstile.llm.queries import (
     MIXTURE,
     QUALITY_TOLERANCE,
@@ -31,8 +36,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is judged as an empty one, a null language is one of its own, and ties and repeated
     rows stay or go together.
     """
+    clean = clean_perplexities(*_labelled(spark, sf_dir))
     with train_kneser_ney(trusted_texts(*_labelled(spark, sf_dir))) as model:
-        return drop_low_quality(docs, model, tolerance=QUALITY_TOLERANCE)
+        return drop_low_quality(docs, model, tolerance=QUALITY_TOLERANCE, clean=clean)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

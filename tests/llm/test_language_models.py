@@ -131,7 +131,8 @@ def test_quality_is_perplexity_cut_by_language(odd_docs, odd_rows, monkeypatch):
     for row in found:
         perplexity = 10 ** (-expected.score(row["whole"]) / row["n_tokens"])
         assert row["perplexity"] == pytest.approx(perplexity, rel=1e-3)
-        language = sorted(other["perplexity"] for other in found if other["lang"] == row["lang"])
+        alike = (other for other in found if other["lang"] == row["lang"])
+        language = sorted({other["whole"] or "": other["perplexity"] for other in alike}.values())
         quantile = language[math.ceil(0.7 * len(language)) - 1]
         assert quantile <= row["threshold"] < 1.003 * quantile
         assert row["keep"] == (row["perplexity"] <= row["threshold"])
@@ -153,6 +154,30 @@ def test_a_tolerance_spares_a_language_without_junk(spark):
         assert 4 * median <= row["threshold"] < 4.02 * median
 
 
+def test_junk_is_rejected_whatever_its_share(spark, tmp_path):
+    """The junk is deliberately garbled text, made up for the test. Only English has labels."""
+    rng = random.Random(3)
+    rows = [document(n, prose(rng, 80, 30), "en" if n < 100 else "fr") for n in range(130)]
+    rows += [document(n, f"x{n} #~ " * 40) for n in range(1000, 1300)]
+    rows += [document(n, f"x{n % 10} #~ " * 40, "fr") for n in range(2000, 2200)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(n, 1) for n in range(80)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    found = records(queries.quality_verdicts(spark, str(tmp_path)))
+    assert len(found) == len(rows)
+    assert {row["doc_id"] for row in found if row["keep"]} == set(range(130))
+
+
+def test_new_clean_texts_stay_when_most_were_trained_on(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [document(n, prose(rng, 80, 5000)) for n in range(200)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(n, 1) for n in range(140)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    found = records(queries.quality_verdicts(spark, str(tmp_path)))
+    assert sum(row["keep"] for row in found) >= 0.9 * len(rows)
+
+
 def test_empty_tables(spark, no_docs):
     docs = frame(spark, [document(1, "some words"), document(2, None)])
     with train_katz(no_docs) as model:

@@ -16,7 +16,12 @@ from turnstile.llm.katz import katz_scores, train_katz
 from turnstile.llm.mixing import Mixture, cyclic_weights, plan_mix
 from turnstile.llm.neighbours import build_graph, nearest_neighbours
 from turnstile.llm.packing import Packing, place_pieces
-from turnstile.llm.quality import classify_quality, train_kneser_ney, trusted_texts
+from turnstile.llm.quality import (
+    classify_quality,
+    clean_perplexities,
+    train_kneser_ney,
+    trusted_texts,
+)
 from turnstile.llm.sharding import hilbert_shards
 from turnstile.llm.tokens import token_pieces
 from turnstile.llm.toxicity import learn_lexicon, score_toxicity
@@ -126,8 +131,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its perplexity under a model of the trusted ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    with train_kneser_ney(trusted_texts(docs, read_table(spark, data_dir, "labels"))) as model:
-        return classify_quality(docs, model, tolerance=QUALITY_TOLERANCE)
+    labels = read_table(spark, data_dir, "labels")
+    clean = clean_perplexities(docs, labels)
+    with train_kneser_ney(trusted_texts(docs, labels)) as model:
+        return classify_quality(docs, model, tolerance=QUALITY_TOLERANCE, clean=clean)
 
 
 def _held_out(fold: int, of: int) -> Column:
