@@ -34,9 +34,27 @@ def test_signatures_equal_those_made_byte_by_byte(words):
 
 def test_a_repetitive_text_has_a_short_fingerprint_that_still_covers_its_end():
     texts = (f"word{n} and then {n * n} more things follow".encode() * 80 for n in range(60))
-    crowded = [text for text in texts if len(piecewise_hash(text).split(":")[1]) == 128]
-    assert crowded
-    assert any(piecewise_hash(text) != piecewise_hash(text[:-1] + b"!") for text in crowded)
+    for text in texts:
+        assert 16 <= len(piecewise_hash(text).split(":")[1]) <= 128
+        assert piecewise_hash(text) != piecewise_hash(text[:-1] + b"!")
+
+
+def test_a_text_with_too_many_pieces_gets_a_larger_block_size():
+    words = (f"{n:08}".encode() for n in range(60_000))
+    data = b"".join([word for word in words if len(signature(word + b".", 48)) == 2][:300])
+    assert len(data) <= 48 * 64 and len(signature(data, 48)) > 128
+    size, fine, coarse = piecewise_hash(data).split(":")
+    assert int(size) > 48 and 16 <= len(fine) <= 128
+    assert (fine, coarse) == (signature(data, int(size)), signature(data, 2 * int(size)))
+
+
+def test_a_repeated_word_is_still_recognised_after_an_edit(spark):
+    """The texts and their one corrupted character are made up for the test."""
+    texts = [f"w{n**3} " * 2000 for n in range(40)] + ["x" * 5000]
+    rows = [(text, f"{text[:2500]}#{text[2501:]}") for text in texts]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    found = pairs.select(likeness(fingerprint("a"), fingerprint("b"))).collect()
+    assert all(0.25 < row[0] < 1 for row in found)
 
 
 def test_likeness_falls_with_the_share_that_was_changed(spark):

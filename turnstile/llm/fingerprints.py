@@ -5,18 +5,19 @@ After Kornblum, "Identifying almost identical files using context triggered piec
 to happen once in a *block size* of bytes. Each piece gives one character of the signature. An edit
 changes only the characters of the pieces that it touches, so similar texts have similar signatures.
 
-A fingerprint reads ``size:signature:signature``, the second signature at twice the block size.
+A fingerprint reads ``size:signature:signature``, the second signature at the next block size.
 """
 
 import zlib
-from itertools import groupby, pairwise
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.arrays import GOLDEN
+from turnstile.llm.arrays import GOLDEN, place_in_run
 from turnstile.llm.frames import spread
 from turnstile.llm.words import eight_bytes_at
 
@@ -25,9 +26,12 @@ _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 _LEAST_BLOCK_SIZE = 3
 
-# The block size is the least of 3, 6, 12, ... that is expected to give at most this many pieces.
+# The first block size tried is the least of 3, 6, 12, ... expected to give at most so many pieces.
 _PIECES = 64
 
+# Repetition says little, so pieces that repeat back to back count this many times.
+_REPEATS = 3
+
 # The rolling hash of a long text is computed for this many bytes at a time.
 _STRETCH = 1 << 18
 
@@ -62,49 +66,63 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     size_a, size_b = a[0].cast("long"), b[0].cast("long")
     return (
         F.when(size_a == size_b, alike(a[1], b[1]))
-        .when(size_a == 2 * size_b, alike(a[1], b[2]))
-        .when(2 * size_a == size_b, alike(a[2], b[1]))
+        .when(F.shiftright(size_a, 1) == size_b, alike(a[1], b[2]))
+        .when(size_a == F.shiftright(size_b, 1), alike(a[2], b[1]))
         .when(size_a != size_b, 0.0)
     )
 
 
 def piecewise_hash(data: bytes) -> str:
-    """One text's fingerprint. The block size is halved once if it gives too few pieces."""
+    """One text's fingerprint.
+
+    The block size is doubled while it gives too many pieces, then halved until it gives enough. A
+    long text can be so monotonous that even size 3 does not; at size 1, each byte is a piece.
+    """
+    pieces = cache(lambda size: _pieces(data, size))
     size = _LEAST_BLOCK_SIZE
     while size * _PIECES < len(data):
         size *= 2
-    smaller = max(size // 2, _LEAST_BLOCK_SIZE)
-    ends, hashes = _triggers(data, smaller)
-    if np.count_nonzero(hashes < 2**64 // size) < _PIECES // 4:
-        size = smaller
-    signatures = (_signature(data, ends[hashes < 2**64 // n]) for n in (size, 2 * size))
+    least = 1 if size > _LEAST_BLOCK_SIZE else size
+    while len(pieces(size)) > 2 * _PIECES:
+        size *= 2
+    while size > least and _too_few(pieces(size)):
+        size //= 2
+    signatures = (_signature(pieces(n)) for n in (size, max(2 * size, _LEAST_BLOCK_SIZE)))
     return ":".join([str(size), *signatures])
 
 
-def _triggers(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where pieces of a block size end, and the rolling hashes there."""
-    windows = eight_bytes_at(bytes(7) + data)
-    ends, hashes = [], []
+def _too_few(sums: list[int]) -> bool:
+    """An edit splits a run in two, so repeats count for little lest they move the block size."""
+    return len(set(sums)) < _PIECES // 4 and len(sums) < _PIECES
+
+
+def _pieces(data: bytes, size: int) -> list[int]:
+    """The checksums of the pieces at a block size."""
+    windows, ends = eight_bytes_at(bytes(7) + data), []
     for start in range(0, len(data) + 1, _STRETCH):
         rolling = windows[start : start + _STRETCH] | np.uint64(0xFF)
         rolling *= GOLDEN
-        low = np.flatnonzero(rolling < 2**64 // size)
-        ends.append(start + low + 1)
-        hashes.append(rolling[low])
-    return np.concatenate(ends), np.concatenate(hashes)
-
-
-def _signature(data: bytes, ends: np.ndarray) -> str:
-    """A character for each piece. Repetition says little, so a run of equal ones gets three.
-
-    A text that still has over twice the expected pieces gets one character for all the rest. One
-    that is a single piece gets five, since one alone would often match by chance.
-    """
-    view, bounds = memoryview(data), pairwise([0, *ends.tolist(), len(data)])
-    sums = [zlib.crc32(view[start:end]) for start, end in bounds if end > start]
-    sums = [value for _, run in groupby(sums) for value in list(run)[:3]]
-    if len(sums) > 2 * _PIECES:
-        sums[2 * _PIECES - 1 :] = [zlib.crc32(np.array(sums[2 * _PIECES - 1 :], "<u4"))]
-    elif len(sums) == 1:
+        ends += (start + np.flatnonzero(rolling <= 2**64 // size - 1) + 1).tolist()
+    view, bounds = memoryview(data), pairwise([0, *ends, len(data)])
+    return _unrepeated([zlib.crc32(view[start:end]) for start, end in bounds if end > start])
+
+
+def _unrepeated(sums: list[int]) -> list[int]:
+    """Shorten each run of one piece, or of one cycle of pieces, to ``_REPEATS`` turns."""
+    distinct = len(set(sums))
+    for period in range(1, _PIECES + 1):
+        ahead = (_REPEATS - 1) * period
+        if len(sums) - distinct <= ahead:
+            break
+        values = np.array(sums)
+        again = values[period:] == values[:-period]
+        surplus = np.flatnonzero(again & (place_in_run(again) >= ahead))
+        sums = np.delete(values, surplus + period).tolist()
+    return sums
+
+
+def _signature(sums: list[int]) -> str:
+    """A character for each piece. A lone piece gets five, since one would often match by chance."""
+    if len(sums) == 1:
         sums = [sums[0] >> shift for shift in range(0, 30, 6)]
     return "".join([_ALPHABET[value % 64] for value in sums])
