@@ -17,6 +17,7 @@ from turnstile.llm import ngrams, queries
 from turnstile.llm.katz import good_turing_discounts, katz_scores, train_katz
 from turnstile.llm.quality import (
     classify_quality,
+    clean_perplexities,
     modified_discounts,
     train_kneser_ney,
     trusted_texts,
@@ -197,6 +198,16 @@ def test_trusted_texts_are_a_bounded_sample_of_the_undisputed(spark):
     assert trusted_texts(docs, labels, max_examples=1).count() <= 1
 
 
+def test_every_trusted_text_is_learned_from_and_calibrates_the_threshold(spark):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "'en' AS lang", "'text ' || id AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 12 != 0) AS quality")
+    assert trusted_texts(docs, labels).count() == 22_000
+    named = (rows.withColumn("doc_id", F.expr("'doc ' || doc_id")) for rows in (docs, labels))
+    assert trusted_texts(*named).count() == 22_000
+    held_out = docs.where("doc_id % 12 != 0 AND pmod(hash(text), 4) = 0")
+    assert clean_perplexities(docs, labels).count() == held_out.count()
+
+
 def test_sample_scores(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     texts = {row["doc_id"]: row["text"] for row in docs}

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from turnstile.llm.frames import bundle, labelled_sample, settle, unbundle
+from turnstile.llm.frames import bundle, labelled_sample, releasing_shuffles, unbundle
 from turnstile.llm.ngrams import NgramTables, Smoothing, sum_over_tokens, train
+from turnstile.operators.id_sets import split_by_ids
 from turnstile.operators.joins import lookup
 
 # Quantiles are taken over perplexities in steps of a thousandth of a decade, about 0.2 %.
@@ -25,33 +27,38 @@ _FOLDS = 4
 _LEAST_CLEAN_TEXTS = 10
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
-    """The distinct texts of a repeatable sample of at most ``max_examples`` trusted documents.
+def trusted_texts(docs: DataFrame, labels: DataFrame, max_examples: int | None = None) -> DataFrame:
+    """The distinct texts of all trusted documents.
 
-    A document is trusted if it has a ``quality`` label and all that it has are 1.
+    A document is trusted if it has a ``quality`` label and all that it has are 1. For a quick
+    trial, ``max_examples`` asks for a repeatable sample of at most so many instead.
     """
-    return labelled_sample(docs, _trusted(labels), max_examples).select("text").distinct()
+    return _trusted(docs, labels, max_examples).distinct()
 
 
 def clean_perplexities(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, order: int = 3
+    docs: DataFrame, labels: DataFrame, max_examples: int | None = None, order: int = 3
 ) -> DataFrame:
     """The ``lang`` and ``perplexity`` of a fold of the ``trusted_texts``, by a model of the rest.
 
     A model knows its own texts by heart, so only held-out ones show what to expect of clean text.
     """
     both = docs.select("doc_id", F.struct("lang", "text").alias("text"))
-    sample = labelled_sample(both, _trusted(labels), max_examples)
-    sample = settle(sample.select("text.*").distinct())
+    texts = _trusted(both, labels, max_examples).select("text.*").distinct()
     held_out = F.pmod(F.hash("text"), _FOLDS) == 0
-    with train_kneser_ney(sample.where(~held_out), order) as model:
-        scored = perplexities(sample.where(held_out & F.lit(model.tokens > 0)), model)
+    with (
+        releasing_shuffles(docs.sparkSession),
+        train_kneser_ney(texts.where(~held_out), order) as model,
+    ):
+        scored = perplexities(texts.where(held_out & F.lit(model.tokens > 0)), model)
     return scored.select("lang", "perplexity")
 
 
 def train_kneser_ney(trusted: DataFrame, order: int = 3) -> NgramTables:
     """Learn from all n-grams of every ``text``. A null or empty one counts as an end token."""
-    return train(trusted, order, Smoothing(modified_discounts, continuations=True, backs_off=False))
+    smoothing = Smoothing(modified_discounts, continuations=True, backs_off=False)
+    with releasing_shuffles(trusted.sparkSession):
+        return train(trusted, order, smoothing)
 
 
 def modified_discounts(seen: Sequence[int]) -> list[float]:
@@ -154,9 +161,17 @@ def drop_low_quality(
     return lookup(docs.select(bundle(docs), key), rejected, "key", "left_anti").select("row.*")
 
 
-def _trusted(labels: DataFrame) -> DataFrame:
+def _trusted(docs: DataFrame, labels: DataFrame, max_examples: int | None) -> DataFrame:
+    """The ``text`` of the trusted documents. Whole-number ids spare the corpus a shuffle."""
     worst = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return worst.where(F.col("quality") == 1)
+    trusted, docs = worst.where(F.col("quality") == 1), docs.select("doc_id", "text")
+    if max_examples is not None:
+        chosen = labelled_sample(docs, trusted, max_examples)
+    elif all(isinstance(side.schema["doc_id"].dataType, IntegralType) for side in (docs, trusted)):
+        chosen, _ = split_by_ids(docs, trusted, "doc_id")
+    else:
+        chosen = docs.join(trusted, "doc_id", "left_semi")
+    return chosen.select("text")
 
 
 def _language_and_step(lang: str) -> tuple[Column, Column]:
