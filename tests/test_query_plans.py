@@ -61,3 +61,14 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, plan_of):
             regrouped.collect()
             plans.append(plan_of(regrouped))
     assert ["skew=true" in plan for plan in plans] == [False, True]
+
+
+def test_orphans_are_found_without_sorting_the_children(spark, make_gym, plan_of):
+    members = [dict(member_id=key) for key in range(-100, 20_000) if key != 63]
+    visits = [dict(member_id=key) for key in (-101, 63, 63, 20_000, None, *range(64, 20_000))]
+    folder = make_gym(people=[{}], members=members, visits=visits)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        orphans = jobs.foreign_key_violations(spark, folder)
+        assert "SortMergeJoin" not in plan_of(orphans)
+        found = sorted(orphans.collect())
+    assert found == [("visits", "FOREIGN_KEY", "member_id", key) for key in (1, 2, 3, 4)]

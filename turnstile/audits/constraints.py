@@ -1,6 +1,7 @@
 """Audits of the stored tables against the constraints declared in ``turnstile.schema``."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from turnstile.functions.bits import bit
 from turnstile.functions.formats import has_format
 from turnstile.functions.text import match_key
 from turnstile.lifecycle.history import unlogged_feed_entries
+from turnstile.operators.id_sets import BITS, has_id, missing_ids, with_block_of
 from turnstile.operators.joins import lookup
+from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import union_all
-from turnstile.schema import PASS_HISTORY, PASSES, STORED_TABLES, TIME, Table
+from turnstile.schema import PASS_HISTORY, PASSES, STORED_TABLES, TIME, Field, Table
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import pass_changes
 from turnstile.sources.scratch import materialize
@@ -88,14 +91,17 @@ def _repeated_keys(tables: Audited) -> DataFrame:
 
 
 def _orphans(tables: Audited, parents: Audited) -> DataFrame:
-    by_name, parts = {table.name: rows for table, rows in parents.items()}, []
-    for table, rows in tables.items():
-        for field in table.fields:
-            if field.parent:
-                children = rows.where(F.isnotnull(field.name))
-                orphans = children.join(by_name[field.parent], field.name, "left_anti")
-                parts.append(findings(orphans, table, "FOREIGN_KEY", [field.name]))
-    return union_all(parts)
+    """References are compared as sets of ids, so a parent's many children are never sorted."""
+    by_name = {table.name: rows for table, rows in parents.items()}
+
+    def orphans_by(table: Table, field: Field) -> DataFrame:
+        missing = materialize(missing_ids(tables[table], by_name[field.parent], field.name))
+        near = with_block_of(tables[table], missing, field.name, "inner")
+        return findings(near.where(has_id(BITS, field.name)), table, "FOREIGN_KEY", [field.name])
+
+    references = [(table, field) for table in tables for field in table.fields if field.parent]
+    spark = next(iter(tables.values())).sparkSession
+    return union_all(in_parallel(spark, *(partial(orphans_by, *pair) for pair in references)))
 
 
 def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
