@@ -7,6 +7,7 @@ from tests.one_by_one import uploads
 from tests.one_by_one.desk import Desk, fold
 from tests.runs import runs_of
 from turnstile import jobs
+from turnstile.loads import migration
 from turnstile.schema import INPUT_TABLES, STORED_TABLES, TIME, Table
 
 
@@ -122,6 +123,27 @@ def test_migrate_database(run):
     assert_same_rows(refused, [row for row in outcomes if row["status"] != "LOADED"])
 
 
+def test_migration_sorts_each_reference_once(spark, make_gym, monkeypatch):
+    number, sorted_columns = migration.assign_ids, {}
+
+    def recording(rows, name, *args, **options):
+        sorted_columns[name] = rows.columns
+        return number(rows, name, *args, **options)
+
+    monkeypatch.setattr(migration, "assign_ids", recording)
+    # The national ids and emails are made up for the test. Member 62's email is too long.
+    ids = [-(2**63), -65, -64, -1, 0, 62, 63, 64, 127, 2**63 - 1]
+    emails = {key: f"{key}@example.test" for key in ids} | {62: "x" * 151}
+    folder = make_gym(
+        people=[dict(person_id=key, national_id=str(n)) for n, key in enumerate(ids)],
+        members=[dict(member_id=key, person_id=key, email=emails[key]) for key in ids],
+        visits=[dict(member_id=key) for key in (*ids, 1, 128)],
+    )
+    outcomes, _ = _migrated(Gym(folder))
+    assert_same_rows(jobs.migrate_database(spark, folder), outcomes)
+    assert sorted_columns["new_visit_id"] == [*INPUT_TABLES["visits"].columns, "refusal"]
+
+
 @runs_of(jobs.merge_duplicate_members)
 def test_merging_moves_rows_and_loses_none(run):
     kept = {row["member_id"]: row["kept_id"] for row in records(run.result)}

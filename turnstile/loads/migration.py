@@ -1,5 +1,6 @@
 """Moving all stored tables into an empty database that enforces every rule."""
 
+from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -7,15 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.audits.constraints import value_checks
+from turnstile.functions.bits import shift_up
 from turnstile.functions.dates import day_of
 from turnstile.functions.logic import any_of, first_match
 from turnstile.functions.passes import date_fault
 from turnstile.functions.text import match_key
 from turnstile.operators.claims import grant_claims
+from turnstile.operators.id_sets import (
+    BLOCK,
+    flag_ids,
+    has_id,
+    id_bit,
+    id_block,
+    id_place,
+    with_block_of,
+)
 from turnstile.operators.joins import flag_matches, lookup
-from turnstile.operators.ordering import assign_ids
+from turnstile.operators.ordering import assign_ids, running
 from turnstile.operators.parallel import in_parallel
-from turnstile.operators.rows import union_all
+from turnstile.operators.rows import union_all, update_where
 from turnstile.schema import INPUT_TABLES, MEMBERS, PASSES, STORED_TABLES, VISITS, Table
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.scratch import materialize
@@ -66,35 +77,66 @@ def _parents(table: Table) -> dict[str, str]:
 
 
 def _judge(rows: DataFrame, table: Table, judged: dict[str, DataFrame]) -> DataFrame:
-    """Add ``refusal``, null for a loaded row, and ``new_<column>`` for its key and references."""
+    """Add ``refusal``, null for a loaded row, and ``new_<key>``; translate loaded references."""
     parents = _parents(table)
     for name, parent in parents.items():
-        ids = judged[parent].select(name, f"new_{name}", F.lit(True).alias(f"has_{name}"))
-        rows = lookup(rows, ids, name)
+        rows = _translate(rows, judged[parent], name)
     bad_values = [check.broken for check in value_checks(table)]
     if table is PASSES:
         bad_values.append(date_fault().isNotNull())
     status = first_match(
         BAD_VALUE=any_of(bad_values),
-        UNKNOWN_PARENT=any_of(F.isnotnull(name) & F.isnull(f"has_{name}") for name in parents),
+        UNKNOWN_PARENT=any_of(F.isnotnull(name) & ~F.col(f"has_{name}") for name in parents),
         PARENT_REFUSED=any_of(F.isnotnull(name) & F.isnull(f"new_{name}") for name in parents),
     )
     translated = (f"new_{name}" for name in parents)
     rows = materialize(rows.select(*table.columns, *translated, status.alias("refusal")))
     rows = _refuse_duplicates(rows, table)
-    return assign_ids(rows, f"new_{table.key}", [table.key], where=F.isnull("refusal"))
+    loaded = F.isnull("refusal")
+    rows = update_where(rows, loaded, {name: F.col(f"new_{name}") for name in parents})
+    rows = rows.select(*table.columns, "refusal")
+    return assign_ids(rows, f"new_{table.key}", [table.key], where=loaded)
 
 
-def _unique_keys(table: Table) -> list[Column]:
+def _translate(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Add ``has_<key>``, whether the parent is stored, and its id ``new_<key>`` if it is loaded.
+
+    New ids follow the order of the old ones. So a block of ids needs only its first new id and a
+    bitmap of its loaded rows, and such a map stays small enough to be sent to the children.
+    """
+    new, has = f"new_{key}", f"has_{key}"
+    blocks = parent.groupBy(id_block(key).alias(BLOCK)).agg(
+        F.bit_or(id_bit(key)).alias("stored"),
+        F.bit_or(F.when(F.isnotnull(new), id_bit(key))).alias("loaded"),
+        F.min(new).alias("first"),
+        _has_repeat(key),
+    )
+    blocks = materialize(blocks)
+    if not blocks.where("has_repeat").isEmpty():
+        ids = parent.select(key, new, F.lit(True).alias(has))
+        return lookup(rows, ids, key).fillna({has: False})
+    lower_bits = F.bitwise_not(shift_up(F.lit(-1).cast("bigint"), id_place(key)))
+    new_id = F.col("first") + F.bit_count(F.col("loaded").bitwiseAND(lower_bits))
+    found = {has: has_id("stored", key), new: F.when(has_id("loaded", key), new_id)}
+    return with_block_of(rows, blocks, key).withColumns(found).select(*rows.columns, *found)
+
+
+def _has_repeat(key: str) -> Column:
+    """An aggregate over a block of ids: whether it has more rows than ids."""
+    return (F.count(key) > F.bit_count(F.bit_or(id_bit(key)))).alias("has_repeat")
+
+
+def _unique_keys(table: Table) -> list[list[Column]]:
+    """The parts of each unique key. A row with a null part holds no key."""
+
     def value(name: str) -> Column:
         return match_key(name) if table.field(name).type == "string" else F.col(name)
 
-    keys = [F.concat_ws("/", *map(value, columns)) for columns in table.unique]
+    keys = [[F.concat_ws("/", *map(value, columns))] for columns in table.unique]
     if table is MEMBERS:
-        keys.append(F.col("person_id").cast("string"))
+        keys.append([F.col("person_id")])
     if table is VISITS:
-        pass_day = F.concat_ws("/", "pass_id", day_of("entered_at"))
-        keys.append(F.when(F.isnotnull("pass_id"), pass_day))
+        keys.append([F.col("pass_id"), F.ifnull(day_of("entered_at"), F.lit(date.max))])
     return keys
 
 
@@ -104,26 +146,36 @@ def _refuse_duplicates(rows: DataFrame, table: Table) -> DataFrame:
     if not keys:
         return rows
     if len(keys) == 1:
-        ends = F.min(table.key).alias("first"), F.max(table.key).alias("last")
-        shared = sound.groupBy(keys[0].alias("key")).agg(*ends).where("first < last")
-        flagged = lookup(rows.withColumn("key", keys[0]), shared, "key")
-        lost = F.col("first") < F.col(table.key)
+        flagged, lost = _flag_later_rows(rows, keys[0], table.key), F.col("later")
     else:
-        numbered = F.array(*(F.concat(F.lit(f"{n}:"), key) for n, key in enumerate(keys)))
+        texts = (key.cast("string") for (key,) in keys)
+        numbered = F.array(*(F.concat(F.lit(f"{n}:"), key) for n, key in enumerate(texts)))
         granted = grant_claims(sound.select(table.key, F.explode(numbered)).toDF("claimant", "key"))
-        winners = granted.select(F.col("claimant").alias(table.key)).distinct()
-        flagged, lost = flag_matches(rows, winners, table.key, "won"), ~F.col("won")
+        winners = granted.select(F.col("claimant").alias(table.key))
+        flagged, lost = flag_ids(rows, winners, table.key, "won"), ~F.col("won")
     refusal = F.coalesce("refusal", first_match(DUPLICATE=lost))
     return flagged.withColumn("refusal", refusal).select(*rows.columns)
 
 
+def _flag_later_rows(rows: DataFrame, key: list[Column], row_id: str) -> DataFrame:
+    """Add ``later``: whether a sound row follows another with its key. Only keys are sorted."""
+    parts = {f"key_{n}": part for n, part in enumerate(key)}
+    keyed, entry = rows.withColumns(parts), [*parts, row_id]
+    held = keyed.where(F.isnull("refusal")).select(*entry).dropna()
+    chained = running(held, list(parts), [row_id], previous={"before": F.col(row_id)})
+    later = chained.where(F.col("before") < F.col(row_id))
+    if rows.groupBy(id_block(row_id)).agg(_has_repeat(row_id)).where("has_repeat").isEmpty():
+        return flag_ids(rows, later, row_id, "later")
+    return flag_matches(keyed, later, entry, "later")
+
+
 def _loaded(rows: DataFrame, table: Table) -> DataFrame:
-    new_ids = {name: F.col(f"new_{name}") for name in (table.key, *_parents(table))}
-    return rows.where(F.isnull("refusal")).withColumns(new_ids).select(*table.columns)
+    loaded = rows.where(F.isnull("refusal")).withColumn(table.key, F.col(f"new_{table.key}"))
+    return loaded.select(*table.columns)
 
 
 def _outcomes(rows: DataFrame, table: Table) -> DataFrame:
-    member = F.expr("new_member_id" if "member_id" in _parents(table) else "bigint(NULL)")
+    member = F.expr("member_id" if "member_id" in _parents(table) else "bigint(NULL)")
     return rows.select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("row_key"),

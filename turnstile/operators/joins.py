@@ -20,11 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     Spark broadcasts the table if it measures small, and otherwise splits the hot partitions of
     ``rows``. But it only splits a join whose two sides are shuffled for that join alone. That
     rules out a table just aggregated on the key, and a join followed by more work on the key:
-    the very cases in which hot keys occur. Joining on a hash of the key as well gives the join
-    shuffles of its own, so that it can always be split.
+    the very cases in which hot keys occur. Joining on a value derived from the key as well gives
+    the join shuffles of its own, so that it can always be split. That value is the same for nearly
+    all keys, so it takes next to no room in a compressed shuffle.
     """
     keys, schema = key_list(keys), rows.schema.toNullable()
-    spread = F.hash(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
+    spread = F.hash(*(F.col(key).try_cast(schema[key].dataType) for key in keys)) == 0
     rows, table = rows.withColumn(_SPREAD, spread), table.withColumn(_SPREAD, spread)
     return rows.join(table, [*keys, _SPREAD], how).drop(_SPREAD)
 

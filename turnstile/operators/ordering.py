@@ -21,6 +21,12 @@ SLICE = "_slice"
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
+# A hot key fills its hash bucket, so counting by bucket rules out most keys without shuffling them.
+_KEY_BUCKETS = 16_384
+
+# With more full buckets than this, all keys are counted.
+_LISTED_BUCKETS = 1_024
+
 
 def slice_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, which never decreases along ``order`` and is the same for ties.
@@ -44,9 +50,12 @@ def slice_hot_keys(
     keep a single slice and pay for no extra shuffle.
     """
     keys = key_list(keys)
-    sizes = rows.groupBy(*keys).count()
-    hot_keys = sizes.where(F.col("count") > task_rows(rows.sparkSession)).select(*keys)
-    if hot_keys.isEmpty():
+    bucket = F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))
+    too_many = F.col("count") > task_rows(rows.sparkSession)
+    full = [number for number, _ in rows.groupBy(bucket).count().where(too_many).collect()]
+    suspects = rows.where(bucket.isin(full)) if len(full) <= _LISTED_BUCKETS else rows
+    hot_keys = suspects.groupBy(*keys).count().where(too_many).select(*keys)
+    if not full or hot_keys.isEmpty():
         return rows.withColumn(SLICE, F.lit(0)), None
     hot_keys = materialize(hot_keys)
     hot = slice_rows(lookup(rows, hot_keys, keys, "left_semi"), [*keys, *order])

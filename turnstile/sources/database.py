@@ -20,7 +20,7 @@ from turnstile.functions.dates import month_label
 from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import upsert_rows
 from turnstile.schema import INPUT_TABLES, Table
-from turnstile.sources.files import FileSystem
+from turnstile.sources.files import COMPRESSION, FileSystem
 from turnstile.sources.scratch import new_folder
 from turnstile.sources.writes import Append, Replace, ReplaceMonths, Shrink, Upsert, Write
 
@@ -203,7 +203,7 @@ class Database:
         if cluster_by:
             order = [*partitions, *cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.partitionBy(*partitions).parquet(folder)
+        rows.write.partitionBy(*partitions).parquet(folder, compression=COMPRESSION)
         if not month_of:
             return {"schema": schema, "paths": [folder]}
         paths = [f"{folder}/{name}" for name in FileSystem(self.spark, folder).names(folder)]

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The tables are mostly ids and times, which Snappy, the default for Parquet, shrinks poorly.
+COMPRESSION = "zstd"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``."""

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.sources.files import OwnFolder
+from turnstile.sources.files import COMPRESSION, OwnFolder
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
