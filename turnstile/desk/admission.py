@@ -24,7 +24,8 @@ from turnstile.operators.intervals import days_in_ranges
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import running
 from turnstile.operators.parallel import in_parallel
-from turnstile.operators.rows import union_all
+from turnstile.operators.rows import delete_rows, union_all
+from turnstile.operators.sieves import sift
 from turnstile.relations import entry_days, visits_on
 from turnstile.sources.database import Database
 from turnstile.sources.scratch import materialize
@@ -86,12 +87,18 @@ def admit(
     that pass on that day. Its uses are counted per ``pass_id``, or per ``quota_id`` if given.
     """
     options = materialize(_described(options, policy, rules, slot))
-    offered = materialize(_with_first_choice(requests, options, account, slot))
+    sizes = options.groupBy(*slot).agg(F.count("*").alias("size"), F.max("closable").alias("caps"))
+    crowded = materialize(sizes.where("size > 1"))
+    several, lone = sift(options, crowded, account)
+    offered = materialize(_with_first_choice(requests, several, lone, slot))
+
+    # An account is contested if one of its slots has a pass that can close and another beside it.
     closable = is_true("closable")
-    contested = offered.where(closable & F.col("contested"))
-    competing, reachable = contested.select(*requests.columns), _reachable(options, contested, slot)
+    accounts = materialize(crowded.where("caps").select(*account).distinct())
+    uncontested, contested = delete_rows(offered.where(closable), accounts, account)
+    competing, reachable = contested.select(*requests.columns), _reachable(several, contested, slot)
     hand_over = partial(share_out, competing, reachable, order, account, slot)
-    count = partial(_count_against_cap, offered.where(closable & ~F.col("contested")), order)
+    count = partial(_count_against_cap, uncontested, order)
     parts = in_parallel(requests.sparkSession, hand_over, count)
     parts.append(offered.where(~closable).withColumn("admitted", _admissible()))
     verdicts = union_all(part.select(*requests.columns, *_PASS, "admitted") for part in parts)
@@ -131,28 +138,24 @@ def _described(
 
 
 def _with_first_choice(
-    requests: DataFrame, options: DataFrame, account: Sequence[str], slot: Sequence[str]
+    requests: DataFrame, several: DataFrame, lone: DataFrame, slot: Sequence[str]
 ) -> DataFrame:
-    """Add the slot's first option and ``last_resort``, and whether the account is ``contested``.
+    """Add the slot's first option and its ``last_resort``: the first option that never closes.
 
-    The last resort is the first option that never closes. An account is contested if one of its
-    slots has a pass that can close and another beside it.
+    The ``lone`` options are the only ones of their slots, and need no comparing.
     """
-    option = F.struct(*(column for column in options.columns if column not in slot))
+    option = (*_PASS, "entered", "opening", "quota_id", "once_a_day", "closable")
     priority = F.struct(*CHARGE_ORDER)
-    choices = options.groupBy(*slot).agg(
-        F.min_by(option, priority).alias("first"),
-        F.min(F.when(~F.col("closable"), priority)).alias("last_resort"),
-    )
-    contested = (
-        options.groupBy(*slot)
-        .agg((F.bool_or("closable") & (F.count("*") > 1)).alias("can_hand_over"))
-        .where("can_hand_over")
-        .select(*account)
-        .distinct()
+    lasting = F.when(~F.col("closable"), priority)
+    choices = several.groupBy(*slot).agg(
+        F.min_by(F.struct(*option), priority).alias("first"), F.min(lasting).alias("last_resort")
     )
-    offered = lookup(requests, choices.select(*slot, "first.*", "last_resort"), slot)
-    return flag_matches(offered, contested, account, "contested")
+    choices = choices.select(*slot, "first.*", "last_resort")
+    choices = choices.union(lone.select(*slot, *option, lasting))
+    only_if_closable = {
+        name: F.when(F.col("closable"), F.col(name)) for name in ("quota_id", "last_resort")
+    }
+    return lookup(requests, choices.withColumns(only_if_closable), slot)
 
 
 def _reachable(options: DataFrame, offered: DataFrame, slot: Sequence[str]) -> DataFrame:

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from turnstile.operators.components import connected_components
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import running
+from turnstile.operators.sieves import sparse_lookup
 from turnstile.session import turn_rows
 from turnstile.sources.scratch import materialize
 
@@ -35,18 +36,28 @@ def in_turns(rows: DataFrame, event: str, names: Column) -> tuple[DataFrame, int
     if (count := rows.count()) <= limit:
         return rows.withColumns({"tangle": F.lit(0), "turn": F.lit(0)}), min(count, 1)
 
-    # Nodes are hashes. Two that collide would only join two tangles, which does no harm.
-    node = F.xxhash64(F.lit("event"), event)
-    named = rows.select(node.alias("a"), F.explode(names).alias("name"))
-    labels = connected_components(named.select("a", F.xxhash64("name").alias("b")))
-    events = rows.groupBy(event).count().withColumn("node", node)
-    events = materialize(events.join(labels.toDF("node", "tangle"), "node"))
+    # Hashes that collide would only join two tangles, which does no harm.
+    is_number = isinstance(rows.schema[event].dataType, IntegralType)
+    node = F.col(event).cast("bigint") if is_number else F.xxhash64(event)
+    labels = connected_components(_links(rows, node, names))
+    events = rows.groupBy(event).count().withColumn("node", node).join(labels, "node", "left")
+    events = materialize(events.select(event, "count", F.coalesce("label", "node").alias("tangle")))
     counted = running(events, "tangle", [event], totals={"so_far": F.col("count")})
     turns = counted.select(event, "tangle", F.expr(f"(so_far - 1) div {limit}").alias("turn"))
     rows = materialize(lookup(rows, turns, event, "inner"))
     return rows, rows.agg(F.max("turn")).first()[0] + 1
 
 
+def _links(rows: DataFrame, node: Column, names: Column) -> DataFrame:
+    """Edges from the nodes that name a value to the least of them; none if only one names it."""
+    named = rows.select(node.alias("a"), F.explode(F.array_distinct(names)).alias("name"))
+    named = named.withColumn("name", F.xxhash64("name"))
+    ends = named.groupBy("name").agg(F.min("a").alias("b"), F.max("a").alias("greatest"))
+    shared = materialize(ends.where("b < greatest").select("name", "b"))
+    links = sparse_lookup(named, shared, "name", "inner").where("a != b")
+    return materialize(links.select("a", "b").distinct())
+
+
 def fold_tangles(
     rows: DataFrame,
     order: Sequence[str],

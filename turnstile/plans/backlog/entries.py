@@ -21,15 +21,16 @@ from turnstile.functions.passes import PassRules
 from turnstile.functions.visits import PASS_DAY, pass_day_key
 from turnstile.operators.claims import flag_outranked, grant_claims
 from turnstile.operators.intervals import points_in_intervals
-from turnstile.operators.joins import flag_matches, lookup
+from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import as_of_join, assign_ids
 from turnstile.operators.parallel import in_parallel
-from turnstile.operators.rows import delete_rows, union_all
+from turnstile.operators.rows import union_all
+from turnstile.operators.sieves import sift, sparse_lookup, split_by_keys
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.members import MemberStage
 from turnstile.plans.backlog.passes import PassTimeline
 from turnstile.plans.backlog.timeline import Backlog, Stage, unrefused
-from turnstile.relations import entry_days, flag_taken_days, visits_on
+from turnstile.relations import entry_days, visits_on
 from turnstile.schema import VISITS
 from turnstile.sources.database import Database
 from turnstile.sources.feeds import with_entry_time
@@ -39,8 +40,14 @@ from turnstile.sources.writes import Append
 # An epoch is the stretch after one change to a member's passes and up to the next.
 _SLOT = ["member_id", "epoch", "visit_date"]
 
+# Check-ins are named by their ticks while they are decided.
+_ORDER = ["request_id"]
+
 _TICKS_PER_CELL = 256
 
+# Trying so many versions for each slot of a member costs less than laying them on a grid.
+_FEW_VERSIONS = 32
+
 
 @dataclass(frozen=True)
 class EntryStage(Stage):
@@ -53,57 +60,86 @@ def replay_entries(
     db: Database, backlog: Backlog, members: MemberStage, passes: PassTimeline, rules: PassRules
 ) -> EntryStage:
     calls = backlog.calls_of("check_in", "member_id", "requested_at", "entered_at")
-    requests = with_entry_time(calls)
-    rows = backlog.rows_of(("visit_insert",), "member_id", "entered_at", "pass_id")
-    rows = rows.withColumn("visit_date", day_of("entered_at"))
-    all_passes = union_all([timeline.stored(db, "passes"), passes.written])
-    rows = timeline.flag_existing(rows, members.states, "member_id", "known_member")
-    rows = timeline.flag_existing(rows, all_passes, "pass_id", "known_pass")
-    rows, versions, visits = in_parallel(
+    calls = with_entry_time(calls)
+    rows, versions = in_parallel(
         db.spark,
-        lambda: materialize(flag_taken_days(rows, db)),
-        lambda: materialize(passes.usable_versions(db, backlog)),
-        partial(visits_on, db, requests),
+        partial(_checked_rows, db, backlog, members, passes),
+        lambda: materialize(passes.usable_versions(db, backlog, calls)),
     )
     faults = timeline.first_faults(rows, first_match(INVALID_ROW=is_invalid_visit()))
     wanted = pass_day_claims(rows, "tick")
     barred = wanted.where("hopeless").select("claimant").union(faults.select("tick")).distinct()
     claims = materialize(lookup(wanted, barred, "claimant", "left_anti"))
 
-    requests = materialize(_with_epochs(requests, versions, claims))
-    options = _in_force(slots_of(requests, ["tick"], _SLOT), versions, "member_id", F.col("epoch"))
-    options = options.where("visit_date BETWEEN start_date AND end_date")
-    options = flag_matches(options, entry_days(visits, "pass_id", options), PASS_DAY, "taken")
+    requests = _with_epochs(calls.select("tick", "member_id", "visit_date"), versions, claims)
+    requests = materialize(requests.withColumnRenamed("tick", "request_id"))
+    options = _flag_taken(db, materialize(_options(requests, versions)))
     decided, granted = _settle(requests, options, claims, rules)
+    decided = decided.withColumnRenamed("request_id", "tick")
 
     clashes = flag_outranked(wanted, granted).where("hopeless OR outranked")
     clashes = clashes.select(
         F.col("claimant").alias("tick"), F.lit("DUPLICATE_DAY").alias("status")
     )
     refusals = materialize(union_all([faults, unrefused(clashes.distinct(), faults)]))
-    admitted = decided.where(accepted())
-    entries = union_all([admitted, unrefused(rows, refusals)])
+    admitted = materialize(decided.where(accepted()).select("pass_id", "tick"))
+    checked_in = sparse_lookup(calls, admitted, "tick", "inner")
+    entries = union_all([checked_in, unrefused(rows, refusals)])
+    entries = entries.select("tick", "change_id", "member_id", "entered_at", "pass_id")
     visits = assign_ids(entries, "visit_id", ["tick", "change_id"], after=db.highest_id(VISITS))
     return EntryStage(
         refusals=refusals.union(decided.where(~accepted()).select("tick", "status")),
         writes=[Append("visits", visits.select(*VISITS.columns))],
-        admitted=admitted.select("pass_id", "tick"),
+        admitted=admitted,
     )
 
 
-def _in_force(rows: DataFrame, versions: DataFrame, key: str, tick: Column) -> DataFrame:
-    """Pair each row with its key's versions that can be used at ``tick``."""
-    since, last = F.col("since"), F.col("until") - 1
-    return points_in_intervals(
-        rows, versions, key, at=tick, start=since, end=last, cell=_TICKS_PER_CELL
+def _checked_rows(
+    db: Database, backlog: Backlog, members: MemberStage, passes: PassTimeline
+) -> DataFrame:
+    """The rows of visit statements, with ``taken``, ``known_member`` and ``known_pass``."""
+    rows = backlog.rows_of(("visit_insert",), "member_id", "entered_at", "pass_id").drop("kind")
+    rows = _flag_taken(db, rows.withColumn("visit_date", day_of("entered_at")))
+    all_passes = union_all([timeline.stored(db, "passes"), passes.written])
+    rows = timeline.flag_existing(rows, members.states, "member_id", "known_member")
+    return materialize(timeline.flag_existing(rows, all_passes, "pass_id", "known_pass"))
+
+
+def _flag_taken(db: Database, rows: DataFrame) -> DataFrame:
+    """Add ``taken``: whether a stored visit has the row's pass and ``visit_date``."""
+    visits, _ = sift(visits_on(db, rows), rows, "pass_id")
+    taken = materialize(entry_days(visits, "pass_id", rows)).withColumn("taken", F.lit(True))
+    return sparse_lookup(rows, taken, PASS_DAY).fillna({"taken": False})
+
+
+def _options(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Pair each slot with its member's versions that can be used in its epoch and on its day."""
+    busy = versions.groupBy("member_id").count().where(F.col("count") > _FEW_VERSIONS)
+    busy = materialize(busy)
+    many, few = sift(versions, busy, "member_id")
+    with_many, with_few = (
+        slots_of(theirs, _ORDER, _SLOT) for theirs in sift(requests, busy, "member_id")
     )
+    epoch, since, last = F.col("epoch"), F.col("since"), F.col("until") - 1
+    pairs = [
+        lookup(with_few, few, "member_id", "inner").where(epoch.between(since, last)),
+        points_in_intervals(
+            with_many, many, "member_id", at=epoch, start=since, end=last, cell=_TICKS_PER_CELL
+        ),
+    ]
+    options = union_all(pairs).where("visit_date BETWEEN start_date AND end_date")
+    terms = ("pass_id", "quota_id", "type_id", "end_date", "max_uses", "uses")
+    return options.select(*_SLOT, "opening", *terms)
 
 
 def _with_epochs(requests: DataFrame, versions: DataFrame, claims: DataFrame) -> DataFrame:
     """An epoch begins where a version begins or ends, or a statement may put a visit on one."""
-    visited = _in_force(claims, versions, "pass_id", F.col("claimant"))
+    version = {"tick": F.col("since"), "version": F.struct("member_id", "until")}
+    visits = claims.select("pass_id", F.col("claimant").alias("tick"))
+    visited = as_of_join(visits, versions.withColumns(version), "pass_id", ["tick"], "version")
+    visited = materialize(visited.where("tick < version.until").select("version.member_id", "tick"))
     edges = versions.select("member_id", F.explode(F.array("since", "until")).alias("tick"))
-    edges = edges.union(visited.select("member_id", "claimant")).distinct()
+    edges = edges.where(F.col("tick") < timeline.NEVER).union(visited)
     epochs = edges.withColumn("epoch", F.col("tick"))
     return as_of_join(requests, epochs, "member_id", ["tick"], "epoch")
 
@@ -116,21 +152,23 @@ def _settle(
     A pass-day has rivals if a statement wants it, or if it is an option in several epochs. Only
     those are claimed, and only the members with such an option are ever decided again.
     """
-    decide = partial(admit, policy=Policy.BY_PASS, rules=rules, order=["tick"], slot=_SLOT)
-    options = materialize(options.withColumns({"key": pass_day_key(), "entered": F.col("taken")}))
-    recurring = options.where("NOT taken").groupBy("key").count().where("count > 1")
-    rivalled = recurring.select("key").union(statement_claims.select("key")).distinct()
+    decide = partial(admit, policy=Policy.BY_PASS, rules=rules, order=_ORDER, slot=_SLOT)
+    options = options.withColumns({"key": pass_day_key(), "entered": F.col("taken")})
+    recurring = options.where("NOT taken").groupBy(*PASS_DAY).count().where("count > 1")
+    rivalled = statement_claims.select("key").union(recurring.select(pass_day_key())).distinct()
     decided, rivalled = in_parallel(
         requests.sparkSession,
         lambda: materialize(decide(requests, options)),
         partial(materialize, rivalled),
     )
-    certain, doubtful = delete_rows(options, rivalled, "key")
-    settled, decided = delete_rows(decided, doubtful.select("member_id").distinct(), "member_id")
+    doubtful, certain = split_by_keys(options, rivalled, "key")
+    doubtful = materialize(doubtful)
+    decided, settled = sift(decided, doubtful, "member_id")
     while True:
         had_usable_pass = F.col("status").isin("ACCEPTED", "DAILY_PASS_USED", "DUPLICATE_DAY")
         attempts = decided.where(had_usable_pass).groupBy(pass_day_key().alias("key"))
-        claims = attempts.agg(F.min("tick").alias("claimant")).join(rivalled, "key", "left_semi")
+        firsts = attempts.agg(F.min("request_id").alias("claimant"))
+        claims = firsts.join(rivalled, "key", "left_semi")
         granted = grant_claims(materialize(claims.union(statement_claims.select(*claims.columns))))
 
         entered = F.col("taken") | is_true(F.col("claimant") <= F.col("epoch"))
@@ -141,9 +179,9 @@ def _settle(
         if doubtful.where("was_wrong").isEmpty():
             return settled.unionByName(decided), granted
 
-        affected = doubtful.where("was_wrong").select("member_id").distinct()
+        affected = materialize(doubtful.where("was_wrong").select("member_id").distinct())
         their_requests, their_options = (
-            lookup(rows, affected, "member_id", "left_semi")
+            sparse_lookup(rows, affected, "member_id", "left_semi")
             for rows in (requests, union_all([certain, doubtful]))
         )
         others = lookup(decided, affected, "member_id", "left_anti")

@@ -16,12 +16,13 @@ from turnstile.desk.activation import with_purchase_status
 from turnstile.functions.dates import day_of
 from turnstile.functions.logic import accepted, is_true
 from turnstile.functions.passes import PassRules
-from turnstile.lifecycle.history import pass_writes, tracked_passes
+from turnstile.lifecycle.history import image, pass_writes
 from turnstile.lifecycle.rules import SWITCH_OFF, expire, overwrite, recompute_state, spend_uses
 from turnstile.operators.joins import flag_matches, lookup
 from turnstile.operators.ordering import as_of_join, assign_ids, running
 from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import latest_per_key, union_all, update_where
+from turnstile.operators.sieves import sift
 from turnstile.plans.backlog import timeline
 from turnstile.plans.backlog.members import MemberStage
 from turnstile.plans.backlog.timeline import Backlog
@@ -40,8 +41,11 @@ class PassTimeline:
     written: DataFrame
     closings: DataFrame
 
-    def usable_versions(self, db: Database, backlog: Backlog) -> DataFrame:
-        """The active versions, stored or written, usable ``since`` one tick ``until`` another."""
+    def usable_versions(self, db: Database, backlog: Backlog, callers: DataFrame) -> DataFrame:
+        """The active versions, stored or written, usable ``since`` one tick ``until`` another.
+
+        Those of members who are not among the ``callers`` may be left out.
+        """
         lapses = backlog.first_tick_after("end_date")
         stored = timeline.stored(db, "passes").where(F.col("is_active") & (lapses > 1))
         versions = union_all([stored, self.written])
@@ -50,26 +54,33 @@ class PassTimeline:
         versions = versions.withColumn("back", -F.col("tick") - 1)
         versions = running(versions, "pass_id", ["back"], previous={"rewritten": F.col("tick")})
         closings = self.closings.withColumns({"back": -F.col("tick"), "closed": F.col("tick")})
-        versions = as_of_join(
-            versions.where("is_active"), closings, "member_id", ["back"], "closed"
-        )
+        versions, _ = sift(versions.where("is_active"), callers, "member_id")
+        versions = as_of_join(materialize(versions), closings, "member_id", ["back"], "closed")
         return versions.select(
             *PASSES.columns,
             F.concat_ws("@", "pass_id", "tick").alias("quota_id"),
             F.col("tick").alias("since"),
             F.least("rewritten", "closed", lapses).alias("until"),
-        )
+        ).where("since < until")
 
     def writes(self, db: Database, admitted: DataFrame, as_of: datetime) -> list[Write]:
-        """Each pass as its last version, less the check-ins ``admitted`` on that version."""
+        """Each pass as its last version, less the check-ins ``admitted`` on that version.
+
+        A closed pass that nobody wrote cannot change, and goes past the joins.
+        """
+        named, others = sift(db.table("passes"), self.written, "pass_id")
+        is_closed = is_true(~F.col("is_active"))
+        live = named.union(others.where(~is_closed)).withColumn("old", image())
         last = latest_per_key(self.written, "pass_id", ["tick"]).withColumnRenamed("tick", "since")
+        last = materialize(last)
         last_closings = self.closings.groupBy("member_id").agg(F.max("tick").alias("tick"))
         is_later = F.col("tick") > F.zeroifnull("since")
-        passes = lookup(overwrite(tracked_passes(db), last), last_closings, "member_id")
+        passes = lookup(overwrite(live, last), last_closings, "member_id")
         charges = lookup(admitted, last.select("pass_id", "since"), "pass_id").where(is_later)
         passes = spend_uses(update_where(passes, is_later, SWITCH_OFF), charges)
-        revised = expire(passes, as_of.date()).select(*PASSES.columns, "old")
-        return pass_writes(db, materialize(revised), as_of)
+        revised = materialize(expire(passes, as_of.date()).select(*PASSES.columns, "old"))
+        unchanged = others.where(is_closed).withColumn("old", image())
+        return pass_writes(db, revised.unionByName(unchanged), as_of)
 
 
 def replay_passes(

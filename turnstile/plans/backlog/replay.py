@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.passes import PassRules
-from turnstile.operators.joins import lookup
 from turnstile.operators.parallel import in_parallel
 from turnstile.operators.rows import union_all
+from turnstile.operators.sieves import sparse_lookup
 from turnstile.plans.backlog.enrollments import replay_enrollments
 from turnstile.plans.backlog.entries import replay_entries
 from turnstile.plans.backlog.lookups import replay_lookups
@@ -23,6 +23,7 @@ from turnstile.plans.backlog.timeline import Backlog, Stage
 from turnstile.sources.database import Database, Folder
 from turnstile.sources.feeds import ENROLLMENT_KINDS, MEMBER_KINDS, PASS_KINDS
 from turnstile.sources.ledger import HANDLED_CALLS, HANDLED_CHANGES
+from turnstile.sources.scratch import materialize
 from turnstile.sources.writes import Append
 
 OUTCOMES = "backlog_outcomes"
@@ -75,9 +76,10 @@ def replay_full_backlog(
         partial(replay_lookups, backlog, members),
     )
 
-    refusals = union_all(stage.refusals for stage in stages)
-    outcomes = backlog.events.join(refusals, "tick", "left").fillna({"status": "ACCEPTED"})
-    rejected = lookup(backlog.rows, refusals.withColumnRenamed("status", "reason"), "tick", "inner")
+    refusals = materialize(union_all(stage.refusals for stage in stages))
+    outcomes = sparse_lookup(backlog.events, refusals, "tick").fillna({"status": "ACCEPTED"})
+    reasons = refusals.withColumnRenamed("status", "reason")
+    rejected = sparse_lookup(backlog.rows, reasons, "tick", "inner")
     db.publish(
         *(write for stage in stages for write in stage.writes),
         Append(OUTCOMES, outcomes.drop("tick")),

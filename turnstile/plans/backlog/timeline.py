@@ -16,6 +16,8 @@ from turnstile.functions.logic import is_true
 from turnstile.operators.joins import lookup
 from turnstile.operators.ordering import assign_ids
 from turnstile.operators.parallel import in_parallel
+from turnstile.operators.rows import union_all
+from turnstile.operators.sieves import sift
 from turnstile.schema import Table
 from turnstile.sources.database import Database
 from turnstile.sources.scratch import materialize
@@ -28,6 +30,9 @@ NEVER = 2**62
 # those that later statements will bring.
 FIRST_CALL_ID = 10**15
 
+_EVENT = ("feed", "event_id", "kind", "happened_at", "row_count")
+_CALL_AS_EVENT = {"request_id": "event_id", "requested_at": "happened_at"}
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -43,35 +48,40 @@ class Backlog:
 
     @classmethod
     def of(cls, calls: DataFrame, rows: DataFrame) -> "Backlog":
-        """Order the feeds. Calls go first at equal times; a statement of mixed kinds is split."""
-        call_events = calls.select(
-            F.lit("desk_requests").alias("feed"),
-            F.col("request_id").alias("event_id"),
-            "kind",
-            F.col("requested_at").alias("happened_at"),
-            F.lit(1).cast("bigint").alias("row_count"),
-        ).distinct()
-        statement_events = (
-            rows.withColumn("feed", F.lit("row_changes"))
-            .groupBy("feed", "statement_id", "kind")
-            .agg(F.min("changed_at"), F.count_distinct("change_id"))
+        """Order the feeds. Calls go first at equal times; a statement of mixed kinds is split.
+
+        A call that was delivered once takes its arguments along, and needs no join to get its tick.
+        """
+        spark, arguments = calls.sparkSession, calls.columns
+        (calls_again, calls_once), (rows_again, rows_once) = in_parallel(
+            spark,
+            partial(_sift_repeats, calls, "request_id"),
+            partial(_sift_repeats, rows, "change_id"),
         )
+        unordered = [
+            _call_events(calls_once).withColumn("has_arguments", F.lit(True)),
+            _call_events(calls_again).select(*_EVENT).distinct(),
+            _statement_events(rows_again, rows_once),
+        ]
         order = ["happened_at", "feed", "event_id", "kind"]
-        events = assign_ids(call_events.union(statement_events), "tick", order, after=STORED_TICK)
+        events = assign_ids(union_all(unordered), "tick", order, after=STORED_TICK)
 
         def ticked(feed_rows: DataFrame, feed: str, key: str) -> DataFrame:
-            own = events.where(F.col("feed") == feed)
+            own = events.where((F.col("feed") == feed) & F.isnull("has_arguments"))
             ticks = own.select(F.col("event_id").alias(key), "kind", "tick")
-            return materialize(lookup(feed_rows.distinct(), ticks, [key, "kind"], "inner"))
+            return materialize(lookup(feed_rows, ticks, [key, "kind"], "inner"))
 
         by_day = events.groupBy(day_of("happened_at")).agg(F.min("tick"), F.max("happened_at"))
         calls, rows, days = in_parallel(
-            events.sparkSession,
-            partial(ticked, calls, "desk_requests", "request_id"),
-            partial(ticked, rows, "row_changes", "statement_id"),
+            spark,
+            partial(ticked, calls_again.distinct(), "desk_requests", "request_id"),
+            partial(ticked, rows_again.distinct().union(rows_once), "row_changes", "statement_id"),
             by_day.collect,
         )
-        return cls(events, calls, rows, sorted((tick, last) for _, tick, last in days))
+        as_call = (F.col(_CALL_AS_EVENT.get(name, name)).alias(name) for name in arguments)
+        calls = calls.unionByName(events.where("has_arguments").select(*as_call, "tick"))
+        days = sorted((tick, last) for _, tick, last in days)
+        return cls(events.select(*_EVENT, "tick"), calls, rows, days)
 
     def first_tick_after(self, day: str) -> Column:
         """The first tick at which the date in the column ``day`` is over."""
@@ -107,7 +117,8 @@ def last_call_id(db: Database, table: Table, inserts: DataFrame) -> int:
 
 def flag_existing(rows: DataFrame, versions: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether a version of the row that ``key`` names was written by that tick."""
-    firsts = versions.groupBy(key).agg(F.min("tick").alias(flag))
+    named, _ = sift(versions.select(key, "tick"), rows, key)
+    firsts = named.groupBy(key).agg(F.min("tick").alias(flag))
     return lookup(rows, firsts, key).withColumn(flag, is_true(F.col(flag) <= F.col("tick")))
 
 
@@ -128,3 +139,23 @@ def action() -> Column:
 
 def refusals_of(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("tick", "status").dropna().distinct()
+
+
+def _sift_repeats(feed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``key`` with another, and those that do not."""
+    repeated = feed.groupBy(key).count().where("count > 1")
+    again, once = sift(feed.dropna(subset=key), repeated, key)
+    return again.union(feed.where(F.isnull(key))), once
+
+
+def _call_events(calls: DataFrame) -> DataFrame:
+    constants = {"feed": F.lit("desk_requests"), "row_count": F.lit(1).cast("bigint")}
+    return calls.withColumnsRenamed(_CALL_AS_EVENT).withColumns(constants)
+
+
+def _statement_events(again: DataFrame, once: DataFrame) -> DataFrame:
+    earliest = F.min("changed_at").alias("changed_at")
+    rows = again.groupBy("statement_id", "kind", "change_id").agg(earliest)
+    rows = rows.union(once.select(*rows.columns)).withColumn("feed", F.lit("row_changes"))
+    statements = rows.groupBy("feed", "statement_id", "kind")
+    return statements.agg(earliest, F.count("change_id")).toDF(*_EVENT)
