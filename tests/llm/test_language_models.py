@@ -10,6 +10,7 @@ from statistics import median_low
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.gyms import records
 from tests.llm.corpora import document, frame, prose, words_of
@@ -19,6 +20,7 @@ from turnstile.llm.quality import (
     classify_quality,
     clean_perplexities,
     modified_discounts,
+    perplexities,
     train_kneser_ney,
     trusted_texts,
 )
@@ -139,6 +141,29 @@ def test_quality_is_perplexity_cut_by_language(odd_docs, odd_rows, monkeypatch):
         assert row["keep"] == (row["perplexity"] <= row["threshold"])
 
 
+def test_no_join_of_a_pass_asks_for_all_its_ngrams(spark, monkeypatch):
+    """A join's keys are on disk together. Here nearly every bigram and trigram is a new one."""
+    rng, join, asked = random.Random(5), ngrams.join_table, []
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(1000)) for _ in range(6)]
+    docs = frame(spark, [document(n, text) for n, text in enumerate(texts)]).coalesce(1)
+
+    def counting_join(blocks, table, keys_of, *rest):
+        def count(_, contents):
+            sizes = (len({key.tobytes() for key in keys}) for _, keys in keys_of(contents))
+            yield {"keys": [sum(sizes)]}
+
+        counts = blocks.apply(count, schema=StructType.fromDDL("keys long"))
+        asked.append(counts.agg(F.sum("keys")).first()[0])
+        return join(blocks, table, keys_of, *rest)
+
+    with train_kneser_ney(docs.where("doc_id < 3")) as model:
+        monkeypatch.setattr(ngrams, "join_table", counting_join)
+        found = {row["doc_id"]: row["score"] for row in records(perplexities(docs, model))}
+    expected = KneserNey(texts[:3], 3)
+    assert found == pytest.approx(dict(enumerate(map(expected.score, texts))), rel=1e-3)
+    assert 6000 <= max(asked) < 1.2 * 6000
+
+
 def test_a_tolerance_spares_a_language_without_junk(spark):
     """The junk is deliberately garbled text, made up for the test."""
     rng = random.Random(2)

@@ -229,6 +229,10 @@ class Blocks:
         delivered = None if parcels is None else deliver(parcels, self.router)
         return per_block(self.rows, work, delivered, schema)
 
+    def only(self, *topics: str) -> "Blocks":
+        """The same blocks, without reading their other topics."""
+        return Blocks(self.rows.where(F.col("topic").isin(*topics)), self.router, self.folders)
+
     def size(self, topic: str) -> int:
         """The number of entries under a topic."""
         return self.rows.where(F.col("topic") == topic).agg(F.sum("size")).first()[0] or 0

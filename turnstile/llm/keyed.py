@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from turnstile.llm.arrays import find, group, hash_rows
+from turnstile.llm.arrays import begins_run, find, group, hash_rows
 from turnstile.llm.blocks import (
     Blocks,
     Columns,
@@ -83,7 +83,8 @@ def join_table(
 
     def ask(block, contents):
         for topic, keys in keys_of(contents):
-            distinct = group(_hashed(keys)).keys
+            hashes = np.sort(_hashed(keys))
+            distinct = hashes[begins_run(hashes)]
             columns = {"key": distinct} | return_address(block, len(distinct))
             yield from there.send(block, _ASKED + topic, shard_of(distinct, there), columns)
 
@@ -92,11 +93,9 @@ def join_table(
             if _ASKED + topic in contents:
                 asked, entries = contents[_ASKED + topic], contents[topic]
                 rows, found = find(_hashed(entries.pop("key")), asked["key"])
-                reply = take(entries, rows)
-                for values in reply.values():
-                    values[~found] = 0
-                reply["slot"] = asked["slot"]
-                yield from back.send(shard, _ANSWERED + topic, asked["sender"], reply)
+                hits = np.flatnonzero(found)
+                reply = take(entries, rows[hits]) | {"slot": asked["slot"][hits]}
+                yield from back.send(shard, _ANSWERED + topic, asked["sender"][hits], reply)
 
     def go_on(block, contents):
         answers = {

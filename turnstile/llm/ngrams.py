@@ -165,7 +165,7 @@ def sum_over_tokens(
     """Replace each document's ``text`` by ``n_tokens`` and the sums of its tokens' measures.
 
     ``measure`` gets the levels from order 1 up and returns the ``columns``, given in DDL, with a
-    value for each token. The joins need scratch space of about five times the corpus. A large
+    value for each token. The joins need scratch space of about three times the corpus. A large
     corpus is therefore taken in up to ``passes`` parts, one after another; results do not depend
     on their number.
     """
@@ -309,20 +309,31 @@ def _measure(
     measure: Callable[[list[Level]], Columns],
     schema: StructType,
 ) -> DataFrame:
+    """Half of all keys are longest n-grams, so these are joined first and only their counts kept.
+
+    The shuffles of that join are freed before those for the shorter n-grams are written.
+    """
     discounts, order = tables.discounts, len(tables.discounts)
+    longest, shorter = _topic(order), [_topic(n) for n in range(order)]
 
     def encode(block, contents, answers):
         yield parcel(block, "tokens", _encode(contents, answers, order))
         yield parcel(block, "rows", contents["rows"])
 
+    def longest_windows(contents):
+        yield longest, sliding_window_view(contents["tokens"]["ids"], order)
+
+    def keep_counts(block, _, answers):
+        yield parcel(block, longest, {"count": answers[longest]["count"]})
+
     def windows(contents):
         ids = contents["tokens"]["ids"]
         yield _topic(0), np.empty((1, 0), ids.dtype)
-        for n in range(1, order + 1):
+        for n in range(1, order):
             yield _topic(n), sliding_window_view(ids, n)
 
     def by_document(_, contents, answers):
-        counts = contents["tokens"]["count"]
+        counts, answers = contents["tokens"]["count"], answers | {longest: contents[longest]}
         positions = _token_positions(counts, order)
         measured = [
             measure([_level(answers, ends, n, discounts[n]) for n in range(1, order + 1)])
@@ -339,7 +350,10 @@ def _measure(
         with_ids = join_table(blocks, tables.vocabulary, _distinct_words, encode)
         encoded = store(with_ids, blocks.router)
     with encoded:
-        return settle(join_table(encoded, tables.grams, windows, by_document, schema))
+        counts = join_table(encoded, tables.grams.only(longest), longest_windows, keep_counts)
+        with store(counts, encoded.router) as counted:
+            rest = tables.grams.only(*shorter)
+            return settle(join_table(encoded | counted, rest, windows, by_document, schema))
 
 
 def _level(answers: dict[str, Columns], ends: np.ndarray, n: int, discounts: np.ndarray) -> Level:
